@@ -1,10 +1,19 @@
-"""Coordinate systems of polygon layers, as column arithmetic on WGS 84 degrees."""
+"""Coordinate systems of polygon layers, as column arithmetic on WGS 84 degrees.
+
+The formulas are those of Snyder, Map Projections: A Working Manual (1987), and Krüger's series.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.functions.hexagons import on_globe
+from areascore.session import computed_once
+
 WEB_MERCATOR_RADIUS = 6378137.0
 WEB_MERCATOR_MAX_LATITUDE = 85.06
 
@@ -22,3 +31,136 @@ def to_web_mercator(lon: Column, lat: Column) -> Point:
 
 def from_web_mercator(x: Column, y: Column) -> Point:
     return F.degrees(x / WEB_MERCATOR_RADIUS), F.degrees(F.atan(F.sinh(y / WEB_MERCATOR_RADIUS)))
+
+
+@dataclass(frozen=True)
+class Datum:
+    """An ellipsoid, and the position of its centre in WGS 84, in metres."""
+
+    radius: float
+    flattening: float
+    centre: tuple[float, float, float] = (0.0, 0.0, 0.0)
+
+    @property
+    def e2(self) -> float:
+        """The squared eccentricity."""
+        return self.flattening * (2 - self.flattening)
+
+    def from_wgs84(self, lon: Column, lat: Column) -> Point:
+        """The same place in this datum's degrees, by way of earth-centred coordinates."""
+        if not any(self.centre):
+            return lon, lat
+        lam, phi = F.radians(lon), F.radians(lat)
+        normal = WGS84.radius / F.sqrt(1 - WGS84.e2 * F.sin(phi) ** 2)
+        x = normal * F.cos(phi) * F.cos(lam) - self.centre[0]
+        y = normal * F.cos(phi) * F.sin(lam) - self.centre[1]
+        z = normal * (1 - WGS84.e2) * F.sin(phi) - self.centre[2]
+        off_axis, squash = F.hypot(x, y), 1 - self.flattening
+        reduced = F.atan2(z, off_axis * squash)
+        latitude = F.atan2(
+            z + self.e2 * self.radius / squash * F.sin(reduced) ** 3,
+            off_axis - self.e2 * self.radius * F.cos(reduced) ** 3,
+        )
+        return F.degrees(F.atan2(y, x)), F.degrees(latitude)
+
+
+WGS84 = Datum(6378137.0, 1 / 298.257223563)
+NAD83 = Datum(6378137.0, 1 / 298.257222101)
+# The mean shift for the contiguous states, good to about ten metres.
+NAD27 = Datum(6378206.4, 1 / 294.9786982, (-8.0, 160.0, 176.0))
+
+
+def _east_of(lon: Column, meridian: float) -> Column:
+    return F.radians(F.pmod(lon - meridian + 180, F.lit(360)) - 180)
+
+
+@dataclass(frozen=True)
+class Albers:
+    """The equal-area cone through two standard parallels."""
+
+    parallels: tuple[float, float]
+    origin_lon: float
+    origin_lat: float
+
+    def __call__(self, datum: Datum, lon: Column, lat: Column) -> Point:
+        e2, e = datum.e2, datum.e2**0.5
+
+        def zone_area(degrees: Column | float) -> Column:
+            sine = F.sin(F.radians(F.lit(degrees)))
+            return (1 - e2) * (sine / (1 - e2 * sine**2) + F.atanh(e * sine) / e)
+
+        def squared_radius(degrees: float) -> Column:
+            phi = F.radians(F.lit(degrees))
+            return F.cos(phi) ** 2 / (1 - e2 * F.sin(phi) ** 2)
+
+        south, north = self.parallels
+        cone = (squared_radius(south) - squared_radius(north)) / (zone_area(north) - zone_area(south))
+
+        def from_apex(degrees: Column | float) -> Column:
+            shrunk = cone * (zone_area(degrees) - zone_area(south))
+            return datum.radius / cone * F.sqrt(squared_radius(south) - shrunk)
+
+        angle = cone * _east_of(lon, self.origin_lon)
+        distance = from_apex(lat)
+        return distance * F.sin(angle), from_apex(self.origin_lat) - distance * F.cos(angle)
+
+
+@dataclass(frozen=True)
+class Utm:
+    """A northern zone of the Universal Transverse Mercator system."""
+
+    zone: int
+
+    def __call__(self, datum: Datum, lon: Column, lat: Column) -> Point:
+        n, e = datum.flattening / (2 - datum.flattening), datum.e2**0.5
+        lam, sine = _east_of(lon, 6 * self.zone - 183), F.sin(F.radians(lat))
+        conformal = F.sinh(F.atanh(sine) - e * F.atanh(e * sine))
+        north = xi = F.atan2(conformal, F.cos(lam))
+        east = eta = F.atanh(F.sin(lam) / F.sqrt(1 + conformal**2))
+        series = {
+            2: n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16,
+            4: 13 * n**2 / 48 - 3 * n**3 / 5,
+            6: 61 * n**3 / 240,
+        }
+        for k, weight in series.items():
+            east += weight * F.cos(k * xi) * F.sinh(k * eta)
+            north += weight * F.sin(k * xi) * F.cosh(k * eta)
+        metres = 0.9996 * datum.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+        return 500_000 + metres * east, metres * north
+
+
+@dataclass(frozen=True)
+class CoordinateSystem:
+    """A datum and a projection; without a projection, coordinates are the datum's degrees."""
+
+    datum: Datum
+    projection: Callable[[Datum, Column, Column], Point] = lambda datum, lon, lat: (lon, lat)
+
+    def with_xy(self, points: DataFrame) -> DataFrame:
+        """Add ``x`` and ``y`` for WGS 84 ``lon`` and ``lat``; null for a point off the globe."""
+        lon, lat = (F.when(on_globe(), F.col(name)) for name in ("lon", "lat"))
+        x, y = self.datum.from_wgs84(lon, lat)
+        shifted = computed_once(points, x=x, y=y)
+        x, y = self.projection(self.datum, F.col("x"), F.col("y"))
+        return computed_once(shifted, x=x, y=y)
+
+
+# The systems in which US census and postal layers are usually published, by EPSG code.
+SYSTEMS = {
+    "EPSG:4326": CoordinateSystem(WGS84),
+    "EPSG:4269": CoordinateSystem(NAD83),
+    "EPSG:4267": CoordinateSystem(NAD27),
+    "EPSG:3857": CoordinateSystem(WGS84, lambda datum, lon, lat: to_web_mercator(lon, lat)),
+    "EPSG:5070": CoordinateSystem(NAD83, Albers((29.5, 45.5), -96, 23)),
+    "EPSG:5069": CoordinateSystem(NAD27, Albers((29.5, 45.5), -96, 23)),
+    "EPSG:3338": CoordinateSystem(NAD83, Albers((55, 65), -154, 50)),
+    **{f"EPSG:{32600 + zone}": CoordinateSystem(WGS84, Utm(zone)) for zone in range(1, 61)},
+    **{f"EPSG:{26900 + zone}": CoordinateSystem(NAD83, Utm(zone)) for zone in range(1, 24)},
+    **{f"EPSG:{26700 + zone}": CoordinateSystem(NAD27, Utm(zone)) for zone in range(1, 23)},
+}
+
+
+def coordinate_system(code: str) -> CoordinateSystem:
+    if code not in SYSTEMS:
+        raise ValueError(f"unknown coordinate system {code!r}; add it to projections.SYSTEMS")
+    return SYSTEMS[code]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from areascore.models.boosted_trees import BoostedTrees
 from areascore.models.boosting import BoostingSettings, boost
-from areascore.models.forest import Forest, ForestSettings
+from areascore.models.forest import Forest, ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
 from areascore.operators.isotonic import Curves
 from areascore.session import concurrently, stack
@@ -69,22 +69,18 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     return _KINDS[read_json(spark, f"{folder}/model.json")["kind"]].load(spark, folder)
 
 
-def fit_classifier(
-    train: DataFrame,
-    features: FeatureSet,
-    params: Mapping[str, object],
-    validation: DataFrame | None = None,
-) -> Classifier:
-    """Fit the ``learner`` that ``params`` names with its other entries as settings.
+def prepare_learner(
+    learner: str, train: DataFrame, features: FeatureSet, validation: DataFrame | None = None
+) -> Callable[[Mapping[str, float]], Classifier]:
+    """A function that fits the learner with given settings.
 
     Only boosting looks at ``validation``, to stop early.
     """
-    settings = dict(params)
-    learner = settings.pop("learner")
     if learner == "forest":
-        return Forest.fit(train, features, ForestSettings(**settings))
+        forests = ForestLearner(train, features)
+        return lambda settings: forests.fit(ForestSettings(**settings))
     if learner == "boosting":
-        return boost(train, features, BoostingSettings(**settings), validation)[0]
+        return lambda settings: boost(train, features, BoostingSettings(**settings), validation)[0]
     raise ValueError(f"unknown learner {learner!r}; choose one of {', '.join(LEARNERS)}")
 
 
@@ -96,6 +92,6 @@ def predict_out_of_fold(rows: DataFrame, features: FeatureSet) -> DataFrame:
 
     def predict(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        return Forest.fit(rows.where(~held_out), features).predict(rows.where(held_out))
+        return ForestLearner(rows.where(~held_out), features).fit().predict(rows.where(held_out))
 
     return stack(concurrently(rows.sparkSession, *(partial(predict, fold) for fold in folds)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.functions import geometry, hexagons
+from areascore.functions import geometry, h3, hexagons
 from areascore.operators.spatial import ShapeIndex
 
 # The 50 states and the district: codes 01 to 56, five of which were never assigned.
@@ -23,14 +25,17 @@ def _spread(spans: DataFrame) -> DataFrame:
     return spans.repartition(tasks, *spans.columns)
 
 
+def _polygon_boxes(outlines: DataFrame) -> DataFrame:
+    return outlines.select(F.explode("geom").alias("rings")).withColumns(geometry.bounds("rings"))
+
+
 def lattice_cells_around(outlines: DataFrame, lattice: hexagons.Lattice) -> DataFrame:
     """The distinct cells (q, r) with a centre in or just around some polygon's bounding box."""
     west, east = (f"{hexagons.plane_x(side)} / {lattice.width!r}D" for side in ("west", "east"))
     south, north = (
         f"{hexagons.plane_y(side)} / {lattice.row_height!r}D" for side in ("south", "north")
     )
-    boxes = outlines.select(F.explode("geom").alias("rings")).withColumns(geometry.bounds("rings"))
-    spans = boxes.selectExpr(
+    spans = _polygon_boxes(outlines).selectExpr(
         "west", "east", f"explode(sequence(int(floor({south})), int(ceil({north})))) AS r"
     )
     columns = f"sequence(int(floor({west} - r / 2)), int(ceil({east} - r / 2)))"
@@ -56,3 +61,33 @@ def cover_with_hexagons(outlines: DataFrame, lattice: hexagons.Lattice) -> DataF
         lat.alias("centre_lat"),
         F.array(F.array(lattice.ring())).alias("geom"),
     )
+
+
+def cover_with_h3(outlines: DataFrame, resolution: int) -> DataFrame:
+    """The H3 grid over the outlines, with each cell's centre and boundary in degrees.
+
+    Candidates are found by probing the polygons' boxes so densely that no cell can be missed.
+    """
+    step = f"{math.sqrt(2) * h3.smallest_inradius(resolution)!r}D"
+    rows = _polygon_boxes(outlines).selectExpr(
+        "west", "east", f"explode(sequence(floor(south / {step}), ceil(north / {step}))) AS row"
+    )
+    probes = (
+        _spread(rows)
+        .selectExpr("*", f"greatest(-90D, least(90D, row * {step})) AS lat")
+        .selectExpr("*", f"least({step} / cos(radians(lat)), 60D) AS stride")
+        .selectExpr("*", "explode(sequence(floor(west / stride), ceil(east / stride))) AS column")
+        .selectExpr("greatest(-180D, least(180D, column * stride)) AS lon", "lat")
+    )
+    candidates = h3.with_place(probes, resolution).select(*h3.PLACE).distinct()
+    covered = covered_cells(h3.with_centre(candidates, resolution), outlines)
+    area = outlines.columns[0]
+    cells = (
+        h3.with_id(covered, resolution)
+        .groupBy("h3id")
+        .agg(F.min(F.struct(area, *h3.PLACE)).alias("cell"))
+        .select("h3id", "cell.*")
+    )
+    return h3.with_boundary(h3.with_centre(cells, resolution), resolution).selectExpr(
+        "h3id", f"{resolution} AS resolution", area, "lon AS centre_lon", "lat AS centre_lat", "geom"
+    )

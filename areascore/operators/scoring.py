@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.functions import h3
 from areascore.functions.arithmetic import rounded_ratio
 from areascore.functions.conditions import LABELS, class_of, label_of, likeliest
 
@@ -56,6 +57,12 @@ def pool(tallies: DataFrame, *areas: str) -> DataFrame:
     return tallies.groupBy(*areas).agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
 
 
+def tally_h3_cells(homes: DataFrame, resolution: int, *groups: str) -> DataFrame:
+    """The tally per ``h3id``. Ids are worked out once per cell, not once per home."""
+    places = tally(h3.with_place(homes, resolution), *groups, *h3.PLACE)
+    return pool(h3.with_id(places, resolution), *groups, "h3id")
+
+
 def mean_worth() -> Column:
     """A tally's unrounded score; null where no home has a label."""
     return F.try_divide("total_worth", "rated")

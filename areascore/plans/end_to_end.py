@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from areascore.functions import hexagons
 from areascore.functions.conditions import worth_of
-from areascore.operators.scoring import KIND_COUNTS, score_sheet, tally
+from areascore.operators.scoring import KIND_COUNTS, score_sheet, tally, tally_h3_cells
 from areascore.plans.completion import SLIM, complete
-from areascore.plans.grids import GRID, grid
+from areascore.plans.grids import h3_grid, hex_grid
 from areascore.plans.preparation import assemble, split
 from areascore.plans.publishing import for_both_models, publish
 from areascore.plans.run import Run, Settings, stage
@@ -25,18 +25,24 @@ INPUT_TABLES = (
 )
 
 
-@stage(needs=[complete, grid])
+@stage(needs=lambda settings: [complete, h3_grid if settings.use_h3 else hex_grid])
 def score(run: Run) -> None:
     """A home's cell follows from its coordinates, so this needs no spatial join."""
-    homes = hexagons.with_cell(run.read(SLIM), run.settings.cell_edge_km).withColumns(
+    homes = run.read(SLIM).withColumns(
         {"worth": worth_of("condition_complete"), "unlabelled": F.isnull("condition_cat")}
     )
-    tallies = tally(homes, "model", hexagons.cell_id())
-    sheet = score_sheet(for_both_models(run.read(GRID)), tallies, "model", "cell_id")
-    publish(run, GRID, sheet, by=["model"])
+    if run.settings.use_h3:
+        cells = run.read("h3_grid").withColumnRenamed("h3id", "cell_id")
+        tallies = tally_h3_cells(homes, run.settings.h3_resolution, "model")
+        tallies = tallies.withColumnRenamed("h3id", "cell_id")
+    else:
+        cells = run.read("hex_grid")
+        placed = hexagons.with_cell(homes, run.settings.cell_edge_km)
+        tallies = tally(placed, "model", hexagons.cell_id())
+    publish(run, "grid", score_sheet(for_both_models(cells), tallies, "model", "cell_id"), ["model"])
 
 
-STAGES = {s.name: s for s in (assemble, split, search, fit, calibrate, complete, grid, score)}
+STAGES = {step.name: step for step in (assemble, split, search, fit, calibrate, complete, score)}
 
 
 def run_stages(
@@ -68,5 +74,5 @@ def run_end_to_end(
     trained = run_stages(spark, input_dir, output_dir, settings, stop_after="fit")
     run = run_stages(spark, input_dir, trained.output_dir, settings)
     *class_counts, missing = KIND_COUNTS
-    scores = run.read(f"scores/{GRID}/table").where("n IS NOT NULL")
+    scores = run.read("scores/grid/table").where("n IS NOT NULL")
     return scores.select("model", "cell_id", "n", missing, *class_counts, "score")

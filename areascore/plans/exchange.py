@@ -2,11 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.plans.run import Run
+from areascore.sources import geojson, schemas, shapefiles, sqlite_files
 from areascore.sources.csv_files import MISSING_VALUE_WORDS, read_csv
-from areascore.sources.schemas import CATEGORY_COLUMNS
+from areascore.sources.storage import write_table
+from areascore.sources.tables import Tables
+
+FORMATS = ("csv", "sqlite", "geopackage", "shapefile", "geojson", "geojson-lines")
+
+
+def import_table(
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    source: str,
+    file_format: str,
+    source_table: str | None = None,
+    source_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Convert a delivered table or polygon layer into one of the input folder's Parquet tables.
+
+    ``source_table`` picks a table of a SQLite file or GeoPackage. ``source_names`` maps declared
+    columns to their names in the delivery, where those differ.
+    """
+    declared = schemas.declared(table)
+    names = {name: (source_names or {}).get(name, name) for name in declared.names}
+    columns = {f.name: f"`{names[f.name]}` {f.dataType.simpleString()}" for f in declared}
+    schema = ", ".join(columns.values())
+    match file_format:
+        case "csv":
+            rows = read_csv(spark, source, schema)
+        case "sqlite":
+            rows = sqlite_files.read_table(spark, source, schema, source_table or table)
+        case "geopackage":
+            rows = sqlite_files.read_geopackage(spark, source, schema, source_table)
+        case "shapefile":
+            rows = shapefiles.read_shapefile(spark, source, schema)
+        case "geojson" | "geojson-lines":
+            properties = ", ".join(column for name, column in columns.items() if name != "geom")
+            rows = geojson.read_layer(spark, source, properties, lines=file_format != "geojson")
+        case _:
+            raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")
+    named = rows.select(*names.values()).toDF(*names)
+    return write_table(named, Tables(spark, input_dir).path(table))
 
 
 def labelled_csv_round_trip(
@@ -17,7 +59,7 @@ def labelled_csv_round_trip(
     Words such as "NA" or "None" come back as null; every other value comes back exactly.
     """
     run = Run(spark, input_dir, output_dir)
-    materials = [name for name in CATEGORY_COLUMNS if name != "condition_cat"]
+    materials = [name for name in schemas.CATEGORY_COLUMNS if name != "condition_cat"]
     labelled = (
         run.inputs.read("property_records")
         .where("condition_cat IS NOT NULL")

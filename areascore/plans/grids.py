@@ -1,20 +1,24 @@
-"""Jobs that cover the states with a hexagon grid."""
+"""Jobs that cover the 50 states and the district with a hexagon grid."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.functions.hexagons import Lattice
-from areascore.operators.grids import cover_with_hexagons, states_only
+from areascore.operators.grids import cover_with_h3, cover_with_hexagons, states_only
 from areascore.plans.run import Run, Settings, stage
 
-GRID = "hex_grid"
-
 
 @stage(settings=["cell_edge_km"])
-def grid(run: Run) -> None:
+def hex_grid(run: Run) -> None:
+    outlines = states_only(run.inputs.read("state_outlines"))
+    run.write("hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
+
+
+@stage(settings=["h3_resolution"])
+def h3_grid(run: Run) -> None:
     outlines = states_only(run.inputs.read("state_outlines"))
-    run.write(GRID, cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
+    run.write("h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
 
 
 def build_hex_grid(
@@ -25,5 +29,17 @@ def build_hex_grid(
 ) -> DataFrame:
     """Store the equal-area hexagons whose centres lie in the 50 states or the district."""
     run = Run(spark, input_dir, output_dir, settings)
-    run.finish(grid, again=True)
-    return run.read(GRID).drop("geom")
+    run.finish(hex_grid, again=True)
+    return run.read("hex_grid").drop("geom")
+
+
+def build_h3_grid(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Store ids and boundaries of the H3 cells whose centres lie in the states or the district."""
+    run = Run(spark, input_dir, output_dir, settings)
+    run.finish(h3_grid, again=True)
+    return run.read("h3_grid")

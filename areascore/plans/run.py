@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from areascore.functions.hexagons import STANDARD_EDGE_KM
+from areascore.functions.hexagons import STANDARD_EDGE_KM, STANDARD_RESOLUTION
 from areascore.models.classifiers import LEARNERS
 from areascore.operators.features import SplitSettings
 from areascore.sources import storage
@@ -32,6 +32,9 @@ class Settings(SplitSettings):
     trials: int = 1
     # Let the calibrated model decide with its F1 thresholds instead of by the likeliest class.
     use_thresholds: bool = False
+    # Score on true H3 cells instead of on the equal-area lattice.
+    use_h3: bool = False
+    h3_resolution: int = STANDARD_RESOLUTION
     cell_edge_km: float = STANDARD_EDGE_KM
 
     def __post_init__(self) -> None:

@@ -107,6 +107,14 @@ def multi_resolution_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return tallies.select("resolution", hexagons.cell_id(), "n", "n_missing", _score())
 
 
+def h3_cell_scores(
+    spark: SparkSession, input_dir: str, resolution: int = hexagons.STANDARD_RESOLUTION
+) -> DataFrame:
+    """Counts and the score of every inhabited H3 cell, ready to be joined to other H3 data."""
+    tallies = scoring.tally_h3_cells(datasets.rated_homes(Tables(spark, input_dir)), resolution)
+    return tallies.select("h3id", "n", *scoring.KIND_COUNTS, scoring.rounded_score())
+
+
 def score_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts and scores of block groups, rolled up to tracts, counties, states and the country."""
     tables = Tables(spark, input_dir)

@@ -10,7 +10,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Like ``withColumns``, for long formulas, given as columns or as SQL.
+
+    Spark copies a plain column's formula into every filter that it pushes past it, and over a
+    chain of steps the copies multiply. It leaves the output of a generator alone.
+    """
+    values = (F.expr(v) if isinstance(v, str) else v for v in columns.values())
+    fields = F.struct(*(value.alias(name) for value, name in zip(values, columns, strict=True)))
+    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(fields)))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

@@ -1,0 +1,93 @@
+"""Shared parts of the readers for formats that Spark cannot split by itself.
+
+Such a file is cut into ranges of records, and each task opens the file and decodes only its own.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from areascore.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+RECORDS_PER_RANGE = 20_000
+
+# Polygons, their rings, and each ring as an array of (x, y) rows.
+Shape = Sequence[Sequence[np.ndarray]]
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop-style path, as tasks can reach it, and the path within it."""
+    if ":/" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def read_in_ranges(
+    spark: SparkSession,
+    path: str,
+    pattern: str,
+    schema: str,
+    record_numbers: Callable[[str], range],
+    read_range: Callable[[str, range], Sequence[Sequence]],
+) -> DataFrame:
+    """Read the files at ``path`` that match ``pattern``; ``read_range`` gives a list per column."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            numbers = record_numbers(file)
+            for start, stop in pairwise([*numbers[::RECORDS_PER_RANGE], numbers.stop]):
+                yield pa.record_batch([[file], [start], [stop]], ["file", "start", "stop"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            columns = read_range(part["file"], range(part["start"], part["stop"]))
+            yield pa.record_batch([*map(_to_arrow, columns, fields)], schema=fields)
+
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern).select("path")
+    ranges = files.mapInArrow(cut, "file string, start long, stop long")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "file", "start").mapInArrow(read, struct)
+
+
+def _to_arrow(values: Sequence, field: pa.Field) -> pa.Array:
+    """Cast values to a declared type. A value that does not fit it is an error, not a null."""
+    if field.name == "geom":
+        return _shapes_to_arrow(values).cast(field.type)
+    texts = [None if value is None else str(value) for value in values]
+    column = pa.array(texts, pa.string())
+    if pa.types.is_integer(field.type):
+        column = column.cast(pa.decimal128(38, 15))
+    return column.cast(field.type)
+
+
+def _shapes_to_arrow(shapes: Sequence[Shape | None]) -> pa.Array:
+    polygons = [polygon for shape in shapes for polygon in shape or ()]
+    rings = [ring for polygon in polygons for ring in polygon]
+    nested = pa.StructArray.from_arrays(np.concatenate([np.empty((0, 2)), *rings]).T, ["x", "y"])
+    for lists in (rings, polygons, shapes):
+        sizes = np.array([0 if items is None else len(items) for items in lists], np.int32)
+        offsets = np.append(0, sizes.cumsum())
+        nested = pa.ListArray.from_arrays(offsets, nested, mask=pa.array(sizes == 0))
+    return nested
+
+
+def shapes_from_arrow(geom: pa.Array) -> list[Shape]:
+    levels = [geom, geom.flatten(), geom.flatten().flatten()]
+    items = np.column_stack(levels[-1].flatten().flatten())
+    for lists in reversed(levels):
+        ends = lists.value_lengths().fill_null(0).to_numpy().cumsum()
+        items = [items[start:stop] for start, stop in pairwise([0, *ends])]
+    return items

@@ -1,0 +1,91 @@
+"""Polygon layers in shapefiles. The index file lets each task read just its range of records."""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from areascore.session import ship_with_tasks
+from areascore.sources.file_ranges import Shape, locate, read_in_ranges
+
+ship_with_tasks(__name__)
+
+_NULL_SHAPE = 0
+_POLYGON_TYPES = (5, 15, 25)
+
+
+def _read(file: str, extension: str, offset: int, size: int) -> bytes:
+    files, path = locate(file.removesuffix("shp") + extension)
+    with files.open_input_file(path) as source:
+        return source.read_at(size, offset)
+
+
+def _signed_area(ring: np.ndarray) -> float:
+    x, y = (ring - ring[0]).T
+    return (x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+
+
+def _shape(record: bytes) -> Shape | None:
+    """Outlines run clockwise. A hole goes to the smallest outline whose box holds it."""
+    (kind,) = struct.unpack_from("<i", record)
+    if kind == _NULL_SHAPE:
+        return None
+    if kind not in _POLYGON_TYPES:
+        raise ValueError(f"shape type {kind} is no polygon")
+    parts, vertices = struct.unpack_from("<ii", record, 36)
+    points = np.frombuffer(record, "<f8", 2 * vertices, 44 + 4 * parts).reshape(-1, 2)
+    rings = np.split(points, np.frombuffer(record, "<i4", parts, 44)[1:])
+    polygons = [[ring] for ring in rings if _signed_area(ring) <= 0]
+    for hole in (ring for ring in rings if _signed_area(ring) > 0):
+        around = [p for p in polygons if ((p[0].min(0) <= hole) & (hole <= p[0].max(0))).all()]
+        if around:
+            min(around, key=lambda polygon: abs(_signed_area(polygon[0]))).append(hole)
+        else:
+            polygons.append([hole])
+    return polygons
+
+
+def _attributes(file: str, records: range) -> np.ndarray:
+    """The records' fields as bytes, named in lower case."""
+    header_size, record_size = struct.unpack("<HH", _read(file, "dbf", 8, 4))
+    described = _read(file, "dbf", 32, (header_size - 33) // 32 * 32)
+    fields = [
+        (name.partition(b"\0")[0].decode().lower(), f"S{size}")
+        for name, size in struct.iter_unpack("11s5xB15x", described)
+    ]
+    data = _read(file, "dbf", header_size + records.start * record_size, len(records) * record_size)
+    return np.frombuffer(data, [("deletion mark", "S1"), *fields])
+
+
+def read_shapefile(
+    spark: SparkSession, path: str, schema: str, encoding: str = "utf-8"
+) -> DataFrame:
+    """The declared attributes and ``geom`` of a shapefile, or of all shapefiles in a folder.
+
+    The format cuts names to ten characters, and so are the declared names when matched to it.
+    """
+    names = StructType.fromDDL(schema).names
+
+    def record_numbers(file: str) -> range:
+        return range(*struct.unpack("<I", _read(file, "dbf", 4, 4)))
+
+    def read_range(file: str, records: range) -> list[list]:
+        attributes = _attributes(file, records)
+        kept = attributes["deletion mark"] != b"*"
+        index = np.frombuffer(_read(file, "shx", 100 + 8 * records.start, 8 * len(records)), ">u4")
+        starts = 2 * index[::2].astype(np.int64) + 8
+        stops = starts + 2 * index[1::2]
+        first = starts.min()
+        data = _read(file, "shp", first, stops.max() - first)
+        shapes = [_shape(data[a - first : b - first]) for a, b in zip(starts[kept], stops[kept])]
+
+        def texts(name: str) -> list[str | None]:
+            values = (value.decode(encoding).strip() for value in attributes[name[:10].lower()][kept])
+            return [value if value.strip("*") else None for value in values]
+
+        return [shapes if name == "geom" else texts(name) for name in names]
+
+    return read_in_ranges(spark, path, "*.shp", schema, record_numbers, read_range)

@@ -1,0 +1,190 @@
+"""Tables in SQLite files, including polygon layers in GeoPackages.
+
+A file on a mounted disk is opened in place, and tasks read ranges of its rows side by side. From
+any other store each task fetches the file, which suits a layer delivered in many parts.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+import struct
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from io import BytesIO
+from itertools import batched
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from areascore.session import ship_with_tasks
+from areascore.sources.file_ranges import Shape, locate, read_in_ranges, shapes_from_arrow
+
+ship_with_tasks(__name__)
+
+BATCHES_PER_GEOPACKAGE = 10
+
+_POLYGON, _MULTIPOLYGON = 3, 6
+_COLUMN_TYPES = {
+    "string": "TEXT",
+    "boolean": "BOOLEAN",
+    "int": "MEDIUMINT",
+    "bigint": "INTEGER",
+    "float": "FLOAT",
+    "double": "DOUBLE",
+}
+_WGS84 = (
+    'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
+    'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]'
+)
+# What the GeoPackage standard requires of every file.
+_CATALOG = f"""
+    PRAGMA application_id = 0x47504B47;
+    PRAGMA user_version = 10300;
+    CREATE TABLE gpkg_spatial_ref_sys (
+        srs_name TEXT NOT NULL, srs_id INTEGER PRIMARY KEY, organization TEXT NOT NULL,
+        organization_coordsys_id INTEGER NOT NULL, definition TEXT NOT NULL, description TEXT);
+    INSERT INTO gpkg_spatial_ref_sys VALUES
+        ('Undefined Cartesian', -1, 'NONE', -1, 'undefined', NULL),
+        ('Undefined geographic', 0, 'NONE', 0, 'undefined', NULL),
+        ('WGS 84', 4326, 'EPSG', 4326, '{_WGS84}', NULL);
+    CREATE TABLE gpkg_contents (
+        table_name TEXT NOT NULL PRIMARY KEY, data_type TEXT NOT NULL, identifier TEXT UNIQUE,
+        description TEXT DEFAULT '',
+        last_change DATETIME NOT NULL DEFAULT (strftime('%Y-%m-%dT%H:%M:%fZ','now')),
+        min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE,
+        srs_id INTEGER REFERENCES gpkg_spatial_ref_sys (srs_id));
+    CREATE TABLE gpkg_geometry_columns (
+        table_name TEXT NOT NULL UNIQUE REFERENCES gpkg_contents (table_name),
+        column_name TEXT NOT NULL, geometry_type_name TEXT NOT NULL,
+        srs_id INTEGER NOT NULL REFERENCES gpkg_spatial_ref_sys (srs_id),
+        z TINYINT NOT NULL, m TINYINT NOT NULL, PRIMARY KEY (table_name, column_name));"""
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _connect(file: str) -> closing[sqlite3.Connection]:
+    files, path = locate(file)
+    if files.type_name == "local":
+        return closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True))
+    database = sqlite3.connect(":memory:")
+    with files.open_input_stream(path) as stream:
+        database.deserialize(stream.read())
+    return closing(database)
+
+
+def _read_polygons(data: BytesIO) -> Shape:
+    """Decode well-known binary, leaving out any heights and measures."""
+    order = "<" if data.read(1) == b"\1" else ">"
+    kind, count = struct.unpack(f"{order}II", data.read(8))
+    if kind % 1000 == _MULTIPOLYGON:
+        return [polygon for _ in range(count) for polygon in _read_polygons(data)]
+    if kind % 1000 != _POLYGON:
+        raise ValueError(f"geometry type {kind} is no polygon")
+    width, rings = (2, 3, 3, 4)[kind // 1000], []
+    for _ in range(count):
+        (vertices,) = struct.unpack(f"{order}I", data.read(4))
+        numbers = np.frombuffer(data.read(8 * width * vertices), f"{order}f8")
+        rings.append(numbers.reshape(vertices, width)[:, :2])
+    return [rings] if rings else []
+
+
+def _decode(blob: bytes) -> Shape:
+    envelope_bytes = (0, 32, 48, 48, 64)[blob[3] >> 1 & 7]
+    return _read_polygons(BytesIO(blob[8 + envelope_bytes :]))
+
+
+def _encode(shape: Shape) -> bytes | None:
+    parts = [struct.pack("<2sBBiBII", b"GP", 0, 1, 4326, 1, _MULTIPOLYGON, len(shape))]
+    for polygon in shape:
+        parts.append(struct.pack("<BII", 1, _POLYGON, len(polygon)))
+        parts += [struct.pack("<I", len(ring)) + ring.astype("<f8").tobytes() for ring in polygon]
+    return b"".join(parts) if shape else None
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: str, table: str | None = None, pattern: str = "*"
+) -> DataFrame:
+    """The declared columns, in any letter case, of ``table`` or of a GeoPackage's only layer."""
+    names = StructType.fromDDL(schema).names
+
+    def query(file: str, columns: str, condition: str = "") -> list[tuple]:
+        with _connect(file) as database:
+            name, geometry = table, "geom"
+            if table is None or "geom" in names:
+                layers = database.execute("SELECT table_name, column_name FROM gpkg_geometry_columns")
+                chosen = [layer for layer in layers if table in (None, layer[0])]
+                if len(chosen) != 1:
+                    raise ValueError(f"name exactly one of the layers in {file}")
+                ((name, geometry),) = chosen
+            wanted = columns.replace(_quoted("geom"), _quoted(geometry))
+            return database.execute(f"SELECT {wanted} FROM {_quoted(name)} {condition}").fetchall()
+
+    def row_ids(file: str) -> range:
+        [(first,)], [(last,)] = query(file, "min(rowid)"), query(file, "max(rowid)")
+        return range(0) if first is None else range(first, last + 1)
+
+    def read_range(file: str, ids: range) -> list[list]:
+        within = f"WHERE rowid >= {ids.start} AND rowid < {ids.stop}"
+        rows = query(file, ", ".join(map(_quoted, names)), within)
+        return [
+            [_decode(row[n]) if name == "geom" and row[n] else row[n] for row in rows]
+            for n, name in enumerate(names)
+        ]
+
+    return read_in_ranges(spark, path, pattern, schema, row_ids, read_range)
+
+
+def read_geopackage(
+    spark: SparkSession, path: str, schema: str, layer: str | None = None
+) -> DataFrame:
+    return read_table(spark, path, schema, layer, "*.gpkg")
+
+
+def write_geopackage(layer: DataFrame, folder: str, name: str) -> None:
+    """Store a layer in degrees as a folder of complete GeoPackages, in place of an earlier one.
+
+    Each task writes its own files and renames them into place, so a retry does no harm. The JSON
+    files beside them list the GeoPackages and their numbers of features.
+    """
+    attributes = dict(layer.drop("geom").dtypes)
+    columns = "".join(f", {_quoted(key)} {_COLUMN_TYPES[kind]}" for key, kind in attributes.items())
+    create = f"CREATE TABLE {_quoted(name)} (fid INTEGER PRIMARY KEY, geom MULTIPOLYGON{columns})"
+    insert = f"INSERT INTO {_quoted(name)} VALUES (NULL, ?{', ?' * len(attributes)})"
+
+    def as_geopackage(batches: tuple[pa.RecordBatch, ...]) -> bytes:
+        with closing(sqlite3.connect(":memory:")) as database:
+            database.executescript(f"{_CATALOG} {create};")
+            database.execute(
+                "INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id) "
+                "VALUES (?, 'features', ?, 4326)",
+                (name, name),
+            )
+            database.execute(
+                "INSERT INTO gpkg_geometry_columns VALUES (?, 'geom', 'MULTIPOLYGON', 4326, 0, 0)",
+                (name,),
+            )
+            for batch in batches:
+                shapes = map(_encode, shapes_from_arrow(batch["geom"]))
+                values = (batch[key].to_pylist() for key in attributes)
+                database.executemany(insert, zip(shapes, *values, strict=True))
+            database.commit()
+            return database.serialize()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = locate(folder)
+        for number, chunk in enumerate(batched(batches, BATCHES_PER_GEOPACKAGE)):
+            file = f"{name}-{TaskContext.get().partitionId():05}-{number:03}.gpkg"
+            draft = f"{path}/_{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.write(as_geopackage(chunk))
+            files.move(draft, f"{path}/{file}")
+            yield pa.record_batch([[file], [sum(map(len, chunk))]], ["file", "features"])
+
+    layer.mapInArrow(write, "file string, features long").write.mode("overwrite").json(folder)

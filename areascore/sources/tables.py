@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from areascore.sources import schemas
+from areascore.sources import schemas, storage
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,13 @@ class Tables:
         for table in tables:
             schemas.require_columns(table, self.spark.read.parquet(self.path(table)).schema)
 
+    def coordinate_system(self, layer: str) -> str:
+        """The EPSG code in the text file ``<layer>.crs``, or else the layer's usual one."""
+        declaration = f"{self.folder}/{layer}.crs"
+        if storage.exists(self.spark, declaration):
+            return storage.read_text(self.spark, declaration).strip()
+        return schemas.COORDINATE_SYSTEMS.get(layer, schemas.DEGREES)
+
     def properties(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """One row per property: propid and the given columns, or all columns if none is given.
 
