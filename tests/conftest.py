@@ -32,3 +32,11 @@ def large_layers(monkeypatch):
     monkeypatch.setattr(tiles, "BROADCAST_BOXES", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "SMALLEST_SLICE", 5)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging the few rows of a test into one partition."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
