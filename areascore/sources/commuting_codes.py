@@ -10,9 +10,9 @@ from areascore.sources.csv_files import read_csv
 from areascore.sources.schemas import TABLES
 
 
-def load_commuting_codes(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def load_commuting_codes(spark: SparkSession, path: str) -> DataFrame:
     """One row per tract with its urbanicity. Ids stay text; those that lost a digit are flagged."""
-    codes = read_csv(spark, path, TABLES["ruca_codes"], line_end=line_end)
+    codes = read_csv(spark, path, TABLES["ruca_codes"])
     return codes.dropDuplicates(["geoid"]).select(
         F.coalesce("geoid", F.lit("")).alias("geoid"),
         "ruca",

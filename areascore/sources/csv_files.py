@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,21 +35,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    missing_words: Sequence[str] = ("",),
-    line_end: str = "\n",
+    spark: SparkSession, path: str, schema: StructType | str, missing_words: Sequence[str] = ("",)
 ) -> DataFrame:
     """Load CSV files, failing on a wrong header or a malformed row.
 
-    Text columns are null where they hold exactly one of ``missing_words``.
+    A field without any content is null, and so is a text that is exactly one of ``missing_words``.
     """
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
-    rows = reader.csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if "" not in missing_words:
+        # Spark reads a quoted empty text as null, unless it is given another word for null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    rows = reader.schema(schema).csv(path)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns(
-        {name: F.when(~F.col(name).isin(*missing_words), F.col(name)) for name in texts}
+        {name: F.when(~F.col(name).isin(list(missing_words)), F.col(name)) for name in texts}
     )

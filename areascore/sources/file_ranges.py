@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop-style path, as tasks can reach it, and the path within it."""
     if ":/" not in path:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def read_in_ranges(
