@@ -77,6 +77,6 @@ def rated_homes(tables: Tables) -> DataFrame:
 
 
 def area_tallies(tables: Tables, layer: DataFrame) -> DataFrame:
-    """The tally of the rated homes strictly inside each shape of a layer in degrees."""
+    """The tally of the rated homes strictly inside each shape of a layer."""
     inside = join_within(rated_homes(tables), layer, density=tables.points())
     return scoring.tally(inside, layer.columns[0])

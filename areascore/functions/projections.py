@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from areascore.functions.hexagons import on_globe
 from areascore.session import computed_once
 
+LON_LAT = "EPSG:4326"
 WEB_MERCATOR_RADIUS = 6378137.0
 WEB_MERCATOR_MAX_LATITUDE = 85.06
 
@@ -48,8 +50,6 @@ class Datum:
 
     def from_wgs84(self, lon: Column, lat: Column) -> Point:
         """The same place in this datum's degrees, by way of earth-centred coordinates."""
-        if not any(self.centre):
-            return lon, lat
         lam, phi = F.radians(lon), F.radians(lat)
         normal = WGS84.radius / F.sqrt(1 - WGS84.e2 * F.sin(phi) ** 2)
         x = normal * F.cos(phi) * F.cos(lam) - self.centre[0]
@@ -131,26 +131,35 @@ class Utm:
 
 @dataclass(frozen=True)
 class CoordinateSystem:
-    """A datum and a projection; without a projection, coordinates are the datum's degrees."""
+    """A datum, a projection if coordinates are not in degrees, and the way back if it is known."""
 
     datum: Datum
-    projection: Callable[[Datum, Column, Column], Point] = lambda datum, lon, lat: (lon, lat)
+    projection: Callable[[Datum, Column, Column], Point] | None = None
+    inverse: Callable[[Column, Column], Point] | None = None
 
-    def with_xy(self, points: DataFrame) -> DataFrame:
-        """Add ``x`` and ``y`` for WGS 84 ``lon`` and ``lat``; null for a point off the globe."""
-        lon, lat = (F.when(on_globe(), F.col(name)) for name in ("lon", "lat"))
-        x, y = self.datum.from_wgs84(lon, lat)
-        shifted = computed_once(points, x=x, y=y)
-        x, y = self.projection(self.datum, F.col("x"), F.col("y"))
-        return computed_once(shifted, x=x, y=y)
+    @property
+    def is_lon_lat(self) -> bool:
+        return self.projection is None and not any(self.datum.centre)
+
+    def with_xy(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+        """Add this system's coordinates of the WGS 84 point in ``lon`` and ``lat``."""
+        if self.is_lon_lat:
+            return points.selectExpr("*", f"lon AS {x}", f"lat AS {y}")
+        point = [F.when(on_globe(), F.col(name)) for name in ("lon", "lat")]
+        steps = [self.datum.from_wgs84] if any(self.datum.centre) else []
+        steps += [partial(self.projection, self.datum)] if self.projection else []
+        for step in steps:
+            points = computed_once(points, **dict(zip((x, y), step(*point), strict=True)))
+            point = F.col(x), F.col(y)
+        return points
 
 
 # The systems in which US census and postal layers are usually published, by EPSG code.
 SYSTEMS = {
-    "EPSG:4326": CoordinateSystem(WGS84),
+    LON_LAT: CoordinateSystem(WGS84),
     "EPSG:4269": CoordinateSystem(NAD83),
     "EPSG:4267": CoordinateSystem(NAD27),
-    "EPSG:3857": CoordinateSystem(WGS84, lambda datum, lon, lat: to_web_mercator(lon, lat)),
+    "EPSG:3857": CoordinateSystem(WGS84, lambda _, *point: to_web_mercator(*point), from_web_mercator),
     "EPSG:5070": CoordinateSystem(NAD83, Albers((29.5, 45.5), -96, 23)),
     "EPSG:5069": CoordinateSystem(NAD27, Albers((29.5, 45.5), -96, 23)),
     "EPSG:3338": CoordinateSystem(NAD83, Albers((55, 65), -154, 50)),
@@ -160,7 +169,12 @@ SYSTEMS = {
 }
 
 
-def coordinate_system(code: str) -> CoordinateSystem:
+def declare_system(layer: DataFrame, code: str) -> DataFrame:
+    """Note the layer's system on its ``geom`` column, from where spatial joins take it."""
     if code not in SYSTEMS:
         raise ValueError(f"unknown coordinate system {code!r}; add it to projections.SYSTEMS")
-    return SYSTEMS[code]
+    return layer if code == LON_LAT else layer.withMetadata("geom", {"crs": code})
+
+
+def declared_system(layer: DataFrame) -> str:
+    return layer.schema["geom"].metadata.get("crs", LON_LAT)

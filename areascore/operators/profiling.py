@@ -18,14 +18,18 @@ log = logging.getLogger(__name__)
 SPARSE_COLUMNS = ("numunits_num", "numfloors_num", "livingarea_num")
 
 
+def _present(rows: DataFrame, variables: Sequence[str]) -> list[str]:
+    columns = set(rows.columns)
+    if absent := [variable for variable in variables if variable not in columns]:
+        log.warning("skipping variables that the table lacks: %s", ", ".join(absent))
+    return [variable for variable in variables if variable in columns]
+
+
 def values_by_variable(
     rows: DataFrame, variables: Sequence[str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row (variable, value) per cell. Variables that the table lacks are logged and skipped."""
-    columns = set(rows.columns)
-    present = [variable for variable in variables if variable in columns]
-    if absent := [variable for variable in variables if variable not in columns]:
-        log.warning("skipping variables that the table lacks: %s", ", ".join(absent))
+    present = _present(rows, variables)
     if not present:
         nothing = rows.selectExpr(*keep, "'' AS variable", f"cast(NULL AS {value_type}) AS value")
         return nothing.where("false")
@@ -35,22 +39,17 @@ def values_by_variable(
 
 def profile_numbers(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Mean, range and null counts per variable, and whether it is dense enough to be kept."""
+    profiles = ", ".join(
+        f"('{name}', avg({name}), double(min({name})), double(max({name})), count(*), count({name}))"
+        for name in _present(rows, variables)
+    )
+    fields = """variable string, mean_value double, min_value double, max_value double,
+        total_rows bigint, notnull_rows bigint"""
     return (
-        values_by_variable(rows, variables, "double")
-        .groupBy("variable")
-        .agg(
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.count("*").alias("total_rows"),
-            F.count("value").alias("notnull_rows"),
-            F.expr("count(*) - count(value) AS null_rows"),
-        )
-        .select(
-            "*",
-            percent("null_rows", "total_rows").alias("null_pct"),
-            (~F.col("variable").isin(*SPARSE_COLUMNS)).alias("kept"),
-        )
+        rows.selectExpr(f"inline(cast(array({profiles}) AS array<struct<{fields}>>))")
+        .selectExpr("*", "total_rows - notnull_rows AS null_rows")
+        .withColumn("null_pct", percent("null_rows", "total_rows"))
+        .withColumn("kept", ~F.col("variable").isin(*SPARSE_COLUMNS))
     )
 
 

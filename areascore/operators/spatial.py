@@ -9,12 +9,15 @@ generated code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.functions.geometry import distance_to_edge
+from areascore.functions.projections import SYSTEMS, declared_system
 from areascore.operators import joins
 from areascore.operators.tiles import JOIN_KEYS, TileIndex
 from areascore.session import stack
@@ -24,6 +27,16 @@ EDGES_PER_CHAIN = 16
 # An edge through the point outweighs any number of crossings, which count 1 each.
 ON_BORDER = 1 << 32
 
+# An edge is measured from its lower end, so the two shapes that share it never disagree.
+_CROSSING = f"""CASE
+    WHEN (y1 > _y) != (y2 > _y) THEN
+        CASE signum(if(y1 < y2,
+            (y2 - y1) * (_x - x1) - (x2 - x1) * (_y - y1),
+            (y1 - y2) * (_x - x2) - (x1 - x2) * (_y - y2)))
+        WHEN -1 THEN 1 WHEN 0 THEN {ON_BORDER} ELSE 0 END
+    WHEN y1 = _y AND (x1 = _x OR y2 = _y AND (x1 < _x) != (x2 < _x)) THEN {ON_BORDER}
+    ELSE 0 END"""
+
 
 def chains(shapes: DataFrame) -> DataFrame:
     """Cut every ring into runs of vertices ``_xs``, ``_ys``, keeping the shapes' other columns."""
@@ -49,73 +62,67 @@ def chain_edges(rows: DataFrame) -> DataFrame:
     )
 
 
-def _crossing(x: str, y: str) -> Column:
-    """1 if the point's ray crosses the edge, ON_BORDER if the point lies on it, otherwise 0.
-
-    An edge is measured from its lower end, so the two shapes that share it never disagree.
-    """
-    return F.expr(f"""CASE
-        WHEN (y1 > {y}) != (y2 > {y}) THEN
-            CASE signum(if(y1 < y2,
-                (y2 - y1) * ({x} - x1) - (x2 - x1) * ({y} - y1),
-                (y1 - y2) * ({x} - x2) - (x1 - x2) * ({y} - y2)))
-            WHEN -1 THEN 1 WHEN 0 THEN {ON_BORDER} ELSE 0 END
-        WHEN y1 = {y} AND (x1 = {x} OR y2 = {y} AND (x1 < {x}) != (x2 < {x})) THEN {ON_BORDER}
-        ELSE 0 END""")
+def _ray_index(layers: Mapping[int, DataFrame]) -> TileIndex:
+    shapes = stack(
+        layer.selectExpr(f"{number} AS layer_no", f"{layer.columns[0]} AS area_id", "geom")
+        for number, layer in layers.items()
+    )
+    # West of a ring its crossings cancel out, so a chain's reach ends there.
+    reach = chains(shapes).selectExpr(
+        "* EXCEPT (_ring_west)",
+        "_ring_west AS _west",
+        "array_min(_ys) AS _south",
+        "array_max(_xs) AS _east",
+        "array_max(_ys) AS _north",
+    )
+    return TileIndex.build(reach)
 
 
 @dataclass(frozen=True)
 class ShapeIndex:
-    """One or more polygon layers, ready to be matched against points in a single join."""
+    """Polygon layers, ready to be matched against points in ``lon`` and ``lat``.
 
-    layers: tuple[DataFrame, ...]
-    tiles: TileIndex
+    All layers of one coordinate system share a single join, for which the points are projected.
+    Where a method takes a ``density``, that is any frame with similarly spread points that is
+    cheaper to scan; it only serves to find crowded tiles.
+    """
+
+    layers: Sequence[DataFrame]
+    tiles: Mapping[str, TileIndex]
 
     @classmethod
     def build(cls, *layers: DataFrame) -> ShapeIndex:
         """Each layer has a unique text id as its first column, a ``geom`` and any attributes."""
-        numbered = (
-            layer.selectExpr(f"{number} AS layer_no", f"{layer.columns[0]} AS area_id", "geom")
-            for number, layer in enumerate(layers)
-        )
-        # West of a ring its crossings cancel out, so a chain's reach ends there.
-        reach = chains(stack(numbered)).selectExpr(
-            "* EXCEPT (_ring_west)",
-            "_ring_west AS _west",
-            "array_min(_ys) AS _south",
-            "array_max(_xs) AS _east",
-            "array_max(_ys) AS _north",
-        )
-        return cls(layers, TileIndex.build(reach))
-
-    def stored(self) -> ShapeIndex:
-        """The same index, computed once, for callers that match batch after batch."""
-        return replace(self, tiles=self.tiles.stored())
+        systems = defaultdict(dict)
+        for number, layer in enumerate(layers):
+            systems[declared_system(layer)][number] = layer
+        return cls(layers, {code: _ray_index(members) for code, members in systems.items()})
 
     def matches(
-        self,
-        points: DataFrame,
-        *,
-        borders: bool,
-        x: str = "lon",
-        y: str = "lat",
-        density: DataFrame | None = None,
+        self, points: DataFrame, *, borders: bool, density: DataFrame | None = None
     ) -> DataFrame:
-        """One row per point and shape that holds it: ``layer_no`` and ``area_id`` replace x and y.
+        """One row per point and shape that holds it: ``layer_no`` and ``area_id`` replace the point.
 
         The other columns of ``points`` must tell its rows apart, and should be few. ``borders``
-        says whether a point on a ring counts. For ``density`` see ``TileIndex.join``.
+        says whether a point on a ring counts.
         """
-        candidates = self.tiles.join(points, x, y, density)
-        # Grouping by the join keys as well lets a shuffled join's partitions be used as they are.
-        totals = (
-            chain_edges(candidates)
-            .where(f"(y1 - {y}) * (y2 - {y}) <= 0")
-            .groupBy(*candidates.drop(x, y, "_xs", "_ys").columns)
-            .agg(F.sum(_crossing(x, y)).alias("_crossings"))
-        )
         holds = f"if(_crossings >= {ON_BORDER}, {borders}, _crossings % 2 = 1)"
-        return totals.where(holds).drop(*JOIN_KEYS, "_crossings")
+        found = []
+        for code, tiles in self.tiles.items():
+            projected, crowd = (
+                SYSTEMS[code].with_xy(rows, "_x", "_y").drop("lon", "lat")
+                for rows in (points, points if density is None else density)
+            )
+            candidates = tiles.join(projected, crowd)
+            # With the join keys among the groups, a shuffled join's partitions serve as they are.
+            totals = (
+                chain_edges(candidates)
+                .where("(y1 - _y) * (y2 - _y) <= 0")
+                .groupBy(*candidates.drop("_x", "_y", "_xs", "_ys").columns)
+                .agg(F.expr(f"sum({_CROSSING}) AS _crossings"))
+            )
+            found.append(totals.where(holds).drop(*JOIN_KEYS, "_crossings"))
+        return stack(found)
 
     def smallest_ids(
         self, records: DataFrame, key: str, density: DataFrame | None = None
@@ -161,7 +168,7 @@ class ShapeIndex:
         """Look up the attributes of the given layers by their id columns."""
         lookups = [layer.drop("geom") for layer in layers if len(layer.columns) > 2]
         columns = [name for layer in layers for name in layer.columns if name != "geom"]
-        most_shapes = self.tiles.boxes
+        most_shapes = sum(tiles.boxes for tiles in self.tiles.values())
         if lookups and most_shapes > joins.BROADCAST_ROWS:
             ids = materialize(ids, "area-ids")
         rows = ids
@@ -170,9 +177,9 @@ class ShapeIndex:
         return rows.select(*ids.drop(*columns).columns, *columns)
 
 
-def join_within(points: DataFrame, layer: DataFrame, **options) -> DataFrame:
+def join_within(points: DataFrame, layer: DataFrame, density: DataFrame | None = None) -> DataFrame:
     """Replace each point's coordinates with the id of every shape that has it strictly inside."""
-    found = ShapeIndex.build(layer).matches(points, borders=False, **options)
+    found = ShapeIndex.build(layer).matches(points, borders=False, density=density)
     return found.drop("layer_no").withColumnRenamed("area_id", layer.columns[0])
 
 
@@ -181,8 +188,8 @@ def join_nearest(
 ) -> DataFrame:
     """Inner join of distinct points to the shape with the nearest edge, at most ``reach`` away.
 
-    Adds the shape's id and the planar ``distance``. Distances within ``tolerance`` of the
-    shortest tie, and the smallest id wins.
+    Adds the shape's id and the planar ``distance``, in the layer's units. Distances within
+    ``tolerance`` of the shortest tie, and the smallest id wins.
     """
     area = layer.columns[0]
     margin = f"{reach + tolerance!r}D"
@@ -196,10 +203,11 @@ def join_nearest(
         f"array_max(_xs) + {margin} AS _east",
         f"array_max(_ys) + {margin} AS _north",
     )
+    projected = SYSTEMS[declared_system(layer)].with_xy(points, "_x", "_y")
     near = (
-        chain_edges(TileIndex.build(surroundings).join(points, "lon", "lat", None))
+        chain_edges(TileIndex.build(surroundings).join(projected, projected))
         .groupBy(*points.columns, area)
-        .agg(F.min(distance_to_edge("lon", "lat")).alias("distance"))
+        .agg(F.min(distance_to_edge("_x", "_y")).alias("distance"))
         .where(F.col("distance") <= reach)
     )
     shortest = F.min("distance").over(Window.partitionBy(*points.columns))

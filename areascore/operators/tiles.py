@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from areascore.operators.joins import SLICE, hot_keys, salted_join
-from areascore.sources.storage import materialize
 
 TILE = "_tile"
 JOIN_KEYS = (TILE, SLICE)
@@ -70,29 +69,24 @@ class TileIndex:
         )
         return cls(tiled, tuple(grids), sum(total.boxes for total in totals))
 
-    def stored(self) -> TileIndex:
-        return replace(self, rows=materialize(self.rows, "tiles"))
+    def join(self, points: DataFrame, density: DataFrame) -> DataFrame:
+        """Pair each point (``_x``, ``_y``), once, with every row whose box contains it.
 
-    def join(self, points: DataFrame, x: str, y: str, density: DataFrame | None) -> DataFrame:
-        """Pair each point, once, with every row whose box contains it.
-
-        A small index is broadcast. A large one is shuffled, tiles crowded with points are split,
-        and the JOIN_KEYS stay in the result. ``density`` is any frame with similarly spread
-        coordinates that is cheaper to scan than ``points``; it only serves to find those tiles.
+        A small index is broadcast. A large one is shuffled, the tiles that are crowded with the
+        points of ``density`` are split, and the JOIN_KEYS stay in the result.
         """
-        probes = self._with_tiles(points, x, y)
+        probes = self._with_tiles(points)
         if self.boxes <= BROADCAST_BOXES:
             pairs = probes.join(F.broadcast(self.rows), TILE).drop(TILE)
         else:
-            hot = hot_keys(probes if density is None else self._with_tiles(density, x, y), TILE)
-            pairs = salted_join(probes, self.rows, TILE, hot)
-        inside = f"{y} >= _south AND {y} <= _north AND {x} >= _west AND {x} <= _east"
+            pairs = salted_join(probes, self.rows, TILE, hot_keys(self._with_tiles(density), TILE))
+        inside = "_y >= _south AND _y <= _north AND _x >= _west AND _x <= _east"
         return pairs.where(inside).drop(*BOX)
 
-    def _with_tiles(self, points: DataFrame, x: str, y: str) -> DataFrame:
+    def _with_tiles(self, points: DataFrame) -> DataFrame:
         tiles = ", ".join(
             _tile_number(
-                f"{number}L", f"floor({x} / {grid.width!r}D)", f"floor({y} / {grid.height!r}D)"
+                f"{number}L", f"floor(_x / {grid.width!r}D)", f"floor(_y / {grid.height!r}D)"
             )
             for number, grid in enumerate(self.grids)
         )

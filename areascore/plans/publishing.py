@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore import datasets
 from areascore.functions.conditions import likeliest
 from areascore.functions.geometry import map_vertices
-from areascore.functions.projections import from_web_mercator, to_web_mercator
+from areascore.functions.projections import SYSTEMS, declared_system
 from areascore.operators.scoring import score_sheet, tally
-from areascore.operators.spatial import ShapeIndex, join_within
+from areascore.operators.spatial import ShapeIndex
 from areascore.plans.run import Run
 from areascore.session import concurrently
 from areascore.sources.geojson import write_feature_lines
 
+log = logging.getLogger(__name__)
 
-def publish(
-    run: Run,
-    name: str,
-    sheet: DataFrame,
-    by: Sequence[str] = (),
-    in_degrees: Column | None = None,
-) -> DataFrame:
+
+def _in_degrees(layer: DataFrame) -> DataFrame:
+    code = declared_system(layer)
+    if SYSTEMS[code].inverse:
+        return layer.withColumn("geom", map_vertices("geom", SYSTEMS[code].inverse))
+    if not SYSTEMS[code].is_lon_lat:
+        log.warning("the GeoJSON export keeps the layer's own coordinates, %s", code)
+    return layer
+
+
+def publish(run: Run, name: str, sheet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Store scored shapes as a table and as GeoJSON. Returns the stored scores without shapes."""
     stored = run.write(f"scores/{name}/table", sheet, by)
-    mapped = stored if in_degrees is None else stored.withColumn("geom", in_degrees)
-    write_feature_lines(mapped, run.path(f"scores/{name}/geojson"), by)
+    write_feature_lines(_in_degrees(stored), run.path(f"scores/{name}/geojson"), by)
     return stored.drop("geom")
 
 
@@ -77,12 +82,8 @@ def score_zip_areas(
     """Score every postal area. Its layer is in Web Mercator, so the points are projected to it."""
     run = Run(spark, input_dir, output_dir)
     areas = run.inputs.read("zip_areas")
-    projected = dict(zip("xy", to_web_mercator(F.col("lon"), F.col("lat")), strict=True))
-    homes = datasets.rated_homes(run.inputs).withColumns(projected).drop("lon", "lat")
-    density = run.inputs.points().withColumns(projected)
-    inside = join_within(homes, areas, x="x", y="y", density=density)
-    sheet = score_sheet(areas, tally(inside, "zcta"), "zcta")
-    return publish(run, "zip_areas", sheet, in_degrees=map_vertices("geom", from_web_mercator))
+    sheet = score_sheet(areas, datasets.area_tallies(run.inputs, areas), "zcta")
+    return publish(run, "zip_areas", sheet)
 
 
 def geojson_score_export(
@@ -93,7 +94,7 @@ def geojson_score_export(
     cells = run.inputs.read("hex_cells")
     sheet = score_sheet(cells, datasets.area_tallies(run.inputs, cells), "h3id")
     path = run.path("scored_grid_geojson")
-    write_feature_lines(sheet, path)
+    write_feature_lines(_in_degrees(sheet), path)
     parsed = F.from_json("value", "properties struct<h3id string, n bigint, score double>")
     features = spark.read.text(path).select(parsed.alias("parsed"), "value")
     return features.selectExpr("parsed.properties.*", "value AS feature")

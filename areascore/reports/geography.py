@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascore.functions import geometry, hexagons
-from areascore.functions.projections import coordinate_system, to_web_mercator
+from areascore.functions.projections import SYSTEMS, declared_system, to_web_mercator
 from areascore.operators.spatial import ShapeIndex, join_nearest
 from areascore.session import stack
 from areascore.sources.storage import materialize
@@ -32,15 +32,12 @@ def reproject_to_layer_system(
 ) -> DataFrame:
     """Every property's point in the system that a layer declares, and the area it then lies in."""
     tables = Tables(spark, input_dir)
-    code = tables.coordinate_system(layer)
-    system = coordinate_system(code)
-    points = system.with_xy(tables.properties("lon", "lat")).select("propid", "x", "y")
-    found = ShapeIndex.build(tables.read(layer)).matches(
-        points, borders=True, x="x", y="y", density=system.with_xy(tables.points())
-    )
-    areas = found.groupBy("propid").agg(F.min("area_id").alias("area_id"))
-    placed = points.join(areas.hint("merge"), "propid", "left")
-    return placed.select("propid", F.lit(code).alias("crs"), "x", "y", "area_id")
+    shapes = _shapes(tables, layer, "area_id")
+    code = declared_system(shapes)
+    points = tables.properties("lon", "lat")
+    placed = ShapeIndex.build(shapes).attach_first(points, "propid", tables.points())
+    projected = SYSTEMS[code].with_xy(placed)
+    return projected.select("propid", F.lit(code).alias("crs"), "x", "y", "area_id")
 
 
 def hex_within_join(spark: SparkSession, input_dir: str) -> DataFrame:

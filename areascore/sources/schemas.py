@@ -79,7 +79,6 @@ TABLES = {
         border_count int, train_scores array<double>, valid_scores array<double>""",
 }
 
-DEGREES = "EPSG:4326"
 # The layers that are not delivered in degrees.
 COORDINATE_SYSTEMS = {"zip_areas": "EPSG:3857"}
 

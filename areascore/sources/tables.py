@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from areascore.functions.projections import LON_LAT, declare_system
 from areascore.sources import schemas, storage
 
 
@@ -20,7 +21,14 @@ class Tables:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+        """A layer's coordinate system is the EPSG code in ``<table>.crs``, or its usual one."""
+        rows = self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+        if schemas.GEOMETRY not in schemas.TABLES[table]:
+            return rows
+        declaration = f"{self.folder}/{table}.crs"
+        if storage.exists(self.spark, declaration):
+            return declare_system(rows, storage.read_text(self.spark, declaration).strip())
+        return declare_system(rows, schemas.COORDINATE_SYSTEMS.get(table, LON_LAT))
 
     def read_present(self, table: str) -> DataFrame:
         """Like ``read``, but columns that the files lack are left out instead of read as null."""
@@ -33,13 +41,6 @@ class Tables:
         for table in tables:
             schemas.require_columns(table, self.spark.read.parquet(self.path(table)).schema)
 
-    def coordinate_system(self, layer: str) -> str:
-        """The EPSG code in the text file ``<layer>.crs``, or else the layer's usual one."""
-        declaration = f"{self.folder}/{layer}.crs"
-        if storage.exists(self.spark, declaration):
-            return storage.read_text(self.spark, declaration).strip()
-        return schemas.COORDINATE_SYSTEMS.get(layer, schemas.DEGREES)
-
     def properties(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """One row per property: propid and the given columns, or all columns if none is given.
 

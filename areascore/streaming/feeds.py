@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +23,20 @@ def read_feed(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def without_copies(feed: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, in whichever batch its copies come.
+
+    On a stream Spark sends all copies to the one task that remembers their key, so every task first
+    thins out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A streaming query whose progress, state and results all live in one folder.
 

@@ -13,7 +13,7 @@ from areascore.operators.scoring import COMPLETED_COLUMNS, with_completed_condit
 from areascore.operators.updates import winning_updates
 from areascore.session import concurrently
 from areascore.sources.storage import write_table
-from areascore.streaming.feeds import StreamJob
+from areascore.streaming.feeds import StreamJob, without_copies
 
 
 class EnrichedUpdates(StreamJob):
@@ -22,7 +22,7 @@ class EnrichedUpdates(StreamJob):
     feed_table = "property_updates"
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return feed.where("NOT is_deleted").dropDuplicates(["update_id"])
+        return without_copies(feed.where("NOT is_deleted"), "update_id")
 
     def prepare(self) -> None:
         self._census = datasets.census_index(self.inputs)

@@ -11,7 +11,7 @@ from areascore.functions.conditions import worth_of
 from areascore.functions.ranges import RANGE_RULES
 from areascore.operators import scoring
 from areascore.operators.updates import STAMP_COLUMNS, AreaLedger
-from areascore.streaming.feeds import StreamJob
+from areascore.streaming.feeds import StreamJob, without_copies
 
 LATE_AFTER_HOURS = 24
 
@@ -26,11 +26,8 @@ class CellScores(StreamJob):
     feed_table = "property_records"
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        homes = (
-            hexagons.with_cell(feed.where(hexagons.on_globe()))
-            .select("propid", hexagons.cell_id(), _observed())
-            .dropDuplicates(["propid"])
-        )
+        placed = hexagons.with_cell(feed.where(hexagons.on_globe()))
+        homes = without_copies(placed.select("propid", hexagons.cell_id(), _observed()), "propid")
         return scoring.tally(scoring.with_worth(homes, self.inputs.read("model_scores")), "cell_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
@@ -88,10 +85,10 @@ class DailyQuality(StreamJob):
             "no_coordinates": record & (F.isnull("lat") | F.isnull("lon")),
             "out_of_range": record & F.array_contains(broken_rules, True),
         }
+        day = utc_date("changed_at").alias("change_date")
+        flagged = feed.withColumns(flags).select("update_id", day, *flags)
         return (
-            feed.withColumns(flags)
-            .select("update_id", utc_date("changed_at").alias("change_date"), *flags)
-            .dropDuplicates(["update_id"])
+            without_copies(flagged, "update_id")
             .groupBy("change_date")
             .agg(F.count("*").alias("updates"), *(F.count_if(flag).alias(flag) for flag in flags))
         )

@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from areascore.functions.projections import declare_system
 from areascore.operators import joins
 from areascore.operators.spatial import ShapeIndex
 from areascore.session import small_frame
@@ -74,10 +75,11 @@ def test_a_dense_city_beside_huge_areas_gets_its_own_grid(spark):
     }
     shapes = {"desert": [[box(-50, -50, 0, 50)]], "plains": [[box(0, -50, 50, 50)]], **blocks}
     index = _check(spark, shapes, [(n / 2048, n / 3072) for n in range(60)] + [(-20.0, 3.0)])
-    assert len(index.tiles.grids) == 2
-    per_tile = index.tiles.rows.groupBy("_tile").count()
+    (tiles,) = index.tiles.values()
+    assert len(tiles.grids) == 2
+    per_tile = tiles.rows.groupBy("_tile").count()
     assert per_tile.agg(F.max("count")).first()[0] <= 9
-    assert index.tiles.rows.count() <= 9 * index.tiles.boxes
+    assert tiles.rows.count() <= 9 * tiles.boxes
 
 
 def test_missing_and_absurd_points_match_nothing_and_stay_in_a_left_join(spark):
@@ -88,6 +90,15 @@ def test_missing_and_absurd_points_match_nothing_and_stay_in_a_left_join(spark):
         assert [row.area for row in located.collect()] == [None] * len(odd)
 
 
+def test_layers_in_different_coordinate_systems_share_an_index(spark):
+    degrees = small_frame(spark, [("a", [[box(0, 0, 1, 1)]])], LAYER)
+    metres = small_frame(spark, [("b", [[box(1e5, 0, 3e5, 1e5)]])], f"zone string, geom {GEOMETRY}")
+    index = ShapeIndex.build(degrees, declare_system(metres, "EPSG:3857"))
+    points = small_frame(spark, [(1, 0.5, 0.5), (2, 0.95, 0.5), (3, 2.0, 0.5)], POINTS)
+    located = sorted(index.attach_first(points, "id").collect())
+    assert [(row.area, row.zone) for row in located] == [("a", None), ("a", "b"), (None, "b")]
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_slices(spark, large_layers):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, if(id % 3 = 1, NULL, id)) AS key")
     lookup = spark.range(0, 9000, 7).selectExpr("id AS key", "id * 2 AS value")

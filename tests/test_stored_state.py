@@ -16,6 +16,7 @@ from areascore.reports import quality
 from areascore.session import small_frame
 from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
+from areascore.sources.geojson import read_layer
 from areascore.sources.keyed_table import KeyedTable
 from areascore.sources.schemas import SchemaError
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -165,3 +166,12 @@ def test_a_portion_written_but_not_recorded_is_redone_once(spark, odd_dir, tmp_p
     assert set(tmp_path.glob("*/table/portion=0/*")) == first_files
     records = [json.loads(file.read_text()) for file in tmp_path.glob("*/finished/*.json")]
     assert len(records) == 3 and sum(record["rows"] for record in records) == table.count()
+
+
+def test_postal_areas_are_stored_in_metres_and_mapped_in_degrees(spark, odd_dir, tmp_path):
+    publishing.score_zip_areas(spark, odd_dir, str(tmp_path))
+    table = spark.read.parquet(str(tmp_path / "scores/zip_areas/table"))
+    mapped = read_layer(spark, str(tmp_path / "scores/zip_areas/geojson"), "zcta string", lines=True)
+    in_metres, in_degrees = (min(rows.collect()).geom[0][0][2] for rows in (table, mapped))
+    assert in_metres == (2e5, 2e5)
+    assert tuple(in_degrees) == pytest.approx((1.796631, 1.796336), abs=1e-6)
