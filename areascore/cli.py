@@ -19,6 +19,8 @@ from areascore.sources.schemas import TABLES
 from areascore.sources.storage import discard_scratch, write_table
 from areascore.streaming.feeds import read_feed
 
+_OPTION_KINDS = {bool: {"action": argparse.BooleanOptionalAction}, dict: {"type": json.loads}}
+
 
 def _options(function: Callable) -> dict[str, object]:
     """A function's plain keyword arguments and the fields of its settings, with their defaults."""
@@ -45,8 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder for the results")
         command.add_argument("--config", type=Path, help="JSON file with any of these options")
         for name, default in _options(function).items():
-            flag = {"action": argparse.BooleanOptionalAction}
-            kind = flag if isinstance(default, bool) else {"type": type(default)}
+            kind = _OPTION_KINDS.get(type(default), {"type": type(default)})
             command.add_argument(f"--{name.replace('_', '-')}", help=f"default: {default}", **kind)
 
     for name, job in STREAMS.items():
@@ -63,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--format", required=True, choices=FORMATS)
     command.add_argument("--source-table")
     command.add_argument("--rename", nargs="*", default=[], metavar="DECLARED=DELIVERED")
+    command.add_argument("--latitude-first", action="store_true", help="swap the vertices' axes")
     return parser
 
 
@@ -114,6 +116,7 @@ def _run_import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
         arguments.format,
         arguments.source_table,
         dict(pair.split("=", 1) for pair in arguments.rename),
+        arguments.latitude_first,
     )
 
 

@@ -226,7 +226,8 @@ hull AS (
     QUALIFY row_number() OVER (PARTITION BY class_code ORDER BY slope DESC, s.flagged DESC) = 1),
 curves AS MATERIALIZED (
     SELECT s.class_code, s.p, s.n, s.hits, h.fitted
-    FROM training_sweep s ASOF JOIN hull h ON s.class_code = h.class_code AND s.flagged <= h.flagged),
+    FROM training_sweep s
+    ASOF JOIN hull h ON s.class_code = h.class_code AND s.flagged <= h.flagged),
 curve_values AS (
     SELECT propid, list(coalesce(
         low.fitted + (high.fitted - low.fitted) * (s.p - low.p) / (high.p - low.p),

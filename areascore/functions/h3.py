@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.frames import computed_once, small_frame
 from areascore.functions.hexagons import on_globe
-from areascore.session import computed_once, ship_with_tasks, small_frame
+from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.frames import computed_once
 from areascore.functions.geometry import EARTH_RADIUS_KM
 
 # A cylindrical equal-area plane in km, stretched so that shapes are true near 37 degrees.
@@ -73,12 +74,10 @@ def with_cell(points: DataFrame, edge: float | Column = STANDARD_EDGE_KM) -> Dat
         f"(pow(_x - {width} * ({q} + {r} / 2), 2) + pow(_y - {height} * {r}, 2))"
         for q, r in (("_q_below", "_r"), ("_q_above", "(_r + 1)"))
     )
-    decided = candidates.selectExpr(
-        "*", f"if(_q_above < _q_below, {above} <= {below}, {above} < {below}) AS _up"
-    )
-    return decided.selectExpr(
-        *points.columns, "if(_up, _q_above, _q_below) AS q", "_r + int(_up) AS r"
-    )
+    up = f"if(_q_above < _q_below, {above} <= {below}, {above} < {below})"
+    decided = candidates.selectExpr("*", f"{up} AS _up")
+    cells = computed_once(decided, q="if(_up, _q_above, _q_below)", r="_r + int(_up)")
+    return cells.select(*points.columns, "q", "r")
 
 
 @dataclass(frozen=True)

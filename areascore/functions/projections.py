@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.frames import computed_once
 from areascore.functions.hexagons import on_globe
-from areascore.session import computed_once
 
 LON_LAT = "EPSG:4326"
 WEB_MERCATOR_RADIUS = 6378137.0
@@ -94,7 +94,8 @@ class Albers:
             return F.cos(phi) ** 2 / (1 - e2 * F.sin(phi) ** 2)
 
         south, north = self.parallels
-        cone = (squared_radius(south) - squared_radius(north)) / (zone_area(north) - zone_area(south))
+        narrowing = squared_radius(south) - squared_radius(north)
+        cone = narrowing / (zone_area(north) - zone_area(south))
 
         def from_apex(degrees: Column | float) -> Column:
             shrunk = cone * (zone_area(degrees) - zone_area(south))
@@ -159,7 +160,9 @@ SYSTEMS = {
     LON_LAT: CoordinateSystem(WGS84),
     "EPSG:4269": CoordinateSystem(NAD83),
     "EPSG:4267": CoordinateSystem(NAD27),
-    "EPSG:3857": CoordinateSystem(WGS84, lambda _, *point: to_web_mercator(*point), from_web_mercator),
+    "EPSG:3857": CoordinateSystem(
+        WGS84, lambda _, lon, lat: to_web_mercator(lon, lat), from_web_mercator
+    ),
     "EPSG:5070": CoordinateSystem(NAD83, Albers((29.5, 45.5), -96, 23)),
     "EPSG:5069": CoordinateSystem(NAD27, Albers((29.5, 45.5), -96, 23)),
     "EPSG:3338": CoordinateSystem(NAD83, Albers((55, 65), -154, 50)),

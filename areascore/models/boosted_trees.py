@@ -11,10 +11,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascore.frames import small_frame
 from areascore.functions.conditions import CLASSES, likeliest, normalized
 from areascore.models.encoding import number_array
 from areascore.operators.features import FeatureSet
-from areascore.session import ship_with_tasks, small_frame
+from areascore.session import ship_with_tasks
 from areascore.sources.schemas import TABLES, SchemaError
 from areascore.sources.storage import write_table
 

@@ -10,12 +10,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascore.frames import stack
 from areascore.models.boosted_trees import BoostedTrees
 from areascore.models.boosting import BoostingSettings, boost
 from areascore.models.forest import Forest, ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
 from areascore.operators.isotonic import Curves
-from areascore.session import concurrently, stack
+from areascore.session import concurrently
 from areascore.sources.storage import read_json, write_json, write_table
 
 LEARNERS = ("forest", "boosting")

@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.frames import stack
 from areascore.operators.joins import spread_evenly
 from areascore.operators.spatial import chain_edges, chains
-from areascore.session import ship_with_tasks, stack
+from areascore.session import ship_with_tasks
 from areascore.sources.storage import (
     materialize,
     materialize_counted,
@@ -35,10 +36,10 @@ def neighbour_links(cells: DataFrame) -> DataFrame:
     sides = (
         chain_edges(chains(cells.select(F.col(cells.columns[0]).alias("cell"), "geom")))
         .where("x1 != x2 OR y1 != y2")
-        .selectExpr("cell", f"least({start}, {end}) AS one_end", f"greatest({start}, {end}) AS other")
+        .selectExpr("cell", f"least({start}, {end}) AS low", f"greatest({start}, {end}) AS high")
     )
     facing = sides.withColumnRenamed("cell", "neighbour").hint("merge")
-    pairs = sides.join(facing, ["one_end", "other"]).where("cell != neighbour")
+    pairs = sides.join(facing, ["low", "high"]).where("cell != neighbour")
     return pairs.select("cell", "neighbour").distinct()
 
 
@@ -52,7 +53,8 @@ def _local_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     left, right = np.split(numbers, 2)
     root = np.arange(len(cells))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
     yield pd.DataFrame({"cell": cells, "region_id": cells[root]})
@@ -113,7 +115,7 @@ def fill_gaps(scores: DataFrame, links: DataFrame) -> DataFrame:
     while open_links:
         ring += 1
         offers = into_gaps.join(frontier.selectExpr("cell AS neighbour", "score"), "neighbour")
-        reached = offers.groupBy("cell").agg(F.avg("score").alias("score"), F.lit(ring).alias("ring"))
+        reached = offers.groupBy("cell").agg(F.expr("avg(score) AS score"), F.expr(f"{ring} ring"))
         if recent:
             reached = reached.join(stack(recent), "cell", "left_anti")
         frontier, filled = write_counted(reached, f"{folder}/{ring}")

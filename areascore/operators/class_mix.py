@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from areascore.functions.conditions import CLASSES
 
 MAX_STEPS = 200
-# A step stops short of the Newton target, which keeps every share, and so every likelihood, above 0.
+# A step stops short of the Newton target, so that all shares and likelihoods stay above 0.
 STEP_LENGTH = 0.99
 
 _PAIRS = list(combinations_with_replacement(CLASSES, 2))

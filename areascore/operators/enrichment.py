@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.functions.hexagons import on_globe
 from areascore.functions.conditions import worth_of
+from areascore.functions.hexagons import on_globe
 from areascore.functions.ranges import RANGE_RULES, RangeRule
 from areascore.operators.spatial import ShapeIndex
 
@@ -36,7 +36,8 @@ def join_enrichments(properties: DataFrame, enrichments: Sequence[DataFrame]) ->
     for enrichment in enrichments:
         area = enrichment.columns[1]
         new_columns = enrichment.drop(*wide.columns).columns
-        first = enrichment.groupBy("propid").agg(F.min_by(F.struct(*new_columns), area).alias("area"))
+        smallest = F.min_by(F.struct(*new_columns), area).alias("area")
+        first = enrichment.groupBy("propid").agg(smallest)
         wide = wide.join(first.select("propid", "area.*"), "propid", "left")
     return wide
 

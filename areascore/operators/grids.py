@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.frames import shuffle_partitions
 from areascore.functions import geometry, h3, hexagons
 from areascore.operators.spatial import ShapeIndex
 
@@ -21,7 +22,7 @@ def states_only(outlines: DataFrame) -> DataFrame:
 
 def _spread(spans: DataFrame) -> DataFrame:
     """Each short row is about to become many cells, so all tasks get some."""
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spans)
     return spans.repartition(tasks, *spans.columns)
 
 
@@ -89,5 +90,10 @@ def cover_with_h3(outlines: DataFrame, resolution: int) -> DataFrame:
         .select("h3id", "cell.*")
     )
     return h3.with_boundary(h3.with_centre(cells, resolution), resolution).selectExpr(
-        "h3id", f"{resolution} AS resolution", area, "lon AS centre_lon", "lat AS centre_lat", "geom"
+        "h3id",
+        f"{resolution} AS resolution",
+        area,
+        "lon AS centre_lon",
+        "lat AS centre_lat",
+        "geom",
     )

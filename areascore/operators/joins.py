@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.session import small_frame
+from areascore.frames import shuffle_partitions, small_frame
 
 BROADCAST_ROWS = 1_000_000
 SLICE = "_slice"
@@ -19,12 +19,11 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     A slice is a quarter of an average shuffle partition. However large the table, fewer than
     four keys per partition can exceed it, so the result is always safe to broadcast.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(rows.count() / (SLICES_PER_PARTITION * partitions), SMALLEST_SLICE)
+    fair_slices = SLICES_PER_PARTITION * shuffle_partitions(rows)
+    slice_rows = max(rows.count() / fair_slices, SMALLEST_SLICE)
     slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
     hot = rows.groupBy(F.col(key).alias("_hot_key")).agg(slices).where("_slices > 1")
-    return small_frame(spark, hot.collect(), hot.schema.toDDL())
+    return small_frame(rows.sparkSession, hot.collect(), hot.schema.toDDL())
 
 
 def _with_slice_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:

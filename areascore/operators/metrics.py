@@ -16,7 +16,7 @@ def confusion(rows: DataFrame, *groups: str) -> DataFrame:
 
 
 def accuracy(rows: DataFrame, *groups: str) -> DataFrame:
-    """Share predicted right, its mean over the classes present, and the mean distance in classes."""
+    """The share predicted right, its mean over the classes present, and the mean classes off."""
     classes = rows.groupBy(*groups, "label").agg(
         F.expr("count(*) AS support"),
         F.expr("count_if(predicted = label) AS correct"),
@@ -62,7 +62,8 @@ def report(rows: DataFrame, *groups: str) -> DataFrame:
             string(class_code), 1L, precision, recall, f1,
             'macro avg', 1L, precision, recall, f1,
             'weighted avg', support, precision, recall, f1,
-            'accuracy', support, recall, recall, recall) AS (item, weight, precision, recall, f1)""",
+            'accuracy', support, recall, recall, recall
+        ) AS (item, weight, precision, recall, f1)""",
     )
     return lines.groupBy(*groups, "item").agg(
         *(F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in MEASURES),
@@ -71,7 +72,7 @@ def report(rows: DataFrame, *groups: str) -> DataFrame:
 
 
 def one_against_rest(rows: DataFrame) -> DataFrame:
-    """Each row once per class: ``class_code``, its ``probability`` and whether it is ``positive``."""
+    """Each row once per ``class_code``, with its ``probability`` and whether it is positive."""
     classes = rows.select("label", F.posexplode("probs").alias("class_code", "probability"))
     return classes.selectExpr("class_code", "probability", "label = class_code AS positive")
 

@@ -40,7 +40,8 @@ def values_by_variable(
 def profile_numbers(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Mean, range and null counts per variable, and whether it is dense enough to be kept."""
     profiles = ", ".join(
-        f"('{name}', avg({name}), double(min({name})), double(max({name})), count(*), count({name}))"
+        f"""('{name}', avg({name}), double(min({name})), double(max({name})),
+            count(*), count({name}))"""
         for name in _present(rows, variables)
     )
     fields = """variable string, mean_value double, min_value double, max_value double,

@@ -148,7 +148,8 @@ def with_random_partner(rows: DataFrame, key: str, seed: int = SEED) -> DataFram
         F.expr(_draw(key, "partner", seed)),
         ["place"],
     )
-    partners = ring.select(F.expr("running_place - 1 AS _link"), F.struct(*rows.columns).alias("partner"))
+    partner = F.struct(*rows.columns).alias("partner")
+    partners = ring.select(F.expr("running_place - 1 AS _link"), partner)
     linked = ring.selectExpr(*rows.columns, "running_place % total_place AS _link")
     return linked.join(partners, "_link").drop("_link")
 

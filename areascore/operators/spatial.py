@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areascore.frames import stack
 from areascore.functions.geometry import distance_to_edge
 from areascore.functions.projections import SYSTEMS, declared_system
 from areascore.operators import joins
 from areascore.operators.tiles import JOIN_KEYS, TileIndex
-from areascore.session import stack
 from areascore.sources.storage import materialize
 
 EDGES_PER_CHAIN = 16
@@ -101,10 +101,10 @@ class ShapeIndex:
     def matches(
         self, points: DataFrame, *, borders: bool, density: DataFrame | None = None
     ) -> DataFrame:
-        """One row per point and shape that holds it: ``layer_no`` and ``area_id`` replace the point.
+        """One row per point and shape that holds it, with ``layer_no`` and ``area_id``.
 
-        The other columns of ``points`` must tell its rows apart, and should be few. ``borders``
-        says whether a point on a ring counts.
+        The coordinates are dropped. The other columns of ``points`` must tell its rows apart, and
+        should be few. ``borders`` says whether a point on a ring counts.
         """
         holds = f"if(_crossings >= {ON_BORDER}, {borders}, _crossings % 2 = 1)"
         found = []

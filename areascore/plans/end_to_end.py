@@ -39,7 +39,8 @@ def score(run: Run) -> None:
         cells = run.read("hex_grid")
         placed = hexagons.with_cell(homes, run.settings.cell_edge_km)
         tallies = tally(placed, "model", hexagons.cell_id())
-    publish(run, "grid", score_sheet(for_both_models(cells), tallies, "model", "cell_id"), ["model"])
+    sheet = score_sheet(for_both_models(cells), tallies, "model", "cell_id")
+    publish(run, "grid", sheet, by=["model"])
 
 
 STAGES = {step.name: step for step in (assemble, split, search, fit, calibrate, complete, score)}

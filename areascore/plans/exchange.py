@@ -6,10 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.functions.geometry import swap_axes
 from areascore.plans.run import Run
 from areascore.sources import geojson, schemas, shapefiles, sqlite_files
 from areascore.sources.csv_files import MISSING_VALUE_WORDS, read_csv
-from areascore.sources.storage import write_table
 from areascore.sources.tables import Tables
 
 FORMATS = ("csv", "sqlite", "geopackage", "shapefile", "geojson", "geojson-lines")
@@ -23,11 +23,12 @@ def import_table(
     file_format: str,
     source_table: str | None = None,
     source_names: Mapping[str, str] | None = None,
+    latitude_first: bool = False,
 ) -> DataFrame:
     """Convert a delivered table or polygon layer into one of the input folder's Parquet tables.
 
     ``source_table`` picks a table of a SQLite file or GeoPackage. ``source_names`` maps declared
-    columns to their names in the delivery, where those differ.
+    columns to their names in the delivery, where those differ. An existing table is never replaced.
     """
     declared = schemas.declared(table)
     names = {name: (source_names or {}).get(name, name) for name in declared.names}
@@ -48,7 +49,11 @@ def import_table(
         case _:
             raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")
     named = rows.select(*names.values()).toDF(*names)
-    return write_table(named, Tables(spark, input_dir).path(table))
+    if latitude_first:
+        named = named.withColumn("geom", swap_axes("geom"))
+    tables = Tables(spark, input_dir)
+    named.write.parquet(tables.path(table))
+    return tables.read(table)
 
 
 def labelled_csv_round_trip(

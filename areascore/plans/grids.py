@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from areascore.functions.hexagons import Lattice
 from areascore.operators.grids import cover_with_h3, cover_with_hexagons, states_only
 from areascore.plans.run import Run, Settings, stage
+from areascore.sources.sqlite_files import write_geopackage
 
 
-@stage(settings=["cell_edge_km"])
+def _store(run: Run, name: str, cells: DataFrame) -> None:
+    stored = run.write(name, cells)
+    if run.settings.geopackage:
+        write_geopackage(stored, run.path(f"{name}_geopackage"), name)
+
+
+@stage(settings=["cell_edge_km", "geopackage"])
 def hex_grid(run: Run) -> None:
     outlines = states_only(run.inputs.read("state_outlines"))
-    run.write("hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
+    _store(run, "hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
 
 
-@stage(settings=["h3_resolution"])
+@stage(settings=["h3_resolution", "geopackage"])
 def h3_grid(run: Run) -> None:
     outlines = states_only(run.inputs.read("state_outlines"))
-    run.write("h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
+    _store(run, "h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
 
 
 def build_hex_grid(

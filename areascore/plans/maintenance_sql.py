@@ -12,7 +12,7 @@ FROM (SELECT h3id, count(*) AS n_before, avg(worth) AS score_before
 FULL JOIN (SELECT h3id, count(*) AS n, avg(worth) AS score
            FROM {sql.inside("merged_homes", "hex_cells", "h3id")} GROUP BY h3id) USING (h3id)"""
 
-RESUME_BLOCK_GROUP_ENRICHMENT = f"""{sql.WITH_DATASETS}
+ENRICH_BLOCK_GROUPS_IN_PORTIONS = f"""{sql.WITH_DATASETS}
 SELECT propid, area_id AS geoid12, {sql.FIGURES}
 FROM properties LEFT JOIN {sql.covering("properties", "acs_block_groups", "geoid")} USING (propid)
 LEFT JOIN acs_block_groups ON geoid = area_id"""

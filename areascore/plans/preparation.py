@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore import datasets
+from areascore.frames import stack
 from areascore.functions.ranges import CLEANED_COLUMNS
 from areascore.operators import enrichment, features, profiling
 from areascore.plans.run import Run, Settings, stage
-from areascore.session import concurrently, stack
+from areascore.session import concurrently
 from areascore.sources.schemas import BLOCK_GROUP_FIGURES, CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from areascore.sources.storage import materialize
 

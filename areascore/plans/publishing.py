@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +13,28 @@ from areascore.functions.geometry import map_vertices
 from areascore.functions.projections import SYSTEMS, declared_system
 from areascore.operators.scoring import score_sheet, tally
 from areascore.operators.spatial import ShapeIndex
-from areascore.plans.run import Run
+from areascore.plans.run import Run, Settings
 from areascore.session import concurrently
 from areascore.sources.geojson import write_feature_lines
-
-log = logging.getLogger(__name__)
+from areascore.sources.sqlite_files import write_geopackage
 
 
 def _in_degrees(layer: DataFrame) -> DataFrame:
-    code = declared_system(layer)
-    if SYSTEMS[code].inverse:
-        return layer.withColumn("geom", map_vertices("geom", SYSTEMS[code].inverse))
-    if not SYSTEMS[code].is_lon_lat:
-        log.warning("the GeoJSON export keeps the layer's own coordinates, %s", code)
-    return layer
+    system = SYSTEMS[code := declared_system(layer)]
+    if system.is_lon_lat:
+        return layer
+    if system.inverse is None:
+        raise ValueError(f"maps are published in degrees, and {code} cannot be turned into those")
+    return layer.withColumn("geom", map_vertices("geom", system.inverse))
 
 
 def publish(run: Run, name: str, sheet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Store scored shapes as a table and as GeoJSON. Returns the stored scores without shapes."""
+    """Store scored shapes as a table and as maps. Returns the stored scores without shapes."""
     stored = run.write(f"scores/{name}/table", sheet, by)
-    write_feature_lines(_in_degrees(stored), run.path(f"scores/{name}/geojson"), by)
+    mapped = _in_degrees(stored)
+    write_feature_lines(mapped, run.path(f"scores/{name}/geojson"), by)
+    if run.settings.geopackage:
+        write_geopackage(mapped, run.path(f"scores/{name}/geopackage"), name)
     return stored.drop("geom")
 
 
@@ -42,13 +43,16 @@ def for_both_models(areas: DataFrame) -> DataFrame:
 
 
 def score_hex_cells(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Score every cell of ``hex_cells``, from the delivered scores both raw and calibrated.
 
     Both predictions ride through a single spatial join.
     """
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, settings)
     cells = run.inputs.read("hex_cells")
     curves, index = concurrently(
         spark, lambda: datasets.score_curves(run.inputs), lambda: ShapeIndex.build(cells)
@@ -67,20 +71,26 @@ def score_hex_cells(
 
 
 def score_census_tracts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Score every census tract from the homes strictly inside it."""
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, settings)
     tracts = run.inputs.read("acs_tracts").select("geoid", "geom")
     sheet = score_sheet(tracts, datasets.area_tallies(run.inputs, tracts), "geoid")
     return publish(run, "census_tracts", sheet)
 
 
 def score_zip_areas(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Score every postal area. Its layer is in Web Mercator, so the points are projected to it."""
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, settings)
     areas = run.inputs.read("zip_areas")
     sheet = score_sheet(areas, datasets.area_tallies(run.inputs, areas), "zcta")
     return publish(run, "zip_areas", sheet)

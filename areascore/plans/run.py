@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +28,26 @@ class Settings(SplitSettings):
     # Store the cleaned and enriched tables and join those, instead of assembling in one pass.
     store_steps: bool = False
     learner: str = "forest"
+    # Bounds that replace the learner's own in a search, such as {"max_depth": [8, 16]}.
+    search_bounds: dict[str, list[float]] = field(default_factory=dict)
     # The number of trials that the study must hold before a model is fitted.
     trials: int = 1
+    # The rows to calibrate on: "train", or "unused" for rows that the model has never seen.
+    calibration_split: str = "train"
     # Let the calibrated model decide with its F1 thresholds instead of by the likeliest class.
     use_thresholds: bool = False
     # Score on true H3 cells instead of on the equal-area lattice.
     use_h3: bool = False
     h3_resolution: int = STANDARD_RESOLUTION
     cell_edge_km: float = STANDARD_EDGE_KM
+    # Export grids and scores as GeoPackages too.
+    geopackage: bool = False
 
     def __post_init__(self) -> None:
         if self.learner not in LEARNERS:
             raise ValueError(f"learner must be one of {', '.join(LEARNERS)}, not {self.learner!r}")
+        if self.calibration_split not in ("train", "unused"):
+            raise ValueError(f"cannot calibrate on the split {self.calibration_split!r}")
 
 
 @dataclass(frozen=True)
@@ -115,7 +123,7 @@ class Run:
         """Run the stage, and those it needs, unless finished. Returns the id of its result."""
         basis = {
             "input_dir": self.inputs.folder,
-            "settings": {name: getattr(self.settings, name) for name in stage.settings},
+            "settings": {name: repr(getattr(self.settings, name)) for name in stage.settings},
             "needs": {needed.name: self.finish(needed) for needed in stage.needs(self.settings)},
         }
         name = f"stages/{stage.name}"

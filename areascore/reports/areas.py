@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascore import datasets
+from areascore.frames import small_frame
 from areascore.functions import hexagons, recodes
 from areascore.functions.conditions import CLASSES
 from areascore.operators import scoring
 from areascore.operators.bootstrap import with_score_interval
 from areascore.operators.spatial import ShapeIndex, join_within
-from areascore.session import small_frame
 from areascore.sources.schemas import BLOCK_GROUP_FIGURES
 from areascore.sources.tables import Tables
 

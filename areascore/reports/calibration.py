@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore import datasets
+from areascore.frames import small_frame
 from areascore.functions import conditions
 from areascore.functions.conditions import CLASSES
 from areascore.operators import metrics
@@ -16,7 +17,6 @@ from areascore.operators.isotonic import Curves
 from areascore.operators.scoring import COMPLETED_COLUMNS, with_completed_condition
 from areascore.operators.thresholds import BEST_THRESHOLDS, best_thresholds, nearly_best_thresholds
 from areascore.plans.run import Run
-from areascore.session import small_frame
 from areascore.sources.storage import materialize, scratch_folder
 from areascore.sources.tables import Tables
 

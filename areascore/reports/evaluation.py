@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascore import datasets
+from areascore.frames import small_frame
 from areascore.functions.arithmetic import utc_date
 from areascore.functions.conditions import CLASSES, class_of, likeliest
 from areascore.functions.recodes import urbanicity
 from areascore.operators import metrics
 from areascore.operators.spatial import ShapeIndex
-from areascore.session import small_frame
 from areascore.sources.tables import Tables
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areascore.frames import stack
 from areascore.functions import geometry, hexagons
 from areascore.functions.projections import SYSTEMS, declared_system, to_web_mercator
 from areascore.operators.spatial import ShapeIndex, join_nearest
-from areascore.session import stack
 from areascore.sources.storage import materialize
 from areascore.sources.tables import Tables
 

@@ -19,7 +19,8 @@ def _scores_and_links(tables: Tables) -> list[DataFrame]:
 
     def scores() -> DataFrame:
         tallies = datasets.area_tallies(tables, cells)
-        return materialize(tallies.select("cell", "n", scoring.mean_worth().alias("score")), "cells")
+        score = scoring.mean_worth().alias("score")
+        return materialize(tallies.select("cell", "n", score), "cells")
 
     return concurrently(
         tables.spark, scores, lambda: materialize(adjacency.neighbour_links(cells), "links")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore import datasets
+from areascore.frames import small_frame
 from areascore.functions.arithmetic import percent
 from areascore.functions.conditions import worth_of
 from areascore.functions.ranges import CHECKED_COLUMNS
@@ -14,7 +15,6 @@ from areascore.operators import features, profiling
 from areascore.operators.features import FeatureSet
 from areascore.plans.preparation import VARIABLES, stored_features
 from areascore.plans.run import Run
-from areascore.session import small_frame
 from areascore.sources.schemas import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from areascore.sources.tables import Tables
 

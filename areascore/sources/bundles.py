@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areascore.frames import stack
 from areascore.functions.recodes import MISSING_CATEGORY
-from areascore.session import concurrently, stack
+from areascore.session import concurrently
 from areascore.sources.csv_files import read_csv, write_csv
 from areascore.sources.storage import write_table
 

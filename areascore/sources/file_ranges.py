@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from areascore.frames import shuffle_partitions
 from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -59,8 +60,7 @@ def read_in_ranges(
 
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern).select("path")
     ranges = files.mapInArrow(cut, "file string, start long, stop long")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return ranges.repartition(tasks, "file", "start").mapInArrow(read, struct)
+    return ranges.repartition(shuffle_partitions(ranges), "file", "start").mapInArrow(read, struct)
 
 
 def _to_arrow(values: Sequence, field: pa.Field) -> pa.Array:

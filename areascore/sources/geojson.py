@@ -18,18 +18,22 @@ _RINGS = "array<array<array<double>>>"
 
 def _feature_text(properties: Sequence[str]) -> Column:
     """A row as the JSON text of a Feature: a Polygon if it has one, else a MultiPolygon."""
-    rings = "transform({}, ring -> transform(ring, v -> array(v.x, v.y)))"
-    geometry = F.expr(f"""if(size(geom) = 1,
-        to_json(named_struct('type', 'Polygon', 'coordinates', {rings.format("geom[0]")})),
-        to_json(named_struct('type', 'MultiPolygon', 'coordinates',
-            transform(geom, polygon -> {rings.format("polygon")}))))""")
-    values = F.to_json(F.struct(*properties), {"ignoreNullFields": "false"})
-    opening, middle = F.lit('{"type":"Feature","properties":'), F.lit(',"geometry":')
-    return F.concat(opening, values, middle, geometry, F.lit("}")).alias("feature")
+    single = F.size("geom") == 1
+    # As text a shape reads [[{x, y}, ...]], at full precision, which is JSON but for the braces.
+    nested = F.when(single, F.col("geom")[0].cast("string")).otherwise(F.col("geom").cast("string"))
+    return F.concat(
+        F.lit('{"type":"Feature","properties":'),
+        F.to_json(F.struct(*properties), {"ignoreNullFields": "false"}),
+        F.lit(',"geometry":{"type":'),
+        F.when(single, '"Polygon"').otherwise('"MultiPolygon"'),
+        F.lit(',"coordinates":'),
+        F.replace(F.replace(nested, F.lit("{"), F.lit("[")), F.lit("}"), F.lit("]")),
+        F.lit("}}"),
+    ).alias("feature")
 
 
 def write_feature_lines(layer: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store one feature per line, with rings wound as RFC 7946 asks, replacing an earlier export."""
+    """Store one feature per line, wound as RFC 7946 asks, in place of an earlier export."""
     properties = layer.drop("geom", *partition_by).columns
     lines = layer.withColumn("geom", right_handed("geom")).select(
         *partition_by, _feature_text(properties)
@@ -78,7 +82,7 @@ def read_layer(
         "properties.*",
         "geometry.type AS geometry_type",
         f"""transform({polygons}, polygon -> transform(polygon, ring ->
-            transform(ring, position -> named_struct('x', position[0], 'y', position[1])))) AS geom""",
+            transform(ring, pair -> named_struct('x', pair[0], 'y', pair[1])))) AS geom""",
     )
 
 

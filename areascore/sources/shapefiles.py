@@ -83,7 +83,8 @@ def read_shapefile(
         shapes = [_shape(data[a - first : b - first]) for a, b in zip(starts[kept], stops[kept])]
 
         def texts(name: str) -> list[str | None]:
-            values = (value.decode(encoding).strip() for value in attributes[name[:10].lower()][kept])
+            field = attributes[name[:10].lower()][kept]
+            values = (value.decode(encoding).strip() for value in field)
             return [value if value.strip("*") else None for value in values]
 
         return [shapes if name == "geom" else texts(name) for name in names]

@@ -108,34 +108,40 @@ def _encode(shape: Shape) -> bytes | None:
     return b"".join(parts) if shape else None
 
 
+def _find_layer(database: sqlite3.Connection, name: str | None) -> tuple[str, str]:
+    """The table and geometry column of a GeoPackage's named layer, or of its only one."""
+    layers = dict(database.execute("SELECT table_name, column_name FROM gpkg_geometry_columns"))
+    chosen = [layer for layer in layers if name in (None, layer)]
+    if len(chosen) != 1:
+        raise ValueError(f"name one of the layers {', '.join(layers)}")
+    return chosen[0], layers[chosen[0]]
+
+
 def read_table(
-    spark: SparkSession, path: str, schema: str, table: str | None = None, pattern: str = "*"
+    spark: SparkSession, path: str, schema: str, table: str | None, pattern: str = "*"
 ) -> DataFrame:
-    """The declared columns, in any letter case, of ``table`` or of a GeoPackage's only layer."""
+    """The declared columns, in any letter case. A schema with a ``geom`` asks for a layer."""
     names = StructType.fromDDL(schema).names
 
-    def query(file: str, columns: str, condition: str = "") -> list[tuple]:
-        with _connect(file) as database:
-            name, geometry = table, "geom"
-            if table is None or "geom" in names:
-                layers = database.execute("SELECT table_name, column_name FROM gpkg_geometry_columns")
-                chosen = [layer for layer in layers if table in (None, layer[0])]
-                if len(chosen) != 1:
-                    raise ValueError(f"name exactly one of the layers in {file}")
-                ((name, geometry),) = chosen
-            wanted = columns.replace(_quoted("geom"), _quoted(geometry))
-            return database.execute(f"SELECT {wanted} FROM {_quoted(name)} {condition}").fetchall()
+    def source(database: sqlite3.Connection) -> tuple[str, str]:
+        name, geometry = _find_layer(database, table) if "geom" in names else (table, None)
+        return _quoted(name), ", ".join(_quoted(geometry if c == "geom" else c) for c in names)
 
     def row_ids(file: str) -> range:
-        [(first,)], [(last,)] = query(file, "min(rowid)"), query(file, "max(rowid)")
+        with _connect(file) as database:
+            name, _ = source(database)
+            ends = f"SELECT (SELECT min(rowid) FROM {name}), (SELECT max(rowid) FROM {name})"
+            first, last = database.execute(ends).fetchone()
         return range(0) if first is None else range(first, last + 1)
 
     def read_range(file: str, ids: range) -> list[list]:
-        within = f"WHERE rowid >= {ids.start} AND rowid < {ids.stop}"
-        rows = query(file, ", ".join(map(_quoted, names)), within)
+        with _connect(file) as database:
+            name, columns = source(database)
+            within = f"SELECT {columns} FROM {name} WHERE rowid >= ? AND rowid < ?"
+            rows = database.execute(within, (ids.start, ids.stop)).fetchall()
         return [
-            [_decode(row[n]) if name == "geom" and row[n] else row[n] for row in rows]
-            for n, name in enumerate(names)
+            [_decode(row[n]) if column == "geom" and row[n] else row[n] for row in rows]
+            for n, column in enumerate(names)
         ]
 
     return read_in_ranges(spark, path, pattern, schema, row_ids, read_range)

@@ -34,6 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _open(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document. It is renamed into place, so no reader sees half of it."""
     folder, _, name = path.rpartition("/")

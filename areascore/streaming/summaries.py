@@ -10,7 +10,7 @@ from areascore.functions.arithmetic import utc_date
 from areascore.functions.conditions import worth_of
 from areascore.functions.ranges import RANGE_RULES
 from areascore.operators import scoring
-from areascore.operators.updates import STAMP_COLUMNS, AreaLedger
+from areascore.operators.updates import STAMP_COLUMNS, AreaLedger, add_to_totals
 from areascore.streaming.feeds import StreamJob, without_copies
 
 LATE_AFTER_HOURS = 24
@@ -27,15 +27,19 @@ class CellScores(StreamJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         placed = hexagons.with_cell(feed.where(hexagons.on_globe()))
-        homes = without_copies(placed.select("propid", hexagons.cell_id(), _observed()), "propid")
-        return scoring.tally(scoring.with_worth(homes, self.inputs.read("model_scores")), "cell_id")
+        return without_copies(placed.select("propid", hexagons.cell_id(), _observed()), "propid")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        scores = batch.select("cell_id", "n", *scoring.KIND_COUNTS, scoring.rounded_score())
-        self.table("cell_id").upsert(scores, number)
+        """The scores at rest are cut down to the batch's homes, not shuffled whole each time."""
+        homes = self.settle(batch)
+        unlabelled = homes.where("observed IS NULL")
+        scores = self.inputs.read("model_scores").join(unlabelled, "propid", "left_semi")
+        tallies = scoring.tally(scoring.with_worth(homes, scores), "cell_id")
+        add_to_totals(self.table("cell_id"), tallies, number)
 
     def read(self) -> DataFrame:
-        return self.table("cell_id").read()
+        tallies = self.table("cell_id").read()
+        return tallies.select("cell_id", "n", *scoring.KIND_COUNTS, scoring.rounded_score())
 
 
 class CountyScores(StreamJob):

@@ -5,8 +5,8 @@ from itertools import pairwise
 
 import pytest
 
+from areascore.frames import small_frame
 from areascore.operators import adjacency
-from areascore.session import small_frame
 
 LINKS = "cell string, neighbour string"
 
@@ -35,7 +35,8 @@ def test_gaps_fill_from_both_ends_and_islands_stay_empty(spark):
     strip = [*pairwise("abcdefg"), ("x", "y")]
     links = small_frame(spark, strip + [link[::-1] for link in strip], LINKS)
     scores = small_frame(spark, [("a", 2.0), ("g", 5.0)], "cell string, score double")
-    filled = {row.cell: (row.ring, row.score) for row in adjacency.fill_gaps(scores, links).collect()}
+    rows = adjacency.fill_gaps(scores, links).collect()
+    filled = {row.cell: (row.ring, row.score) for row in rows}
     assert filled == {
         **{cell: (ring, 2.0) for ring, cell in enumerate("abc")},
         **{cell: (ring, 5.0) for ring, cell in enumerate("gfe")},

@@ -18,8 +18,9 @@ def run(spark, monkeypatch):
 def test_a_job_takes_its_settings_from_a_file_unless_given_directly(spark, run, odd_dir, tmp_path):
     config = tmp_path / "run.json"
     config.write_text(json.dumps({"input": odd_dir, "output": "unused", "cell_edge_km": 26.1}))
-    run("build_hex_grid", "--config", config, "--output", tmp_path)
+    run("build_hex_grid", "--config", config, "--output", tmp_path, "--geopackage")
     assert spark.read.parquet(str(tmp_path / "hex_grid")).first().resolution == 4
+    assert list(tmp_path.glob("hex_grid_geopackage/*.gpkg"))
 
 
 def test_a_report_is_shown_and_stored(spark, run, odd_dir, tmp_path, capsys):

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from areascore import datasets_sql
+from areascore.frames import small_frame
 from areascore.operators import isotonic
 from areascore.operators.class_mix import estimate_class_mix
 from areascore.reports import areas, areas_sql, calibration, calibration_sql, quality
-from areascore.session import small_frame
 from tests.support import run_sql, sample_dir
 
 
@@ -120,13 +120,16 @@ def test_distinct_homes_and_points(spark, folder):
 
 
 def test_bootstrap_intervals_repeat_and_approach_the_normal_interval(spark, folder):
-    found = areas.bootstrap_tract_intervals(spark, folder).toPandas().set_index("geoid").sort_index()
-    again = areas.bootstrap_tract_intervals(spark, folder).toPandas().set_index("geoid").sort_index()
+    intervals = areas.bootstrap_tract_intervals(spark, folder)
+    found = intervals.toPandas().set_index("geoid").sort_index()
+    rerun = areas.bootstrap_tract_intervals(spark, folder)
+    again = rerun.toPandas().set_index("geoid").sort_index()
     assert found.equals(again)
 
-    exact = run_sql(folder, areas_sql.TRACT_WORTH_SPREAD).to_pandas().set_index("geoid").sort_index()
+    spread = run_sql(folder, areas_sql.TRACT_WORTH_SPREAD)
+    exact = spread.to_pandas().set_index("geoid").sort_index()
     np.testing.assert_allclose(found[["n", "score"]], exact[["n", "score"]])
-    assert ((exact.worst <= found.low) & (found.low <= found.high) & (found.high <= exact.best)).all()
+    assert found.low.between(exact.worst, found.high).all() and (found.high <= exact.best).all()
     error = exact.standard_error
     close = ((found.low - exact.score + 1.96 * error).abs() <= error) & (
         (found.high - exact.score - 1.96 * error).abs() <= error

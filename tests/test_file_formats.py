@@ -10,8 +10,8 @@ from contextlib import closing
 
 import pytest
 
+from areascore.frames import small_frame
 from areascore.plans.exchange import import_table
-from areascore.session import small_frame
 from areascore.sources import bundles, file_ranges, geojson, schemas
 from areascore.sources.commuting_codes import load_commuting_codes
 from areascore.sources.csv_files import read_csv, write_csv
@@ -59,7 +59,8 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_commuting_codes_keep_their_ids_as_text(spark, tmp_path, line_end):
-    lines = ["GEOID,RUCA,RUCA2010", *["01001020100,1.0,1"] * 2, "1001020200,,1.1", "01001020300,x,99"]
+    rows = ["01001020100,1.0,1", "01001020100,1.0,1", "1001020200,,1.1", "01001020300,x,99"]
+    lines = ["GEOID,RUCA,RUCA2010", *rows]
     (tmp_path / "codes.csv").write_bytes((line_end.join(lines) + line_end).encode())
     assert sorted(load_commuting_codes(spark, str(tmp_path)).collect()) == [
         ("01001020100", "1.0", 1.0, "Urban", True),
@@ -73,7 +74,8 @@ def test_bundles_pair_features_and_targets_by_id(spark, tmp_path, mode):
     rows = [(1, "train", 3, "None", 1.5), (2, "test", 0, "", None), (3, "train", 5, None, 2.0)]
     schema = "propid bigint, split string, label int, roof string, tax double"
     bundles.write_bundle(small_frame(spark, rows, schema), str(tmp_path), mode)
-    loaded = bundles.load_bundle(spark, str(tmp_path), mode, "propid bigint, roof string, tax double")
+    features = "propid bigint, roof string, tax double"
+    loaded = bundles.load_bundle(spark, str(tmp_path), mode, features)
     assert sorted(loaded.collect()) == [(*row[:3], row[3] or "nan", row[4]) for row in rows]
 
 
@@ -100,7 +102,7 @@ def test_feature_lines_are_wound_for_map_tools_and_keep_nulls(spark, tmp_path, o
     assert loaded.asDict(recursive=True)["geom"] == wound
 
 
-def test_geopackages_keep_a_layer_and_replace_an_earlier_one(spark, tmp_path, odd_layer, short_ranges):
+def test_geopackages_keep_a_layer_and_replace_the_last(spark, tmp_path, odd_layer, short_ranges):
     folder = tmp_path / "a folder"
     tracts = Tables(spark, sample_dir("sf0.01")).read("acs_tracts")
     for layer in (tracts.repartition(5), odd_layer.coalesce(1)):
@@ -123,7 +125,7 @@ def test_geopackages_from_other_tools_may_have_envelopes_heights_and_big_endians
         database.executemany("INSERT INTO `my states` VALUES (?, ?)", [("01", blob), ("02", None)])
     source = str(tmp_path / "states.gpkg")
     states = import_table(
-        spark, str(tmp_path / "in"), "state_outlines", source, "geopackage", None, {"statefp": "fips"}
+        spark, str(tmp_path), "state_outlines", source, "geopackage", None, {"statefp": "fips"}
     )
     assert [row.asDict(recursive=True) for row in sorted(states.collect())] == [
         {"statefp": "01", "geom": [[box(0, 0, 2, 1)]]},
@@ -136,7 +138,8 @@ def test_a_loosely_typed_property_database_is_imported_in_ranges(spark, tmp_path
     rows = [(1, "01001", 1950.0, 7), (2, None, None, 0.1), (3, "", 2001, None), (4, "x", 1, "1e3")]
     with closing(sqlite3.connect(tmp_path / "homes.db")) as database, database:
         database.execute(f"CREATE TABLE homes ({columns})")
-        database.executemany("INSERT INTO homes (PROPID, FIPS, YEARBUILT, TAXAMT) VALUES (?,?,?,?)", rows)
+        insert = "INSERT INTO homes (PROPID, FIPS, YEARBUILT, TAXAMT) VALUES (?, ?, ?, ?)"
+        database.executemany(insert, rows)
     source = str(tmp_path / "homes.db")
     import_table(spark, str(tmp_path / "in"), "property_records", source, "sqlite", "homes")
     tables = Tables(spark, str(tmp_path / "in"))
@@ -156,7 +159,8 @@ def test_shapefiles_sort_out_holes_null_shapes_and_deleted_records(spark, tmp_pa
     for number, (_, rings) in enumerate(records, start=1):
         numbers = [v[axis] for vertices in rings for v in vertices for axis in "xy"]
         layout, starts = f"<i32xii{len(rings)}i{len(numbers)}d", range(0, 5 * len(rings), 5)
-        body = struct.pack(layout, 5 * bool(rings), len(rings), len(numbers) // 2, *starts, *numbers)
+        kind = 5 if rings else 0
+        body = struct.pack(layout, kind, len(rings), len(numbers) // 2, *starts, *numbers)
         index += struct.pack(">ii", 50 + len(shapes) // 2, len(body) // 2)
         shapes += struct.pack(">ii", number, len(body) // 2) + body
     fields = struct.pack("11sc4xB15x" * 2, b"NAME", b"C", 7, b"POVERTY_PC", b"N", 5)

@@ -5,10 +5,10 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from areascore.frames import small_frame
 from areascore.functions import conditions, geometry, hexagons, projections
 from areascore.functions.arithmetic import rounded_ratio
 from areascore.reports.geography import reproject_to_layer_system
-from areascore.session import small_frame
 from areascore.sources.schemas import GEOMETRY
 from tests.support import box, write_tables
 
@@ -25,7 +25,8 @@ def test_ratios_round_exact_ties_to_even(spark):
     rows = small_frame(spark, pairs, "a bigint, b bigint").select(rounded_ratio("a", "b", 3))
     thousandth = Decimal("0.001")
     assert [row[0] for row in rows.collect()] == [
-        float((Decimal(a) / b).quantize(thousandth, ROUND_HALF_EVEN)) if b else None for a, b in pairs
+        float((Decimal(a) / b).quantize(thousandth, ROUND_HALF_EVEN)) if b else None
+        for a, b in pairs
     ]
 
 

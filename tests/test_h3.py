@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from areascore.frames import small_frame
 from areascore.functions import h3
 from areascore.operators.grids import cover_with_h3
 from areascore.plans.grids import build_h3_grid
 from areascore.reports.areas import h3_cell_scores
-from areascore.session import small_frame
 from areascore.sources.schemas import TABLES
 from tests.support import box, write_tables
 
@@ -86,10 +86,13 @@ def test_points_just_inside_a_corner_get_the_cell_whichever_face_they_are_on(spa
 
 def test_the_state_grid_holds_exactly_the_cells_with_a_centre_on_land(spark, tmp_path):
     with_lake = [[box(-98, 35, -97, 36), box(-97.7, 35.3, -97.3, 35.7)]]
-    outlines = [{"statefp": "40", "geom": with_lake}, {"statefp": "72", "geom": [[box(0, 0, 1, 1)]]}]
+    territory = {"statefp": "72", "geom": [[box(0, 0, 1, 1)]]}
+    outlines = [{"statefp": "40", "geom": with_lake}, territory]
     grid = build_h3_grid(spark, write_tables(tmp_path, state_outlines=outlines))
 
-    mesh = spark.range(300**2).selectExpr("-98.2 + id % 300 / 200 lon", "34.8 + id div 300 / 200 lat")
+    mesh = spark.range(300**2).selectExpr(
+        "-98.2 + id % 300 / 200 AS lon", "34.8 + id div 300 / 200 AS lat"
+    )
     nearby = h3.with_centre(_cells(mesh, 6).drop("lon", "lat").distinct(), 6).collect()
     expected = {c.h3id for c in nearby if 0.2 <= max(abs(c.lon + 97.5), abs(c.lat - 35.5)) <= 0.5}
     assert sorted(cell.h3id for cell in grid.collect()) == sorted(expected)

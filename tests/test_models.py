@@ -7,6 +7,7 @@ import json
 import numpy as np
 import pytest
 
+from areascore.frames import small_frame
 from areascore.models import boosting, search
 from areascore.models.boosted_trees import BoostedTrees, best_round
 from areascore.models.classifiers import (
@@ -17,7 +18,6 @@ from areascore.models.classifiers import (
 )
 from areascore.models.forest import ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
-from areascore.session import small_frame
 from areascore.sources.schemas import SchemaError
 from tests.support import assert_same_rows, mean_recall
 
@@ -71,7 +71,8 @@ def test_a_reloaded_model_predicts_the_same(spark, model, tmp_path):
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_were_stored(spark):
-    rows, settings = _homes(spark, 400, 4, wrong_share=0.3), ForestSettings(num_trees=5, max_depth=3)
+    rows = _homes(spark, 400, 4, wrong_share=0.3)
+    settings = ForestSettings(num_trees=5, max_depth=3)
     first = ForestLearner(rows, FEATURES).fit(settings)
     second = ForestLearner(rows.repartition(5, "noise"), FEATURES).fit(settings)
     assert_same_rows(first.predict(rows), second.predict(rows))
@@ -124,3 +125,10 @@ def test_the_sampler_homes_in_on_good_settings():
         )
     scores = [trial["valid_scores"][0] for trial in trials]
     assert np.mean(scores[-20:]) > np.mean(scores[: search.RANDOM_TRIALS]) + 0.5
+
+
+def test_search_bounds_can_be_replaced():
+    space = search.search_space("boosting", {"max_depth": [6, 9], "leaf_penalty": [1, 2]})
+    assert space["max_depth"].value_at(1) == 9 and space["leaf_penalty"].value_at(0.5) == 1.4142
+    with pytest.raises(ValueError, match="cannot search"):
+        search.search_space("forest", {"learning_rate": [0.1, 0.2]})

@@ -11,10 +11,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from areascore.frames import small_frame
 from areascore.functions.projections import declare_system
 from areascore.operators import joins
 from areascore.operators.spatial import ShapeIndex
-from areascore.session import small_frame
 from areascore.sources.schemas import GEOMETRY
 from tests.support import box, ring, star
 
@@ -107,5 +107,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_slices(spark, large_layer
 
     joined = joins.salted_join(rows, lookup, "key", hot, "left")
     assert joined.groupBy("key", joins.SLICE).count().agg(F.max("count")).first()[0] < 400
-    assert set(joined.drop(joins.SLICE).collect()) == set(rows.join(lookup, "key", "left").collect())
+    plain = rows.join(lookup, "key", "left")
+    assert set(joined.drop(joins.SLICE).collect()) == set(plain.collect())
     assert joined.count() == 9000

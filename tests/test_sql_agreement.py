@@ -8,7 +8,6 @@ import pkgutil
 import pytest
 
 from areascore import plans, reports
-from areascore.plans import maintenance, maintenance_sql
 from tests.support import assert_same_rows, run_sql, sample_dir
 
 
@@ -21,7 +20,6 @@ def _stated_in_sql():
                 for name, statement in vars(importlib.import_module(module.name)).items():
                     if name.isupper() and not name.startswith("_") and hasattr(code, name.lower()):
                         yield getattr(code, name.lower()), statement
-    yield maintenance.enrich_block_groups_in_portions, maintenance_sql.RESUME_BLOCK_GROUP_ENRICHMENT
 
 
 CASES = {query.__name__: (query, statement) for query, statement in _stated_in_sql()}

@@ -10,10 +10,10 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from areascore.frames import small_frame
 from areascore.plans import maintenance, maintenance_sql, preparation, publishing, publishing_sql
 from areascore.plans.run import Run, Settings, stage
 from areascore.reports import quality
-from areascore.session import small_frame
 from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
 from areascore.sources.geojson import read_layer
@@ -53,7 +53,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
-def test_a_keyed_table_keeps_every_version_through_folding(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrite_share", [0, 100])
+def test_a_keyed_table_keeps_all_versions_when_folding(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     table, expected = KeyedTable(spark, str(tmp_path), "key"), [{}]
     for changes in [{"a": 1, None: 2}, {"b": 3}, {None: 4, "b": 5}, {}, {"a": None}]:
@@ -99,7 +101,8 @@ def test_cleaning_twice_leaves_one_table_and_the_dated_reports(spark, odd_dir, t
     dated = max((tmp_path / "reports").iterdir())
     for report in (quality.numeric_profile, quality.category_frequencies):
         expected = report(spark, odd_dir)
-        assert_same_rows(read_csv(spark, f"{dated}/{report.__name__}", expected.schema, ()), expected)
+        stored = read_csv(spark, f"{dated}/{report.__name__}", expected.schema, missing_words=())
+        assert_same_rows(stored, expected)
 
 
 def test_absent_columns_are_skipped_by_profiles_and_refused_by_validation(spark, tmp_path, caplog):
@@ -107,7 +110,8 @@ def test_absent_columns_are_skipped_by_profiles_and_refused_by_validation(spark,
     records = small_frame(spark, [("1", 2.5)], "propid string, taxamt double")
     records.write.parquet(f"{folder}/property_records.parquet")
     with caplog.at_level(logging.WARNING):
-        assert [row.variable for row in quality.numeric_profile(spark, folder).collect()] == ["taxamt"]
+        (profile,) = quality.numeric_profile(spark, folder).collect()
+        assert profile.variable == "taxamt"
         assert quality.category_frequencies(spark, folder).count() == 0
     assert "yearbuilt" in caplog.text and "rooftype_cat" in caplog.text
     with pytest.raises(SchemaError, match="propid is string, not bigint; fips is absent"):
@@ -144,7 +148,7 @@ def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(
     assert_same_rows(rejected.select("update_id"), run_sql(odd_dir, undated))
 
 
-def test_a_stopped_or_repeated_rescore_books_each_change_once(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_or_repeated_rescore_books_a_change_once(spark, odd_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         _stop_before_commit(patch, "homes/versions/0000000001.json")
         maintenance.incremental_cell_rescore(spark, odd_dir, str(tmp_path))
@@ -162,7 +166,7 @@ def test_a_portion_written_but_not_recorded_is_redone_once(spark, odd_dir, tmp_p
     first_files = set(tmp_path.glob("*/table/portion=0/*"))
 
     table = maintenance.enrich_block_groups_in_portions(spark, odd_dir, str(tmp_path))
-    assert_same_rows(table, run_sql(odd_dir, maintenance_sql.RESUME_BLOCK_GROUP_ENRICHMENT))
+    assert_same_rows(table, run_sql(odd_dir, maintenance_sql.ENRICH_BLOCK_GROUPS_IN_PORTIONS))
     assert set(tmp_path.glob("*/table/portion=0/*")) == first_files
     records = [json.loads(file.read_text()) for file in tmp_path.glob("*/finished/*.json")]
     assert len(records) == 3 and sum(record["rows"] for record in records) == table.count()
@@ -171,7 +175,7 @@ def test_a_portion_written_but_not_recorded_is_redone_once(spark, odd_dir, tmp_p
 def test_postal_areas_are_stored_in_metres_and_mapped_in_degrees(spark, odd_dir, tmp_path):
     publishing.score_zip_areas(spark, odd_dir, str(tmp_path))
     table = spark.read.parquet(str(tmp_path / "scores/zip_areas/table"))
-    mapped = read_layer(spark, str(tmp_path / "scores/zip_areas/geojson"), "zcta string", lines=True)
+    mapped = read_layer(spark, f"{tmp_path}/scores/zip_areas/geojson", "zcta string", lines=True)
     in_metres, in_degrees = (min(rows.collect()).geom[0][0][2] for rows in (table, mapped))
     assert in_metres == (2e5, 2e5)
     assert tuple(in_degrees) == pytest.approx((1.796631, 1.796336), abs=1e-6)

@@ -146,7 +146,8 @@ def test_the_whole_run_skips_finished_stages_and_scores_every_home(job, output,
         assert cells.n.sum() == len(homes)
         predicted = cells[counts].sum().to_numpy() - observed
         assert predicted.min() >= 0 and predicted.sum() == cells.n_missing.sum()
-        np.testing.assert_allclose(cells.score, cells[counts] @ np.arange(1, 7) / cells.n, atol=5e-4)
+        unrounded = cells[counts] @ np.arange(1, 7) / cells.n
+        np.testing.assert_allclose(cells.score, unrounded, atol=5e-4)
         files = (output / f"scores/grid/geojson/model={model}").glob("part-*")
         features = [json.loads(line) for file in files for line in file.read_text().splitlines()]
         assert sum(f["properties"]["n"] is not None for f in features) == len(cells) < len(features)
@@ -187,14 +188,16 @@ def test_a_home_says_more_than_its_area(spark):
 
 def test_tax_and_age_matter_most(spark):
     ranking = experiments.feature_importance(spark, sample_dir("sf0.01")).toPandas()
-    assert list(ranking.rank_no) == list(range(1, 22)) and ranking.importance.is_monotonic_decreasing
+    assert list(ranking.rank_no) == list(range(1, 22))
+    assert ranking.importance.is_monotonic_decreasing
     np.testing.assert_allclose(ranking.importance, ranking.baseline - ranking.shuffled)
     leaders = set(ranking.feature[:5])
     assert "taxamt_cln" in leaders and leaders & {"yearbuilt_cln", "renoyear_cln"}
 
 
 def test_boosting_stores_its_losses_and_its_best_model(spark, tmp_path, usable):
-    rows = experiments.boosting_early_stopping(spark, sample_dir("sf0.01"), str(tmp_path)).toPandas()
+    validated = experiments.boosting_early_stopping(spark, sample_dir("sf0.01"), str(tmp_path))
+    rows = validated.toPandas()
     _assert_probabilities(rows)
     assert abs(len(rows) - len(usable) / 3) < 1 and mean_recall(rows) > 0.45
     losses = _csv(tmp_path / "reports/validation_loss").validation_loss
