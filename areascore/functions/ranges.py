@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class RangeRule:
-    """Bounds of a column, themselves valid. A bound of None is open."""
+    """A column's bounds, themselves valid, and SQL conditions on them. A bound of None is open."""
 
     column: str
     lowest: float | None
@@ -20,18 +20,21 @@ class RangeRule:
     def cleaned_column(self) -> str:
         return f"{self.column}_cln"
 
-    def too_low(self) -> Column:
-        return F.expr("false" if self.lowest is None else f"{self.column} < {self.lowest}")
+    @property
+    def too_low(self) -> str:
+        return "false" if self.lowest is None else f"{self.column} < {self.lowest}"
 
-    def too_high(self) -> Column:
-        return F.expr("false" if self.highest is None else f"{self.column} > {self.highest}")
+    @property
+    def too_high(self) -> str:
+        return "false" if self.highest is None else f"{self.column} > {self.highest}"
 
-    def broken(self) -> Column:
-        return self.too_low() | self.too_high()
+    @property
+    def broken(self) -> str:
+        return f"({self.too_low} OR {self.too_high})"
 
     def cleaned(self) -> Column:
         """The value with its own type, or null if it is out of range."""
-        return F.when(~self.broken(), F.col(self.column))
+        return F.expr(f"if({self.broken}, NULL, {self.column})")
 
 
 # Valid range of each checked column, bounds included.

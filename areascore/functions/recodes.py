@@ -1,12 +1,9 @@
-"""Recodes that turn vendor and census values into model values."""
+"""Recodes that turn vendor and census values into model values, as SQL expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The category that stands for a missing text feature.
 MISSING_CATEGORY = "nan"
 # The commuting code of a tract whose class is unknown.
@@ -37,20 +34,26 @@ SHORT_NAMES = {
 }
 
 
-def renamed(column: str, names: Mapping[str, str]) -> Column:
+def renamed(column: str, names: Mapping[str, str]) -> str:
     """Replace the listed texts and leave all others as they are."""
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(lookup, column), column)
+    cases = " ".join(f"WHEN {spelling!r} THEN {name!r}" for spelling, name in names.items())
+    return f"CASE {column} {cases} ELSE {column} END"
 
 
-def urbanicity(commuting_code: str) -> Column:
-    """Urban, Suburban or Rural for a primary commuting code; null for others, like 1.1 or 99."""
-    return F.expr(f"""CASE
+def urbanicity(commuting_code: str, otherwise: str = "NULL") -> str:
+    """Urban, Suburban or Rural for a primary commuting code, but not for others like 1.1 or 99."""
+    return f"""CASE
         WHEN {commuting_code} = 1 THEN 'Urban'
         WHEN {commuting_code} IN (2, 3) THEN 'Suburban'
-        WHEN {commuting_code} IN (4, 5, 6, 7, 8, 9, 10) THEN 'Rural' END""")
-
-
-def known_year(column: str) -> Column:
-    """The census writes an unknown median year as 0 or less."""
-    return F.expr(f"if({column} > 0, {column}, NULL)")
+        WHEN {commuting_code} IN (4, 5, 6, 7, 8, 9, 10) THEN 'Rural'
+        ELSE {otherwise} END"""
+
+
+def recoded(column: str) -> str:
+    """A wide-table column as models see it, with missing values still null."""
+    if column == "ruca2010":
+        return urbanicity(column)
+    if column == "med_yr_built":
+        # The census writes an unknown median year as 0 or less.
+        return f"if({column} > 0, {column}, NULL)"
+    return renamed(column, SHORT_NAMES[column]) if column in SHORT_NAMES else column

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.functions import recodes
 from areascore.functions.arithmetic import rounded_ratio
 from areascore.functions.conditions import class_of
+from areascore.functions.recodes import MISSING_CATEGORY, recoded
 from areascore.operators import sampling
 from areascore.sources.schemas import BLOCK_GROUP_FIGURES
 
@@ -89,27 +89,16 @@ class SplitSettings:
     seed: int = sampling.SEED
 
 
-def _recoded(name: str) -> Column:
-    if name == "ruca2010":
-        return recodes.urbanicity(name)
-    if name == "med_yr_built":
-        return recodes.known_year(name)
-    if name in recodes.SHORT_NAMES:
-        return recodes.renamed(name, recodes.SHORT_NAMES[name])
-    return F.col(name)
-
-
 def _null_count(names: Sequence[str]) -> Column:
-    return sum((_recoded(name).isNull().cast("int") for name in names), F.lit(0))
+    return F.expr(" + ".join(["0", *(f"int({recoded(name)} IS NULL)" for name in names)]))
 
 
 def feature_columns(features: FeatureSet, number_type: str = "double") -> list[Column]:
     """The recoded features of a wide-table row; training and prediction both go through here."""
-    missing = F.lit(recodes.MISSING_CATEGORY)
-    return [
-        *(F.coalesce(_recoded(name), missing).alias(name) for name in features.categorical),
-        *(_recoded(name).cast(number_type).alias(name) for name in features.numeric),
-    ]
+    missing = f"'{MISSING_CATEGORY}'"
+    texts = {name: f"coalesce({recoded(name)}, {missing})" for name in features.categorical}
+    numbers = {name: f"cast({recoded(name)} AS {number_type})" for name in features.numeric}
+    return [F.expr(f"{value} AS {name}") for name, value in (texts | numbers).items()]
 
 
 def _with_training_checks(

@@ -66,19 +66,15 @@ def profile_categories(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def audit_ranges(rows: DataFrame, group: str) -> DataFrame:
     """Per group and range rule, how many values are null, too low, too high and kept."""
-    counts = (
-        F.struct(
-            F.lit(rule.column).alias("variable"),
-            F.expr(f"count(*) - count({rule.column}) AS null_rows"),
-            F.count_if(rule.too_low()).alias("too_low"),
-            F.count_if(rule.too_high()).alias("too_high"),
-            F.count(rule.cleaned()).alias("kept_rows"),
-        )
+    counts = ", ".join(
+        f"""struct('{rule.column}' AS variable, count(*) - count({rule.column}) AS null_rows,
+            count_if({rule.too_low}) AS too_low, count_if({rule.too_high}) AS too_high,
+            count_if(NOT {rule.broken}) AS kept_rows)"""
         for rule in RANGE_RULES
     )
     return (
         rows.groupBy(group)
-        .agg(F.array(*counts).alias("rules"))
+        .agg(F.expr(f"array({counts}) AS rules"))
         .select(group, F.inline("rules"))
         .withColumn("removed_pct", percent("too_low + too_high", "too_low + too_high + kept_rows"))
     )

@@ -139,7 +139,7 @@ def scores_by_urbanicity_and_poverty(spark: SparkSession, input_dir: str) -> Dat
     placed = index.attach_first(datasets.observed_homes(tables), "propid", tables.points())
     tallies = scoring.tally(
         scoring.with_worth(placed, tables.read("model_scores")),
-        F.coalesce(recodes.urbanicity("ruca2010"), F.lit("Unknown")).alias("urbanicity"),
+        F.expr(recodes.urbanicity("ruca2010", otherwise="'Unknown'")).alias("urbanicity"),
         F.expr("10 * floor(poverty_pct / 10) AS poverty_band"),
     )
     return tallies.select("urbanicity", "poverty_band", "n", _bad_homes(), _score())
@@ -170,7 +170,7 @@ def score_census_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     layer = tables.read("acs_block_groups")
     scores = datasets.area_tallies(tables, layer).select("geoid", _score())
     pairs = (
-        layer.withColumn("med_yr_built", recodes.known_year("med_yr_built"))
+        layer.withColumn("med_yr_built", F.expr(recodes.recoded("med_yr_built")))
         .join(scores, "geoid")
         .unpivot("score", list(BLOCK_GROUP_FIGURES), "variable", "value")
         .dropna()

@@ -88,7 +88,7 @@ def accuracy_by_urbanicity(spark: SparkSession, input_dir: str) -> DataFrame:
     placed = ShapeIndex.build(datasets.commuting_layer(tables)).attach_first(
         homes, "propid", tables.points()
     )
-    kind = F.coalesce(urbanicity("ruca2010"), F.lit("Unknown"))
+    kind = F.expr(urbanicity("ruca2010", otherwise="'Unknown'"))
     return metrics.accuracy(placed.withColumn("urbanicity", kind), "urbanicity")
 
 

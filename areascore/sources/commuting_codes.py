@@ -17,6 +17,6 @@ def load_commuting_codes(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce("geoid", F.lit("")).alias("geoid"),
         "ruca",
         F.nullif("ruca2010", F.lit(UNKNOWN_COMMUTING_CODE)).alias("ruca2010"),
-        urbanicity("ruca2010").alias("urbanicity"),
+        F.expr(urbanicity("ruca2010")).alias("urbanicity"),
         F.col("geoid").rlike(r"\A[0-9]{11}\z").eqNullSafe(True).alias("valid_geoid"),
     )

@@ -49,6 +49,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    if not files.exists(target) and files.rename(draft, target):
+        return
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE

@@ -80,17 +80,19 @@ class DailyQuality(StreamJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         delay = "unix_micros(received_at) - unix_micros(changed_at)"
-        record = ~F.col("is_deleted")
-        broken_rules = F.array(*(rule.broken() for rule in RANGE_RULES))
+        broken_rule = " OR ".join(rule.broken for rule in RANGE_RULES)
         flags = {
-            "deletions": F.col("is_deleted"),
-            "late": F.expr(f"{delay} > {LATE_AFTER_HOURS * 3600 * 10**6}"),
-            "unlabelled": record & F.isnull("condition_cat"),
-            "no_coordinates": record & (F.isnull("lat") | F.isnull("lon")),
-            "out_of_range": record & F.array_contains(broken_rules, True),
+            "deletions": "is_deleted",
+            "late": f"{delay} > {LATE_AFTER_HOURS * 3600 * 10**6}",
+            "unlabelled": "NOT is_deleted AND condition_cat IS NULL",
+            "no_coordinates": "NOT is_deleted AND (lat IS NULL OR lon IS NULL)",
+            "out_of_range": f"NOT is_deleted AND ({broken_rule})",
         }
-        day = utc_date("changed_at").alias("change_date")
-        flagged = feed.withColumns(flags).select("update_id", day, *flags)
+        flagged = feed.select(
+            "update_id",
+            utc_date("changed_at").alias("change_date"),
+            *(F.expr(condition).alias(flag) for flag, condition in flags.items()),
+        )
         return (
             without_copies(flagged, "update_id")
             .groupBy("change_date")
