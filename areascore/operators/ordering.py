@@ -17,9 +17,10 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` up to and including each row, and its group's ``total_<amount>``.
 
-    ``order`` must not tie within a group. Rows are cut into ranges of similar size; each range is
-    summed on its own and shifted by the sums of the ranges before it. The ranges are stored, so
-    both readings of them agree even if executors are lost in between.
+    This is for a few large groups, within which ``order`` must not tie. Rows are cut into ranges
+    of similar size, and each range is summed on its own and shifted by the sums of those before
+    it. These offsets are one row per shuffle partition and one more per group. The ranges are
+    stored, so both readings of them agree even if executors are lost in between.
     """
     ranged = materialize(
         rows.repartitionByRange(*groups, order).withColumn(RANGE, F.spark_partition_id()), "ranges"
@@ -43,6 +44,7 @@ def running_totals(
         (F.zeroifnull(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}")
         for amount in amounts
     )
-    return ranged.join(offsets.hint("shuffle_hash"), [*groups, RANGE]).select(
+    one_task_each = ranged.repartitionById(max(len(ranged.inputFiles()), 1), RANGE)
+    return one_task_each.join(F.broadcast(offsets), [*groups, RANGE]).select(
         *rows.columns, *running, *(f"total_{amount}" for amount in amounts)
     )

@@ -91,6 +91,7 @@ def test_a_lone_fold_cannot_be_predicted(spark):
 
 def test_boosting_stops_early_and_reports_the_losses_of_the_model_it_returns(spark, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "COLLECTED_HISTOGRAMS", 0)
     train, validation = (_homes(spark, 300, seed, wrong_share=0.4) for seed in (5, 6))
     settings = boosting.BoostingSettings(num_trees=60, learning_rate=0.5, patience=4)
     model, losses = boosting.boost(train, FEATURES, settings, validation)
