@@ -16,7 +16,7 @@ from areascore.catalog import JOBS, REPORTS, STREAMS
 from areascore.plans.exchange import FORMATS, import_table
 from areascore.session import build_session
 from areascore.sources.schemas import TABLES
-from areascore.sources.storage import discard_scratch, write_table
+from areascore.sources.storage import scratch_scope, write_table
 from areascore.streaming.feeds import read_feed
 
 _OPTION_KINDS = {bool: {"action": argparse.BooleanOptionalAction}, dict: {"type": json.loads}}
@@ -126,7 +126,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("areascore").setLevel(logging.INFO)
     spark = build_session(f"areascore {arguments.command}")
-    try:
+    with scratch_scope(spark):
         arguments.run(spark, arguments).show()
-    finally:
-        discard_scratch(spark)

@@ -3,8 +3,8 @@
 A point is inside a shape if a ray from it to the east crosses the shape's rings an odd number of
 times. Rings are cut into short chains of edges, and each chain is filed under the tiles from which
 a ray can reach it. Points join the chains of their tile and the crossings are added up per point
-and shape. The work per point does not grow with a shape's vertices, and all of it runs in
-generated code.
+and shape. A point thus meets only the few edges at its own latitude, however many a shape has, and
+all of the work runs in generated code.
 """
 
 from __future__ import annotations

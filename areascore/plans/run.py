@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from areascore.functions.hexagons import STANDARD_EDGE_KM, STANDARD_RESOLUTION
 from areascore.models.classifiers import LEARNERS
 from areascore.operators.features import SplitSettings
+from areascore.session import concurrently
 from areascore.sources import storage
 from areascore.sources.csv_files import write_csv
 from areascore.sources.tables import Tables
@@ -52,7 +54,10 @@ class Settings(SplitSettings):
 
 @dataclass(frozen=True)
 class Stage:
-    """A piece of work, the stages whose output it reads and the settings that shape it."""
+    """A piece of work, the stages whose output it reads and the settings that shape it.
+
+    The stages that it needs run side by side, so they must not need a common stage themselves.
+    """
 
     work: Callable[[Run], None]
     needs: Callable[[Settings], Sequence[Stage]]
@@ -121,10 +126,12 @@ class Run:
 
     def finish(self, stage: Stage, *, again: bool = False) -> str:
         """Run the stage, and those it needs, unless finished. Returns the id of its result."""
+        needs = stage.needs(self.settings)
+        results = concurrently(self.spark, *(partial(self.finish, needed) for needed in needs))
         basis = {
             "input_dir": self.inputs.folder,
             "settings": {name: repr(getattr(self.settings, name)) for name in stage.settings},
-            "needs": {needed.name: self.finish(needed) for needed in stage.needs(self.settings)},
+            "needs": {needed.name: result for needed, result in zip(needs, results, strict=True)},
         }
         name = f"stages/{stage.name}"
         if self.has_json(name):
@@ -133,7 +140,8 @@ class Run:
                 return record["result"]
             self.outdate(stage)
         log.info("stage %s started", stage.name)
-        stage.work(self)
+        with storage.scratch_scope(self.spark):
+            stage.work(self)
         record = {"basis": basis, "result": uuid.uuid4().hex}
         self.write_json(name, record)
         log.info("stage %s finished", stage.name)

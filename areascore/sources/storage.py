@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_scratch_folders: list[str] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def _open(spark: SparkSession, path: str):
@@ -97,7 +99,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the cluster's shared checkpoint folder."""
     folder = f"{_checkpoint_root(spark)}/areascore-{purpose}-{uuid.uuid4().hex}"
-    _own_scratch_folders.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -110,8 +112,18 @@ def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]
     return write_counted(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made, once no frame reads them any more."""
-    while _own_scratch_folders:
-        files, folder = _open(spark, _own_scratch_folders.pop())
-        files.delete(folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside the block, and only those.
+
+    Frames that were built in the block must be stored or used up before it ends.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files, location = _open(spark, folder)
+            files.delete(location, True)

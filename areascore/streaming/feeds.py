@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from areascore.sources.keyed_table import KeyedTable
 from areascore.sources.schemas import TABLES
+from areascore.sources.storage import scratch_folder, scratch_scope
 from areascore.sources.tables import Tables
 
 
@@ -69,12 +70,17 @@ class StreamJob(ABC):
 
         Without an ``interval``, such as "5 minutes", it works off the files at hand and ends.
         """
+
+        def store(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, number)
+
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes(feed)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -88,6 +94,6 @@ class StreamJob(ABC):
 
         It is read back outside the stream's own session, where joins could not adapt to skew.
         """
-        path = f"{self.folder}/last_batch"
-        batch.write.mode("overwrite").parquet(path)
+        path = scratch_folder(self.spark, "batch")
+        batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)

@@ -4,7 +4,7 @@ import pytest
 
 from areascore.operators import joins, tiles
 from areascore.session import build_session
-from areascore.sources.storage import discard_scratch
+from areascore.sources.storage import scratch_scope
 from tests import odd_country
 
 
@@ -13,12 +13,14 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # Tests run many tiny queries, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("areascore-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    discard_scratch(session)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,11 @@ import json
 import pytest
 
 from areascore import cli
-from areascore.sources import storage
 from tests.support import write_tables
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(storage, "_own_scratch_folders", [])
+def run(spark):
     return lambda *words: cli.main([str(word) for word in words])
 
 

@@ -14,6 +14,7 @@ from areascore.frames import small_frame
 from areascore.plans import maintenance, maintenance_sql, preparation, publishing, publishing_sql
 from areascore.plans.run import Run, Settings, stage
 from areascore.reports import quality
+from areascore.session import concurrently
 from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
 from areascore.sources.geojson import read_layer
@@ -37,14 +38,16 @@ def _stop_before_commit(monkeypatch, document):
     monkeypatch.setattr(keyed_table, "write_json", write_json)
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_discarded(spark, monkeypatch):
-    monkeypatch.setattr(storage, "_own_scratch_folders", [])
-    stored = storage.materialize(spark.range(3), "test")
+def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+    def stored_file():
+        return storage.materialize(spark.range(3), "test").inputFiles()[0]
+
+    outside = stored_file()
+    with storage.scratch_scope(spark):
+        inside = [stored_file(), *concurrently(spark, stored_file)]
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    file = stored.inputFiles()[0]
-    assert root.removeprefix("file:") in file
-    storage.discard_scratch(spark)
-    assert not storage.exists(spark, file) and storage.exists(spark, root)
+    assert root.removeprefix("file:") in outside and storage.exists(spark, outside)
+    assert not any(storage.exists(spark, file) for file in inside)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
