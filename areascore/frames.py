@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows, such as one per class, into a DataFrame that needs no tasks to read."""
@@ -37,4 +39,4 @@ def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the frame's session wants for a shuffle of a large table."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

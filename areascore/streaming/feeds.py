@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from areascore.frames import SHUFFLE_PARTITIONS, shuffle_partitions
 from areascore.sources.keyed_table import KeyedTable
 from areascore.sources.schemas import TABLES
 from areascore.sources.storage import scratch_folder, scratch_scope
@@ -65,10 +66,13 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Load what all batches of a start share."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the job.
 
-        Without an ``interval``, such as "5 minutes", it works off the files at hand and ends.
+        Without an ``interval``, such as "5 minutes", it works off the files at hand and ends. The
+        first start fixes the number of state partitions, by default that of any other shuffle.
         """
 
         def store(batch: DataFrame, number: int) -> None:
@@ -76,15 +80,19 @@ class StreamJob(ABC):
                 self.store(batch, number)
 
         self.prepare()
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.changes(feed)
             .writeStream.outputMode("update")
             .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        usual = shuffle_partitions(feed)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def table(self, key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", key)
