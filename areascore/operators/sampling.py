@@ -50,6 +50,7 @@ def _draw(key: str, purpose: str, seed: int) -> str:
 
 
 def _histograms(draws: DataFrame, shift: int) -> dict[int, list[tuple[int, int]]]:
+    """Counts by stratum and leading bits; callers keep these to about 1,000 per stratum or cut."""
     counts = draws.groupBy("stratum", F.shiftright("draw", shift)).count().collect()
     histograms = defaultdict(list)
     for stratum, prefix, count in sorted(counts):

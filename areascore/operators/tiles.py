@@ -50,6 +50,7 @@ class TileIndex:
             F.expr("sum(pow(_east - _west, 2)) AS squared_width"),
             F.expr("sum(pow(_north - _south, 2)) AS squared_height"),
         )
+        # One row per power of two that the shapes' widths span.
         totals = sorted(size_classes.collect(), reverse=True)
         grids = _plan_grids(totals)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.functions.arithmetic import array_mean
+from areascore.operators.joins import lookup_join
 
 COMPLETE = "COMPLETE"
 # A study's final table takes its trials up to and including this number.
@@ -35,7 +36,7 @@ def best_trials(scored: DataFrame) -> DataFrame:
     )
     first = F.min_by(F.struct(*scored.columns), F.struct("trial_number", "trial_id"))
     return (
-        candidates.join(studies, "study_name")
+        lookup_join(candidates, studies, "study_name", studies.count())
         .where(F.col("avg_valid") >= F.col("highest") - TIE_TOLERANCE)
         .groupBy("study_name", "candidates")
         .agg(first.alias("best"))

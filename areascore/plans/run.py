@@ -48,6 +48,8 @@ class Settings(SplitSettings):
     def __post_init__(self) -> None:
         if self.learner not in LEARNERS:
             raise ValueError(f"learner must be one of {', '.join(LEARNERS)}, not {self.learner!r}")
+        if self.trials < 1:
+            raise ValueError("a model needs at least one trial")
         if self.calibration_split not in ("train", "unused"):
             raise ValueError(f"cannot calibrate on the split {self.calibration_split!r}")
 

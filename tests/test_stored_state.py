@@ -79,7 +79,7 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
     @stage(needs=[first])
     def second(run):
         calls.append("second")
-        if run.settings.trials == 0:
+        if run.settings.geopackage:
             raise Stopped
 
     def finish(wanted, again=False, **changes):
@@ -92,7 +92,7 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
     assert finish(first, again=True) == ["first"]
     assert finish(second) == ["second"]
     with pytest.raises(Stopped):
-        finish(second, again=True, trials=0)
+        finish(second, again=True, geopackage=True)
     assert finish(second) == ["second"]
     assert finish(second, seed=1) == ["first", "second"]
 
