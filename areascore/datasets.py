@@ -17,15 +17,18 @@ from areascore.sources.tables import Tables
 
 
 def commuting_layer(tables: Tables) -> DataFrame:
+    """The 2010 tracts, by ``geoid10``, each with its commuting code."""
     return with_commuting_codes(tables.read("tracts_2010"), tables.read("ruca_codes"))
 
 
 def block_group_layer(tables: Tables) -> DataFrame:
+    """The block groups, by ``geoid12``, with their income and housing figures."""
     layer = tables.read("acs_block_groups")
     return layer.selectExpr("geoid AS geoid12", *BLOCK_GROUP_FIGURES, "geom")
 
 
 def tract_layer(tables: Tables) -> DataFrame:
+    """The current tracts, by ``geoid11``, with their poverty rate."""
     return tables.read("acs_tracts").withColumnRenamed("geoid", "geoid11")
 
 

@@ -69,14 +69,17 @@ def covering(points: str, layer: str, area: str) -> str:
 
 
 def inside(points: str, layer: str, area: str) -> str:
+    """The rows of ``points`` with each shape that has them strictly inside."""
     return f"(SELECT *, area_id AS {area} FROM {covering(points, layer, area)} WHERE NOT on_border)"
 
 
 def smallest(points: str, key: str, layer: str, area: str, name: str) -> str:
+    """Each covered point's key, with the smallest covering id as ``name``."""
     return f"(SELECT {key}, min(area_id) AS {name} FROM {covering(points, layer, area)} GROUP BY 1)"
 
 
 def wide(records: str, key: str) -> str:
+    """The records with their cleaned numbers and the figures of their census areas."""
     return f"""(
         SELECT *, {CLEANING} FROM {records}
         LEFT JOIN {smallest(records, key, "tracts_2010", "geoid10", "geoid10")} USING ({key})
@@ -171,6 +174,7 @@ def lattice_cells(points: str, edge: str = "3.7291::DOUBLE") -> str:
 
 
 def by_class(scores: str) -> str:
+    """Each row once per ``class_code``, with that class's probability ``p``."""
     return f"(SELECT *, unnest(range(6))::INT AS class_code, unnest(probs) AS p FROM {scores})"
 
 
@@ -186,6 +190,7 @@ def sweep(scores: str) -> str:
 
 
 def rated(records: str) -> str:
+    """The records with their delivered scores and the ``worth`` of their completed label."""
     return f"""(
         SELECT *, CASE WHEN condition_cat IS NULL THEN likeliest + 1
             ELSE coalesce(list_position({LABELS}, condition_cat), 0) END AS worth

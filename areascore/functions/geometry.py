@@ -5,6 +5,8 @@ The functions take column names and are written as SQL, which reads best for nes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def vertex(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def map_vertices(geom: str, move) -> Column:
+def map_vertices(geom: str, move: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
     """The shape with ``move(x, y) -> (x, y)`` applied to every vertex."""
 
     def moved(ring: Column) -> Column:

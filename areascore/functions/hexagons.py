@@ -40,6 +40,7 @@ def _latitude(y: str) -> str:
 
 
 def on_globe() -> Column:
+    """Whether ``lon`` and ``lat`` are both present and possible."""
     return F.expr("abs(lat) <= 90 AND abs(lon) <= 180")
 
 
@@ -49,6 +50,7 @@ def cell_id() -> Column:
 
 
 def edge_km(resolution: int) -> float:
+    """The edge of a cell at a resolution."""
     return STANDARD_EDGE_KM * math.sqrt(7) ** (STANDARD_RESOLUTION - resolution)
 
 

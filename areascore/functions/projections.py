@@ -140,6 +140,7 @@ class CoordinateSystem:
 
     @property
     def is_lon_lat(self) -> bool:
+        """Whether WGS 84 degrees serve as they are."""
         return self.projection is None and not any(self.datum.centre)
 
     def with_xy(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -180,4 +181,5 @@ def declare_system(layer: DataFrame, code: str) -> DataFrame:
 
 
 def declared_system(layer: DataFrame) -> str:
+    """The EPSG code noted on the layer's ``geom``; degrees if there is none."""
     return layer.schema["geom"].metadata.get("crs", LON_LAT)

@@ -81,6 +81,7 @@ class BoostedTrees:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> BoostedTrees:
+        """Load rows (tree_id, nodes), after checking that the model fits into a task."""
         nodes = table.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
         if nodes > MAX_NODES:
             raise ValueError(f"the model has {nodes} nodes; tasks take at most {MAX_NODES}")

@@ -23,6 +23,8 @@ LEARNERS = ("forest", "boosting")
 
 
 class Classifier(Protocol):
+    """What the jobs need from a fitted model."""
+
     @property
     def features(self) -> FeatureSet:
         """The columns that ``predict`` reads."""
@@ -61,12 +63,14 @@ _KINDS = {kind.__name__: kind for kind in (Forest, BoostedTrees, Calibrated)}
 
 
 def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None:
+    """Store a model with its kind and feature names, in place of an earlier one."""
     model.save(spark, folder)
     description = {"kind": type(model).__name__, "features": model.features.names}
     write_json(spark, f"{folder}/model.json", description)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
+    """Load whichever kind of model ``save_classifier`` stored in the folder."""
     return _KINDS[read_json(spark, f"{folder}/model.json")["kind"]].load(spark, folder)
 
 

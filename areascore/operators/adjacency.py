@@ -63,7 +63,7 @@ def _local_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def connected_regions(links: DataFrame) -> DataFrame:
     """For every linked ``cell`` the ``region_id``: the smallest cell that any chain leads to.
 
-    Each task contracts the links it holds. A cell seen by several tasks links their regions, which
+    Each task merges the cells it holds. A cell seen by several tasks links their regions, which
     makes a smaller graph for the next pass. A link goes to the task of its end with the lower
     random draw, so that whole neighbourhoods collapse and even a single long chain shrinks by a
     constant factor per pass. The links of a cell that has very many are split among tasks.

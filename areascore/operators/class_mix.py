@@ -30,6 +30,11 @@ class _Fit:
     gradient: np.ndarray
     curvature: np.ndarray
 
+    @property
+    def most_left_to_gain(self) -> float:
+        """The function is concave, so its gradient bounds the distance to the maximum."""
+        return self.gradient.max() - 1
+
 
 def _evaluate(rows: DataFrame, shares: np.ndarray) -> _Fit:
     # Coming from a generator the shares stay out of the generated code, which is compiled once.
@@ -67,16 +72,15 @@ def _newton_target(fit: _Fit) -> np.ndarray:
 def estimate_class_mix(rows: DataFrame, tolerance: float = 1e-6) -> list[float]:
     """Shares whose mean log-likelihood is within ``tolerance`` of its maximum.
 
-    The function is concave, so the largest entry of its gradient, less 1, bounds what is left to
-    gain. ``rows`` has the columns p0 to p5, must not be empty and is scanned several times.
+    ``rows`` has the columns p0 to p5, must not be empty and is scanned several times.
     """
     fit = _evaluate(rows, np.full(len(CLASSES), 1 / len(CLASSES)))
     length = STEP_LENGTH
     for _ in range(MAX_STEPS):
-        if fit.gradient.max() - 1 <= tolerance:
+        if fit.most_left_to_gain <= tolerance:
             return (fit.shares / fit.shares.sum()).tolist()
         trial = _evaluate(rows, fit.shares + length * (_newton_target(fit) - fit.shares))
-        if trial.log_likelihood >= fit.log_likelihood:
+        if trial.log_likelihood >= fit.log_likelihood or trial.most_left_to_gain <= tolerance:
             fit, length = trial, STEP_LENGTH
         else:
             length /= 2

@@ -18,12 +18,14 @@ def _store(run: Run, name: str, cells: DataFrame) -> None:
 
 @stage(settings=["cell_edge_km", "geopackage"])
 def hex_grid(run: Run) -> None:
+    """Store the equal-area grid."""
     outlines = states_only(run.inputs.read("state_outlines"))
     _store(run, "hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
 
 
 @stage(settings=["h3_resolution", "geopackage"])
 def h3_grid(run: Run) -> None:
+    """Store the H3 grid."""
     outlines = states_only(run.inputs.read("state_outlines"))
     _store(run, "h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
 
@@ -49,4 +51,4 @@ def build_h3_grid(
     """Store ids and boundaries of the H3 cells whose centres lie in the states or the district."""
     run = Run(spark, input_dir, output_dir, settings)
     run.finish(h3_grid, again=True)
-    return run.read("h3_grid")
+    return run.read("h3_grid").drop("geom")

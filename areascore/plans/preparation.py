@@ -30,13 +30,17 @@ SPLITS = "splits"
 
 
 def stored_features(run: Run) -> features.FeatureSet:
+    """The model features that the run's variable list names."""
     return features.FeatureSet.from_variables(run.read_json(VARIABLES))
 
 
 @stage()
 def clean(run: Run) -> None:
+    """Store the profiles under today's date, and all records with their cleaned columns."""
     raw = run.inputs.read_present("property_records")
     reports = f"reports/{datetime.now(UTC).date()}"
+    absent = sorted({*NUMERIC_COLUMNS, *CATEGORY_COLUMNS} - set(raw.columns))
+    run.write_json(f"{reports}/skipped_variables", absent)
     concurrently(
         run.spark,
         lambda: run.write(
@@ -53,6 +57,7 @@ def clean(run: Run) -> None:
 
 @stage()
 def enrich(run: Run) -> None:
+    """Locate the properties in all three layers at once, and store one table per layer."""
     index = datasets.census_index(run.inputs)
     located = index.attach_all(run.inputs.properties("lon", "lat"), "propid", run.inputs.points())
     located = materialize(located, "located")
@@ -66,6 +71,7 @@ def enrich(run: Run) -> None:
 
 @stage(needs=lambda settings: [clean, enrich] if settings.store_steps else [])
 def assemble(run: Run) -> None:
+    """Store the wide table and its variable list."""
     if run.settings.store_steps:
         properties = run.read(CLEANED).dropDuplicates(["propid"])
         wide = enrichment.join_enrichments(properties, [*map(run.read, ENRICHMENTS.values())])
@@ -77,6 +83,7 @@ def assemble(run: Run) -> None:
 
 @stage(needs=[assemble], settings=[field.name for field in fields(features.SplitSettings)])
 def split(run: Run) -> None:
+    """Store the splits, a CSV export of all labelled rows and the rows lost to each filter."""
     variables, feature_set = run.read_json(VARIABLES), stored_features(run)
     labelled = (
         run.read(WIDE)
@@ -167,10 +174,10 @@ def validate_property_records(
     """Sort a delivery into accepted properties and a quarantine of those that cannot be scored."""
     run = Run(spark, input_dir, output_dir)
     run.inputs.require("property_records", "state_outlines")
-    judged = enrichment.with_verdicts(
+    checked = enrichment.with_verdicts(
         run.inputs.read("property_records"), run.inputs.read("state_outlines")
     )
     # The two tables are partitions of one write, so they are always replaced together.
-    sorted_out = judged.selectExpr("*", "if(verdict = 'ok', 'accepted', 'quarantine') AS status")
+    sorted_out = checked.selectExpr("*", "if(verdict = 'ok', 'accepted', 'quarantine') AS status")
     stored = run.write("validated_properties", sorted_out, partition_by=["status"])
     return stored.select("propid", "copies", "verdict")

@@ -39,6 +39,7 @@ def publish(run: Run, name: str, sheet: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def for_both_models(areas: DataFrame) -> DataFrame:
+    """Each area twice, so that empty ones appear under both models."""
     return areas.selectExpr("explode(array('raw', 'calibrated')) AS model", "*")
 
 

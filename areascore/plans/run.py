@@ -74,6 +74,7 @@ def stage(
     needs: Sequence[Stage] | Callable[[Settings], Sequence[Stage]] = (),
     settings: Sequence[str] = (),
 ) -> Callable[[Callable[[Run], None]], Stage]:
+    """Declare a function as a stage. What it ``needs`` may depend on the settings."""
     return lambda work: Stage(work, needs if callable(needs) else lambda _: needs, settings)
 
 
@@ -101,6 +102,7 @@ class Run:
         return f"{self.output_dir}/{name}"
 
     def has_table(self, name: str) -> bool:
+        """Whether ``write`` stored the table completely."""
         return self.has_json(f"{name}/_schema")
 
     def read(self, name: str) -> DataFrame:
@@ -150,4 +152,5 @@ class Run:
         return record["result"]
 
     def outdate(self, stage: Stage) -> None:
+        """Make the stage, and so all that build on it, count as unfinished."""
         self.write_json(f"stages/{stage.name}", {})

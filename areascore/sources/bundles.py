@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ _FORMATS = {"csv": (read_csv, write_csv), "parquet": (_read_parquet, write_table
 MODES = tuple(_FORMATS)
 
 
-def _format(mode: str):
+def _format(mode: str) -> tuple[Callable, Callable]:
     if mode not in _FORMATS:
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
     return _FORMATS[mode]

@@ -150,6 +150,7 @@ def read_table(
 def read_geopackage(
     spark: SparkSession, path: str, schema: str, layer: str | None = None
 ) -> DataFrame:
+    """A layer of one GeoPackage or of all in a folder; by default their only one."""
     return read_table(spark, path, schema, layer, "*.gpkg")
 
 

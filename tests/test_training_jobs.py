@@ -153,6 +153,20 @@ def test_the_whole_run_skips_finished_stages_and_scores_every_home(job, output,
         assert sum(f["properties"]["n"] is not None for f in features) == len(cells) < len(features)
 
 
+def test_boosted_trees_calibrated_on_unseen_rows_can_complete_with_thresholds(spark, tmp_path):
+    settings = Settings(
+        learner="boosting",
+        search_bounds={"num_trees": [4, 6], "learning_rate": [0.4, 0.5]},
+        calibration_split="unused",
+        use_thresholds=True,
+    )
+    completed = completion.complete_conditions(spark, sample_dir("sf0.01"), str(tmp_path), settings)
+    assert _document(tmp_path, "models/calibrated/base/model")["kind"] == "BoostedTrees"
+    known = completed.where(completed.condition_cat.isin(*LABELS)).toPandas()
+    for _, rows in known.assign(label=known.condition_cat).groupby("model"):
+        assert mean_recall(rows, "condition_pred") > 0.25
+
+
 def test_workers_share_one_study_and_prune_weak_trials(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("areascore.models.search.RANDOM_TRIALS", 2)
     trials = training.adaptive_parameter_search(
