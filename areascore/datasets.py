@@ -15,6 +15,14 @@ from areascore.sources.schemas import BLOCK_GROUP_FIGURES
 from areascore.sources.storage import scratch_folder
 from areascore.sources.tables import Tables
 
+WIDE_TABLE_INPUTS = (
+    "property_records",
+    "tracts_2010",
+    "ruca_codes",
+    "acs_block_groups",
+    "acs_tracts",
+)
+
 
 def commuting_layer(tables: Tables) -> DataFrame:
     """The 2010 tracts, by ``geoid10``, each with its commuting code."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascore.datasets import WIDE_TABLE_INPUTS
 from areascore.functions import hexagons
 from areascore.functions.conditions import worth_of
 from areascore.operators.scoring import KIND_COUNTS, score_sheet, tally, tally_h3_cells
@@ -15,15 +16,6 @@ from areascore.plans.publishing import for_both_models, publish
 from areascore.plans.run import Run, Settings, stage
 from areascore.plans.training import calibrate, fit, search
 
-INPUT_TABLES = (
-    "property_records",
-    "tracts_2010",
-    "ruca_codes",
-    "acs_block_groups",
-    "acs_tracts",
-    "state_outlines",
-)
-
 
 @stage(needs=lambda settings: [complete, h3_grid if settings.use_h3 else hex_grid])
 def score(run: Run) -> None:
@@ -57,7 +49,7 @@ def run_stages(
     if stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; choose one of {', '.join(STAGES)}")
     run = Run(spark, input_dir, output_dir, settings)
-    run.inputs.require(*INPUT_TABLES)
+    run.inputs.require(*WIDE_TABLE_INPUTS, "state_outlines")
     run.finish(STAGES[stop_after])
     return run
 

@@ -16,14 +16,14 @@ def _store(run: Run, name: str, cells: DataFrame) -> None:
         write_geopackage(stored, run.path(f"{name}_geopackage"), name)
 
 
-@stage(settings=["cell_edge_km", "geopackage"])
+@stage(reads=["state_outlines"], settings=["cell_edge_km", "geopackage"])
 def hex_grid(run: Run) -> None:
     """Store the equal-area grid."""
     outlines = states_only(run.inputs.read("state_outlines"))
     _store(run, "hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
 
 
-@stage(settings=["h3_resolution", "geopackage"])
+@stage(reads=["state_outlines"], settings=["h3_resolution", "geopackage"])
 def h3_grid(run: Run) -> None:
     """Store the H3 grid."""
     outlines = states_only(run.inputs.read("state_outlines"))

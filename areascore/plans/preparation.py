@@ -34,7 +34,7 @@ def stored_features(run: Run) -> features.FeatureSet:
     return features.FeatureSet.from_variables(run.read_json(VARIABLES))
 
 
-@stage()
+@stage(reads=["property_records"])
 def clean(run: Run) -> None:
     """Store the profiles under today's date, and all records with their cleaned columns."""
     raw = run.inputs.read_present("property_records")
@@ -55,7 +55,7 @@ def clean(run: Run) -> None:
     )
 
 
-@stage()
+@stage(reads=datasets.WIDE_TABLE_INPUTS)
 def enrich(run: Run) -> None:
     """Locate the properties in all three layers at once, and store one table per layer."""
     index = datasets.census_index(run.inputs)
@@ -69,7 +69,10 @@ def enrich(run: Run) -> None:
     concurrently(run.spark, *(partial(store, name, layer) for name, layer in tables))
 
 
-@stage(needs=lambda settings: [clean, enrich] if settings.store_steps else [])
+@stage(
+    needs=lambda settings: [clean, enrich] if settings.store_steps else [],
+    reads=datasets.WIDE_TABLE_INPUTS,
+)
 def assemble(run: Run) -> None:
     """Store the wide table and its variable list."""
     if run.settings.store_steps:

@@ -56,13 +56,14 @@ class Settings(SplitSettings):
 
 @dataclass(frozen=True)
 class Stage:
-    """A piece of work, the stages whose output it reads and the settings that shape it.
+    """A piece of work, the stages and input tables that it reads, and the settings it uses.
 
     The stages that it needs run side by side, so they must not need a common stage themselves.
     """
 
     work: Callable[[Run], None]
     needs: Callable[[Settings], Sequence[Stage]]
+    reads: Sequence[str]
     settings: Sequence[str]
 
     @property
@@ -72,18 +73,19 @@ class Stage:
 
 def stage(
     needs: Sequence[Stage] | Callable[[Settings], Sequence[Stage]] = (),
+    reads: Sequence[str] = (),
     settings: Sequence[str] = (),
 ) -> Callable[[Callable[[Run], None]], Stage]:
     """Declare a function as a stage. What it ``needs`` may depend on the settings."""
-    return lambda work: Stage(work, needs if callable(needs) else lambda _: needs, settings)
+    return lambda work: Stage(work, needs if callable(needs) else lambda _: needs, reads, settings)
 
 
 class Run:
     """Stages hand over through tables and documents in one output folder.
 
-    A stage counts as finished while its record names the present input folder, its present
-    settings and the present results of the stages it needs. Redoing a stage therefore outdates
-    all that were built on it.
+    A stage counts as finished while its record matches its input tables, its settings and the
+    results of the stages it needs. A new delivery, or redoing a stage, therefore outdates all that
+    was built on the old one.
     """
 
     def __init__(
@@ -133,7 +135,7 @@ class Run:
         needs = stage.needs(self.settings)
         results = concurrently(self.spark, *(partial(self.finish, needed) for needed in needs))
         basis = {
-            "input_dir": self.inputs.folder,
+            "inputs": {table: self.inputs.fingerprint(table) for table in stage.reads},
             "settings": {name: repr(getattr(self.settings, name)) for name in stage.settings},
             "needs": {needed.name: result for needed, result in zip(needs, results, strict=True)},
         }

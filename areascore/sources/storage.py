@@ -41,6 +41,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    files, location = _open(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document. It is renamed into place, so no reader sees half of it."""
     folder, _, name = path.rpartition("/")

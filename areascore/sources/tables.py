@@ -20,6 +20,15 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def fingerprint(self, table: str) -> dict[str, str | int]:
+        """What tells a table apart from an earlier delivery, without reading any rows."""
+        path = self.path(table)
+        return {
+            "path": path,
+            "bytes": storage.size_in_bytes(self.spark, path),
+            "modified": storage.modified_at(self.spark, path),
+        }
+
     def read(self, table: str) -> DataFrame:
         """A layer's coordinate system is the EPSG code in ``<table>.crs``, or its usual one."""
         rows = self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))

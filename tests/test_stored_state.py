@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -70,9 +69,9 @@ def test_a_keyed_table_keeps_all_versions_when_folding(spark, tmp_path, monkeypa
 
 
 def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
-    calls = []
+    calls, folder = [], write_tables(tmp_path / "in", ruca_codes=[])
 
-    @stage(settings=["seed"])
+    @stage(reads=["ruca_codes"], settings=["seed"])
     def first(run):
         calls.append("first")
 
@@ -84,7 +83,7 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
 
     def finish(wanted, again=False, **changes):
         calls.clear()
-        Run(spark, "in", str(tmp_path), replace(Settings(), **changes)).finish(wanted, again=again)
+        Run(spark, folder, str(tmp_path), Settings(**changes)).finish(wanted, again=again)
         return calls
 
     assert finish(second) == ["first", "second"]
@@ -95,6 +94,8 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
         finish(second, again=True, geopackage=True)
     assert finish(second) == ["second"]
     assert finish(second, seed=1) == ["first", "second"]
+    write_tables(tmp_path / "in", ruca_codes=[{"geoid": "01001020100"}])
+    assert finish(second, seed=1) == ["first", "second"]
 
 
 def test_cleaning_twice_leaves_one_table_and_the_dated_reports(spark, odd_dir, tmp_path):
