@@ -91,17 +91,21 @@ def wide(records: str, key: str) -> str:
 
 
 def recoded(wide_rows: str) -> str:
-    """The features, with nulls still null."""
+    """The features, with vendor spellings turned into their short names and nulls still null."""
     return f"""(
         SELECT * REPLACE (
             {URBANICITY} AS ruca2010,
             CASE WHEN med_yr_built > 0 THEN med_yr_built END AS med_yr_built,
             CASE basmnttype_cat
+                WHEN 'Improved Basement' THEN 'Improved'
+                WHEN 'Unspecified Basement' THEN 'Unspecified'
+                WHEN 'Unfinished Basement' THEN 'Unfinished'
+                WHEN 'No Basement' THEN 'No'
+                WHEN 'Partial Basement' THEN 'Partial'
+                WHEN 'Full Basement' THEN 'Full'
                 WHEN 'Daylight, Full' THEN 'FullDaylight'
                 WHEN 'Daylight, Partial' THEN 'PartialDaylight'
-                ELSE regexp_replace(basmnttype_cat,
-                    '^(Improved|Unspecified|Unfinished|No|Partial|Full) Basement$', '\\1')
-                END AS basmnttype_cat,
+                ELSE basmnttype_cat END AS basmnttype_cat,
             CASE extcover_cat
                 WHEN 'Siding (Alum/Vinyl)' THEN 'Siding'
                 WHEN 'Siding Not (aluminum, vinyl, etc.) ' THEN 'SidingOthers'

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ from areascore.models.encoding import number_array
 from areascore.operators.features import FeatureSet
 from areascore.session import ship_with_tasks
 from areascore.sources.schemas import TABLES, SchemaError
-from areascore.sources.storage import write_table
+from areascore.sources.storage import materialize, write_table
 
 ship_with_tasks(__name__)
 
-# Every task needs the whole model. This many nodes take a few hundred megabytes.
-MAX_NODES = 2_000_000
+# The most nodes of a tree table that are sent to the tasks at once, about 100 megabytes.
+BROADCAST_NODES = 500_000
 
 Node = Mapping[str, object]
 # A leaf's six margins, or a test (column, lowest, highest, yes node, no node) on a row of numbers.
@@ -52,6 +53,10 @@ def feature_rows(inputs: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
 
 
+def _starting_margins(columns: np.ndarray) -> np.ndarray:
+    return columns[-len(CLASSES) :].T.copy()
+
+
 def log_loss(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each row's -ln(probability of its true class), safe from overflow."""
     shifted = margins - margins.max(axis=1, keepdims=True)
@@ -74,17 +79,15 @@ class BoostedTrees:
     """Trees in boosting order. A class's margin is the sum of its leaf values over all trees.
 
     A row goes to a node's ``yes_node`` if its number is null or at most the ``border``, or if its
-    text is exactly the ``category``.
+    text is exactly the ``category``. Rows that bring ``_margins`` from earlier trees go on from
+    those.
     """
 
     trees: Sequence[Sequence[Node]]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> BoostedTrees:
-        """Load rows (tree_id, nodes), after checking that the model fits into a task."""
-        nodes = table.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
-        if nodes > MAX_NODES:
-            raise ValueError(f"the model has {nodes} nodes; tasks take at most {MAX_NODES}")
+        """Load rows (tree_id, nodes). For a table of unknown size use ``TreeTable``."""
         trees = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")
         return cls(trees["nodes"].to_pylist())
 
@@ -100,23 +103,27 @@ class BoostedTrees:
     def features(self) -> FeatureSet:
         return FeatureSet(list(self._tested("category")), list(self._tested("border")))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def with_margins(self, rows: DataFrame) -> DataFrame:
+        """Set ``_margins``, the six margins after the last of these trees."""
         inputs, steps = self._compile(rows)
 
         @F.arrow_udf("array<double>")
         def margins(batch: pa.Array) -> pa.Array:
             columns = feature_rows(batch)
-            total = np.zeros((len(batch), len(CLASSES)))
+            total = _starting_margins(columns)
             for tree in steps.value:
                 total += _leaf_margins(tree, columns)
             return pa.ListArray.from_arrays(np.arange(len(total) + 1) * len(CLASSES), total.ravel())
 
+        return rows.withColumn("_margins", margins(inputs))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
         odds = [f"exp(_margins[{code}] - array_max(_margins)) AS _odds_{code}" for code in CLASSES]
         return (
-            rows.withColumn("_margins", margins(inputs))
+            self.with_margins(rows)
             .selectExpr("*", *odds)
             .select(
-                *rows.columns,
+                *rows.drop("_margins").columns,
                 normalized([f"_odds_{code}" for code in CLASSES]).alias("probs"),
                 likeliest("_margins").alias("predicted"),
             )
@@ -132,7 +139,7 @@ class BoostedTrees:
             for batch in batches:
                 columns, labels = feature_rows(batch["inputs"]), batch["label"].to_numpy()
                 counts += np.bincount(labels, minlength=len(CLASSES))
-                margins = np.zeros((len(batch), len(CLASSES)))
+                margins = _starting_margins(columns)
                 for number, tree in enumerate(steps.value):
                     margins += _leaf_margins(tree, columns)
                     losses[number] += np.bincount(labels, log_loss(margins, labels), len(CLASSES))
@@ -160,7 +167,7 @@ class BoostedTrees:
         return {name: sorted(values[name]) for name in sorted(values)}
 
     def _compile(self, rows: DataFrame) -> tuple[Column, Broadcast]:
-        """The model's inputs as one array of numbers, and its trees as tests on that array.
+        """The features and starting margins as one array, and the trees as tests on that array.
 
         Texts are numbered by Spark, so that none of them has to be sent to Python.
         """
@@ -179,4 +186,46 @@ class BoostedTrees:
             return (texts.index(name), number, number, *children)
 
         steps = [[step(node) for node in tree] for tree in self.trees]
-        return number_array(categories, numbers), rows.sparkSession.sparkContext.broadcast(steps)
+        start = "_margins" if "_margins" in rows.columns else f"array_repeat(0D, {len(CLASSES)})"
+        inputs = F.concat(number_array(categories, numbers), F.expr(start))
+        return inputs, rows.sparkSession.sparkContext.broadcast(steps)
+
+
+class TreeTable:
+    """A model delivered as rows (tree_id, nodes), of any size.
+
+    A model too large to broadcast is applied in runs of trees, with the margins stored in between.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self._runs, nodes = [[]], 0
+        for tree_id, size in sorted(table.select("tree_id", F.size("nodes")).collect()):
+            if nodes and nodes + size > BROADCAST_NODES:
+                self._runs.append([])
+                nodes = 0
+            self._runs[-1].append(tree_id)
+            nodes += size
+
+        @lru_cache(maxsize=1)
+        def load(run: int) -> BoostedTrees:
+            ids = self._runs[run]
+            within = F.col("tree_id").between(min(ids, default=0), max(ids, default=0))
+            return BoostedTrees.from_table(table.where(within))
+
+        self._load = load
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``probs`` and ``predicted``; fails if the rows lack a feature that a tree tests."""
+        for trees, so_far in self._in_runs(rows):
+            predicted = trees.predict(so_far)
+        return predicted
+
+    def loss_curve(self, rows: DataFrame) -> list[float]:
+        """The class-balanced log loss on labelled rows after each tree."""
+        return [loss for trees, so_far in self._in_runs(rows) for loss in trees.loss_curve(so_far)]
+
+    def _in_runs(self, rows: DataFrame) -> Iterator[tuple[BoostedTrees, DataFrame]]:
+        for run in range(len(self._runs)):
+            if run:
+                rows = materialize(self._load(run - 1).with_margins(rows), "margins")
+            yield self._load(run), rows

@@ -66,7 +66,8 @@ def connected_regions(links: DataFrame) -> DataFrame:
     Each task merges the cells it holds. A cell seen by several tasks links their regions, which
     makes a smaller graph for the next pass. A link goes to the task of its end with the lower
     random draw, so that whole neighbourhoods collapse and even a single long chain shrinks by a
-    constant factor per pass. The links of a cell that has very many are split among tasks.
+    constant factor per pass. The links of a cell that has very many are split among tasks. No
+    task gets much more than LINKS_PER_TASK, and the pass in which one task suffices is the last.
     """
     levels = []
     links, link_count = materialize_counted(links, "links")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from areascore import datasets
 from areascore.functions.ranges import CLEANED_COLUMNS
-from areascore.models.boosted_trees import BoostedTrees
+from areascore.models.boosted_trees import TreeTable
 from areascore.operators.enrichment import with_cleaned_numbers
 from areascore.operators.features import FeatureSet, feature_columns
 from areascore.operators.scoring import COMPLETED_COLUMNS, with_completed_condition
@@ -56,7 +56,7 @@ class CompletedConditions(StreamJob):
     def prepare(self) -> None:
         self._model, self._census = concurrently(
             self.spark,
-            lambda: BoostedTrees.from_table(self.inputs.read("model_trees")),
+            lambda: TreeTable(self.inputs.read("model_trees")),
             lambda: datasets.census_index(self.inputs),
         )
 

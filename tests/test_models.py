@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from areascore.frames import small_frame
-from areascore.models import boosting, search
+from areascore.models import boosted_trees, boosting, search
 from areascore.models.boosted_trees import BoostedTrees, best_round
 from areascore.models.classifiers import (
     load_classifier,
@@ -18,8 +18,9 @@ from areascore.models.classifiers import (
 )
 from areascore.models.forest import ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
+from areascore.plans import completion, completion_sql, experiments, experiments_sql
 from areascore.sources.schemas import SchemaError
-from tests.support import assert_same_rows, mean_recall
+from tests.support import assert_same_rows, mean_recall, run_sql
 
 FEATURES = FeatureSet(["roof"], ["age", "noise"])
 ROWS = "propid bigint, label int, roof string, age float, noise float"
@@ -114,6 +115,14 @@ def test_a_saved_model_fails_on_an_absent_feature(spark):
         model.predict(_homes(spark, 1, 1))
 
 
+def test_a_model_too_large_to_broadcast_is_applied_in_runs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(boosted_trees, "BROADCAST_NODES", 4)
+    completed = completion.complete_with_saved_model(spark, odd_dir)
+    assert_same_rows(completed, run_sql(odd_dir, completion_sql.COMPLETE_WITH_SAVED_MODEL))
+    curve = experiments.saved_model_stopping_curve(spark, odd_dir)
+    assert_same_rows(curve, run_sql(odd_dir, experiments_sql.SAVED_MODEL_STOPPING_CURVE))
+
+
 def test_the_sampler_homes_in_on_good_settings():
     space, trials = {"rate": search.Span(0.01, 1.0), "depth": search.Span(2, 32)}, []
     for number in range(60):
