@@ -57,19 +57,8 @@ def salted_join(
     return _with_slice(rows, key, hot).join(copied.hint("merge"), [key, SLICE], how)
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    lookup_rows: int,
-    how: str = "inner",
-    density: DataFrame | None = None,
-) -> DataFrame:
-    """Join to a table of at most ``lookup_rows`` short rows: by broadcast if few, else salted.
-
-    ``density`` is a frame with similarly spread keys that is cheaper to scan than ``rows``.
-    """
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int) -> DataFrame:
+    """Join to a table of at most ``lookup_rows`` short rows: by broadcast if few, else salted."""
     if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows if density is None else density, key)
-    return salted_join(rows, lookup, key, hot, how).drop(SLICE)
+        return rows.join(F.broadcast(lookup), key)
+    return salted_join(rows, lookup, key, hot_keys(rows, key)).drop(SLICE)

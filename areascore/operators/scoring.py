@@ -53,7 +53,7 @@ def tally(homes: DataFrame, *areas: str | Column) -> DataFrame:
     )
 
 
-def pool(tallies: DataFrame, *areas: str) -> DataFrame:
+def pool(tallies: DataFrame, *areas: str | Column) -> DataFrame:
     """Add up tallies into those of larger areas."""
     return tallies.groupBy(*areas).agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
 

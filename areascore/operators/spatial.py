@@ -10,7 +10,7 @@ all of the work runs in generated code.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -154,6 +154,31 @@ class ShapeIndex:
         area = layer.columns[0]
         return self.with_attributes(attached.select(key, F.explode_outer(area).alias(area)), layer)
 
+    def with_attributes(self, ids: DataFrame, *layers: DataFrame) -> DataFrame:
+        """Look up the attributes of the given layers by their id columns.
+
+        Layers too large to broadcast are joined to the distinct combinations of ids, so that the
+        rows themselves go through one salted shuffle rather than one per layer.
+        """
+        lookups = [layer.drop("geom") for layer in layers if len(layer.columns) > 2]
+        columns = [name for layer in layers for name in layer.columns if name != "geom"]
+        keys = [lookup.columns[0] for lookup in lookups]
+
+        def look_up(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+            for key, table in zip(keys, tables, strict=True):
+                rows = rows.join(table, key, "left")
+            return rows
+
+        # Every shape has a box, so the shapes need counting only if there are many boxes.
+        few_boxes = sum(tiles.boxes for tiles in self.tiles.values()) <= joins.BROADCAST_ROWS
+        if few_boxes or all(lookup.count() <= joins.BROADCAST_ROWS for lookup in lookups):
+            found = look_up(ids, map(F.broadcast, lookups))
+        else:
+            stored = materialize(ids.withColumn("_areas", F.struct(*keys)).drop(*keys), "area-ids")
+            areas = look_up(stored.select("_areas").distinct().select("*", "_areas.*"), lookups)
+            found = joins.salted_join(stored, areas, "_areas", joins.hot_keys(stored, "_areas"))
+        return found.select(*ids.drop(*columns).columns, *columns)
+
     def _per_record(
         self, records: DataFrame, key: str, aggregate: str, density: DataFrame | None
     ) -> DataFrame:
@@ -164,18 +189,6 @@ class ShapeIndex:
         )
         return found.groupBy(key).agg(*per_layer)
 
-    def with_attributes(self, ids: DataFrame, *layers: DataFrame) -> DataFrame:
-        """Look up the attributes of the given layers by their id columns."""
-        lookups = [layer.drop("geom") for layer in layers if len(layer.columns) > 2]
-        columns = [name for layer in layers for name in layer.columns if name != "geom"]
-        most_shapes = sum(tiles.boxes for tiles in self.tiles.values())
-        if lookups and most_shapes > joins.BROADCAST_ROWS:
-            ids = materialize(ids, "area-ids")
-        rows = ids
-        for lookup in lookups:
-            rows = joins.lookup_join(rows, lookup, lookup.columns[0], most_shapes, "left", ids)
-        return rows.select(*ids.drop(*columns).columns, *columns)
-
 
 def join_within(points: DataFrame, layer: DataFrame, density: DataFrame | None = None) -> DataFrame:
     """Replace each point's coordinates with the id of every shape that has it strictly inside."""

@@ -136,9 +136,10 @@ def scores_by_urbanicity_and_poverty(spark: SparkSession, input_dir: str) -> Dat
     """Completed conditions by urbanicity and by ten-point band of the tract's poverty rate."""
     tables = Tables(spark, input_dir)
     index = ShapeIndex.build(datasets.commuting_layer(tables), datasets.tract_layer(tables))
-    placed = index.attach_first(datasets.observed_homes(tables), "propid", tables.points())
-    tallies = scoring.tally(
-        scoring.with_worth(placed, tables.read("model_scores")),
+    tracts = index.smallest_ids(datasets.observed_homes(tables), "propid", tables.points())
+    homes = datasets.rated_homes(tables).join(tracts.hint("merge"), "propid", "left")
+    tallies = scoring.pool(
+        index.with_attributes(scoring.tally(homes, "geoid10", "geoid11"), *index.layers),
         F.expr(recodes.urbanicity("ruca2010", otherwise="'Unknown'")).alias("urbanicity"),
         F.expr("10 * floor(poverty_pct / 10) AS poverty_band"),
     )

@@ -18,7 +18,8 @@ from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
 from areascore.sources.geojson import read_layer
 from areascore.sources.keyed_table import KeyedTable
-from areascore.sources.schemas import SchemaError
+from areascore.sources.schemas import GEOMETRY, SchemaError
+from areascore.sources.sqlite_files import read_geopackage
 from tests.support import assert_same_rows, run_sql, write_tables
 
 
@@ -183,3 +184,10 @@ def test_postal_areas_are_stored_in_metres_and_mapped_in_degrees(spark, odd_dir,
     in_metres, in_degrees = (min(rows.collect()).geom[0][0][2] for rows in (table, mapped))
     assert in_metres == (2e5, 2e5)
     assert tuple(in_degrees) == pytest.approx((1.796631, 1.796336), abs=1e-6)
+
+
+def test_scores_can_be_published_as_geopackages(spark, odd_dir, tmp_path):
+    scores = publishing.score_hex_cells(spark, odd_dir, str(tmp_path), Settings(geopackage=True))
+    schema = f"{scores.schema.toDDL()}, geom {GEOMETRY}"
+    loaded = read_geopackage(spark, f"{tmp_path}/scores/hex_cells/geopackage", schema)
+    assert_same_rows(loaded.drop("geom"), run_sql(odd_dir, publishing_sql.SCORE_HEX_CELLS))
