@@ -9,6 +9,7 @@ from areascore.functions.conditions import LABELS, class_of, worth_of
 from areascore.operators import scoring
 from areascore.operators.enrichment import with_cleaned_numbers, with_commuting_codes
 from areascore.operators.isotonic import Curves
+from areascore.operators.joins import merge_join
 from areascore.operators.metrics import probability_counts
 from areascore.operators.spatial import ShapeIndex, join_within
 from areascore.sources.schemas import BLOCK_GROUP_FIGURES
@@ -60,7 +61,7 @@ def labels(tables: Tables, *columns: str) -> DataFrame:
 
 def labelled_scores(tables: Tables) -> DataFrame:
     """The delivered scores of the properties whose true ``label`` is known."""
-    return tables.read("model_scores").join(labels(tables), "propid")
+    return merge_join(tables.read("model_scores"), labels(tables), "propid")
 
 
 def training_scores(tables: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from areascore.functions.conditions import worth_of
 from areascore.functions.hexagons import on_globe
 from areascore.functions.ranges import RANGE_RULES, RangeRule
+from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex
 
 
@@ -38,7 +39,7 @@ def join_enrichments(properties: DataFrame, enrichments: Sequence[DataFrame]) ->
         new_columns = enrichment.drop(*wide.columns).columns
         smallest = F.min_by(F.struct(*new_columns), area).alias("area")
         first = enrichment.groupBy("propid").agg(smallest)
-        wide = wide.join(first.select("propid", "area.*"), "propid", "left")
+        wide = merge_join(wide, first.select("propid", "area.*"), "propid", "left")
     return wide
 
 

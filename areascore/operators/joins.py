@@ -13,6 +13,14 @@ SMALLEST_SLICE = 10_000
 SLICES_PER_PARTITION = 4
 
 
+def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on a key that is unique in each.
+
+    Left alone, Spark underestimates a few columns of a wide table and broadcasts millions of rows.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys with more rows than a fair slice, and the number of ``_slices`` each needs.
 

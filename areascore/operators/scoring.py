@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from areascore.functions import h3
 from areascore.functions.arithmetic import rounded_ratio
 from areascore.functions.conditions import LABELS, class_of, label_of, likeliest
+from areascore.operators.joins import merge_join
 
 DECIMALS = 3
 KINDS = (*(label.lower() for label in LABELS), "missing")
@@ -32,7 +33,7 @@ def with_completed_condition(homes: DataFrame) -> DataFrame:
 def with_worth(homes: DataFrame, scores: DataFrame) -> DataFrame:
     """Replace an ``observed`` worth with ``worth`` and ``unlabelled``, using delivered scores."""
     predictions = scores.select("propid", likeliest("probs").alias("predicted"))
-    return homes.join(predictions, "propid", "left").selectExpr(
+    return merge_join(homes, predictions, "propid", "left").selectExpr(
         *homes.drop("observed").columns,
         "coalesce(observed, predicted + 1) AS worth",
         "observed IS NULL AS unlabelled",

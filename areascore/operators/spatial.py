@@ -139,7 +139,7 @@ class ShapeIndex:
         go through the spatial join.
         """
         areas = self.with_attributes(self.smallest_ids(records, key, density), *self.layers)
-        return records.join(areas.hint("merge"), key, "left")
+        return joins.merge_join(records, areas, key, "left")
 
     def attach_all(
         self, records: DataFrame, key: str, density: DataFrame | None = None
@@ -147,7 +147,7 @@ class ShapeIndex:
         """Add, under each layer's id column, an array with the ids of all covering shapes."""
         covering = self._per_record(records, key, "collect_list", density)
         or_empty = {area: F.coalesce(area, F.array()) for area in covering.drop(key).columns}
-        return records.join(covering.hint("merge"), key, "left").withColumns(or_empty)
+        return joins.merge_join(records, covering, key, "left").withColumns(or_empty)
 
     def one_row_per_shape(self, attached: DataFrame, key: str, layer: DataFrame) -> DataFrame:
         """Unfold one layer of ``attach_all`` into a left join of the keys to its attributes."""

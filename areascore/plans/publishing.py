@@ -11,6 +11,7 @@ from areascore import datasets
 from areascore.functions.conditions import likeliest
 from areascore.functions.geometry import map_vertices
 from areascore.functions.projections import SYSTEMS, declared_system
+from areascore.operators.joins import merge_join
 from areascore.operators.scoring import score_sheet, tally
 from areascore.operators.spatial import ShapeIndex
 from areascore.plans.run import Run, Settings
@@ -60,7 +61,7 @@ def score_hex_cells(
     )
     scores = run.inputs.read("model_scores").withColumn("raw", likeliest("probs"))
     predictions = curves.calibrate(scores).select("propid", "raw", "predicted")
-    homes = datasets.observed_homes(run.inputs).join(predictions, "propid", "left")
+    homes = merge_join(datasets.observed_homes(run.inputs), predictions, "propid", "left")
     rated = index.matches(homes, borders=False, density=run.inputs.points()).selectExpr(
         "area_id AS h3id",
         "observed IS NULL AS unlabelled",

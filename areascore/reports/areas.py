@@ -11,6 +11,7 @@ from areascore.functions import hexagons, recodes
 from areascore.functions.conditions import CLASSES
 from areascore.operators import scoring
 from areascore.operators.bootstrap import with_score_interval
+from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex, join_within
 from areascore.sources.schemas import BLOCK_GROUP_FIGURES
 from areascore.sources.tables import Tables
@@ -71,8 +72,7 @@ def expected_cell_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     homes = (
-        datasets.observed_homes(tables)
-        .join(moments, "propid", "left")
+        merge_join(datasets.observed_homes(tables), moments, "propid", "left")
         .where("observed > 0 OR observed IS NULL AND mean IS NOT NULL")
         .selectExpr(
             "propid",
@@ -137,7 +137,7 @@ def scores_by_urbanicity_and_poverty(spark: SparkSession, input_dir: str) -> Dat
     tables = Tables(spark, input_dir)
     index = ShapeIndex.build(datasets.commuting_layer(tables), datasets.tract_layer(tables))
     tracts = index.smallest_ids(datasets.observed_homes(tables), "propid", tables.points())
-    homes = datasets.rated_homes(tables).join(tracts.hint("merge"), "propid", "left")
+    homes = merge_join(datasets.rated_homes(tables), tracts, "propid", "left")
     tallies = scoring.pool(
         index.with_attributes(scoring.tally(homes, "geoid10", "geoid11"), *index.layers),
         F.expr(recodes.urbanicity("ruca2010", otherwise="'Unknown'")).alias("urbanicity"),

@@ -14,6 +14,7 @@ from areascore.functions.conditions import CLASSES
 from areascore.operators import metrics
 from areascore.operators.class_mix import estimate_class_mix
 from areascore.operators.isotonic import Curves
+from areascore.operators.joins import merge_join
 from areascore.operators.scoring import COMPLETED_COLUMNS, with_completed_condition
 from areascore.operators.thresholds import BEST_THRESHOLDS, best_thresholds, nearly_best_thresholds
 from areascore.plans.run import Run
@@ -105,8 +106,8 @@ def complete_from_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     predictions = tables.read("model_scores").select(
         "propid", conditions.likeliest("probs").alias("predicted")
     )
-    homes = tables.properties("condition_cat", "lat", "lon").join(predictions, "propid", "left")
-    return with_completed_condition(homes).select(
+    homes = tables.properties("condition_cat", "lat", "lon")
+    return with_completed_condition(merge_join(homes, predictions, "propid", "left")).select(
         "propid", "condition_cat", *COMPLETED_COLUMNS, "lat", "lon"
     )
 
@@ -119,7 +120,7 @@ def unlabelled_class_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = Tables(spark, input_dir)
     unlabelled = tables.properties(where=F.isnull("condition_cat")).select("propid")
-    scores = tables.read("model_scores").join(unlabelled, "propid")
+    scores = merge_join(tables.read("model_scores"), unlabelled, "propid")
     rows = materialize(scores.select(*conditions.probability_columns("probs")), "unlabelled")
     n, *means = rows.select(F.count("*"), *map(F.avg, rows.columns)).first()
     shares = estimate_class_mix(rows) if n else []

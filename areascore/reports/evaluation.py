@@ -13,6 +13,7 @@ from areascore.functions.arithmetic import utc_date
 from areascore.functions.conditions import CLASSES, class_of, likeliest
 from areascore.functions.recodes import urbanicity
 from areascore.operators import metrics
+from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex
 from areascore.sources.tables import Tables
 
@@ -84,7 +85,7 @@ def accuracy_by_urbanicity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Held-out prediction quality for urban, suburban and rural homes and those of unknown kind."""
     tables = Tables(spark, input_dir)
     held_out = _predicted(tables.read("model_scores").where("NOT in_training"))
-    homes = datasets.labels(tables, "lon", "lat").join(held_out, "propid")
+    homes = merge_join(datasets.labels(tables, "lon", "lat"), held_out, "propid")
     placed = ShapeIndex.build(datasets.commuting_layer(tables)).attach_first(
         homes, "propid", tables.points()
     )
@@ -104,9 +105,9 @@ def prediction_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
         .select("propid", "report.*")
     )
     unlabelled = tables.properties(where=F.isnull("condition_cat")).select("propid")
+    predictions = merge_join(unlabelled, _predicted(tables.read("model_scores")), "propid")
     return (
-        first_reports.join(unlabelled, "propid")
-        .join(_predicted(tables.read("model_scores")), "propid")
+        merge_join(first_reports, predictions, "propid")
         .groupBy(F.trunc(utc_date("changed_at"), "month").alias("change_month"))
         .agg(
             F.expr("count(*) AS n"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areascore.frames import stack
 from areascore.functions import geometry, hexagons
 from areascore.functions.projections import SYSTEMS, declared_system, to_web_mercator
+from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex, join_nearest
 from areascore.sources.storage import materialize
 from areascore.sources.tables import Tables
@@ -119,7 +120,7 @@ def nearest_tract_fallback(spark: SparkSession, input_dir: str, reach: float = 0
     index = ShapeIndex.build(tracts)
     points = tables.properties("lon", "lat", where=F.expr("lon IS NOT NULL AND lat IS NOT NULL"))
     covered = index.matches(points, borders=True, density=tables.points())
-    missed = materialize(points.join(covered.hint("merge"), "propid", "left_anti"), "missed")
+    missed = materialize(merge_join(points, covered, "propid", "left_anti"), "missed")
     nearest = join_nearest(missed, tracts, reach).drop("lon", "lat")
     return missed.join(index.with_attributes(nearest, tracts), "propid", "left").selectExpr(
         "propid", "geoid", "distance AS distance_degrees", "poverty_pct"
