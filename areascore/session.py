@@ -32,7 +32,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     name: str = "areascore", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` override them."""
+    """Start a session with the library's defaults.
+
+    They take precedence over the same keys given to spark-submit; ``settings`` override both.
+    """
     builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

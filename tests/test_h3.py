@@ -59,6 +59,16 @@ def test_published_centre_and_boundary(spark):
     np.testing.assert_allclose(cell.geom[0][0], [*published, published[0]], atol=1e-8, rtol=0)
 
 
+def test_every_base_cell_lies_on_its_home_face():
+    homes = [int(face) for face in h3._HOME_FACES.split()]
+    on_faces = {
+        (cell, face)
+        for face, i, j, _, cell, _ in h3._base_cells()
+        if max(i + j, j - 2 * i, i - 2 * j) <= 2
+    }
+    assert len(homes) == 122 and set(enumerate(homes)) <= on_faces
+
+
 def test_the_globe_has_the_known_number_of_cells_and_twelve_pentagons(globe):
     assert len({cell.h3id for cell in globe}) == len(globe) == 2 + 120 * 7**2
     assert Counter(len(cell.geom[0][0]) - 1 for cell in globe) == {5: 12, 6: len(globe) - 12}
