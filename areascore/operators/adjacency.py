@@ -70,14 +70,13 @@ def connected_regions(links: DataFrame) -> DataFrame:
     task gets much more than LINKS_PER_TASK, and the pass in which one task suffices is the last.
     """
     levels = []
+    schema = links.selectExpr("cell", "cell AS region_id").schema
     links, link_count = materialize_counted(links, "links")
     while not levels or link_count:
         tasks = max(math.ceil(link_count / LINKS_PER_TASK), 1)
         ends = (F.xxhash64(F.lit(len(levels)), end) for end in ("cell", "neighbour"))
         shares = spread_evenly(links.withColumn("_owner", F.least(*ends)), "_owner", tasks)
-        local = materialize(
-            shares.mapInPandas(_local_regions, "cell string, region_id string"), "regions"
-        )
+        local = materialize(shares.mapInPandas(_local_regions, schema), "regions")
         if tasks == 1:
             levels.append(local)
             break

@@ -39,8 +39,8 @@ def _with_slice_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     return matched.selectExpr(*rows.columns, "coalesce(_slices, 1) AS _slices")
 
 
-def _with_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """A row's slice comes from its own values, so a retried task sends it to the same place."""
+def with_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add SLICE. It comes from a row's own values, so a retried task sends it to the same place."""
     number = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
     return _with_slice_count(rows, key, hot).select(*rows.columns, number.alias(SLICE))
 
@@ -49,7 +49,7 @@ def spread_evenly(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """Repartition by ``key``, except that the rows of a hot key go to several tasks."""
     if tasks == 1:
         return rows.coalesce(1)
-    return _with_slice(rows, key, hot_keys(rows, key)).repartition(tasks, key, SLICE).drop(SLICE)
+    return with_slice(rows, key, hot_keys(rows, key)).repartition(tasks, key, SLICE).drop(SLICE)
 
 
 def salted_join(
@@ -62,7 +62,7 @@ def salted_join(
     copied = _with_slice_count(lookup, key, hot).selectExpr(
         *lookup.columns, f"explode(sequence(0, _slices - 1)) AS {SLICE}"
     )
-    return _with_slice(rows, key, hot).join(copied.hint("merge"), [key, SLICE], how)
+    return with_slice(rows, key, hot).join(copied.hint("merge"), [key, SLICE], how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int) -> DataFrame:

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as the session's default file system completes them."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, hidden ones left out; empty if the folder is absent."""
     files, location = _open(spark, folder)
