@@ -12,7 +12,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.frames import shuffle_partitions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_FILE_BYTES = 8 << 20
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -84,10 +87,25 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """Keep a small result from being written as one tiny file per shuffle partition.
+
+    Spark sees to that itself, unless the session forbids it to merge partitions.
+    """
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(frame.sparkSession.conf.get(name).lower() == "true" for name in settings):
+        return frame
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    files = size // SMALL_FILE_BYTES + 1
+    return frame.repartition(files) if files < shuffle_partitions(frame) else frame
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a Parquet table in place of an earlier one and return the stored rows."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def write_counted(frame: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -120,7 +138,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    return write_counted(frame, scratch_folder(frame.sparkSession, purpose))
+    return write_counted(compacted(frame), scratch_folder(frame.sparkSession, purpose))
 
 
 @contextmanager
