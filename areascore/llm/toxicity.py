@@ -23,7 +23,7 @@ from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The G statistic from which a cue may enter a model; chance reaches it once in a thousand.
 SIGNIFICANT = 10.83
 _NEWTON_STEPS = 30
@@ -39,7 +39,7 @@ class Training:
     max_rows: int = 20_000
     max_cues: int = 400
     folds: int = 4
-    penalty: float = 0.3
+    penalty: float = 0.1
 
 
 def text_cues(texts: pa.Array) -> Ragged:
