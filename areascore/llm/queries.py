@@ -17,6 +17,7 @@ from areascore.llm.near_duplicates import near_duplicate_groups
 from areascore.llm.ngram_model import NgramModel
 from areascore.llm.packing import pack_pieces
 from areascore.llm.pieces import cut_into_pieces
+from areascore.sources.storage import compacted
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,13 +32,14 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return decontamination.contamination(docs, benchmark)
+    return compacted(decontamination.contamination(docs, benchmark))
 
 
 def moderation_chain(spark: SparkSession, folder: str) -> toxicity.ClassifierChain:
     """A chain for the two labelled categories: spam, which is text of low quality, then toxic."""
-    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
-    return toxicity.fit_chain(read_table(spark, folder, "documents"), labels, ["spam", "toxic"])
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    categories = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return toxicity.fit_chain(docs, categories, ["spam", "toxic"])
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = NgramModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.summary.train_tokens).cast("long")
-    return model.score(docs).select(
+    return compacted(model.score(docs)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -86,7 +88,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID, wordwise=True)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, SEQUENCE_TOKENS).drop("text_hash")
+    return compacted(pack_pieces(digests, SEQUENCE_TOKENS).drop("text_hash"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
