@@ -76,8 +76,8 @@ def counted(
     roots: np.ndarray, earlier: np.ndarray, followers: np.ndarray, counts: np.ndarray | None = None
 ) -> np.ndarray:
     """The distinct trigrams, sorted by root and follower, with their counts as a fourth row."""
-    (root_ids, root), (earlier_ids, early), (follower_ids, follower) = map(
-        ranked, (roots, earlier, followers)
+    (root, root_ids), (early, earlier_ids), (follower, follower_ids) = (
+        pd.factorize(ids, sort=True) for ids in (roots, earlier, followers)
     )
     bigrams, bigram = ranked(root << 32 | follower)
     distinct, trigram = ranked(bigram << 32 | early)

@@ -13,6 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from areascore.llm.ngram_blocks import (
     unpack,
     word_hashes,
 )
-from areascore.llm.ngram_trie import Trie, build_trie, ranked, write_trie
+from areascore.llm.ngram_trie import Trie, build_trie, write_trie
 from areascore.llm.tokens import mix, offsets_of, small_batches
 from areascore.session import ship_with_tasks
 from areascore.sources import storage
@@ -41,9 +42,12 @@ ship_with_tasks(__name__)
 BROADCAST_WORDS = 1 << 20
 BLOCK_TEXT_BYTES = 4 << 20
 LOOKUPS_AT_ONCE = 1 << 18
+ANSWERS_AT_ONCE = 1 << 19
 ROOTS_PER_SHARD = 4
 _NO_ID = -(1 << 63)
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
+# Scores travel as whole numbers of these units, which compress and add up alike in any order.
+_BASE_UNIT, _SCORE_UNIT = -(2.0**-32), -(2.0**-12)
 
 
 @dataclass(frozen=True)
@@ -72,18 +76,21 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": counts})
 
 
+def _blocks(rows: np.ndarray, keys: np.ndarray, **addresses: np.ndarray) -> pa.RecordBatch:
+    """One packed ``block`` of the rows' columns per key, with the addresses that they share."""
+    parts = list(positions_by_key(keys))
+    firsts = [part[0] for part in parts]
+    columns = {name: values[firsts] for name, values in addresses.items()}
+    return pa.record_batch({**columns, "block": [pack(rows.take(part, axis=1)) for part in parts]})
+
+
 def _route_counts(
     batches: Iterable[pa.RecordBatch], summary: Summary, ids: WordIds
 ) -> Iterator[pa.RecordBatch]:
     for docs in small_batches(batches, BLOCK_TEXT_BYTES):
         trigrams = counted(*ids.trigrams(word_hashes(docs["text"]).values))
         trigrams[0], shards = np.divmod(trigrams[0], summary.shards)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shards[part[0]], "block": pack(trigrams.take(part, axis=1))}
-                for part in positions_by_key(shards)
-            ]
-        )
+        yield _blocks(trigrams, shards, shard=shards)
 
 
 def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
@@ -138,16 +145,41 @@ def _route_lookups(
         lookups[0], shards = np.divmod(lookups[0], len(loads.value))
         draws = hashes.spread(mix(doc_ids.view(np.uint64)) / 2.0**64)
         targets = (borders[shards] + draws * np.diff(borders)[shards]).astype(np.int64)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "task": targets[part[0]],
-                    "shard": shards[part[0]],
-                    "block": pack(lookups.take(part, axis=1)),
-                }
-                for part in positions_by_key(targets + shards)
-            ]
-        )
+        yield _blocks(lookups, targets + shards, task=targets, shard=shards)
+
+
+def _summed(answers: np.ndarray) -> np.ndarray:
+    """Add up the answers that have the same doc_id and word."""
+    table = pa.table(list(answers), names=["doc_id", "word", *_SUMS])
+    groups = table.group_by(["doc_id", "word"], use_threads=False)
+    return np.stack(groups.aggregate([(name, "sum") for name in _SUMS]).columns)
+
+
+def _answers(
+    trie: Trie | None, shard: int, lookups: np.ndarray, summary: Summary, ids: WordIds
+) -> np.ndarray:
+    """The rows doc_id, word and _SUMS. A word other than 0 is a rare one, scored as if never seen.
+
+    Counted by their middle words, the trigrams of a text cover each of its tokens once, so the
+    shards also supply the unigram figures.
+    """
+    roots, earlier, followers, doc_ids = lookups
+    if trie:
+        scores, seen, counts = trie.look_up(roots, earlier, followers)
+    else:
+        scores, seen, counts = 0.0, np.zeros(len(roots), bool), 0
+    root, distinct = pd.factorize(roots * summary.shards + shard)
+    counts = np.maximum(counts, ids.frequent_count(ids.word_of_root(distinct))[root])
+    unigrams = np.log10((ids.frequent_count(followers) + 1) / summary.unigram_total)
+    rows = [
+        doc_ids,
+        np.where(seen | ids.is_frequent(followers), 0, followers),
+        np.ones_like(roots),
+        counts > 0,
+        np.rint(np.log10((counts + 1) / summary.unigram_total) / _BASE_UNIT),
+        np.rint((scores + np.where(seen, 0, unigrams)) / _SCORE_UNIT),
+    ]
+    return _summed(np.stack(rows, dtype=np.int64, casting="unsafe"))
 
 
 def _answer_lookups(
@@ -156,36 +188,26 @@ def _answer_lookups(
     ids: WordIds,
     loads: Broadcast,
     folder: str,
+    tasks: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Sums per document. In a row with a ``word``, that rare word is scored as if never seen.
+    """Sum the answers of all the task's shards, and send them on in blocks, by document."""
 
-    Counted by their middle words, the trigrams of a text cover each of its tokens once, so the
-    shards also supply the unigram figures.
-    """
-    for shard, parts in _by_shard(batches):
-        trie = Trie(_shard_uri(folder, shard)) if loads.value[shard] else None
-        for roots, earlier, followers, doc_ids in _joined(parts, LOOKUPS_AT_ONCE):
-            if trie:
-                scores, seen, counts = trie.look_up(roots, earlier, followers)
-            else:
-                scores, seen, counts = 0.0, np.zeros(len(roots), bool), 0
-            distinct, root = ranked(roots * summary.shards + shard)
-            counts = np.maximum(counts, ids.frequent_count(ids.word_of_root(distinct))[root])
-            unigrams = np.log10((ids.frequent_count(followers) + 1) / summary.unigram_total)
-            rows = pa.table(
-                {
-                    "doc_id": doc_ids,
-                    "word": pa.array(followers, mask=seen | ids.is_frequent(followers)),
-                    "n_tokens": np.ones(len(roots), np.int64),
-                    "n_known": np.minimum(counts, 1),
-                    "base_score": np.log10((counts + 1) / summary.unigram_total),
-                    "score": scores + np.where(seen, 0, unigrams),
-                }
-            )
-            sums = rows.group_by(["doc_id", "word"], use_threads=False).aggregate(
-                [(name, "sum") for name in _SUMS]
-            )
-            yield from sums.rename_columns(rows.column_names).to_batches()
+    def answers() -> Iterator[np.ndarray]:
+        for shard, parts in _by_shard(batches):
+            trie = Trie(_shard_uri(folder, shard)) if loads.value[shard] else None
+            for lookups in _joined(parts, LOOKUPS_AT_ONCE):
+                yield _answers(trie, shard, lookups, summary, ids)
+
+    for sums in map(_summed, _joined(answers(), ANSWERS_AT_ONCE)):
+        targets = (mix(sums[0].view(np.uint64)) % tasks).view(np.int64)
+        yield _blocks(sums, targets, task=targets)
+
+
+def _gather_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (unpack(block.as_py()) for batch in batches for block in batch["block"])
+    for *counts, base_scores, scores in map(_summed, _joined(parts, ANSWERS_AT_ONCE)):
+        columns = [*counts, base_scores * _BASE_UNIT, scores * _SCORE_UNIT]
+        yield pa.record_batch(columns, names=["doc_id", "word", *_SUMS])
 
 
 def _summarise(vocabulary: DataFrame, shard_tokens: int, discount: float) -> Summary:
@@ -285,10 +307,7 @@ class NgramModel:
         """
         tasks, loads = shuffle_partitions(docs), self._loads()
         route = partial(_route_lookups, ids=self.ids, loads=loads, tasks=tasks)
-        answer = partial(
-            _answer_lookups, summary=self.summary, ids=self.ids, loads=loads, folder=self.folder
-        )
-        sums = [F.sum(name).alias(name) for name in _SUMS]
+        model = {"summary": self.summary, "ids": self.ids, "loads": loads, "folder": self.folder}
         figures = "n_tokens long, n_known long, base_score double, score double"
         parts = (
             keyed_texts(docs)
@@ -296,17 +315,16 @@ class NgramModel:
             .mapInArrow(route, "task long, shard long, block binary")
             .repartitionById(tasks, F.col("task").cast("int"))
             .sortWithinPartitions("shard")
-            .mapInArrow(answer, f"doc_id long, word long, {figures}")
-            .groupBy("doc_id", "word")
-            .agg(*sums)
+            .mapInArrow(partial(_answer_lookups, **model, tasks=tasks), "task long, block binary")
+            .repartitionById(tasks, F.col("task").cast("int"))
+            .mapInArrow(_gather_answers, f"doc_id long, word long, {figures}")
         )
         parts = checkpoint(parts, "partial-scores")
-        rare_unigrams = parts.join(self.vocabulary.hint("merge"), "word").selectExpr(
-            "doc_id", "n_tokens * log10(count + 1) AS score"
-        )
+        rare = parts.where("word != 0").join(self.vocabulary.hint("merge"), "word")
+        rare_unigrams = rare.selectExpr("doc_id", "n_tokens * log10(count + 1) AS score")
         return (
             parts.unionByName(rare_unigrams, allowMissingColumns=True)
             .groupBy("doc_id")
-            .agg(*sums)
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
             .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
         )
