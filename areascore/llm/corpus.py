@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.session import overriding
-from areascore.sources.storage import scratch_folder, write_table
+from areascore.sources.storage import compacted, scratch_folder, write_table
 
 # What names a row, even where ids are missing or repeated.
 KEY = ("doc_id", "text_hash")
@@ -45,7 +45,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and at once free the shuffle files behind it, which nothing can need again."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with overriding(rows.sparkSession, cleanup):
-        return write_table(rows, path)
+        return write_table(compacted(rows), path)
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:

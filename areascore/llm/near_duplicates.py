@@ -144,14 +144,13 @@ def _components(
     """The component_id of each distinct set, which stands under its smallest doc_id."""
     around = checkpoint(neighbourhoods(distinct, forest), "neighbourhoods")
     involved = distinct.join(around.select("doc_id").distinct(), "doc_id").select(*KEY)
-    sets = (
-        join_findings(texts, involved, "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(partial(_shingle, shingle_words=shingle_words), "doc_id long, shingles array<long>")
-    )
+    chosen = join_findings(texts, involved, "left_semi").dropDuplicates(["doc_id"])
+    shingle = partial(_shingle, shingle_words=shingle_words)
+    sets = chosen.mapInArrow(shingle, "doc_id long, shingles array<long>")
     linker = _Linker(checkpoint(sets, "shingles"), percent)
     pairs = around.select("doc_id", F.inline("neighbours").alias("other_id", "depth"))
-    nearest = Window.partitionBy("doc_id").orderBy(F.desc("depth"), F.xxhash64("doc_id", "other_id"))
+    by_chance = F.xxhash64("doc_id", "other_id")
+    nearest = Window.partitionBy("doc_id").orderBy(F.desc("depth"), by_chance)
     linker.confirm(pairs.withColumn("n", F.dense_rank().over(nearest)).where(f"n <= {FIRST_TRIES}"))
     crowded = around.where("crowded").select("doc_id").distinct()
     linker.confirm(pairs)
@@ -192,19 +191,20 @@ def near_duplicate_groups(
 
     components = _components(texts, distinct, shingle_words, percent, forest)
     members = sketches.drop("labels")
-    return (
+    groups = (
         salted_join(members, components, "set_hash", hot_keys(members, "set_hash"), "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.col("component_id") == F.col("doc_id"))
         .drop("set_hash", SLICE)
     )
+    return checkpoint(groups, "groups")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, forest: Forest = Forest()
 ) -> DataFrame:
     """One row of ``docs`` for each of the ``near_duplicate_groups``, and all rows without an id."""
-    groups = checkpoint(near_duplicate_groups(docs, shingle_words, percent, forest), "groups")
+    groups = near_duplicate_groups(docs, shingle_words, percent, forest)
     others = groups.where("NOT kept OR n_rows > 1").select("doc_id")
     single = join_findings(docs, others, "left_anti", on=["doc_id"])
     repeated = groups.where("kept AND n_rows > 1").select(*KEY)
