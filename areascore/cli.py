@@ -62,7 +62,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("source", help="the delivered file or folder")
     command.add_argument("--input", required=True, help="folder that receives the table")
     command.add_argument("--format", required=True, choices=FORMATS)
-    command.add_argument("--source-table")
     command.add_argument("--rename", nargs="*", default=[], metavar="DECLARED=DELIVERED")
     command.add_argument("--latitude-first", action="store_true", help="swap the vertices' axes")
     return parser
@@ -114,7 +113,6 @@ def _run_import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
         arguments.table,
         arguments.source,
         arguments.format,
-        arguments.source_table,
         dict(pair.split("=", 1) for pair in arguments.rename),
         arguments.latitude_first,
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areascore.functions.geometry import swap_axes
 from areascore.plans.run import Run
-from areascore.sources import geojson, schemas, shapefiles, sqlite_files
+from areascore.sources import geojson, schemas
 from areascore.sources.csv_files import MISSING_VALUE_WORDS, read_csv
 from areascore.sources.tables import Tables
 
-FORMATS = ("csv", "sqlite", "geopackage", "shapefile", "geojson", "geojson-lines")
+FORMATS = ("csv", "geojson", "geojson-lines")
 
 
 def import_table(
@@ -21,7 +21,6 @@ def import_table(
     table: str,
     source: str,
     file_format: str,
-    source_table: str | None = None,
     source_names: Mapping[str, str] | None = None,
     latitude_first: bool = False,
 ) -> DataFrame:
@@ -37,12 +36,6 @@ def import_table(
     match file_format:
         case "csv":
             rows = read_csv(spark, source, schema)
-        case "sqlite":
-            rows = sqlite_files.read_table(spark, source, schema, source_table or table)
-        case "geopackage":
-            rows = sqlite_files.read_geopackage(spark, source, schema, source_table)
-        case "shapefile":
-            rows = shapefiles.read_shapefile(spark, source, schema)
         case "geojson" | "geojson-lines":
             properties = ", ".join(column for name, column in columns.items() if name != "geom")
             rows = geojson.read_layer(spark, source, properties, lines=file_format != "geojson")

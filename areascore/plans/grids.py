@@ -7,27 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from areascore.functions.hexagons import Lattice
 from areascore.operators.grids import cover_with_h3, cover_with_hexagons, states_only
 from areascore.plans.run import Run, Settings, stage
-from areascore.sources.sqlite_files import write_geopackage
 
 
-def _store(run: Run, name: str, cells: DataFrame) -> None:
-    stored = run.write(name, cells)
-    if run.settings.geopackage:
-        write_geopackage(stored, run.path(f"{name}_geopackage"), name)
-
-
-@stage(reads=["state_outlines"], settings=["cell_edge_km", "geopackage"])
+@stage(reads=["state_outlines"], settings=["cell_edge_km"])
 def hex_grid(run: Run) -> None:
     """Store the equal-area grid."""
     outlines = states_only(run.inputs.read("state_outlines"))
-    _store(run, "hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
+    run.write("hex_grid", cover_with_hexagons(outlines, Lattice(run.settings.cell_edge_km)))
 
 
-@stage(reads=["state_outlines"], settings=["h3_resolution", "geopackage"])
+@stage(reads=["state_outlines"], settings=["h3_resolution"])
 def h3_grid(run: Run) -> None:
     """Store the H3 grid."""
     outlines = states_only(run.inputs.read("state_outlines"))
-    _store(run, "h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
+    run.write("h3_grid", cover_with_h3(outlines, run.settings.h3_resolution))
 
 
 def build_hex_grid(

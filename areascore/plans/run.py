@@ -42,8 +42,6 @@ class Settings(SplitSettings):
     use_h3: bool = False
     h3_resolution: int = STANDARD_RESOLUTION
     cell_edge_km: float = STANDARD_EDGE_KM
-    # Export grids and scores as GeoPackages too.
-    geopackage: bool = False
 
     def __post_init__(self) -> None:
         if self.learner not in LEARNERS:

@@ -4,19 +4,13 @@ from __future__ import annotations
 
 import json
 import random
-import sqlite3
-import struct
-from contextlib import closing
 
 import pytest
 
 from areascore.frames import small_frame
-from areascore.plans.exchange import import_table
-from areascore.sources import bundles, file_ranges, geojson, schemas
+from areascore.sources import bundles, geojson, schemas
 from areascore.sources.commuting_codes import load_commuting_codes
 from areascore.sources.csv_files import read_csv, write_csv
-from areascore.sources.shapefiles import read_shapefile
-from areascore.sources.sqlite_files import read_geopackage, write_geopackage
 from areascore.sources.tables import Tables
 from tests.support import assert_same_rows, box, sample_dir
 
@@ -32,11 +26,6 @@ def odd_layer(spark):
     return small_frame(spark, shapes, LAYER)
 
 
-@pytest.fixture
-def short_ranges(monkeypatch):
-    monkeypatch.setattr(file_ranges, "RECORDS_PER_RANGE", 2)
-
-
 def test_csv_keeps_any_text(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "é", "\0", "﻿", "😀", "a"]
@@ -100,77 +89,3 @@ def test_feature_lines_are_wound_for_map_tools_and_keep_nulls(spark, tmp_path, o
     loaded = geojson.read_layer(spark, str(tmp_path), "name string", lines=True).first()
     wound = [[box(0, 0, 1, 1)], [box(5, 5, 9, 9), box(6, 6, 7, 7)[::-1]]]
     assert loaded.asDict(recursive=True)["geom"] == wound
-
-
-def test_geopackages_keep_a_layer_and_replace_the_last(spark, tmp_path, odd_layer, short_ranges):
-    folder = tmp_path / "a folder"
-    tracts = Tables(spark, sample_dir("sf0.01")).read("acs_tracts")
-    for layer in (tracts.repartition(5), odd_layer.coalesce(1)):
-        write_geopackage(layer, str(folder), "areas")
-        loaded = read_geopackage(spark, str(folder), layer.schema.toDDL())
-        assert sorted(loaded.collect()) == sorted(layer.collect())
-    (file,) = folder.glob("*.gpkg")
-    with closing(sqlite3.connect(file)) as database:
-        assert database.execute("PRAGMA application_id").fetchone()[0].to_bytes(4) == b"GPKG"
-        assert database.execute("PRAGMA foreign_key_check").fetchall() == []
-
-
-def test_geopackages_from_other_tools_may_have_envelopes_heights_and_big_endians(spark, tmp_path):
-    corners = [number for v in box(0, 0, 2, 1) for number in (v["x"], v["y"], 99.0)]
-    blob = struct.pack(">2sBBi4dBIII15d", b"GP", 0, 2, 4326, 0, 2, 0, 1, 0, 1003, 1, 5, *corners)
-    with closing(sqlite3.connect(tmp_path / "states.gpkg")) as database, database:
-        database.execute("CREATE TABLE gpkg_geometry_columns (table_name, column_name)")
-        database.execute("INSERT INTO gpkg_geometry_columns VALUES ('my states', 'Shape')")
-        database.execute("CREATE TABLE `my states` (FIPS, Shape)")
-        database.executemany("INSERT INTO `my states` VALUES (?, ?)", [("01", blob), ("02", None)])
-    source = str(tmp_path / "states.gpkg")
-    states = import_table(
-        spark, str(tmp_path), "state_outlines", source, "geopackage", None, {"statefp": "fips"}
-    )
-    assert [row.asDict(recursive=True) for row in sorted(states.collect())] == [
-        {"statefp": "01", "geom": [[box(0, 0, 2, 1)]]},
-        {"statefp": "02", "geom": None},
-    ]
-
-
-def test_a_loosely_typed_property_database_is_imported_in_ranges(spark, tmp_path, short_ranges):
-    columns = ", ".join(name.upper() for name in schemas.declared("property_records").names)
-    rows = [(1, "01001", 1950.0, 7), (2, None, None, 0.1), (3, "", 2001, None), (4, "x", 1, "1e3")]
-    with closing(sqlite3.connect(tmp_path / "homes.db")) as database, database:
-        database.execute(f"CREATE TABLE homes ({columns})")
-        insert = "INSERT INTO homes (PROPID, FIPS, YEARBUILT, TAXAMT) VALUES (?, ?, ?, ?)"
-        database.executemany(insert, rows)
-    source = str(tmp_path / "homes.db")
-    import_table(spark, str(tmp_path / "in"), "property_records", source, "sqlite", "homes")
-    tables = Tables(spark, str(tmp_path / "in"))
-    tables.require("property_records")
-    found = tables.properties("fips", "yearbuilt", "taxamt").collect()
-    assert sorted(found) == [*rows[:3], (4, "x", 1, 1000.0)]
-
-
-def test_shapefiles_sort_out_holes_null_shapes_and_deleted_records(spark, tmp_path, short_ranges):
-    land, lake, island, pond = (box(-size, -size, size, size) for size in (9, 7, 5, 3))
-    records = [
-        (b" caf\xc3\xa9   12.5", [pond, land[::-1], island[::-1], lake]),
-        (b"*gone     1.0", [land[::-1]]),
-        (b" 007    *****", []),
-    ]
-    shapes, index = b"", b""
-    for number, (_, rings) in enumerate(records, start=1):
-        numbers = [v[axis] for vertices in rings for v in vertices for axis in "xy"]
-        layout, starts = f"<i32xii{len(rings)}i{len(numbers)}d", range(0, 5 * len(rings), 5)
-        kind = 5 if rings else 0
-        body = struct.pack(layout, kind, len(rings), len(numbers) // 2, *starts, *numbers)
-        index += struct.pack(">ii", 50 + len(shapes) // 2, len(body) // 2)
-        shapes += struct.pack(">ii", number, len(body) // 2) + body
-    fields = struct.pack("11sc4xB15x" * 2, b"NAME", b"C", 7, b"POVERTY_PC", b"N", 5)
-    header = struct.pack("<4xIHH20x", len(records), 97, 13) + fields + b"\r"
-    (tmp_path / "areas.dbf").write_bytes(header + b"".join(text for text, _ in records))
-    (tmp_path / "areas.shp").write_bytes(bytes(100) + shapes)
-    (tmp_path / "areas.shx").write_bytes(bytes(100) + index)
-
-    loaded = read_shapefile(spark, str(tmp_path), LAYER.replace("size", "poverty_pct"))
-    assert [row.asDict(recursive=True) for row in sorted(loaded.collect())] == [
-        {"name": "007", "poverty_pct": None, "geom": None},
-        {"name": "café", "poverty_pct": 12.5, "geom": [[land[::-1], lake], [island[::-1], pond]]},
-    ]

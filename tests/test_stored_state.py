@@ -18,8 +18,7 @@ from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
 from areascore.sources.geojson import read_layer
 from areascore.sources.keyed_table import KeyedTable
-from areascore.sources.schemas import GEOMETRY, SchemaError
-from areascore.sources.sqlite_files import read_geopackage
+from areascore.sources.schemas import SchemaError
 from tests.support import assert_same_rows, run_sql, write_tables
 
 
@@ -79,7 +78,7 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
     @stage(needs=[first])
     def second(run):
         calls.append("second")
-        if run.settings.geopackage:
+        if run.settings.use_h3:
             raise Stopped
 
     def finish(wanted, again=False, **changes):
@@ -92,7 +91,7 @@ def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
     assert finish(first, again=True) == ["first"]
     assert finish(second) == ["second"]
     with pytest.raises(Stopped):
-        finish(second, again=True, geopackage=True)
+        finish(second, again=True, use_h3=True)
     assert finish(second) == ["second"]
     assert finish(second, seed=1) == ["first", "second"]
     write_tables(tmp_path / "in", ruca_codes=[{"geoid": "01001020100"}])
@@ -184,10 +183,3 @@ def test_postal_areas_are_stored_in_metres_and_mapped_in_degrees(spark, odd_dir,
     in_metres, in_degrees = (min(rows.collect()).geom[0][0][2] for rows in (table, mapped))
     assert in_metres == (2e5, 2e5)
     assert tuple(in_degrees) == pytest.approx((1.796631, 1.796336), abs=1e-6)
-
-
-def test_scores_can_be_published_as_geopackages(spark, odd_dir, tmp_path):
-    scores = publishing.score_hex_cells(spark, odd_dir, str(tmp_path), Settings(geopackage=True))
-    schema = f"{scores.schema.toDDL()}, geom {GEOMETRY}"
-    loaded = read_geopackage(spark, f"{tmp_path}/scores/hex_cells/geopackage", schema)
-    assert_same_rows(loaded.drop("geom"), run_sql(odd_dir, publishing_sql.SCORE_HEX_CELLS))
