@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from areascore.frames import small_frame
 from areascore.functions.conditions import CLASSES, likeliest, normalized
-from areascore.models.encoding import number_array
 from areascore.operators.features import FeatureSet
 from areascore.session import ship_with_tasks
 from areascore.sources.schemas import TABLES, SchemaError
-from areascore.sources.storage import materialize, write_table
+from areascore.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -30,6 +30,20 @@ Node = Mapping[str, object]
 Step = np.ndarray | tuple[int, float, float, int, int]
 
 
+def number_array(categories: Mapping[str, Sequence[str]], numeric: Iterable[str]) -> Column:
+    """Each text's place among its categories, from 1, and then the numbers.
+
+    Any other text is 0, and a missing number is lower than all others.
+    """
+
+    def place(name: str) -> Column:
+        listed = F.from_json(F.lit(json.dumps(categories[name])), "array<string>")
+        return F.zeroifnull(F.array_position(listed, F.col(name)))
+
+    numbers = (F.expr(f"coalesce(double({name}), double('-inf'))") for name in numeric)
+    return F.array(*map(place, categories), *numbers).cast("array<double>")
+
+
 def _leaf_margins(tree: Sequence[Step], columns: np.ndarray) -> np.ndarray:
     """The margins that one tree gives each row; ``columns`` has one row per feature."""
     leaf_of = np.empty(columns.shape[1], np.intp)
@@ -85,27 +99,19 @@ class BoostedTrees:
 
     trees: Sequence[Sequence[Node]]
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> BoostedTrees:
-        """Load rows (tree_id, nodes). For a table of unknown size use ``TreeTable``."""
-        trees = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")
-        return cls(trees["nodes"].to_pylist())
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        return cls.from_table(spark.read.schema(TABLES["model_trees"]).parquet(f"{folder}/trees"))
+    def __len__(self) -> int:
+        return len(self.trees)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        table = small_frame(spark, enumerate(self.trees), TABLES["model_trees"])
-        write_table(table.coalesce(1), f"{folder}/trees")
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, enumerate(self.trees), TABLES["model_trees"])
 
-    @property
+    @cached_property
     def features(self) -> FeatureSet:
         return FeatureSet(list(self._tested("category")), list(self._tested("border")))
 
     def with_margins(self, rows: DataFrame) -> DataFrame:
         """Set ``_margins``, the six margins after the last of these trees."""
-        inputs, steps = self._compile(rows)
+        inputs, steps = self.compile(rows)
 
         @F.arrow_udf("array<double>")
         def margins(batch: pa.Array) -> pa.Array:
@@ -131,7 +137,7 @@ class BoostedTrees:
 
     def loss_curve(self, rows: DataFrame) -> list[float]:
         """The class-balanced log loss on labelled rows after each tree, from a single scan."""
-        inputs, steps = self._compile(rows)
+        inputs, steps = self.compile(rows)
 
         def class_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             losses = np.zeros((len(steps.value), len(CLASSES)))
@@ -166,14 +172,20 @@ class BoostedTrees:
             values.setdefault(node["feature"], set()).add(node[kind])
         return {name: sorted(values[name]) for name in sorted(values)}
 
-    def _compile(self, rows: DataFrame) -> tuple[Column, Broadcast]:
-        """The features and starting margins as one array, and the trees as tests on that array.
+    def compile(self, rows: DataFrame) -> tuple[Column, Broadcast]:
+        """The ``features`` and starting margins as one array, and the trees as tests on that array.
 
         Texts are numbered by Spark, so that none of them has to be sent to Python.
         """
-        categories, numbers = self._tested("category"), list(self._tested("border"))
-        if absent := sorted({*categories, *numbers} - set(rows.columns)):
+        if absent := sorted(set(self.features.names) - set(rows.columns)):
             raise SchemaError(f"the model needs features that are absent: {', '.join(absent)}")
+        start = "_margins" if "_margins" in rows.columns else f"array_repeat(0D, {len(CLASSES)})"
+        inputs, steps = self._compiled
+        return F.concat(inputs, F.expr(start)), steps
+
+    @cached_property
+    def _compiled(self) -> tuple[Column, Broadcast]:
+        categories, numbers = self._tested("category"), list(self._tested("border"))
         texts = list(categories)
 
         def step(node: Node) -> Step:
@@ -186,9 +198,8 @@ class BoostedTrees:
             return (texts.index(name), number, number, *children)
 
         steps = [[step(node) for node in tree] for tree in self.trees]
-        start = "_margins" if "_margins" in rows.columns else f"array_repeat(0D, {len(CLASSES)})"
-        inputs = F.concat(number_array(categories, numbers), F.expr(start))
-        return inputs, rows.sparkSession.sparkContext.broadcast(steps)
+        context = SparkSession.active().sparkContext
+        return number_array(categories, numbers), context.broadcast(steps)
 
 
 class TreeTable:
@@ -198,7 +209,7 @@ class TreeTable:
     """
 
     def __init__(self, table: DataFrame) -> None:
-        self._runs, nodes = [[]], 0
+        self._table, self._runs, nodes = table, [[]], 0
         for tree_id, size in sorted(table.select("tree_id", F.size("nodes")).collect()):
             if nodes and nodes + size > BROADCAST_NODES:
                 self._runs.append([])
@@ -210,10 +221,18 @@ class TreeTable:
         def load(run: int) -> BoostedTrees:
             ids = self._runs[run]
             within = F.col("tree_id").between(min(ids, default=0), max(ids, default=0))
-            return BoostedTrees.from_table(table.where(within))
+            trees = table.where(within).select("tree_id", "nodes").toArrow().sort_by("tree_id")
+            return BoostedTrees(trees["nodes"].to_pylist())
 
         self._load = load
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def runs(self) -> Iterator[BoostedTrees]:
+        """The model in parts of at most BROADCAST_NODES, loaded one at a time."""
+        return map(self._load, range(len(self._runs)))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probs`` and ``predicted``; fails if the rows lack a feature that a tree tests."""
         for trees, so_far in self._in_runs(rows):

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.frames import stack
-from areascore.models.boosted_trees import BoostedTrees
-from areascore.models.boosting import BoostingSettings, boost
+from areascore.models.boosting import Boosted, BoostingSettings, boost
 from areascore.models.forest import Forest, ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
 from areascore.operators.isotonic import Curves
 from areascore.session import concurrently
-from areascore.sources.storage import read_json, write_json, write_table
+from areascore.sources.storage import exists, read_json, write_json, write_table
 
 LEARNERS = ("forest", "boosting")
 
@@ -59,7 +58,7 @@ class Calibrated:
         return self.curves.calibrate(self.base.predict(rows))
 
 
-_KINDS = {kind.__name__: kind for kind in (Forest, BoostedTrees, Calibrated)}
+_KINDS = {kind.__name__: kind for kind in (Forest, Boosted, Calibrated)}
 
 
 def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None:
@@ -71,6 +70,8 @@ def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Load whichever kind of model ``save_classifier`` stored in the folder."""
+    if not exists(spark, f"{folder}/model.json"):
+        raise FileNotFoundError(f"no model is stored in {folder}")
     return _KINDS[read_json(spark, f"{folder}/model.json")["kind"]].load(spark, folder)
 
 

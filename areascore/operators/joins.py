@@ -28,9 +28,10 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     four keys per partition can exceed it, so the result is always safe to broadcast.
     """
     fair_slices = SLICES_PER_PARTITION * shuffle_partitions(rows)
-    slice_rows = max(rows.count() / fair_slices, SMALLEST_SLICE)
-    slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
-    hot = rows.groupBy(F.col(key).alias("_hot_key")).agg(slices).where("_slices > 1")
+    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    slice_rows = counts.selectExpr(f"greatest(sum(count) / {fair_slices}, {SMALLEST_SLICE})")
+    slices = F.ceil(F.col("count") / slice_rows.scalar()).cast("int").alias("_slices")
+    hot = counts.select("_hot_key", slices).where("_slices > 1")
     return small_frame(rows.sparkSession, hot.collect(), hot.schema.toDDL())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from areascore.functions.hexagons import STANDARD_EDGE_KM, STANDARD_RESOLUTION
 from areascore.models.classifiers import LEARNERS
 from areascore.operators.features import SplitSettings
+from areascore.operators.trials import LAST_FINAL_TRIAL
 from areascore.session import concurrently
 from areascore.sources import storage
 from areascore.sources.csv_files import write_csv
@@ -34,6 +35,8 @@ class Settings(SplitSettings):
     search_bounds: dict[str, list[float]] = field(default_factory=dict)
     # The number of trials that the study must hold before a model is fitted.
     trials: int = 1
+    # The best settings come from the trials up to this number, or from all that were asked for.
+    last_final_trial: int = LAST_FINAL_TRIAL
     # The rows to calibrate on: "train", or "unused" for rows that the model has never seen.
     calibration_split: str = "train"
     # Let the calibrated model decide with its F1 thresholds instead of by the likeliest class.
@@ -50,6 +53,8 @@ class Settings(SplitSettings):
             raise ValueError("a model needs at least one trial")
         if self.calibration_split not in ("train", "unused"):
             raise ValueError(f"cannot calibrate on the split {self.calibration_split!r}")
+        if self.h3_resolution not in range(0, 16, 2):
+            raise ValueError("H3 grids need an even resolution from 0 to 14")
 
 
 @dataclass(frozen=True)

@@ -137,6 +137,14 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+def checkpoint_layout(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows come back in exactly the same partitions and order."""
+    context, root = frame.sparkSession.sparkContext, _checkpoint_root(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
 def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return write_counted(compacted(frame), scratch_folder(frame.sparkSession, purpose))
 

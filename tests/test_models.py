@@ -17,8 +17,10 @@ from areascore.models.classifiers import (
     save_classifier,
 )
 from areascore.models.forest import ForestLearner, ForestSettings
+from areascore.operators import joins
 from areascore.operators.features import FeatureSet
 from areascore.plans import completion, completion_sql, experiments, experiments_sql
+from areascore.session import overriding
 from areascore.sources.schemas import SchemaError
 from tests.support import assert_same_rows, mean_recall, run_sql
 
@@ -71,12 +73,30 @@ def test_a_reloaded_model_predicts_the_same(spark, model, tmp_path):
     assert_same_rows(reloaded.predict(rows), model.predict(rows))
 
 
-def test_a_forest_does_not_depend_on_how_its_rows_were_stored(spark):
-    rows = _homes(spark, 400, 4, wrong_share=0.3)
-    settings = ForestSettings(num_trees=5, max_depth=3)
-    first = ForestLearner(rows, FEATURES).fit(settings)
-    second = ForestLearner(rows.repartition(5, "noise"), FEATURES).fit(settings)
-    assert_same_rows(first.predict(rows), second.predict(rows))
+def test_a_forest_depends_neither_on_its_session_nor_on_how_rows_were_stored(spark):
+    rows = _homes(spark, 20_000, 4, wrong_share=0.3)
+    forests = []
+    for partitions, file_bytes in (("2", "1g"), ("7", "16k")):
+        layout = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.files.maxPartitionBytes": file_bytes,
+        }
+        with overriding(spark, layout):
+            learner = ForestLearner(rows.repartition("noise"), FEATURES)
+            forests.append(learner.fit(ForestSettings(num_trees=5, max_depth=3)))
+    assert_same_rows(*(forest.predict(_homes(spark, 300, 5)) for forest in forests))
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 100])
+@pytest.mark.parametrize("learner", QUICK)
+def test_rare_categories_can_decide_the_label(spark, monkeypatch, learner, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    common = [(2 + kind % 2, kind) for kind in range(50)] * 40
+    rare = [((0, 1, 4, 5)[kind % 4], kind) for kind in range(50, 200)] * 10
+    homes = [(n, label, f"roof {kind}", n % 7, 0.5) for n, (label, kind) in enumerate(common + rare)]
+    rows = small_frame(spark, homes, ROWS)
+    model = prepare_learner(learner, rows, FEATURES)(QUICK[learner] | {"max_depth": 5})
+    assert mean_recall(model.predict(rows).toPandas()) > 0.98
 
 
 @pytest.mark.parametrize("learner", QUICK)
@@ -92,13 +112,24 @@ def test_a_lone_fold_cannot_be_predicted(spark):
 
 def test_boosting_stops_early_and_reports_the_losses_of_the_model_it_returns(spark, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "COLLECTED_HISTOGRAMS", 0)
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 30_000)
     train, validation = (_homes(spark, 300, seed, wrong_share=0.4) for seed in (5, 6))
     settings = boosting.BoostingSettings(num_trees=60, learning_rate=0.5, patience=4)
     model, losses = boosting.boost(train, FEATURES, settings, validation)
     assert len(model.trees) == np.argmin(losses) + 1
     assert len(losses) == len(model.trees) + 4 < 60
-    assert model.loss_curve(validation) == pytest.approx(losses[: len(model.trees)])
+    curve = model.trees.loss_curve(model.encoding.with_means(validation))
+    assert curve == pytest.approx(losses[: len(model.trees)])
+
+
+def test_deep_trees_are_the_same_under_a_small_memory_budget(spark, monkeypatch):
+    rows = _homes(spark, 1500, 7, wrong_share=0.3)
+    settings = boosting.BoostingSettings(num_trees=2, max_depth=12, leaf_penalty=0.5)
+    roomy, _ = boosting.boost(rows, FEATURES, settings)
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 100_000)
+    tight, _ = boosting.boost(rows, FEATURES, settings)
+    assert 200 < len(tight.trees.trees[0]) < 2 * 1500
+    assert_same_rows(tight.predict(rows), roomy.predict(rows))
 
 
 @pytest.mark.parametrize(

@@ -161,13 +161,13 @@ def test_boosted_trees_calibrated_on_unseen_rows_can_complete_with_thresholds(sp
         use_thresholds=True,
     )
     completed = completion.complete_conditions(spark, sample_dir("sf0.01"), str(tmp_path), settings)
-    assert _document(tmp_path, "models/calibrated/base/model")["kind"] == "BoostedTrees"
+    assert _document(tmp_path, "models/calibrated/base/model")["kind"] == "Boosted"
     known = completed.where(completed.condition_cat.isin(*LABELS)).toPandas()
     for _, rows in known.assign(label=known.condition_cat).groupby("model"):
         assert mean_recall(rows, "condition_pred") > 0.25
 
 
-def test_workers_share_one_study_and_prune_weak_trials(spark, tmp_path, monkeypatch):
+def test_workers_share_one_study_and_score_every_fold(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("areascore.models.search.RANDOM_TRIALS", 2)
     trials = training.adaptive_parameter_search(
         spark, sample_dir("sf0.001"), str(tmp_path), new_trials=7, workers=3
@@ -175,8 +175,7 @@ def test_workers_share_one_study_and_prune_weak_trials(spark, tmp_path, monkeypa
     assert sorted(trials.trial_number) == list(range(7))
     assert list(trials.worker) == list(trials.trial_number % 3)
     assert set(trials.sampler) == {"random", "parzen"}
-    folds = trials.valid_scores.map(len)
-    assert list(folds) == list(trials.trial_state.map({"COMPLETE": 3, "PRUNED": 1}))
+    assert set(trials.valid_scores.map(len)) == {3} and trials.avg_valid.notna().all()
 
 
 def test_cross_validation_predicts_every_usable_row(spark, usable):
@@ -217,5 +216,5 @@ def test_boosting_stores_its_losses_and_its_best_model(spark, tmp_path, usable):
     losses = _csv(tmp_path / "reports/validation_loss").validation_loss
     best_round, rounds_run, max_rounds = rows.loc[0, ["best_round", "rounds_run", "max_rounds"]]
     assert best_round == losses.argmin() + 1
-    assert rounds_run == len(losses) == min(best_round + 50, max_rounds)
+    assert rounds_run == len(losses) == best_round + 50 < max_rounds
     assert spark.read.parquet(str(tmp_path / "models/boosted/trees")).count() == best_round
