@@ -112,7 +112,8 @@ def _confirmed_tokens(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         overlaps.append(F.when(inside & close, matches).otherwise(0))
     confirmed = computed_once(compared, confirmed=reduce(lambda a, b: a.bitwiseOR(b), overlaps))
     steps = F.posexplode(F.lit(list(seeds.surroundings))).alias("place", "step")
-    return confirmed.where("confirmed != 0").select("*", steps).where("getbit(confirmed, place) = 1")
+    tokens = confirmed.where("confirmed != 0").select("*", steps)
+    return tokens.where("getbit(confirmed, place) = 1")
 
 
 def find_overlaps(

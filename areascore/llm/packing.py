@@ -92,7 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, plan: Evolution = Evolution())
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64(*PIECE_KEY), F.lit(pools)))
     by_length = Window.partitionBy("pool").orderBy("length", *PIECE_KEY)
     slotted = pooled.withColumn("slot", F.row_number().over(by_length) - 1)
-    # A full piece has no bin. Its slot comes after those of all other pieces, and so after all bins.
+    # A full piece has no bin. Its slot comes after those of shorter pieces, and so after all bins.
     sequence_id = F.coalesce("bin", "slot").cast("long") * pools + F.col("pool")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("slot"))
     offset = F.sum("length").over(in_sequence) - F.col("length")

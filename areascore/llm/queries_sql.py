@@ -32,7 +32,8 @@ links AS (
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 reach AS (
     SELECT doc_id, doc_id AS other_id FROM sets
-    UNION SELECT reach.doc_id, links.other_id FROM reach JOIN links ON links.doc_id = reach.other_id)
+    UNION
+    SELECT reach.doc_id, links.other_id FROM reach JOIN links ON links.doc_id = reach.other_id)
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reach GROUP BY 1) USING (doc_id)
 """

@@ -108,7 +108,8 @@ def _links(messages: DataFrame) -> DataFrame:
         .groupBy("call")
         .agg(F.expr("any(needed IS NULL) AS dangling"), F.expr("any(needed IS NOT NULL) AS cyclic"))
     )
-    return checkpoint(linked.drop("turn").join(places, "call").join(broken, "call", "left"), "links")
+    placed = linked.drop("turn").join(places, "call")
+    return checkpoint(placed.join(broken, "call", "left"), "links")
 
 
 def _problems(tools: Mapping[str, Schema]) -> Column:

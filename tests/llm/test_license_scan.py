@@ -16,7 +16,8 @@ def best_local_score(pattern, text, diagonals):
     scores = {}
     for i, j in np.ndindex(len(pattern), len(text)):
         if j - i in diagonals:
-            straight = scores.get((i - 1, j - 1), 0) + (MATCH if pattern[i] == text[j] else MISMATCH)
+            gain = MATCH if pattern[i] == text[j] else MISMATCH
+            straight = scores.get((i - 1, j - 1), 0) + gain
             gapped = max(scores.get((i - 1, j), 0), scores.get((i, j - 1), 0)) + GAP
             scores[i, j] = max(straight, gapped, 0)
     return max(scores.values(), default=0)

@@ -17,7 +17,8 @@ def test_queries_agree_with_their_sql(spark, query):
 
 
 def test_toxic_samples_are_recognised_from_the_other_labels(spark):
-    docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    folder = sample_dir("sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     chain = toxicity.fit_chain(docs, labels.where("doc_id % 3 != 0"), ["toxic"])
     held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
     flagged = toxicity.probabilities(chain)["toxic"] >= 0.5
