@@ -29,11 +29,6 @@ def _signed_area(ring: str) -> str:
         area + ((e.x1 - {x}) * (e.y2 - {y}) - (e.x2 - {x}) * (e.y1 - {y})) / 2)"""
 
 
-def edges(rings: str) -> Column:
-    """All edges (x1, y1, x2, y2) of an array of closed rings."""
-    return F.expr(f"flatten(transform({rings}, ring -> {_ring_edges('ring')}))")
-
-
 def bounds(rings: str) -> dict[str, Column]:
     """The four sides of the bounding box of an array of rings."""
     return {

@@ -5,7 +5,7 @@ The formulas are those of Snyder, Map Projections: A Working Manual (1987), and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,17 +37,29 @@ def from_web_mercator(x: Column, y: Column) -> Point:
 
 @dataclass(frozen=True)
 class Datum:
-    """An ellipsoid, and the position of its centre in WGS 84, in metres."""
+    """An ellipsoid, and the position of its centre in WGS 84, in metres.
+
+    Without a centre, WGS 84 degrees are taken as this datum's own.
+    """
 
     radius: float
     flattening: float
-    centre: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    centre: tuple[float, float, float] | None = None
 
     @property
     def e2(self) -> float:
         """The squared eccentricity."""
         return self.flattening * (2 - self.flattening)
 
+    def parallel_radius(self, degrees: Column | float) -> Column:
+        """The radius of a parallel, in equatorial radii."""
+        phi = F.radians(F.lit(degrees))
+        return F.cos(phi) / F.sqrt(1 - self.e2 * F.sin(phi) ** 2)
+
+    def isometric_latitude(self, degrees: Column | float) -> Column:
+        sine, e = F.sin(F.radians(F.lit(degrees))), self.e2**0.5
+        return F.atanh(sine) - e * F.atanh(e * sine)
+
     def from_wgs84(self, lon: Column, lat: Column) -> Point:
         """The same place in this datum's degrees, by way of earth-centred coordinates."""
         lam, phi = F.radians(lon), F.radians(lat)
@@ -89,23 +101,55 @@ class Albers:
             sine = F.sin(F.radians(F.lit(degrees)))
             return (1 - e2) * (sine / (1 - e2 * sine**2) + F.atanh(e * sine) / e)
 
-        def squared_radius(degrees: float) -> Column:
-            phi = F.radians(F.lit(degrees))
-            return F.cos(phi) ** 2 / (1 - e2 * F.sin(phi) ** 2)
-
         south, north = self.parallels
-        narrowing = squared_radius(south) - squared_radius(north)
+        narrowing = datum.parallel_radius(south) ** 2 - datum.parallel_radius(north) ** 2
         cone = narrowing / (zone_area(north) - zone_area(south))
 
         def from_apex(degrees: Column | float) -> Column:
             shrunk = cone * (zone_area(degrees) - zone_area(south))
-            return datum.radius / cone * F.sqrt(squared_radius(south) - shrunk)
+            return datum.radius / cone * F.sqrt(datum.parallel_radius(south) ** 2 - shrunk)
 
         angle = cone * _east_of(lon, self.origin_lon)
         distance = from_apex(lat)
         return distance * F.sin(angle), from_apex(self.origin_lat) - distance * F.cos(angle)
 
 
+@dataclass(frozen=True)
+class Lambert:
+    """The conformal cone through two standard parallels."""
+
+    parallels: tuple[float, float]
+    origin_lon: float
+    origin_lat: float
+
+    def __call__(self, datum: Datum, lon: Column, lat: Column) -> Point:
+        (south, north), height = self.parallels, datum.isometric_latitude
+        narrowing = F.log(datum.parallel_radius(south) / datum.parallel_radius(north))
+        cone = narrowing / (height(north) - height(south))
+
+        def from_apex(degrees: Column | float) -> Column:
+            scale = F.exp(cone * (height(south) - height(degrees)))
+            return datum.radius * datum.parallel_radius(south) / cone * scale
+
+        angle = cone * _east_of(lon, self.origin_lon)
+        distance = from_apex(lat)
+        return distance * F.sin(angle), from_apex(self.origin_lat) - distance * F.cos(angle)
+
+
+@dataclass(frozen=True)
+class Shifted:
+    """A projection with a false origin, given in metres, and a unit of its own."""
+
+    projection: Callable[[Datum, Column, Column], Point]
+    easting: float
+    northing: float
+    unit_metres: float
+
+    def __call__(self, datum: Datum, lon: Column, lat: Column) -> Point:
+        x, y = self.projection(datum, lon, lat)
+        return (self.easting + x) / self.unit_metres, (self.northing + y) / self.unit_metres
+
+
 @dataclass(frozen=True)
 class Utm:
     """A northern zone of the Universal Transverse Mercator system."""
@@ -113,9 +157,8 @@ class Utm:
     zone: int
 
     def __call__(self, datum: Datum, lon: Column, lat: Column) -> Point:
-        n, e = datum.flattening / (2 - datum.flattening), datum.e2**0.5
-        lam, sine = _east_of(lon, 6 * self.zone - 183), F.sin(F.radians(lat))
-        conformal = F.sinh(F.atanh(sine) - e * F.atanh(e * sine))
+        n = datum.flattening / (2 - datum.flattening)
+        lam, conformal = _east_of(lon, 6 * self.zone - 183), F.sinh(datum.isometric_latitude(lat))
         north = xi = F.atan2(conformal, F.cos(lam))
         east = eta = F.atanh(F.sin(lam) / F.sqrt(1 + conformal**2))
         series = {
@@ -141,14 +184,14 @@ class CoordinateSystem:
     @property
     def is_lon_lat(self) -> bool:
         """Whether WGS 84 degrees serve as they are."""
-        return self.projection is None and not any(self.datum.centre)
+        return self.projection is None and self.datum.centre is None
 
     def with_xy(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """Add this system's coordinates of the WGS 84 point in ``lon`` and ``lat``."""
         if self.is_lon_lat:
             return points.selectExpr("*", f"lon AS {x}", f"lat AS {y}")
         point = [F.when(on_globe(), F.col(name)) for name in ("lon", "lat")]
-        steps = [self.datum.from_wgs84] if any(self.datum.centre) else []
+        steps = [] if self.datum.centre is None else [self.datum.from_wgs84]
         steps += [partial(self.projection, self.datum)] if self.projection else []
         for step in steps:
             points = computed_once(points, **dict(zip((x, y), step(*point), strict=True)))
@@ -173,13 +216,39 @@ SYSTEMS = {
 }
 
 
-def declare_system(layer: DataFrame, code: str) -> DataFrame:
-    """Note the layer's system on its ``geom`` column, from where spatial joins take it."""
+def defined_system(definition: Mapping) -> CoordinateSystem:
+    """The system that a row of the table ``coordinate_systems`` defines."""
+    centre = tuple(-definition[f"shift_{axis}"] for axis in "xyz")
+    datum = Datum(definition["semi_major"], 1 / definition["inverse_flattening"], centre)
+    cones, kind = {"albers": Albers, "lambert": Lambert}, definition["projection"]
+    if kind == "geographic":
+        return CoordinateSystem(datum)
+    if kind not in cones:
+        raise ValueError(f"unknown projection {kind!r} in the system {definition['crs']!r}")
+    parallels = definition["parallel_1"], definition["parallel_2"]
+    cone = cones[kind](parallels, definition["lon_origin"], definition["lat_origin"])
+    frame = (definition[name] for name in ("false_easting", "false_northing", "unit_metres"))
+    return CoordinateSystem(datum, Shifted(cone, *frame))
+
+
+def declare_system(layer: DataFrame, code: str, definition: Mapping | None = None) -> DataFrame:
+    """Note the layer's system on its ``geom`` column, from where spatial joins take it.
+
+    The note is stored with the column in Parquet. A system beyond SYSTEMS needs a ``definition``.
+    """
+    if definition is not None:
+        defined_system(definition)
+        return layer.withMetadata("geom", {"crs": code, "definition": dict(definition)})
     if code not in SYSTEMS:
-        raise ValueError(f"unknown coordinate system {code!r}; add it to projections.SYSTEMS")
-    return layer if code == LON_LAT else layer.withMetadata("geom", {"crs": code})
+        raise ValueError(f"unknown coordinate system {code!r}; define it in coordinate_systems")
+    return layer.withMetadata("geom", {"crs": code})
 
 
 def declared_system(layer: DataFrame) -> str:
-    """The EPSG code noted on the layer's ``geom``; degrees if there is none."""
+    """The code noted on the layer's ``geom``; degrees if there is none."""
     return layer.schema["geom"].metadata.get("crs", LON_LAT)
+
+
+def system_of(layer: DataFrame) -> CoordinateSystem:
+    definition = layer.schema["geom"].metadata.get("definition")
+    return defined_system(definition) if definition else SYSTEMS[declared_system(layer)]

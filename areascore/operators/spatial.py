@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.frames import stack
 from areascore.functions.geometry import distance_to_edge
-from areascore.functions.projections import SYSTEMS, declared_system
+from areascore.functions.projections import CoordinateSystem, system_of
 from areascore.operators import joins
 from areascore.operators.tiles import JOIN_KEYS, TileIndex
 from areascore.sources.storage import materialize
@@ -88,15 +88,23 @@ class ShapeIndex:
     """
 
     layers: Sequence[DataFrame]
-    tiles: Mapping[str, TileIndex]
+    tiles: Mapping[CoordinateSystem, TileIndex]
 
     @classmethod
     def build(cls, *layers: DataFrame) -> ShapeIndex:
         """Each layer has a unique text id as its first column, a ``geom`` and any attributes."""
         systems = defaultdict(dict)
         for number, layer in enumerate(layers):
-            systems[declared_system(layer)][number] = layer
-        return cls(layers, {code: _ray_index(members) for code, members in systems.items()})
+            systems[system_of(layer)][number] = layer
+        return cls(layers, {system: _ray_index(members) for system, members in systems.items()})
+
+    def stored(self) -> ShapeIndex:
+        """The same index with its layers cut up once and for all, for use on many batches."""
+        tiles = {
+            system: replace(index, rows=materialize(index.rows, "tiles"))
+            for system, index in self.tiles.items()
+        }
+        return replace(self, tiles=tiles)
 
     def matches(
         self, points: DataFrame, *, borders: bool, density: DataFrame | None = None
@@ -108,9 +116,9 @@ class ShapeIndex:
         """
         holds = f"if(_crossings >= {ON_BORDER}, {borders}, _crossings % 2 = 1)"
         found = []
-        for code, tiles in self.tiles.items():
+        for system, tiles in self.tiles.items():
             projected, crowd = (
-                SYSTEMS[code].with_xy(rows, "_x", "_y").drop("lon", "lat")
+                system.with_xy(rows, "_x", "_y").drop("lon", "lat")
                 for rows in (points, points if density is None else density)
             )
             candidates = tiles.join(projected, crowd)
@@ -216,7 +224,7 @@ def join_nearest(
         f"array_max(_xs) + {margin} AS _east",
         f"array_max(_ys) + {margin} AS _north",
     )
-    projected = SYSTEMS[declared_system(layer)].with_xy(points, "_x", "_y")
+    projected = system_of(layer).with_xy(points, "_x", "_y")
     near = (
         chain_edges(TileIndex.build(surroundings).join(projected, projected))
         .groupBy(*points.columns, area)

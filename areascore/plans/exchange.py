@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.functions.geometry import swap_axes
+from areascore.plans.layers import read_declared_layer
 from areascore.plans.run import Run
-from areascore.sources import geojson, schemas
+from areascore.sources import schemas
 from areascore.sources.csv_files import MISSING_VALUE_WORDS, read_csv
 from areascore.sources.tables import Tables
 
@@ -23,12 +24,15 @@ def import_table(
     file_format: str,
     source_names: Mapping[str, str] | None = None,
     latitude_first: bool = False,
+    crs: str | None = None,
 ) -> DataFrame:
     """Convert a delivered table or polygon layer into one of the input folder's Parquet tables.
 
-    ``source_table`` picks a table of a SQLite file or GeoPackage. ``source_names`` maps declared
-    columns to their names in the delivery, where those differ. An existing table is never replaced.
+    ``source_names`` maps declared columns to their names in the delivery, where those differ. A
+    layer is stored with the system that its files declare, else ``crs``, else as degrees. An
+    existing table is never replaced.
     """
+    tables = Tables(spark, input_dir)
     declared = schemas.declared(table)
     names = {name: (source_names or {}).get(name, name) for name in declared.names}
     columns = {f.name: f"`{names[f.name]}` {f.dataType.simpleString()}" for f in declared}
@@ -38,13 +42,14 @@ def import_table(
             rows = read_csv(spark, source, schema)
         case "geojson" | "geojson-lines":
             properties = ", ".join(column for name, column in columns.items() if name != "geom")
-            rows = geojson.read_layer(spark, source, properties, lines=file_format != "geojson")
+            lines = file_format != "geojson"
+            rows = read_declared_layer(tables, source, properties, crs, lines=lines)
         case _:
             raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")
     named = rows.select(*names.values()).toDF(*names)
     if latitude_first:
-        named = named.withColumn("geom", swap_axes("geom"))
-    tables = Tables(spark, input_dir)
+        system = named.schema["geom"].metadata
+        named = named.withColumn("geom", swap_axes("geom")).withMetadata("geom", system)
     named.write.parquet(tables.path(table))
     return tables.read(table)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areascore.frames import stack
 from areascore.functions import geometry, hexagons
-from areascore.functions.projections import SYSTEMS, declared_system, to_web_mercator
+from areascore.functions.projections import declared_system, system_of, to_web_mercator
 from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex, join_nearest
 from areascore.sources.storage import materialize
@@ -37,7 +37,7 @@ def reproject_to_layer_system(
     code = declared_system(shapes)
     points = tables.properties("lon", "lat")
     placed = ShapeIndex.build(shapes).attach_first(points, "propid", tables.points())
-    projected = SYSTEMS[code].with_xy(placed)
+    projected = system_of(shapes).with_xy(placed)
     return projected.select("propid", F.lit(code).alias("crs"), "x", "y", "area_id")
 
 

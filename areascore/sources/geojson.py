@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.functions.geometry import right_handed
+from areascore.functions.projections import LON_LAT
 from areascore.sources.schemas import BLOCK_GROUP_ATTRIBUTES, BLOCK_GROUP_FIGURES
+from areascore.sources.storage import replacing
 
 VERTICES_PER_COLLECTION = 20_000
 
@@ -38,15 +42,17 @@ def write_feature_lines(layer: DataFrame, path: str, partition_by: Sequence[str]
     lines = layer.withColumn("geom", right_handed("geom")).select(
         *partition_by, _feature_text(properties)
     )
-    lines.write.mode("overwrite").partitionBy(*partition_by).text(path)
+    replacing(lines, partition_by).text(path)
 
 
-def write_feature_collections(layer: DataFrame, path: str) -> None:
+def write_feature_collections(layer: DataFrame, path: str, crs: str | None = None) -> None:
     """Store the layer unchanged as many small feature collections, one to a file."""
     vertices = layer.selectExpr("sum(size(flatten(flatten(geom))))").first()[0] or 1
     files = math.ceil(vertices / VERTICES_PER_COLLECTION)
     features = F.array_join(F.collect_list("feature"), ",")
-    collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), features, F.lit("]}"))
+    declaration = {"crs": {"type": "name", "properties": {"name": crs}}} if crs else {}
+    empty = json.dumps({"type": "FeatureCollection", **declaration, "features": []})
+    collection = F.concat(F.lit(empty[:-2]), features, F.lit(empty[-2:]))
     (
         layer.select(_feature_text(layer.drop("geom").columns))
         .groupBy(F.pmod(F.xxhash64("feature"), F.lit(files)))
@@ -58,6 +64,24 @@ def write_feature_collections(layer: DataFrame, path: str) -> None:
     )
 
 
+def _system_code(name: str | None) -> str | None:
+    """Shorten OGC names such as urn:ogc:def:crs:EPSG::3857."""
+    if name and name.endswith("CRS84"):
+        return LON_LAT
+    return name and re.sub(r"^urn:ogc:def:crs:EPSG:[\d.]*:", "EPSG:", name)
+
+
+def declared_crs(spark: SparkSession, path: str) -> str | None:
+    """The coordinate system that the feature collections at a path declare; they must agree."""
+    reader = spark.read.schema("crs struct<type string, properties struct<name string>>")
+    files = reader.json(path, multiLine=True, mode="FAILFAST")
+    names = files.select(F.coalesce("crs.properties.name", "crs.type")).distinct()
+    codes = {_system_code(name) for (name,) in names.collect()}
+    if len(codes) > 1:
+        raise ValueError(f"the files in {path} declare different coordinate systems: {codes}")
+    return codes.pop() if codes else None
+
+
 def read_layer(
     spark: SparkSession, path: str, properties: str, *, lines: bool = False
 ) -> DataFrame:

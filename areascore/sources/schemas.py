@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 # Polygons, their rings (the outline first, then the holes) and the rings' vertices.
@@ -67,6 +69,12 @@ TABLES = {
     "zip_areas": f"zcta string, geom {GEOMETRY}",
     "state_outlines": f"statefp string, geom {GEOMETRY}",
     "hex_cells": f"h3id string, resolution int, geom {GEOMETRY}",
+    "planning_zones": f"zone_id bigint, crs string, geom {GEOMETRY}",
+    "coordinate_systems": """
+        crs string, projection string, semi_major double, inverse_flattening double,
+        shift_x double, shift_y double, shift_z double, lon_origin double, lat_origin double,
+        parallel_1 double, parallel_2 double, false_easting double, false_northing double,
+        unit_metres double""",
     "model_scores": "propid bigint, in_training boolean, probs array<double>",
     "model_trees": """
         tree_id bigint,
@@ -87,6 +95,7 @@ class SchemaError(ValueError):
     """An input lacks a required column or holds it with another type."""
 
 
+@cache
 def declared(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table])
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from areascore.frames import shuffle_partitions
 
@@ -101,9 +101,15 @@ def compacted(frame: DataFrame) -> DataFrame:
     return frame.repartition(files) if files < shuffle_partitions(frame) else frame
 
 
+def replacing(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces all earlier partitions, whatever the session's overwrite mode."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a Parquet table in place of an earlier one and return the stored rows."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(frame, partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 

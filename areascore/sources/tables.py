@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from areascore.functions.projections import LON_LAT, declare_system
+from areascore.functions.projections import LON_LAT, SYSTEMS, declare_system
 from areascore.sources import schemas, storage
 
 
+@lru_cache(maxsize=256)
+def _schema_of_delivery(spark: SparkSession, path: str, *version: int) -> StructType:
+    """Finding a schema takes a Spark job, so it is done once per version of a table."""
+    return spark.read.parquet(path).schema
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads the input tables with their declared schemas."""
@@ -30,37 +39,57 @@ class Tables:
         }
 
     def read(self, table: str) -> DataFrame:
-        """A layer's coordinate system is the EPSG code in ``<table>.crs``, or its usual one."""
-        rows = self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
-        if schemas.GEOMETRY not in schemas.TABLES[table]:
+        """All declared columns; one that the files lack is an error, never a column of nulls."""
+        rows = self.read_present(table)
+        if absent := [name for name in schemas.declared(table).names if name not in rows.columns]:
+            raise schemas.SchemaError(f"{table} lacks the columns {', '.join(absent)}")
+        return rows
+
+    def read_present(self, table: str) -> DataFrame:
+        """The declared columns that the files hold.
+
+        A layer is in the system that it was imported with, else in the one that the text file
+        ``<table>.crs`` names, else in its usual one.
+        """
+        stored = {field.name.lower(): field for field in self._stored_schema(table)}
+        present = StructType([field for field in schemas.declared(table) if field.name in stored])
+        rows = self.spark.read.schema(present).parquet(self.path(table))
+        if "geom" not in present.names:
             return rows
+        if "crs" in stored["geom"].metadata:
+            return rows.withMetadata("geom", stored["geom"].metadata)
         declaration = f"{self.folder}/{table}.crs"
         if storage.exists(self.spark, declaration):
-            return declare_system(rows, storage.read_text(self.spark, declaration).strip())
-        return declare_system(rows, schemas.COORDINATE_SYSTEMS.get(table, LON_LAT))
+            return self.in_system(rows, storage.read_text(self.spark, declaration).strip())
+        return self.in_system(rows, schemas.COORDINATE_SYSTEMS.get(table, LON_LAT))
 
-    def read_present(self, table: str) -> DataFrame:
-        """Like ``read``, but columns that the files lack are left out instead of read as null."""
-        stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
-        frame = self.read(table)
-        return frame.select(*(name for name in frame.columns if name in stored))
+    def in_system(self, layer: DataFrame, code: str) -> DataFrame:
+        """Declare a system that is built in or defined in the table ``coordinate_systems``."""
+        if code in SYSTEMS or not storage.exists(self.spark, self.path("coordinate_systems")):
+            return declare_system(layer, code)
+        definition = self.read("coordinate_systems").where(F.col("crs") == code).first()
+        return declare_system(layer, code, definition and definition.asDict())
 
     def require(self, *tables: str) -> None:
         """Fail unless each table's files hold all declared columns with their declared types."""
         for table in tables:
-            schemas.require_columns(table, self.spark.read.parquet(self.path(table)).schema)
+            schemas.require_columns(table, self._stored_schema(table))
+
+    def _stored_schema(self, table: str) -> StructType:
+        return _schema_of_delivery(self.spark, *self.fingerprint(table).values())
 
     def properties(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """One row per property: propid and the given columns, or all columns if none is given.
 
         Reloads leave exact copies in the vendor's table. Each task drops its own copies before
-        the shuffle, so a heavily repeated property costs no more than any other.
+        the shuffle, so a heavily repeated property costs no more than any other. Only the
+        columns asked for must be present.
         """
-        records = self.read("property_records")
+        records = (self.read_present if columns else self.read)("property_records")
         records = records if where is None else records.where(where)
         chosen = records.select("propid", *columns) if columns else records
         return chosen.dropDuplicates(["propid"])
 
     def points(self) -> DataFrame:
         """The bare coordinates of all records: a cheap picture of where homes crowd."""
-        return self.read("property_records").select("lon", "lat")
+        return self.read_present("property_records").select("lon", "lat")

@@ -89,3 +89,11 @@ def test_feature_lines_are_wound_for_map_tools_and_keep_nulls(spark, tmp_path, o
     loaded = geojson.read_layer(spark, str(tmp_path), "name string", lines=True).first()
     wound = [[box(0, 0, 1, 1)], [box(5, 5, 9, 9), box(6, 6, 7, 7)[::-1]]]
     assert loaded.asDict(recursive=True)["geom"] == wound
+
+
+def test_block_groups_are_loaded_under_their_long_id(spark, tmp_path):
+    groups = Tables(spark, sample_dir("sf0.001")).read("acs_block_groups")
+    geojson.write_feature_collections(groups, str(tmp_path))
+    loaded = geojson.load_block_groups(spark, str(tmp_path)).drop("geometry_type")
+    expected = groups.selectExpr("geoid AS geoid12", *schemas.BLOCK_GROUP_FIGURES, "geom")
+    assert_same_rows(loaded, expected)
