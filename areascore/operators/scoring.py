@@ -40,6 +40,12 @@ def with_worth(homes: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def with_worth_of_few(homes: DataFrame, scores: DataFrame) -> DataFrame:
+    """``with_worth`` for a stored delivery: scores are cut down to its homes before any shuffle."""
+    wanted = homes.where("observed IS NULL").select("propid")
+    return with_worth(homes, scores.join(wanted, "propid", "left_semi"))
+
+
 def tally(homes: DataFrame, *areas: str | Column) -> DataFrame:
     """The TALLY_COLUMNS per area. All are sums, so tallies can be pooled by adding them."""
     return homes.groupBy(*areas).agg(

@@ -106,10 +106,6 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def has_table(self, name: str) -> bool:
-        """Whether ``write`` stored the table completely."""
-        return self.has_json(f"{name}/_schema")
-
     def read(self, name: str) -> DataFrame:
         """A table that ``write`` stored."""
         schema = StructType.fromJson(self.read_json(f"{name}/_schema"))

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from areascore.frames import SHUFFLE_PARTITIONS, shuffle_partitions
+from areascore.session import overriding
 from areascore.sources.keyed_table import KeyedTable
 from areascore.sources.schemas import TABLES
 from areascore.sources.storage import scratch_folder, scratch_scope
 from areascore.sources.tables import Tables
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -42,8 +46,8 @@ def without_copies(feed: DataFrame, key: str) -> DataFrame:
 class StreamJob(ABC):
     """A streaming query whose progress, state and results all live in one folder.
 
-    Copies and late rows may come any time, so no watermark ever discards state. For a large feed
-    choose the RocksDB state store, which keeps state off the heap.
+    Copies and late rows may come any time, so no watermark ever discards state. It is therefore
+    kept on disk, in RocksDB, unless the session names another state store.
     """
 
     feed_table: str
@@ -87,12 +91,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        usual = shuffle_partitions(feed)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
+        settings = {
+            SHUFFLE_PARTITIONS: str(state_partitions or shuffle_partitions(feed)),
+            STATE_STORE: self.spark.conf.get(STATE_STORE, None) or ROCKSDB,
+        }
+        with overriding(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def table(self, key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", key)

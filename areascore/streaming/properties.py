@@ -25,7 +25,7 @@ class EnrichedUpdates(StreamJob):
         return without_copies(feed.where("NOT is_deleted"), "update_id")
 
     def prepare(self) -> None:
-        self._census = datasets.census_index(self.inputs)
+        self._census = datasets.census_index(self.inputs).stored()
 
     def store(self, batch: DataFrame, number: int) -> None:
         enriched = self._census.attach_first(with_cleaned_numbers(self.settle(batch)), "update_id")
@@ -57,7 +57,7 @@ class CompletedConditions(StreamJob):
         self._model, self._census = concurrently(
             self.spark,
             lambda: TreeTable(self.inputs.read("model_trees")),
-            lambda: datasets.census_index(self.inputs),
+            lambda: datasets.census_index(self.inputs).stored(),
         )
 
     def store(self, batch: DataFrame, number: int) -> None:

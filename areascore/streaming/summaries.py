@@ -11,6 +11,8 @@ from areascore.functions.conditions import worth_of
 from areascore.functions.ranges import RANGE_RULES
 from areascore.operators import scoring
 from areascore.operators.updates import STAMP_COLUMNS, AreaLedger, add_to_totals
+from areascore.sources.keyed_table import KeyedTable
+from areascore.sources.storage import scratch_folder
 from areascore.streaming.feeds import StreamJob, without_copies
 
 LATE_AFTER_HOURS = 24
@@ -29,11 +31,15 @@ class CellScores(StreamJob):
         placed = hexagons.with_cell(feed.where(hexagons.on_globe()))
         return without_copies(placed.select("propid", hexagons.cell_id(), _observed()), "propid")
 
+    def prepare(self) -> None:
+        """Bucket the scores at rest, so that a batch reads only the buckets of its own homes."""
+        folder = scratch_folder(self.spark, "scores")
+        self._scores = KeyedTable(self.spark, folder, "propid", bucketed=True)
+        self._scores.upsert(self.inputs.read("model_scores"))
+
     def store(self, batch: DataFrame, number: int) -> None:
-        """The scores at rest are cut down to the batch's homes, not shuffled whole each time."""
         homes = self.settle(batch)
-        unlabelled = homes.where("observed IS NULL")
-        scores = self.inputs.read("model_scores").join(unlabelled, "propid", "left_semi")
+        scores = self._scores.read(keys=homes.where("observed IS NULL"))
         tallies = scoring.tally(scoring.with_worth(homes, scores), "cell_id")
         add_to_totals(self.table("cell_id"), tallies, number)
 

@@ -8,18 +8,20 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from areascore.frames import small_frame
 from areascore.plans import maintenance, maintenance_sql, preparation, publishing, publishing_sql
 from areascore.plans.run import Run, Settings, stage
 from areascore.reports import quality
-from areascore.session import concurrently
+from areascore.session import concurrently, overriding
 from areascore.sources import keyed_table, storage
 from areascore.sources.csv_files import read_csv
 from areascore.sources.geojson import read_layer
 from areascore.sources.keyed_table import KeyedTable
 from areascore.sources.schemas import SchemaError
-from tests.support import assert_same_rows, run_sql, write_tables
+from areascore.sources.tables import Tables
+from tests.support import assert_same_rows, box, run_sql, write_tables
 
 
 class Stopped(Exception):
@@ -68,6 +70,23 @@ def test_a_keyed_table_keeps_all_versions_when_folding(spark, tmp_path, monkeypa
         assert dict(rows) == content and len(rows) == len(content)
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 1)
+    table = KeyedTable(spark, str(tmp_path), "id", bucketed=True)
+    for value, ids in enumerate([(0, 1000), (5, 6), (1000, 1001)]):
+        table.upsert(spark.range(*ids).selectExpr("id", f"{value} AS value"))
+    assert table.read().count() == 1001
+    (superseded,) = table.superseded_parts(kept_versions=1)
+    assert "/rows/1-" in superseded
+    files = list(tmp_path.glob("rows/0-*/key_bucket=*/*.parquet"))
+    others = [file for file in files if not {4, 5} & set(pq.read_table(file)["id"].to_pylist())]
+    assert len(others) >= 9
+    for file in others:
+        file.write_text("deliberately corrupted for the test")
+    assert sorted(table.read(keys=spark.range(4, 6)).collect()) == [(4, 0), (5, 1)]
+
+
 def test_stages_are_skipped_until_their_basis_changes(spark, tmp_path):
     calls, folder = [], write_tables(tmp_path / "in", ruca_codes=[])
 
@@ -122,6 +141,37 @@ def test_absent_columns_are_skipped_by_profiles_and_refused_by_validation(spark,
         preparation.validate_property_records(spark, folder)
 
 
+def test_a_job_fails_on_a_column_that_it_needs_and_only_then(spark, tmp_path):
+    tracts = [{"geoid": "1", "geom": [[box(0, 0, 2, 2)]]}]
+    folder = write_tables(tmp_path, acs_tracts=tracts, model_scores=[])
+
+    def score(coordinates):
+        schema = f"propid bigint, condition_cat string, {coordinates}"
+        records = small_frame(spark, [(1, "Good", 1.0, 1.0)], schema)
+        storage.write_table(records, f"{folder}/property_records.parquet")
+        return publishing.score_census_tracts(spark, folder).first().score
+
+    assert score("lat double, lon double") == 5
+    with pytest.raises(AnalysisException, match="lon"):
+        score("latitude double, longitude double")
+    with pytest.raises(SchemaError, match="lacks the columns fips, lat, lon, taxamt"):
+        Tables(spark, folder).properties()
+
+
+def test_a_rerun_leaves_no_old_partition_under_dynamic_overwrite(spark, tmp_path):
+    states = [{"statefp": "01", "geom": [[box(0, 0, 2, 2)]]}]
+    with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for point in ({}, {"lon": 1.0, "lat": 1.0}):
+            homes = [{"propid": 1, "fips": "01001", **point}]
+            folder = write_tables(tmp_path / "in", property_records=homes, state_outlines=states)
+            assert preparation.validate_property_records(spark, folder, str(tmp_path)).count() == 1
+
+
+def test_an_h3_resolution_without_boundaries_is_refused_at_once():
+    with pytest.raises(ValueError, match="even resolution"):
+        Settings(h3_resolution=7)
+
+
 def test_exported_features_hold_the_raw_scores_and_an_anticlockwise_ring(spark, odd_dir):
     scores = run_sql(odd_dir, publishing_sql.SCORE_HEX_CELLS).to_pylist()
     expected = {row["h3id"]: row for row in scores if row.pop("model") == "raw"}
@@ -151,6 +201,10 @@ def test_a_stopped_merge_leaves_the_last_table_and_can_be_repeated(
     undated = "SELECT DISTINCT update_id FROM property_updates WHERE changed_at IS NULL"
     assert_same_rows(rejected.select("update_id"), run_sql(odd_dir, undated))
 
+    last_version = table.latest_version()
+    maintenance.merge_property_updates(spark, odd_dir, str(tmp_path))
+    assert table.latest_version() == last_version
+
 
 def test_a_stopped_or_repeated_rescore_books_a_change_once(spark, odd_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -176,6 +230,14 @@ def test_a_portion_written_but_not_recorded_is_redone_once(spark, odd_dir, tmp_p
     assert len(records) == 3 and sum(record["rows"] for record in records) == table.count()
 
 
+def test_portions_are_redone_for_a_new_delivery(spark, tmp_path):
+    for ids in (range(3), range(100, 110)):
+        homes = [{"propid": propid, "lon": 0.0, "lat": 0.0} for propid in ids]
+        folder = write_tables(tmp_path / "in", property_records=homes, acs_block_groups=[])
+        table = maintenance.enrich_block_groups_in_portions(spark, folder, str(tmp_path), 2)
+        assert sorted(row.propid for row in table.collect()) == list(ids)
+
+
 def test_postal_areas_are_stored_in_metres_and_mapped_in_degrees(spark, odd_dir, tmp_path):
     publishing.score_zip_areas(spark, odd_dir, str(tmp_path))
     table = spark.read.parquet(str(tmp_path / "scores/zip_areas/table"))

@@ -86,6 +86,7 @@ def test_late_rows_amend_their_day(spark, odd_dir, tmp_path):
         date(2025, 1, 3): (1, 1, 0, 0, 0, 0),
         None: (1, 0, 0, 1, 1, 0),
     }
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/progress/offsets/0").read_text()
 
 
 def test_cell_scores_count_copies_from_different_files_once(spark, tmp_path):
