@@ -24,6 +24,7 @@ from areascore.sources.storage import (
 ship_with_tasks(__name__)
 
 LINKS_PER_TASK = 250_000
+RINGS_PER_PRUNING = 4
 
 
 def neighbour_links(cells: DataFrame) -> DataFrame:
@@ -104,8 +105,7 @@ def fill_gaps(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Spread (cell, score) ring by ring: a cell takes the mean of its neighbours in the last ring.
 
     Returns ``cell``, ``score`` and ``ring`` for every cell reached, ring 0 being the given cells.
-    Only links into gaps take part. The neighbours of a ring lie in the ring before it, in itself
-    or in the next, so a pass never looks further back.
+    Only links into gaps take part, and every few rings those into filled cells are dropped.
     """
     spark = scores.sparkSession
     into_gaps, open_links = materialize_counted(links.join(scores, "cell", "left_anti"), "gaps")
@@ -121,7 +121,10 @@ def fill_gaps(scores: DataFrame, links: DataFrame) -> DataFrame:
         frontier, filled = write_counted(reached, f"{folder}/{ring}")
         if not filled:
             break
-        recent = [*recent[-1:], frontier]
+        recent.append(frontier)
+        if len(recent) == RINGS_PER_PRUNING:
+            still_open, recent = into_gaps.join(stack(recent), "cell", "left_anti"), []
+            into_gaps, open_links = materialize_counted(still_open, "gaps")
     if not ring:
         return given
     return given.unionByName(spark.read.schema(given.schema).parquet(f"{folder}/*"))

@@ -81,19 +81,15 @@ def cover_with_h3(outlines: DataFrame, resolution: int) -> DataFrame:
         .selectExpr("greatest(-180D, least(180D, column * stride)) AS lon", "lat")
     )
     candidates = h3.with_place(probes, resolution).select(*h3.PLACE).distinct()
-    covered = covered_cells(h3.with_centre(candidates, resolution), outlines)
+    centres = h3.with_centre(candidates, resolution)
+    covered = covered_cells(centres.selectExpr("*", "lon centre_lon", "lat centre_lat"), outlines)
     area = outlines.columns[0]
     cells = (
         h3.with_id(covered, resolution)
         .groupBy("h3id")
-        .agg(F.min(F.struct(area, *h3.PLACE)).alias("cell"))
+        .agg(F.min(F.struct(area, *h3.PLACE, "centre_lon", "centre_lat")).alias("cell"))
         .select("h3id", "cell.*")
     )
-    return h3.with_boundary(h3.with_centre(cells, resolution), resolution).selectExpr(
-        "h3id",
-        f"{resolution} AS resolution",
-        area,
-        "lon AS centre_lon",
-        "lat AS centre_lat",
-        "geom",
+    return h3.with_boundary(cells, resolution).selectExpr(
+        "h3id", f"{resolution} AS resolution", area, "centre_lon", "centre_lat", "geom"
     )

@@ -15,6 +15,7 @@ from areascore.functions.recodes import urbanicity
 from areascore.operators import metrics
 from areascore.operators.joins import merge_join
 from areascore.operators.spatial import ShapeIndex
+from areascore.sources.storage import materialize
 from areascore.sources.tables import Tables
 
 
@@ -86,6 +87,7 @@ def accuracy_by_urbanicity(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     held_out = _predicted(tables.read("model_scores").where("NOT in_training"))
     homes = merge_join(datasets.labels(tables, "lon", "lat"), held_out, "propid")
+    homes = materialize(homes.select("propid", "label", "predicted", "lon", "lat"), "held-out")
     placed = ShapeIndex.build(datasets.commuting_layer(tables)).attach_first(
         homes, "propid", tables.points()
     )

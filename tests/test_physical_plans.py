@@ -6,7 +6,19 @@ import re
 
 import pytest
 
-from areascore.reports import areas, evaluation, geography, neighbourhoods, quality, samples
+from areascore.frames import small_frame
+from areascore.operators import scoring
+from areascore.reports import (
+    areas,
+    calibration,
+    evaluation,
+    geography,
+    neighbourhoods,
+    quality,
+    samples,
+)
+from areascore.sources.storage import materialize
+from areascore.sources.tables import Tables
 
 
 @pytest.fixture
@@ -64,3 +76,16 @@ def test_assigning_splits_takes_no_shuffle_or_sort(plan_of):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(areas.worst_tracts_per_state))
+
+
+def test_scores_are_cut_down_to_a_small_delivery_before_any_shuffle(plan_of):
+    def rated(spark, folder):
+        homes = materialize(small_frame(spark, [(1, None)], "propid long, observed int"), "homes")
+        return scoring.with_worth_of_few(homes, Tables(spark, folder).read("model_scores"))
+
+    below_the_join = plan_of(rated).partition("BroadcastHashJoin LeftSemi")[2].partition("\n\n")[0]
+    assert "Scan parquet" in below_the_join and " Exchange" not in below_the_join
+
+
+def test_all_six_classes_are_calibrated_in_one_call(plan_of):
+    assert plan_of(calibration.calibrated_probabilities).count("interpolate(") == 1
