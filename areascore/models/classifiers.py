@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -37,18 +38,27 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Calibrated:
-    """A classifier whose probabilities go through isotonic curves."""
+    """A classifier whose probabilities go through isotonic curves.
+
+    ``base_id`` is the ``stored_id`` of the model that was calibrated.
+    """
 
     base: Classifier
     curves: Curves
+    base_id: str
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Calibrated:
-        return cls(load_classifier(spark, f"{folder}/base"), Curves.load(spark, f"{folder}/curves"))
+        return cls(
+            load_classifier(spark, f"{folder}/base"),
+            Curves.load(spark, f"{folder}/curves"),
+            read_json(spark, f"{folder}/base_id.json"),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         save_classifier(spark, self.base, f"{folder}/base")
         write_table(self.curves.steps, f"{folder}/curves")
+        write_json(spark, f"{folder}/base_id.json", self.base_id)
 
     @property
     def features(self) -> FeatureSet:
@@ -65,7 +75,12 @@ def save_classifier(spark: SparkSession, model: Classifier, folder: str) -> None
     """Store a model with its kind and feature names, in place of an earlier one."""
     model.save(spark, folder)
     description = {"kind": type(model).__name__, "features": model.features.names}
-    write_json(spark, f"{folder}/model.json", description)
+    write_json(spark, f"{folder}/model.json", description | {"id": uuid.uuid4().hex})
+
+
+def stored_id(spark: SparkSession, folder: str) -> str:
+    """What tells the model in a folder from any that was stored there before."""
+    return read_json(spark, f"{folder}/model.json")["id"]
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:

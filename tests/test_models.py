@@ -93,7 +93,7 @@ def test_rare_categories_can_decide_the_label(spark, monkeypatch, learner, broad
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     common = [(2 + kind % 2, kind) for kind in range(50)] * 40
     rare = [((0, 1, 4, 5)[kind % 4], kind) for kind in range(50, 200)] * 10
-    homes = [(n, label, f"roof {kind}", n % 7, 0.5) for n, (label, kind) in enumerate(common + rare)]
+    homes = [(n, label, str(kind), n % 7, 0.5) for n, (label, kind) in enumerate(common + rare)]
     rows = small_frame(spark, homes, ROWS)
     model = prepare_learner(learner, rows, FEATURES)(QUICK[learner] | {"max_depth": 5})
     assert mean_recall(model.predict(rows).toPandas()) > 0.98
