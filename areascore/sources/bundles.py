@@ -13,7 +13,7 @@ from areascore.frames import stack
 from areascore.functions.recodes import MISSING_CATEGORY
 from areascore.session import concurrently
 from areascore.sources.csv_files import read_csv, write_csv
-from areascore.sources.storage import write_table
+from areascore.sources.storage import read_json, write_json, write_table
 
 SPLITS = ("train", "test")
 TARGETS = "propid bigint, label int"
@@ -42,6 +42,12 @@ def write_bundle(rows: DataFrame, folder: str, mode: str) -> None:
         sets[f"{folder}/{split}_features"] = part.drop("split", "label")
         sets[f"{folder}/{split}_targets"] = part.select("propid", "label")
     concurrently(rows.sparkSession, *(partial(write, part, path) for path, part in sets.items()))
+    kinds = rows.drop("propid", "split", "label").dtypes
+    variables = {
+        "categorical_vars": [name for name, kind in kinds if kind == "string"],
+        "numeric_vars": [name for name, kind in kinds if kind != "string"],
+    }
+    write_json(rows.sparkSession, f"{folder}/variables.json", variables)
 
 
 def load_bundle(
@@ -63,3 +69,19 @@ def load_bundle(
         if kind == "string"
     }
     return both_splits("targets", TARGETS).join(features.withColumns(filled), ["propid", "split"])
+
+
+def load_described_bundle(
+    spark: SparkSession, folder: str, mode: str
+) -> tuple[DataFrame, list[str]]:
+    """``load_bundle`` with whatever features the files hold, and the names of the categorical ones.
+
+    The bundle's variable list says which features are categorical; all others are numbers.
+    """
+    _format(mode)
+    header = spark.read.load(f"{folder}/train_features", mode, header=True)
+    listed = read_json(spark, f"{folder}/variables.json")["categorical_vars"]
+    names = header.drop("propid").columns
+    columns = (f"`{name}` {'string' if name in listed else 'double'}" for name in names)
+    rows = load_bundle(spark, folder, mode, ", ".join(["propid bigint", *columns]))
+    return rows, [name for name in names if name in listed]
