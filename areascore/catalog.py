@@ -2,13 +2,16 @@
 
 from areascore.plans import (
     completion,
+    disclosure,
     end_to_end,
     exchange,
     experiments,
     grids,
+    layers,
     maintenance,
     preparation,
     publishing,
+    refitting,
     studies,
     training,
 )
@@ -34,16 +37,22 @@ JOBS = (
     training.search_hyperparameters,
     training.adaptive_parameter_search,
     training.fit_best_model,
+    refitting.fit_from_bundle,
     training.calibrate_model,
     experiments.boosting_early_stopping,
     completion.complete_conditions,
     completion.complete_with_saved_model,
+    completion.complete_delivery,
+    layers.import_layer,
     grids.build_hex_grid,
     grids.build_h3_grid,
     publishing.score_hex_cells,
     publishing.score_census_tracts,
     publishing.score_zip_areas,
+    publishing.score_completed_areas,
+    publishing.score_completed_tables,
     publishing.geojson_score_export,
+    disclosure.disclosure_audit,
     maintenance.merge_property_updates,
     maintenance.incremental_cell_rescore,
     maintenance.enrich_block_groups_in_portions,
@@ -98,6 +107,7 @@ REPORTS = (
     experiments.census_feature_ablation,
     experiments.feature_importance,
     experiments.saved_model_stopping_curve,
+    completion.explain_completed_conditions,
     areas.h3_cell_scores,
     areas.multi_resolution_scores,
     areas.score_rollup,

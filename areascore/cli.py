@@ -22,10 +22,17 @@ from areascore.streaming.feeds import read_feed
 _OPTION_KINDS = {bool: {"action": argparse.BooleanOptionalAction}, dict: {"type": json.loads}}
 
 
+def _required(function: Callable) -> list[str]:
+    """The keyword arguments without a default; all are texts, such as locations."""
+    parameters = inspect.signature(function).parameters.values()
+    return [p.name for p in parameters if p.kind is p.KEYWORD_ONLY and p.default is p.empty]
+
+
 def _options(function: Callable) -> dict[str, object]:
     """A function's plain keyword arguments and the fields of its settings, with their defaults."""
     defaults = {name: p.default for name, p in inspect.signature(function).parameters.items()}
     plain = {name: v for name, v in defaults.items() if isinstance(v, bool | int | float | str)}
+    plain |= dict.fromkeys(_required(function), "none, it is required")
     return plain | (asdict(defaults["settings"]) if "settings" in defaults else {})
 
 
@@ -64,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--format", required=True, choices=FORMATS)
     command.add_argument("--rename", nargs="*", default=[], metavar="DECLARED=DELIVERED")
     command.add_argument("--latitude-first", action="store_true", help="swap the vertices' axes")
+    command.add_argument("--crs", help="the system of a layer that declares none; default: degrees")
     return parser
 
 
@@ -80,6 +88,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         arguments.usage_error("an input folder is required")
     if arguments.target in JOBS and arguments.output is None:
         arguments.usage_error("a job needs an output folder")
+    if arguments.target in JOBS:
+        for name in _required(arguments.target):
+            if getattr(arguments, name) is None:
+                arguments.usage_error(f"--{name.replace('_', '-')} is required")
     return arguments
 
 
@@ -115,6 +127,7 @@ def _run_import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
         arguments.format,
         dict(pair.split("=", 1) for pair in arguments.rename),
         arguments.latitude_first,
+        arguments.crs,
     )
 
 

@@ -41,6 +41,12 @@ def tract_layer(tables: Tables) -> DataFrame:
     return tables.read("acs_tracts").withColumnRenamed("geoid", "geoid11")
 
 
+def published_layers(tables: Tables) -> dict[str, DataFrame]:
+    """The layers for which scores are published, by table name, as ``area_id`` and ``geom``."""
+    layers = {name: tables.read(name) for name in ("acs_tracts", "zip_areas", "hex_cells")}
+    return {name: rows.select(rows[0].alias("area_id"), "geom") for name, rows in layers.items()}
+
+
 def census_index(tables: Tables) -> ShapeIndex:
     """The three census layers: 2010 tracts, block groups and current tracts."""
     return ShapeIndex.build(commuting_layer(tables), block_group_layer(tables), tract_layer(tables))

@@ -12,7 +12,7 @@ from areascore.operators.scoring import KIND_COUNTS, score_sheet, tally, tally_h
 from areascore.plans.completion import SLIM, complete
 from areascore.plans.grids import h3_grid, hex_grid
 from areascore.plans.preparation import assemble, split
-from areascore.plans.publishing import for_both_models, publish
+from areascore.plans.publishing import per_model, publish
 from areascore.plans.run import Run, Settings, stage
 from areascore.plans.training import calibrate, fit, search
 
@@ -31,7 +31,7 @@ def score(run: Run) -> None:
         cells = run.read("hex_grid")
         placed = hexagons.with_cell(homes, run.settings.cell_edge_km)
         tallies = tally(placed, "model", hexagons.cell_id())
-    sheet = score_sheet(for_both_models(cells), tallies, "model", "cell_id")
+    sheet = score_sheet(per_model(cells), tallies, "model", "cell_id")
     publish(run, "grid", sheet, by=["model"])
 
 
@@ -62,10 +62,9 @@ def run_end_to_end(
 ) -> DataFrame:
     """Go from raw properties to both models' scores per grid cell, and return the inhabited cells.
 
-    The run stops once the model is fitted, and a new start carries on from what was stored.
+    After a stop, a new start carries on from what was stored.
     """
-    trained = run_stages(spark, input_dir, output_dir, settings, stop_after="fit")
-    run = run_stages(spark, input_dir, trained.output_dir, settings)
+    run = run_stages(spark, input_dir, output_dir, settings)
     *class_counts, missing = KIND_COUNTS
     scores = run.read("scores/grid/table").where("n IS NOT NULL")
     return scores.select("model", "cell_id", "n", missing, *class_counts, "score")

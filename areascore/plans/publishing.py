@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore import datasets
-from areascore.functions.conditions import likeliest
+from areascore.frames import stack
+from areascore.functions.conditions import likeliest, worth_of
 from areascore.functions.geometry import map_vertices
-from areascore.functions.projections import SYSTEMS, declared_system
+from areascore.functions.projections import declared_system, system_of
 from areascore.operators.joins import merge_join
 from areascore.operators.scoring import score_sheet, tally
 from areascore.operators.spatial import ShapeIndex
-from areascore.plans.run import Run
+from areascore.plans import completion
+from areascore.plans.run import Run, Settings
+from areascore.plans.training import MODELS
 from areascore.session import concurrently
 from areascore.sources.geojson import write_feature_lines
+from areascore.sources.schemas import SchemaError
+from areascore.sources.storage import materialize
+
+
+def _mappable(layer: DataFrame) -> DataFrame:
+    """Refuse, before any work is done, a layer whose shapes cannot be put on a map."""
+    if not system_of(layer).is_lon_lat and system_of(layer).inverse is None:
+        code = declared_system(layer)
+        raise ValueError(f"maps are published in degrees, and {code} cannot be turned into those")
+    return layer
 
 
 def _in_degrees(layer: DataFrame) -> DataFrame:
-    system = SYSTEMS[code := declared_system(layer)]
-    if system.is_lon_lat:
+    if (system := system_of(layer)).is_lon_lat:
         return layer
-    if system.inverse is None:
-        raise ValueError(f"maps are published in degrees, and {code} cannot be turned into those")
     return layer.withColumn("geom", map_vertices("geom", system.inverse))
 
 
@@ -35,9 +46,9 @@ def publish(run: Run, name: str, sheet: DataFrame, by: Sequence[str] = ()) -> Da
     return stored.drop("geom")
 
 
-def for_both_models(areas: DataFrame) -> DataFrame:
-    """Each area twice, so that empty ones appear under both models."""
-    return areas.selectExpr("explode(array('raw', 'calibrated')) AS model", "*")
+def per_model(areas: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
+    """Each area once per model, so that empty ones appear under all of them."""
+    return areas.select(F.explode(F.lit(list(models))).alias("model"), "*")
 
 
 def score_hex_cells(
@@ -45,23 +56,25 @@ def score_hex_cells(
 ) -> DataFrame:
     """Score every cell of ``hex_cells``, from the delivered scores both raw and calibrated.
 
-    Both predictions ride through a single spatial join.
+    Only unlabelled homes are calibrated, and both predictions ride through one spatial join.
     """
     run = Run(spark, input_dir, output_dir)
-    cells = run.inputs.read("hex_cells")
+    cells = _mappable(run.inputs.read("hex_cells"))
     curves, index = concurrently(
         spark, lambda: datasets.score_curves(run.inputs), lambda: ShapeIndex.build(cells)
     )
-    scores = run.inputs.read("model_scores").withColumn("raw", likeliest("probs"))
-    predictions = curves.calibrate(scores).select("propid", "raw", "predicted")
-    homes = merge_join(datasets.observed_homes(run.inputs), predictions, "propid", "left")
+    homes = datasets.observed_homes(run.inputs)
+    scores = run.inputs.read("model_scores").drop("in_training")
+    unlabelled = merge_join(homes.where("observed IS NULL"), scores, "propid", "left")
+    unlabelled = unlabelled.withColumn("raw", likeliest("probs"))
+    homes = stack([curves.calibrate(unlabelled).drop("probs"), homes.where("observed IS NOT NULL")])
     rated = index.matches(homes, borders=False, density=run.inputs.points()).selectExpr(
         "area_id AS h3id",
         "observed IS NULL AS unlabelled",
         """stack(2, 'raw', coalesce(observed, raw + 1),
             'calibrated', coalesce(observed, predicted + 1)) AS (model, worth)""",
     )
-    sheet = score_sheet(for_both_models(cells), tally(rated, "model", "h3id"), "model", "h3id")
+    sheet = score_sheet(per_model(cells), tally(rated, "model", "h3id"), "model", "h3id")
     return publish(run, "hex_cells", sheet, by=["model"])
 
 
@@ -70,7 +83,7 @@ def score_census_tracts(
 ) -> DataFrame:
     """Score every census tract from the homes strictly inside it."""
     run = Run(spark, input_dir, output_dir)
-    tracts = run.inputs.read("acs_tracts").select("geoid", "geom")
+    tracts = _mappable(run.inputs.read("acs_tracts")).select("geoid", "geom")
     sheet = score_sheet(tracts, datasets.area_tallies(run.inputs, tracts), "geoid")
     return publish(run, "census_tracts", sheet)
 
@@ -80,17 +93,75 @@ def score_zip_areas(
 ) -> DataFrame:
     """Score every postal area. Its layer is in Web Mercator, so the points are projected to it."""
     run = Run(spark, input_dir, output_dir)
-    areas = run.inputs.read("zip_areas")
+    areas = _mappable(run.inputs.read("zip_areas"))
     sheet = score_sheet(areas, datasets.area_tallies(run.inputs, areas), "zcta")
     return publish(run, "zip_areas", sheet)
 
 
+def _ratings(spark: SparkSession, path: str) -> DataFrame:
+    """A completed table as propid, lon, lat and a ``rating``; without a model column, "saved"."""
+    table, needed = spark.read.parquet(path), ("propid", "lon", "lat")
+    if absent := sorted({*needed, "condition_cat", "condition_complete"} - set(table.columns)):
+        raise SchemaError(f"{path} lacks the columns {', '.join(absent)}")
+    rating = F.struct(
+        (F.col("model") if "model" in table.columns else F.lit("saved")).alias("model"),
+        worth_of("condition_complete").alias("worth"),
+        F.isnull("condition_cat").alias("unlabelled"),
+    )
+    return table.select(*needed, rating.alias("rating"))
+
+
+def score_completed_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, completed: str
+) -> DataFrame:
+    """Score stored completed tables on tracts, postal areas and the supplied grid, and publish.
+
+    ``completed`` is the paths of slim tables, parted by commas. Nothing is fitted or predicted, and
+    each home is located once, whatever the number of models.
+    """
+    run = Run(spark, input_dir, output_dir)
+    layers = datasets.published_layers(run.inputs)
+    ratings = stack(_ratings(spark, path) for path in completed.split(","))
+    index, models = concurrently(
+        spark,
+        lambda: ShapeIndex.build(*map(_mappable, layers.values())),
+        lambda: [model for (model,) in ratings.select("rating.model").distinct().collect()],
+    )
+    homes = ratings.groupBy("propid", "lon", "lat").agg(F.collect_set("rating").alias("ratings"))
+    inside = index.matches(homes, borders=False, density=ratings.select("lon", "lat"))
+    rated = inside.select("layer_no", "area_id", F.inline("ratings"))
+    tallies = materialize(tally(rated, "layer_no", "model", "area_id"), "tallies")
+
+    def publish_layer(number: int, name: str) -> DataFrame:
+        areas = per_model(layers[name].select(F.lit(name).alias("layer"), "*"), models)
+        sheet = score_sheet(areas, tallies.where(F.col("layer_no") == number), "model", "area_id")
+        return publish(run, f"completed/{name}", sheet, by=["model"])
+
+    return stack(concurrently(spark, *(partial(publish_layer, *at) for at in enumerate(layers))))
+
+
+def score_completed_areas(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Score the run's own completed tables, for its two models and the saved one, on all layers."""
+    run = Run(spark, input_dir, output_dir, settings)
+    for layer in datasets.published_layers(run.inputs).values():
+        _mappable(layer)
+    stages = (completion.complete, completion.complete_by_saved_model)
+    concurrently(spark, *(partial(run.finish, stage) for stage in stages))
+    tables = map(run.path, (completion.SLIM, f"{completion.BY_SAVED_MODEL}/slim"))
+    return score_completed_tables(spark, input_dir, run.output_dir, completed=",".join(tables))
+
+
 def geojson_score_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the grid with its raw scores for map tools, and return the features as written."""
     run = Run(spark, input_dir, output_dir)
-    cells = run.inputs.read("hex_cells")
+    cells = _mappable(run.inputs.read("hex_cells"))
     sheet = score_sheet(cells, datasets.area_tallies(run.inputs, cells), "h3id")
     path = run.path("scored_grid_geojson")
     write_feature_lines(_in_degrees(sheet), path)

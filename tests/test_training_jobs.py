@@ -10,11 +10,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from areascore.functions import h3, hexagons
 from areascore.functions.conditions import LABELS
-from areascore.plans import completion, end_to_end, experiments, preparation, training
+from areascore.models.encoding import Encoding
+from areascore.operators.isotonic import Curves
+from areascore.plans import (
+    completion,
+    end_to_end,
+    experiments,
+    preparation,
+    publishing,
+    publishing_sql,
+    training,
+)
 from areascore.plans.preparation_sql import ASSEMBLE_WIDE_TABLE, USABLE_ROWS
 from areascore.plans.run import Settings
 from areascore.reports import quality_sql
+from areascore.sources.schemas import SchemaError
 from tests.support import assert_same_rows, mean_recall, run_sql, sample_dir
 
 # Coarse cells keep the country-wide grid, and so the written maps, small.
@@ -131,8 +143,46 @@ def test_completion_keeps_what_was_observed(spark, job, output):
     assert len(spark.read.parquet(str(output / "completed/full")).columns) == 8 + 21
 
 
+def test_a_new_delivery_is_completed_without_fitting(spark, job, output, tmp_path, monkeypatch):
+    def complete(rows, models=output / "models"):
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/delivery")
+        locations = {"models": str(models), "delivery": f"{tmp_path}/delivery"}
+        return completion.complete_delivery(spark, folder, f"{tmp_path}/out", **locations)
+
+    def model_files():
+        return {file: file.stat().st_mtime_ns for file in (output / "models").rglob("*")}
+
+    folder, earlier = sample_dir("sf0.01"), job(end_to_end.run_stages, stop_after="complete")
+    stored = model_files()
+    monkeypatch.delattr(Encoding, "fit")
+    monkeypatch.delattr(Curves, "fit")
+    records = earlier.inputs.read("property_records")
+    renumbered = records.where("propid % 3 = 0").withColumn("propid", -records.propid)
+    with pytest.raises(SchemaError, match="taxamt is absent"):
+        complete(renumbered.drop("taxamt"))
+    with pytest.raises(FileNotFoundError, match="no model"):
+        complete(renumbered, tmp_path)
+    assert not (tmp_path / "out").exists()
+    before = earlier.read(completion.SLIM).where("propid % 3 = 0")
+    assert_same_rows(complete(renumbered), before.withColumn("propid", -before.propid))
+    assert model_files() == stored
+
+
+def test_the_runs_own_completions_are_scored_on_every_layer(job, output):
+    job(end_to_end.run_stages, stop_after="complete")
+    completed = _document(output, "stages/complete")
+    scores = job(publishing.score_completed_areas)
+    assert _document(output, "stages/complete") == completed
+    postal = f"SELECT zcta AS area_id, n, n_missing FROM ({publishing_sql.SCORE_ZIP_AREAS})"
+    expected = run_sql(sample_dir("sf0.01"), postal)
+    for model in ("raw", "calibrated", "saved"):
+        own = scores.where(f"model = '{model}' AND layer = 'zip_areas'")
+        assert_same_rows(own.select(expected.column_names), expected)
+    assert scores.select("model", "layer").distinct().count() == 9
+
+
 @pytest.mark.parametrize("use_h3", [False, True])
-def test_the_whole_run_skips_finished_stages_and_scores_every_home(job, output, use_h3):
+def test_the_whole_run_skips_finished_stages_and_scores_every_home(spark, job, output, use_h3):
     job(end_to_end.run_stages, stop_after="fit")
     fitted = _document(output, "stages/fit")
     scores = job(end_to_end.run_end_to_end, replace(SETTINGS, use_h3=use_h3)).toPandas()
@@ -141,11 +191,19 @@ def test_the_whole_run_skips_finished_stages_and_scores_every_home(job, output,
     homes = run_sql(sample_dir("sf0.01"), "SELECT DISTINCT * FROM property_records").to_pandas()
     homes = homes[homes.lon.between(-99, -96) & homes.lat.between(35, 37)]
     counts = [f"n_{label.lower()}" for label in LABELS]
-    observed = homes.condition_cat.value_counts()[list(LABELS)].to_numpy()
-    for model, cells in scores.groupby("model"):
-        assert cells.n.sum() == len(homes)
-        predicted = cells[counts].sum().to_numpy() - observed
-        assert predicted.min() >= 0 and predicted.sum() == cells.n_missing.sum()
+    points = spark.createDataFrame(homes[["lon", "lat", "condition_cat"]].fillna("none"))
+    if use_h3:
+        resolution = SETTINGS.h3_resolution
+        placed = h3.with_id(h3.with_place(points, resolution), resolution)
+        placed = placed.withColumnRenamed("h3id", "cell_id").toPandas()
+    else:
+        placed = hexagons.with_cell(points, SETTINGS.cell_edge_km)
+        placed = placed.select("*", hexagons.cell_id()).toPandas()
+    observed = pd.crosstab(placed.cell_id, placed.condition_cat)
+    for model, cells in scores.sort_values("cell_id").groupby("model"):
+        assert dict(zip(cells.cell_id, cells.n, strict=True)) == dict(observed.sum(axis=1))
+        predicted = cells[counts].to_numpy() - observed[list(LABELS)].to_numpy()
+        assert predicted.min() >= 0 and list(predicted.sum(axis=1)) == list(cells.n_missing)
         unrounded = cells[counts] @ np.arange(1, 7) / cells.n
         np.testing.assert_allclose(cells.score, unrounded, atol=5e-4)
         files = (output / f"scores/grid/geojson/model={model}").glob("part-*")
