@@ -120,8 +120,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = No
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """Apply ``keep_bitmaps`` to the documents, and bring ``n_chars`` up to date if they have it."""
-    shortened = apply_bitmaps(docs, keep_bitmaps(docs, min_chars))
+    """Apply ``keep_bitmaps`` to the documents, and bring ``n_chars`` up to date if they have it.
+
+    A document goes altogether if it loses lines and nothing but white space remains.
+    """
+    lost = unused_name(docs, "n_dropped")
+    shortened = apply_bitmaps(docs, keep_bitmaps(docs, min_chars), count_as=lost)
+    kept = shortened.where((F.col(lost) == 0) | F.col("text").rlike(r"\S")).drop(lost)
     if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast("long"))

@@ -14,10 +14,12 @@ def brute_force(rows):
         for line in (text or "").split("\n"):
             owners.setdefault(key(line), doc_id)
     for doc_id, text in rows:
-        if doc_id is not None and text:
-            lines = text.split("\n")
-            text = "\n".join(x for x in lines if len(key(x)) < 10 or owners[key(x)] == doc_id)
-        yield doc_id, text
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if len(key(line)) < 10 or owners[key(line)] == doc_id]
+        if doc_id is None or kept == lines:
+            yield doc_id, text
+        elif any(map(key, kept)):
+            yield doc_id, "\n".join(kept)
 
 
 def test_lines_stay_only_in_their_first_document(spark, either_plan, many_partitions):
