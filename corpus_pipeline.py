@@ -18,7 +18,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a repeated line only in its first document. All rows stay, those without id as is."""
+    """Leave a repeated line only in its first document, and drop documents that this empties.
+
+    Rows that share an id count as one document, and rows without one stay as they are.
+    """
     return line_dedup.drop_repeated_lines(docs)
 
 
