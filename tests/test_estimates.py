@@ -36,6 +36,7 @@ def test_isotonic_curves_merged_in_a_tree_equal_the_max_min_formula(
 ):
     if joined:
         request.getfixturevalue("large_layers")
+        monkeypatch.setattr(isotonic, "VECTORISED_PASSES", 1)
     monkeypatch.setattr(isotonic, "RANGES_PER_MERGE", 2)
     random = np.random.default_rng(3)
     p, n = np.linspace(0, 1, 120), random.integers(1, 9, 120)
