@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.llm.corpus import KEY, checkpoint, join_findings, keyed_texts
+from areascore.llm.corpus import KEY, checkpoint, join_findings, keyed_texts, unused_name
 from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
