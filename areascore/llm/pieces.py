@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
@@ -19,6 +20,8 @@ from areascore.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 PIECES = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
+# A worker remembers the ids of about so many words, some 40 bytes each, and then starts afresh.
+REMEMBERED_WORDS = 1_500_000
 _SHARED_WORDS_BYTES = 32 << 20
 _OUTPUT_TEXT_BYTES = 1 << 20
 _WORDS_PER_CALL = 500
@@ -37,34 +40,61 @@ def _encode_texts(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> _E
         yield docs, Ragged(np.concatenate(ids), offsets_of(np.array([len(row) for row in ids])))
 
 
-def _encode_words(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> _Encoded:
-    """Tokenise each distinct word of a large batch once, and put the texts together from those.
+class _WordEncoder:
+    """Tokenises each distinct word once, and puts the texts together from their words."""
 
-    Many words go into one call, parted by a line break that has an id of its own.
-    """
-    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-    for batch in small_batches(batches, _SHARED_WORDS_BYTES):
-        split = pc.ascii_split_whitespace(batch["text"])
-        bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        distinct, numbers = words.dictionary.cast(pa.binary()), words.indices.to_numpy()
-        lines = (
-            b"\n".join([*distinct[start : start + _WORDS_PER_CALL].to_pylist(), b""])
-            for start in range(0, len(distinct), _WORDS_PER_CALL)
+    def __init__(self, tokenizer: Tokenizer):
+        # Many words go into one call, each followed by a line break that has an id of its own.
+        tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
+
+    def _learn(self, words: pa.Array) -> None:
+        calls = (
+            b"\n".join([*words[start : start + _WORDS_PER_CALL].to_pylist(), b""])
+            for start in range(0, len(words) + 1, _WORDS_PER_CALL)
         )
-        ids = np.concatenate([_encode(tokenizer, line) for line in lines])
-        breaks = ids == tokenizer.token_to_id("\n")
-        word_ids = Ragged(ids, np.append(0, np.flatnonzero(breaks))).where(~breaks)
-        for part in text_slices(batch["text"], _OUTPUT_TEXT_BYTES):
-            own = bounds[part.start : part.stop + 1]
-            spelled = word_ids.take(numbers[own[0] : own[-1]])
-            yield batch[part], Ragged(spelled.values, spelled.offsets[own - own[0]])
+        ids = np.concatenate([_encode(self._tokenizer, call) for call in calls])
+        breaks = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(breaks) - np.arange(len(words)) + len(self._ids.values)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = Ragged(
+            np.append(self._ids.values, ids[~breaks]), np.append(self._ids.offsets, ends)
+        )
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The row of each word among those learned."""
+        if len(self._words) > REMEMBERED_WORDS:
+            self._forget()
+        coded = words.cast(pa.binary()).dictionary_encode()
+        rows = np.array(pc.index_in(coded.dictionary, self._words).fill_null(-1))
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return rows[coded.indices.to_numpy()]
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> _Encoded:
+        for batch in small_batches(batches, _SHARED_WORDS_BYTES):
+            split = pc.ascii_split_whitespace(batch["text"])
+            bounds, numbers = split.offsets.to_numpy(), self._numbers(split.flatten())
+            for part in text_slices(batch["text"], _OUTPUT_TEXT_BYTES):
+                own = bounds[part.start : part.stop + 1]
+                spelled = self._ids.take(numbers[own[0] : own[-1]])
+                yield batch[part], Ragged(spelled.values, spelled.offsets[own - own[0]])
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int, wordwise: bool
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int, wordwise: bool
 ) -> Iterator[pa.RecordBatch]:
-    encode = _encode_words if wordwise else _encode_texts
-    for docs, encoded in encode(Tokenizer.from_str(definition), batches):
+    # A worker process keeps its own copy of a broadcast between tasks, and so the encoder with it.
+    if "encoder" not in (kept := shared.value):
+        tokenizer = Tokenizer.from_str(kept["definition"])
+        kept["encoder"] = _WordEncoder(tokenizer) if wordwise else partial(_encode_texts, tokenizer)
+    for docs, encoded in kept["encoder"](batches):
         ids, sizes = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.sizes() + 1
         counts = -(-sizes // capacity)
         rows = np.repeat(np.arange(len(docs)), counts)
@@ -95,5 +125,6 @@ def cut_into_pieces(
     tokenizer splits at white space and drops it, ``wordwise`` gives the same ids much faster.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id, wordwise=wordwise)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    cut = partial(_cut, shared=shared, capacity=capacity, end_id=end_id, wordwise=wordwise)
     return keyed_texts(docs).mapInArrow(cut, PIECES)

@@ -11,6 +11,7 @@ from areascore.frames import small_frame
 from areascore.llm.grouping_ga import UNPLACED, Island
 from areascore.llm.packing import Evolution, assemble_sequences, pack_pieces
 from areascore.llm.pieces import cut_into_pieces
+from areascore.session import overriding
 from tests.llm.support import documents, in_order, sentence
 
 ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ e\u0301 \u0301x\u00a0😀 12\x1c3", "a<|endoftext|>b\r\n"]
@@ -57,6 +58,16 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name, wordwis
     assert sum(map(len, sequences.values())) == sum(place[3] for place in places)
 
 
+@pytest.mark.parametrize("remembered", [30, 10_000])
+def test_words_remembered_from_earlier_batches_give_the_same_ids(spark, monkeypatch, remembered):
+    monkeypatch.setattr("areascore.llm.pieces.REMEMBERED_WORDS", remembered)
+    docs = documents(spark, [(n, sentence(n % 9, n % 25)) for n in range(100)], partitions=1)
+    path = tokenizer_path("word_bpe_49k.json")
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        fast, plain = (in_order(cut_into_pieces(docs, path, 64, 0, w), "*") for w in (True, False))
+    assert fast == plain
+
+
 def test_islands_beat_best_fit_decreasing_whatever_the_partitions(spark):
     lengths = triplets(40)
     (greedy,) = Island(lengths, 100, np.random.default_rng(0)).first_population(1)
