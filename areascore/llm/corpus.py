@@ -14,6 +14,12 @@ from areascore.sources.storage import compacted, scratch_folder, write_table
 KEY = ("doc_id", "text_hash")
 BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 64
+_STORING = {
+    # Once a table is written, nothing can need the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows of text are long, and both sides of a Python step keep memory for their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -42,9 +48,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and at once free the shuffle files behind it, which nothing can need again."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overriding(rows.sparkSession, cleanup):
+    """Write a table with little memory and disk, and return the stored rows."""
+    with overriding(rows.sparkSession, _STORING):
         return write_table(compacted(rows), path)
 
 

@@ -9,35 +9,32 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from areascore.llm.corpus import keyed_texts
-from areascore.llm.tokens import Ragged, offsets_of, small_batches, text_slices
+from areascore.llm.tokens import Ragged, offsets_of, small_batches
 from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 PIECES = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
-# A worker remembers the ids of about so many words, some 40 bytes each, and then starts afresh.
+# A worker remembers the ids of about so many words, some 25 bytes each, and then starts afresh.
 REMEMBERED_WORDS = 1_500_000
-_SHARED_WORDS_BYTES = 32 << 20
-_OUTPUT_TEXT_BYTES = 1 << 20
+_TEXT_BYTES_AT_ONCE = 2_200_000
 _WORDS_PER_CALL = 500
 
-_Encoded = Iterator[tuple[pa.RecordBatch, Ragged]]
-
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], False, False)
     return np.array(encoding.ids, "<u4")
 
 
-def _encode_texts(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> _Encoded:
-    for docs in small_batches(batches, _OUTPUT_TEXT_BYTES):
-        ids = [_encode(tokenizer, text) for text in docs["text"].cast(pa.binary()).to_pylist()]
-        yield docs, Ragged(np.concatenate(ids), offsets_of(np.array([len(row) for row in ids])))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    ids = [_encode(tokenizer, text) for text in texts.cast(pa.binary()).to_pylist()]
+    return Ragged(np.concatenate(ids), offsets_of(np.array([len(row) for row in ids])))
 
 
 class _WordEncoder:
@@ -50,8 +47,9 @@ class _WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+        narrow = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        self._ids = Ragged(np.empty(0, narrow), np.zeros(1, np.int32))
 
     def _learn(self, words: pa.Array) -> None:
         calls = (
@@ -60,31 +58,34 @@ class _WordEncoder:
         )
         ids = np.concatenate([_encode(self._tokenizer, call) for call in calls])
         breaks = ids == self._tokenizer.token_to_id("\n")
-        ends = np.flatnonzero(breaks) - np.arange(len(words)) + len(self._ids.values)
-        self._words = pa.concat_arrays([self._words, words])
+        values, offsets = self._ids.values, self._ids.offsets
+        ends = np.flatnonzero(breaks) - np.arange(len(words)) + len(values)
         self._ids = Ragged(
-            np.append(self._ids.values, ids[~breaks]), np.append(self._ids.offsets, ends)
+            np.append(values, ids[~breaks].astype(values.dtype)),
+            np.append(offsets, ends.astype(offsets.dtype)),
         )
 
-    def _numbers(self, words: pa.Array) -> np.ndarray:
-        """The row of each word among those learned."""
-        if len(self._words) > REMEMBERED_WORDS:
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """The row of each word among those learned, found by its hash."""
+        if len(self._ids) > REMEMBERED_WORDS:
             self._forget()
         coded = words.cast(pa.binary()).dictionary_encode()
-        rows = np.array(pc.index_in(coded.dictionary, self._words).fill_null(-1))
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        return rows[coded.indices.to_numpy()]
-
-    def __call__(self, batches: Iterable[pa.RecordBatch]) -> _Encoded:
-        for batch in small_batches(batches, _SHARED_WORDS_BYTES):
-            split = pc.ascii_split_whitespace(batch["text"])
-            bounds, numbers = split.offsets.to_numpy(), self._numbers(split.flatten())
-            for part in text_slices(batch["text"], _OUTPUT_TEXT_BYTES):
-                own = bounds[part.start : part.stop + 1]
-                spelled = self._ids.take(numbers[own[0] : own[-1]])
-                yield batch[part], Ragged(spelled.values, spelled.offsets[own - own[0]])
+        digests = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+        hashes, firsts, repeats = np.unique(
+            np.fromiter(digests, np.uint64), return_index=True, return_inverse=True
+        )
+        places = np.searchsorted(self._hashes, hashes)
+        new = places == np.searchsorted(self._hashes, hashes, "right")
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(new.sum()))
+        self._learn(coded.dictionary.take(firsts[new]))
+        return self._rows[places + new.cumsum() - new][repeats][coded.indices.to_numpy()]
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        split = pc.ascii_split_whitespace(texts)
+        rows = self._rows_of(split.flatten())
+        spelled = self._ids.take(rows)
+        return Ragged(spelled.values.astype("<u4"), spelled.offsets[split.offsets.to_numpy()])
 
 
 def _cut(
@@ -94,7 +95,8 @@ def _cut(
     if "encoder" not in (kept := shared.value):
         tokenizer = Tokenizer.from_str(kept["definition"])
         kept["encoder"] = _WordEncoder(tokenizer) if wordwise else partial(_encode_texts, tokenizer)
-    for docs, encoded in kept["encoder"](batches):
+    for docs in small_batches(batches, _TEXT_BYTES_AT_ONCE):
+        encoded = kept["encoder"](docs["text"])
         ids, sizes = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.sizes() + 1
         counts = -(-sizes // capacity)
         rows = np.repeat(np.arange(len(docs)), counts)
