@@ -75,8 +75,8 @@ class _Linker:
         common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
         total = F.size("shingles").cast("long") + F.size("other_shingles")
         links = (
-            pending.join(self.sets.hint("merge"), "doc_id")
-            .join(others.hint("merge"), "other_id")
+            pending.join(self.sets, "doc_id")
+            .join(others.join(pending, "other_id", "left_semi"), "other_id")
             .where((100 + self.percent) * common >= self.percent * total)
             .selectExpr("doc_id AS cell", "other_id AS neighbour")
         )
@@ -152,12 +152,12 @@ def _components(
     by_chance = F.xxhash64("doc_id", "other_id")
     nearest = Window.partitionBy("doc_id").orderBy(F.desc("depth"), by_chance)
     linker.confirm(pairs.withColumn("n", F.dense_rank().over(nearest)).where(f"n <= {FIRST_TRIES}"))
-    crowded = around.where("crowded").select("doc_id").distinct()
     linker.confirm(pairs)
+    crowded = around.where("crowded").select("doc_id").distinct()
     if not crowded.isEmpty():
         _settle_crowds(linker, crowded)
-    sets = distinct.select("doc_id", "set_hash")
-    return linker.with_component(sets, "doc_id", "component_id").drop("doc_id")
+    representatives = distinct.select("doc_id", "set_hash")
+    return linker.with_component(representatives, "doc_id", "component_id").drop("doc_id")
 
 
 def near_duplicate_groups(
