@@ -11,6 +11,8 @@ ship_with_tasks(__name__)
 
 # The positions of the set bits of every byte, lowest first.
 _SET_BITS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, kind="stable").astype("u1")
+# So many low bits can be read with one 8-byte load, at whichever bit of a byte they start.
+_WIDEST = 57
 
 
 class _BitSelector:
@@ -34,7 +36,7 @@ def encode_sorted(values: np.ndarray) -> np.ndarray:
     values = values.astype(np.int64)
     count = len(values)
     limit = int(values[-1]) + 1 if count else 0
-    width = max((limit // max(count, 1)).bit_length() - 1, 0)
+    width = min((limit // max(count, 1) // 2).bit_length(), _WIDEST)
     low = np.zeros(count * width // 64 + 2, np.uint64)
     starts = np.arange(count) * width
     bits, shifts = (values & ((1 << width) - 1)).view(np.uint64), (starts & 63).view(np.uint64)
@@ -51,7 +53,7 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray):
         self._count, self._limit, self._width, low_words = words[:4].tolist()
-        self._low = words[4 : 4 + low_words]
+        self._low_from_byte = np.ndarray(8 * low_words - 7, "<i8", words, 32, strides=1)
         high = words[4 + low_words :].view(np.uint8)
         self._ones, self._zeros = _BitSelector(high), _BitSelector(~high)
 
@@ -60,9 +62,7 @@ class EliasFano:
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         starts = indices * self._width
-        word, shifts = starts >> 6, (starts & 63).view(np.uint64)
-        bits = self._low[word] >> shifts | self._low[word + 1] << 1 << (63 - shifts)
-        return (bits & ((1 << self._width) - 1)).view(np.int64)
+        return self._low_from_byte[starts >> 3] >> (starts & 7) & ((1 << self._width) - 1)
 
     def at(self, indices: np.ndarray) -> np.ndarray:
         buckets = self._ones.position(indices) - indices - 1
@@ -71,19 +71,21 @@ class EliasFano:
     def decode(self) -> np.ndarray:
         return self.at(np.arange(self._count))
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each target, the index of the first number not below it, and whether it is equal."""
+    def successor(
+        self, targets: np.ndarray, start: np.ndarray | int, stop: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first index in ``start:stop`` whose number reaches each target; is it equal?"""
         targets = np.minimum(targets, self._limit)
         buckets, wanted = targets >> self._width, targets & ((1 << self._width) - 1)
-        first = self._zeros.position(buckets) - buckets
-        bucket_end = self._zeros.position(buckets + 1) - buckets - 1
-        end = bucket_end.copy()
-        searching = np.flatnonzero(first < end)
-        while len(searching):
-            lower, upper = first[searching], end[searching]
-            middle = (lower + upper) >> 1
-            too_small = self._low_bits(middle) < wanted[searching]
-            first[searching] = lower = np.where(too_small, middle + 1, lower)
-            end[searching] = upper = np.where(too_small, upper, middle)
-            searching = searching[lower < upper]
-        return first, (first < bucket_end) & (self._low_bits(first) == wanted)
+        first = (self._zeros.position(buckets) - buckets).clip(start, stop)
+        end = (self._zeros.position(buckets + 1) - buckets - 1).clip(start, stop)
+        # Bisection by falling powers of two; with the longest ranges first, each step is a slice.
+        steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        lower, last, sought = first[order], end[order] - 1, wanted[order]
+        for power in reversed(range(steps.max(initial=0))):
+            part = slice(np.count_nonzero(steps > power))
+            probes = np.minimum(lower[part] + ((1 << power) - 1), last[part])
+            lower[part] += (self._low_bits(probes) < sought[part]) * (probes + 1 - lower[part])
+        first[order] = lower
+        return first, (first < end) & (self._low_bits(first) == wanted)

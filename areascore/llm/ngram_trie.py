@@ -76,8 +76,7 @@ class _Level:
         distinct, counts = np.unique(questions >> 32, return_counts=True)
         first, end = self.pointers.at(distinct), self.pointers.at(distinct + 1)
         base, first, end = (np.repeat(x, counts) for x in (self.keys.at(first), first, end))
-        index, equal = self.keys.successor(base + (questions & 0xFFFFFFFF) + 1)
-        found = equal & (index <= end)
+        index, found = self.keys.successor(base + (questions & 0xFFFFFFFF) + 1, first + 1, end + 1)
         nodes, ranks = np.full((2, len(parents)), -1)
         nodes[asked] = np.where(found, index - 1, -1)[repeats]
         ranks[asked] = np.where(found, index - 1 - first, -1)[repeats]

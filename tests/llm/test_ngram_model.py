@@ -105,14 +105,16 @@ def test_a_model_of_nothing_finds_everything_certain(spark):
     assert in_order(scores, "*") == [(1, 3, 0, 0.0, 0.0)]
 
 
-@given(NUMBERS, NUMBERS)
-def test_elias_fano_reads_back_and_finds_successors(values, others):
+@given(NUMBERS, NUMBERS, st.integers(0, 3))
+def test_elias_fano_reads_back_and_finds_successors(values, others, margin):
     values, targets = np.array(sorted(values), np.int64), np.array(values + others, np.int64)
     coded = EliasFano(encode_sorted(values))
     assert np.array_equal(coded.decode(), values)
-    indices, equal = coded.successor(targets)
-    assert np.array_equal(indices, np.searchsorted(values, targets))
-    assert np.array_equal(equal, np.isin(targets, values))
+    start = min(margin, len(values) // 2)
+    stop = len(values) - start
+    indices, equal = coded.successor(targets, start, stop)
+    assert np.array_equal(indices, start + np.searchsorted(values[start:stop], targets))
+    assert np.array_equal(equal, np.isin(targets, values[start:stop]))
 
 
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
