@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark import SparkContext
 
-from areascore.llm.ngram_trie import ranked
+from areascore.llm.ngram_trie import ranked, ranked_pairs
 from areascore.llm.tokens import Ragged, mix, offsets_of, split_words, text_slices
 from areascore.session import ship_with_tasks
 
@@ -76,19 +76,13 @@ def counted(
     roots: np.ndarray, earlier: np.ndarray, followers: np.ndarray, counts: np.ndarray | None = None
 ) -> np.ndarray:
     """The distinct trigrams, sorted by root and follower, with their counts as a fourth row."""
-    (root, root_ids), (early, earlier_ids), (follower, follower_ids) = (
-        pd.factorize(ids, sort=True) for ids in (roots, earlier, followers)
-    )
-    bigrams, bigram = ranked(root << 32 | follower)
-    distinct, trigram = ranked(bigram << 32 | early)
-    bigrams = bigrams[distinct >> 32]
+    (root_ids, root), (earlier_ids, early) = ranked(roots), ranked(earlier)
+    follower_ids, follower = ranked(followers)
+    root, follower, bigram = ranked_pairs(root, follower)
+    bigram, early, trigram = ranked_pairs(bigram, early)
+    totals = np.bincount(trigram, counts).astype(np.int64)
     return np.stack(
-        [
-            root_ids[bigrams >> 32],
-            earlier_ids[distinct & 0xFFFFFFFF],
-            follower_ids[bigrams & 0xFFFFFFFF],
-            np.bincount(trigram, counts).astype(np.int64),
-        ]
+        [root_ids[root[bigram]], earlier_ids[early], follower_ids[follower[bigram]], totals]
     )
 
 

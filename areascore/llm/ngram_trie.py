@@ -28,8 +28,25 @@ CODES = 256
 
 
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and the rank of each value among them."""
-    return np.unique(values, return_inverse=True)
+    """The distinct ones of some numbers from 0 up, in order, and each number's rank among them."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        ranks, distinct = pd.factorize(values, sort=True)
+        return distinct, ranks
+    # A plain sort of numbers that carry their positions is several times faster than an argsort.
+    tagged = np.sort(values << index_bits | np.arange(len(values)))
+    ordered = tagged >> index_bits
+    first = np.diff(ordered, prepend=-1) > 0
+    ranks = np.empty_like(values)
+    ranks[tagged & ((1 << index_bits) - 1)] = np.cumsum(first) - 1
+    return ordered.compress(first), ranks
+
+
+def ranked_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ranked`` for pairs of numbers below 2**31: both halves of the distinct pairs, and ranks."""
+    bits = int(minor.max(initial=0)).bit_length()
+    distinct, ranks = ranked(major << bits | minor)
+    return distinct >> bits, distinct & ((1 << bits) - 1), ranks
 
 
 def _quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -72,11 +89,12 @@ class _Level:
     def child(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's node with the given id, and its rank among its siblings; -1 for none."""
         asked = np.flatnonzero((parents >= 0) & (ids >= 0))
-        questions, repeats = ranked(parents[asked] << 32 | ids[asked])
-        distinct, counts = np.unique(questions >> 32, return_counts=True)
+        owners, wanted, repeats = ranked_pairs(parents[asked], ids[asked])
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        distinct, counts = owners[starts], np.diff(starts, append=len(owners))
         first, end = self.pointers.at(distinct), self.pointers.at(distinct + 1)
         base, first, end = (np.repeat(x, counts) for x in (self.keys.at(first), first, end))
-        index, found = self.keys.successor(base + (questions & 0xFFFFFFFF) + 1, first + 1, end + 1)
+        index, found = self.keys.successor(base + wanted + 1, first + 1, end + 1)
         nodes, ranks = np.full((2, len(parents)), -1)
         nodes[asked] = np.where(found, index - 1, -1)[repeats]
         ranks[asked] = np.where(found, index - 1 - first, -1)[repeats]
@@ -101,28 +119,25 @@ def build_trie(
     """
     roots, root = ranked(trigrams[0])
     vocabulary, word = ranked(trigrams[1:3].ravel())
-    size = len(vocabulary)
     earlier, follower = word.reshape(2, -1)
-    contexts, context = ranked(root * size + earlier)
-    bigrams, bigram = ranked(root * size + follower)
+    *contexts, context = ranked_pairs(root, earlier)
+    bigram_roots, followers, bigram = ranked_pairs(root, follower)
     root_counts = offsets_of(np.bincount(root, trigrams[3]).astype(np.int64))
     del root, word, earlier, follower
-    distinct, trigram = ranked(context << 32 | bigram)
-    context, bigram = distinct >> 32, distinct & 0xFFFFFFFF
+    context, bigram, trigram = ranked_pairs(context, bigram)
 
-    bigram_roots, followers = np.divmod(bigrams, size)
     bigram_probabilities, root_weights = _interpolate(
         bigram_roots, np.bincount(bigram), unigram(vocabulary)[followers], discount
     )
     trigram_probabilities, context_weights = _interpolate(
         context, np.bincount(trigram, trigrams[3]), bigram_probabilities[bigram], discount
     )
-    follower_ranks = np.arange(len(bigrams)) - offsets_of(np.bincount(bigram_roots))[bigram_roots]
+    follower_ranks = np.arange(len(followers)) - offsets_of(np.bincount(bigram_roots))[bigram_roots]
     sections = [
         *map(encode_sorted, (vocabulary, roots, root_counts)),
         _quantise(root_weights),
         *_encode_level(bigram_roots, followers, bigram_probabilities),
-        *_encode_level(*np.divmod(contexts, size), context_weights),
+        *_encode_level(*contexts, context_weights),
         *_encode_level(context, follower_ranks[bigram], trigram_probabilities),
     ]
     return np.concatenate([np.array([len(sections), *map(len, sections)], np.uint64), *sections])

@@ -102,7 +102,10 @@ class Ragged:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+    """The first powers of ``base``, as products of two short series, which vectorises."""
+    fine = np.power(np.uint64(base), np.arange(512, dtype=np.uint64))
+    coarse = np.power(np.uint64(base), np.arange(0, count, 512, dtype=np.uint64))
+    return np.outer(coarse, fine).ravel()[:count]
 
 
 class Tokens:
