@@ -29,7 +29,7 @@ WINDOW = 4
 BAND = 16
 # In a template shorter than this every term matters: one word tells one notice from another.
 NOTICE_TERMS = 20
-# The index goes to every task. All licences of the SPDX list together have about a fifth of this.
+# The index goes to every task, so larger sets of templates are refused.
 MAX_TEMPLATE_TERMS = 4_000_000
 
 MATCHES = pa.schema(

@@ -16,7 +16,7 @@ from areascore.llm.sql_forest import fit_forest_sql
 
 CONTEXT_CHARS = 48
 
-# A candidate starts where no run of key characters goes on. No pattern backtracks.
+# A candidate starts where no run of key characters goes on. Matching takes linear time.
 _SHAPES = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
     r"eyJ[\w-]++\.[\w-]++\.[\w-]++",

@@ -64,9 +64,8 @@ def test_odd_rows_and_several_notices_in_one_text(spark):
     notice = "All rights reserved. "
     rows = [(1, None), (2, ""), (None, notice), (3, notice), (3, notice), (4, notice * 3)]
     rows += [(5, f"{sentence(3, 100_000)} {notice}")]
-    assert in_order(scan_licenses(documents(spark, rows)), "doc_id", "start") == [
-        *[(None, 0), (3, 0), (3, 0), (4, 0), (4, 21), (4, 42), (5, 500_000)]
-    ]
+    found = in_order(scan_licenses(documents(spark, rows)), "doc_id", "start")
+    assert found == [(None, 0), (3, 0), (3, 0), (4, 0), (4, 21), (4, 42), (5, 500_000)]
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
