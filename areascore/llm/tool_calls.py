@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.frames import computed_once, stack
+from areascore.llm.call_order import TOO_EARLY, Dependencies, topological_places
 from areascore.llm.corpus import checkpoint
 from areascore.llm.json_schema import Schema, violations
 from areascore.operators.ordering import running_totals
@@ -54,39 +55,6 @@ def _tidy(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _with_places(edges: DataFrame, places: DataFrame) -> DataFrame:
-    needed = places.selectExpr("call AS needs", "place AS needed")
-    return edges.join(places, "call").join(needed, "needs", "left")
-
-
-_TOO_EARLY = "(needed.turn, needed.depth) >= (place.turn, place.depth)"
-
-
-def _topological_places(calls: DataFrame, edges: DataFrame) -> DataFrame:
-    """A ``place`` (turn, depth) for each call that lies after those of all calls it needs.
-
-    A call keeps its logged turn unless it comes too early; then it moves just behind what it needs.
-    So a log that is in order takes one pass, however long its chains. A call never moves behind
-    one that moved because of it, which ends cycles.
-    """
-    places = calls.selectExpr("call", "struct(turn, 0 AS depth, array(call.call_id) AS path) place")
-    while True:
-        moves = (
-            _with_places(edges, places)
-            .where(f"{_TOO_EARLY} AND NOT array_contains(needed.path, call.call_id)")
-            .selectExpr(
-                "call",
-                "struct(needed.turn, needed.depth + 1 AS depth,"
-                " array_append(needed.path, call.call_id) AS path) AS place",
-            )
-        )
-        moves = checkpoint(moves, "call-moves")
-        if moves.isEmpty():
-            return places
-        latest = places.unionByName(moves).groupBy("call").agg(F.max("place").alias("place"))
-        places = checkpoint(latest, "call-places")
-
-
 def _links(messages: DataFrame) -> DataFrame:
     """For each call id: its tool and place, its numbers of calls and results, and broken needs."""
     named = messages.where("call_id IS NOT NULL").withColumn("call", _call_key())
@@ -100,11 +68,11 @@ def _links(messages: DataFrame) -> DataFrame:
     )
     linked = checkpoint(linked, "calls")
     edges = requests.withColumn("need", F.explode("depends_on"))
-    edges = edges.select("call", _call_key("need").alias("needs"))
-    places = _topological_places(linked, edges)
+    dependencies = Dependencies.of(edges.select("call", _call_key("need").alias("needs")))
+    places = topological_places(linked, dependencies)
     broken = (
-        _with_places(edges, places)
-        .where(f"needed IS NULL OR {_TOO_EARLY}")
+        dependencies.between(places)
+        .where(f"needed IS NULL OR {TOO_EARLY}")
         .groupBy("call")
         .agg(F.expr("any(needed IS NULL) AS dangling"), F.expr("any(needed IS NOT NULL) AS cyclic"))
     )
