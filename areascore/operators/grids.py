@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from areascore.frames import shuffle_partitions
 from areascore.functions import geometry, h3, hexagons
-from areascore.operators.spatial import ShapeIndex
+from areascore.operators.spatial import ShapeIndex, chain_edges, chains
 
 # The 50 states and the district: codes 01 to 56, five of which were never assigned.
 UNASSIGNED_STATE_CODES = (3, 7, 14, 43, 52)
@@ -64,17 +64,41 @@ def cover_with_hexagons(outlines: DataFrame, lattice: hexagons.Lattice) -> DataF
     )
 
 
+def spans_by_row(outlines: DataFrame, height: float) -> DataFrame:
+    """How far ``west`` and ``east`` each polygon reaches in each ``row`` that it meets.
+
+    Row n is the band of latitudes within half a ``height`` of n times that height.
+    """
+    step = f"{height!r}D"
+    shores = outlines.selectExpr("explode(geom) AS rings").selectExpr(
+        "xxhash64(rings[0]) AS polygon", "array(array(rings[0])) AS geom"
+    )
+    first, last = (f"floor({y} / {step} + 0.5D)" for y in ("y1", "y2"))
+    # An edge enters and leaves a band at these shares of its length. A level one lies all in it.
+    shares = (
+        f"coalesce(try_divide((row + {side - 0.5}D) * {step} - y1, y2 - y1), {side})"
+        for side in (0, 1)
+    )
+    ends = ", ".join(f"x1 + (x2 - x1) * greatest(0D, least(1D, {share}))" for share in shares)
+    return (
+        chain_edges(chains(shores).select("polygon", "_xs", "_ys"))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS row")
+        .groupBy("polygon", "row")
+        .agg(F.expr(f"min(least({ends})) AS west"), F.expr(f"max(greatest({ends})) AS east"))
+        .drop("polygon")
+    )
+
+
 def cover_with_h3(outlines: DataFrame, resolution: int) -> DataFrame:
     """The H3 grid over the outlines, with each cell's centre and boundary in degrees.
 
-    Candidates are found by probing the polygons' boxes so densely that no cell can be missed.
+    Candidates are found by probing each polygon from shore to shore, so densely that the probe
+    nearest to a cell's centre lies in that cell.
     """
-    step = f"{math.sqrt(2) * h3.smallest_inradius(resolution)!r}D"
-    rows = _polygon_boxes(outlines).selectExpr(
-        "west", "east", f"explode(sequence(floor(south / {step}), ceil(north / {step}))) AS row"
-    )
+    spacing = math.sqrt(2) * h3.smallest_inradius(resolution)
+    step = f"{spacing!r}D"
     probes = (
-        _spread(rows)
+        _spread(spans_by_row(outlines, spacing))
         .selectExpr("*", f"greatest(-90D, least(90D, row * {step})) AS lat")
         .selectExpr("*", f"least({step} / cos(radians(lat)), 60D) AS stride")
         .selectExpr("*", "explode(sequence(floor(west / stride), ceil(east / stride))) AS column")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areascore.frames import small_frame
 from areascore.functions import h3
-from areascore.operators.grids import cover_with_h3
+from areascore.operators.grids import cover_with_h3, spans_by_row
 from areascore.plans.grids import build_h3_grid
 from areascore.reports.areas import h3_cell_scores
 from areascore.sources.schemas import TABLES
@@ -108,6 +108,15 @@ def test_the_state_grid_holds_exactly_the_cells_with_a_centre_on_land(spark, tmp
     assert sorted(cell.h3id for cell in grid.collect()) == sorted(expected)
 
 
+def test_a_slanted_strip_is_probed_only_along_its_course_and_loses_no_cell(spark, globe):
+    ring = [{"x": x, "y": y} for x, y in [(-60, -60), (-55, -60), (65, 60), (60, 60), (-60, -60)]]
+    strip = small_frame(spark, [("01", [[ring]])], TABLES["state_outlines"])
+    inside = (c for c in globe if abs(c.centre_lat) <= 60 and 0 <= c.centre_lon - c.centre_lat <= 5)
+    assert {c.h3id for c in cover_with_h3(strip, 2).collect()} == {c.h3id for c in inside}
+    widths = [span.east - span.west for span in spans_by_row(strip, 1.0).collect()]
+    assert sorted(widths) == pytest.approx([5.5] * 2 + [6] * 119)
+
+
 def test_scores_count_each_placed_home_once(spark, tmp_path):
     here = {"lat": 37.3615593, "lon": -122.0553238}
     folder = write_tables(
