@@ -95,8 +95,8 @@ def _bitmap(flags: list[Column]) -> Column:
     return sum(F.when(flag, 1 << i).otherwise(0).cast("long") for i, flag in enumerate(flags))
 
 
-def _confirmed_tokens(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row, with its ``step`` from the seed, per equal token of an overlap around a hit."""
+def _confirmed_hits(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The hits that lie in an overlap, with a bitmap of its equal tokens: ``confirmed``."""
     places = range(len(seeds.surroundings))
     equal = [F.col("doc_tokens")[place] == F.col("item_tokens")[place] for place in places]
     compared = computed_once(
@@ -111,9 +111,32 @@ def _confirmed_tokens(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         close = F.bit_count(matches) >= seeds.window - seeds.substitutions
         overlaps.append(F.when(inside & close, matches).otherwise(0))
     confirmed = computed_once(compared, confirmed=reduce(lambda a, b: a.bitwiseOR(b), overlaps))
-    steps = F.posexplode(F.lit(list(seeds.surroundings))).alias("place", "step")
-    tokens = confirmed.where("confirmed != 0").select("*", steps)
-    return tokens.where("getbit(confirmed, place) = 1")
+    return confirmed.where("confirmed != 0")
+
+
+def _merged(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Unite the bitmaps of each document and item, in blocks of 64 tokens of the item.
+
+    A hit reaches into two blocks at most, and only the united blocks are shuffled.
+    """
+    pair = (*KEY, "item_id", "item_hash", "item_size")
+    origin, shift = f"position + {seeds.surroundings.start}", "item_position % 64"
+    halves = f"array(shiftleft(confirmed, {shift}), shiftright(confirmed DIV 2, 63 - {shift}))"
+    blocks = hits.selectExpr("*", f"posexplode({halves}) AS (half, bits)").selectExpr(
+        *pair,
+        "item_position DIV 64 + half AS block",
+        "bits",
+        f"{origin} + bit_count(~confirmed & (confirmed - 1)) AS first_token",
+        f"{origin} + length(bin(confirmed)) - 1 AS last_token",
+    )
+    span = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
+    return (
+        blocks.where("bits != 0")
+        .groupBy(*pair, "block")
+        .agg(F.bit_or("bits").alias("bits"), *span)
+        .groupBy(*pair)
+        .agg(F.sum(F.bit_count("bits")).alias("matched_tokens"), *span)
+    )
 
 
 def find_overlaps(
@@ -149,13 +172,7 @@ def find_overlaps(
     doc_seeds = checkpoint(doc_seeds, "corpus-seeds")
     hits = salted_join(doc_seeds, item_seeds, "seed", hot_keys(doc_seeds, "seed"))
     return (
-        _confirmed_tokens(hits, seeds)
-        .groupBy(*KEY, "item_id", "item_hash", "item_size")
-        .agg(
-            F.expr("count(DISTINCT item_position + step) AS matched_tokens"),
-            F.expr("min(position + step) AS first_token"),
-            F.expr("max(position + step) AS last_token"),
-        )
+        _merged(_confirmed_hits(hits, seeds), seeds)
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_size"))
         .drop("item_hash", "item_size")
     )

@@ -57,6 +57,15 @@ def test_overlaps_are_those_of_a_comparison_of_all_windows(
     assert in_order(found, *columns) == expected
 
 
+def test_coverage_is_exact_wherever_an_excerpt_lies_in_a_long_item(spark):
+    item = prose(1, 200)
+    excerpts = [(n, " ".join(["a", "b", *item[n : n + 13 + n % 70]])) for n in range(115)]
+    found = find_overlaps(documents(spark, excerpts), benchmark(spark, [(1, " ".join(item))]))
+    assert in_order(found, "doc_id", "coverage", "first_token", "last_token") == [
+        (n, (13 + n % 70) / 200, 2, 14 + n % 70) for n in range(115)
+    ]
+
+
 def test_odd_rows_are_judged_by_their_text(spark, either_plan):
     item = sentence(1)
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, "")])
