@@ -45,19 +45,21 @@ def _tidy(log: DataFrame) -> DataFrame:
         *(F.col(name).cast(kind).alias(name) for name, kind in MESSAGE.items())
     )
     needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
+    call = F.col("role") == CALL
     return typed.withColumns(
         {
             "turn": F.coalesce("turn", F.lit(_LAST_TURN)),
             "role": F.coalesce("role", F.lit("unknown")),
             "text": F.coalesce("text", F.lit("")),
-            "depends_on": F.when(F.array_size(needs) > 0, needs),
+            "tool": F.when(call, F.col("tool")),
+            "depends_on": F.when(call & (F.array_size(needs) > 0), needs),
         }
-    ).distinct()
+    )
 
 
 def _links(messages: DataFrame) -> DataFrame:
     """For each call id: its tool and place, its numbers of calls and results, and broken needs."""
-    named = messages.where("call_id IS NOT NULL").withColumn("call", _call_key())
+    named = messages.where("call_id IS NOT NULL")
     requests = named.where(F.col("role") == CALL)
     calls = requests.groupBy("call").agg(
         F.min(F.struct("turn", "tool")).alias("first"), F.count("*").alias("n_calls")
@@ -106,28 +108,17 @@ def _canonical(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def link_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per message: conv_id, a sortable ``order``, its ``json`` and its ``problems``.
-
-    ``tools`` has the JSON Schema of each tool's arguments. Messages follow their turns, but a call
-    comes after the results of the calls it depends on, and a result directly after its call and
-    the other calls of the same step. The JSON has sorted keys at every depth, no white space and
-    no trailing zeros in decimals.
-
-    No message is dropped for a fault; see ``_problems`` for what is reported. A cycle is reported
-    at the call that had to go first, and malformed arguments become the call's ``content``.
-    Repeated rows count once. Ties go to plain messages, then by call id and content. A null turn
-    comes last, a null role is "unknown", a null text is empty, and rows without a conv_id form one
-    conversation. The three tool columns may be absent.
-    """
-    messages = checkpoint(_tidy(log), "messages")
+def _serialised(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """``link_messages``, except that plain messages are not shuffled and so keep their repeats."""
+    messages = _tidy(log).withColumn("content", F.xxhash64("turn", "role", "text"))
     role, text, call = F.col("role"), F.col("text"), F.col("role") == CALL
     plain = messages.where(~role.isin(CALL, RESULT)).select(
-        "conv_id", "turn", _canonical(role=role, content=text).alias("json")
+        "conv_id", "turn", "content", _canonical(role=role, content=text).alias("json")
     )
-    tool_messages = messages.where(role.isin(CALL, RESULT)).withColumn("call", _call_key())
+    tool_messages = checkpoint(messages.where(role.isin(CALL, RESULT)).distinct(), "tool-messages")
+    tool_messages = tool_messages.withColumn("call", _call_key())
     linked = computed_once(
-        tool_messages.join(_links(messages).hint("shuffle_hash"), "call", "left"),
+        tool_messages.join(_links(tool_messages).hint("shuffle_hash"), "call", "left"),
         arguments=F.when(call, F.try_parse_json(text)),
     )
     json = _canonical(
@@ -143,26 +134,45 @@ def link_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.coalesce("place.turn", "turn").alias("turn"),
         (2 * F.zeroifnull("place.depth") + F.when(call, 1).otherwise(2)).alias("step"),
         "call_id",
+        "content",
         json.alias("json"),
         _problems(tools).alias("problems"),
     )
     return stack([plain, linked]).selectExpr(
         "conv_id",
-        "struct(turn, zeroifnull(step) AS step, call_id, xxhash64(json) AS content) AS order",
+        "struct(turn, zeroifnull(step) AS step, call_id, content) AS order",
         "json",
         "coalesce(problems, array()) AS problems",
     )
 
 
-def _with_parts(messages: DataFrame, part_messages: int) -> DataFrame:
+def link_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """One row per message: conv_id, a sortable ``order``, its ``json`` and its ``problems``.
+
+    ``tools`` has the JSON Schema of each tool's arguments. Messages follow their turns, but a call
+    comes after the results of the calls it depends on, and a result directly after its call and
+    the other calls of the same step. The JSON has sorted keys at every depth, no white space and
+    no trailing zeros in decimals.
+
+    No message is dropped for a fault; see ``_problems`` for what is reported. A cycle is reported
+    at the call that had to go first, and malformed arguments become the call's ``content``.
+    Repeated rows count once. Ties go to plain messages, then by call id and content. A null turn
+    comes last, a null role is "unknown", a null text is empty, and rows without a conv_id form one
+    conversation. The three tool columns may be absent.
+    """
+    return _serialised(log, tools).distinct()
+
+
+def _with_parts(messages: DataFrame, log: DataFrame, part_messages: int) -> DataFrame:
     """Add ``part``. Long conversations are numbered range by range, never in one task."""
-    messages = messages.withColumn("chat", F.struct("conv_id"))
-    sizes = messages.groupBy("chat").count()
+    chat = F.struct("conv_id").alias("chat")
+    sizes = _tidy(log).groupBy(chat).count()
     long_chats = checkpoint(sizes.where(F.col("count") > part_messages), "long-chats")
     if long_chats.isEmpty():
         return messages.withColumn("part", F.lit(0))
+    messages = checkpoint(messages, "linked-messages").select("*", chat)
     short = messages.join(long_chats, "chat", "left_anti").withColumn("part", F.lit(0))
-    long = messages.join(long_chats, "chat", "left_semi").withColumn("n", F.lit(1))
+    long = messages.join(long_chats, "chat", "left_semi").distinct().withColumn("n", F.lit(1))
     numbered = running_totals(long, [], F.struct("chat", "order"), ["n"])
     firsts = checkpoint(numbered.groupBy("chat").agg(F.min("running_n").alias("first")), "firsts")
     part = F.expr(f"int((running_n - first) DIV {part_messages})").alias("part")
@@ -175,13 +185,16 @@ def format_chats(
     """``link_messages``, gathered: conv_id, part, n_messages, valid, problems and ``json``.
 
     The JSON is {"messages":[...]}. A conversation of more than ``part_messages`` goes on in further
-    parts, numbered from 0, so that no row or task has to hold all of it.
+    parts, numbered from 0, so that no row or task has to hold all of it. In shorter ones, the plain
+    messages cross a single shuffle.
+
+    Texts of any length are kept whole, other columns are ignored, and an empty log gives no rows.
     """
-    messages = checkpoint(link_messages(log, tools), "linked-messages")
+    messages = F.array_distinct(F.collect_list(F.struct("order", "json", "problems")))
     gathered = (
-        _with_parts(messages, part_messages)
+        _with_parts(_serialised(log, tools), log, part_messages)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "json", "problems"))).alias("messages"))
+        .agg(F.sort_array(messages).alias("messages"))
         .withColumn("problems", F.sort_array(F.array_distinct(F.flatten("messages.problems"))))
     )
     return gathered.selectExpr(

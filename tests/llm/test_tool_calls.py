@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areascore.frames import small_frame
 from areascore.llm.json_schema import violations
-from areascore.llm.tool_calls import CALL, MESSAGE, RESULT, format_chats
+from areascore.llm.tool_calls import CALL, MESSAGE, RESULT, format_chats, link_messages
 from tests.llm.support import in_order, sentence, with_clashing_columns
 
 TOOLS = {"any": {}, "count": {"properties": {"n": {"type": "integer"}}, "required": ["n"]}}
@@ -91,6 +91,13 @@ def test_odd_rows_and_logs_without_tool_columns(spark):
     assert format_chats(log(spark, []), TOOLS).isEmpty()
 
 
+def test_repeats_count_once_however_many_there_are(spark):
+    rows = [(1, 1, "user", "again")] * 50 + answered(1, 2, "a") * 50 + [(2, 1, "user", "twice")] * 2
+    chats = format_chats(log(spark, rows), TOOLS, part_messages=8)
+    assert in_order(chats, "conv_id", "part", "n_messages") == [(1, 0, 3), (2, 0, 1)]
+    assert in_order(link_messages(log(spark, rows), TOOLS), "problems") == [([],)] * 4
+
+
 def test_schemas_are_checked_at_every_depth(spark):
     stop = {"properties": {"city": {"type": "string", "minLength": 2, "pattern": "^[A-Z]"}}}
     schema = {
