@@ -152,7 +152,9 @@ def find_overlaps(
     The corpus is read once, whatever the size of the benchmark. Only seeds that pass a Bloom filter
     are shuffled, each with the few tokens around it, and the join is salted for frequent seeds.
 
-    Repeated rows of either table count once. Null ids are reported as null.
+    Repeated rows of either table count once. Null ids are reported as null. Texts of any length are
+    searched whole, other columns are ignored, and a null or empty text or an empty table has no
+    overlaps. All overlapping items are reported, so there are no ties to break.
     """
     items = benchmark.select("item_id", _tokens(whole_text()).alias("tokens")).distinct()
     items = computed_once(items, item_hash=F.xxhash64("tokens"))

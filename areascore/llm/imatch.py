@@ -112,6 +112,9 @@ def with_fingerprint(
     Signatures of different subsets differ, so an equi-join on them finds similar texts. The
     fingerprint depends on the text alone, and all texts without terms have the same one.
 
+    A null text counts as empty and a long one is read whole. Every row stays, with its other
+    columns, be it repeated or without an id; an empty table stays empty.
+
     A lexicon too large to broadcast is joined to the terms of the distinct texts instead.
     """
     content = whole_text(text)

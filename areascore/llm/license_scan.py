@@ -143,7 +143,8 @@ def scan_licenses(
     aligned one stays; ties go to the shorter template, then to the earlier.
 
     There is no shuffle. Each row is scanned on its own, so repeated rows repeat their matches and a
-    null doc_id stays null. Documents without a match, empty ones among them, have no row.
+    null doc_id stays null. Documents without a match, null and empty texts among them, have no row.
+    Texts of any length are scanned whole, other columns are ignored, and no rows give no rows.
     """
     scan = partial(_scan, index=TemplateIndex(templates, min_coverage))
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(scan, from_arrow_schema(MATCHES))

@@ -82,7 +82,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     position, and streamed.
 
     Rows that share a doc_id count as one document and have a bitmap per distinct text. Rows
-    without an id take no part. A null or empty text is one empty line.
+    without an id take no part. A null or empty text is one empty line, a long one is split whole,
+    other columns are ignored, and an empty table gives no bitmaps.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     marked = texts.mapInArrow(partial(_mark_locally, min_chars=min_chars), _MARKED)

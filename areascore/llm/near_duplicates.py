@@ -175,7 +175,8 @@ def near_duplicate_groups(
     similarity of 0.8 and 1e-11 at 0.9, with the default forest.
 
     Of ``n_rows`` rows that share a doc_id, the text with the smallest hash stands for the document.
-    Rows without an id take no part.
+    Rows without an id take no part. A null text has no words, a long one is shingled whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     sketches = texts.mapInArrow(

@@ -304,6 +304,8 @@ class NgramModel:
 
         ``score`` is the text's log10 probability, ``base_score`` that under the unigrams alone. An
         empty text is just its end. Rows that share a doc_id, or lack one, add up as its parts.
+        A null text counts as empty, a long one is scored whole, other columns are ignored, and an
+        empty table gives no rows.
         """
         tasks, loads = shuffle_partitions(docs), self._loads()
         route = partial(_route_lookups, ids=self.ids, loads=loads, tasks=tasks)

@@ -77,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, plan: Evolution = Evolution())
     """Add a ``sequence_id`` and a gapless ``offset`` to the rows of ``cut_into_pieces``.
 
     Only PIECE_KEY and ``length`` are read. Other columns travel along, so drop ``ids`` first and
-    join them back with ``assemble_sequences``. Repeated rows are packed once.
+    join them back with ``assemble_sequences``. Repeated rows are packed once, a null doc_id is an
+    id like any other, columns with the two new names are replaced, and no pieces give no rows.
 
     Pools are drawn by hash, so each has the lengths of the whole corpus in small and no source or
     group of copies can overload one. A pool's result is never worse than best fit decreasing. Ties

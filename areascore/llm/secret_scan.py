@@ -156,7 +156,11 @@ def scan_secrets(
     """A verdict on each of ``find_candidates``, without the candidate itself.
 
     Returns doc_id, path, the span ``start:end`` in code points, its ``kind``, the forest's
-    ``probability`` and ``is_secret``. Documents without candidates have no row.
+    ``probability`` and ``is_secret``. Documents without candidates have no row, and so neither
+    have null or empty texts nor an empty table. A probability equal to the threshold is a secret.
+
+    Texts of any length are scanned whole. Repeated rows count once, a null id or path stays null,
+    and other columns are ignored.
     """
     described = computed_once(find_candidates(docs, path), **features())
     judged = computed_once(described, probability=secret_filter.sql)

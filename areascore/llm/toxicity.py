@@ -224,7 +224,8 @@ def fit_chain(
 def probabilities(chain: ClassifierChain) -> Column:
     """A struct with the probability of each category for the row's whole ``text``.
 
-    Every row is judged by its text alone. A null or empty text has no cues.
+    Every row is judged by its text alone, however long, so repeated rows score alike and neither
+    ids nor other columns matter. A null or empty text has no cues.
     """
     fields = ", ".join(f"`{category}` double" for category in chain.categories)
     return _text_function(chain.predict, f"struct<{fields}>")
@@ -233,5 +234,8 @@ def probabilities(chain: ClassifierChain) -> Column:
 def drop_toxic(
     docs: DataFrame, chain: ClassifierChain, category: str, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs`` whose probability of ``category`` is below the threshold."""
+    """The rows of ``docs`` whose probability of ``category`` is below the threshold.
+
+    A row exactly at the threshold goes. All columns are handed on, and an empty table stays empty.
+    """
     return docs.where(probabilities(chain)[category] < threshold)
