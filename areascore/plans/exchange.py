@@ -13,7 +13,7 @@ from areascore.sources import schemas
 from areascore.sources.csv_files import MISSING_VALUE_WORDS, read_csv
 from areascore.sources.tables import Tables
 
-FORMATS = ("csv", "geojson", "geojson-lines")
+FORMATS = ("csv", "csv-lines", "geojson", "geojson-lines")
 
 
 def import_table(
@@ -30,19 +30,20 @@ def import_table(
 
     ``source_names`` maps declared columns to their names in the delivery, where those differ. A
     layer is stored with the system that its files declare, else ``crs``, else as degrees. An
-    existing table is never replaced.
+    existing table is never replaced. The formats ending in "-lines" have one record per line, and
+    their files are split among tasks; in the others a task reads a whole file.
     """
     tables = Tables(spark, input_dir)
     declared = schemas.declared(table)
     names = {name: (source_names or {}).get(name, name) for name in declared.names}
     columns = {f.name: f"`{names[f.name]}` {f.dataType.simpleString()}" for f in declared}
     schema = ", ".join(columns.values())
+    lines = file_format.endswith("-lines")
     match file_format:
-        case "csv":
-            rows = read_csv(spark, source, schema)
+        case "csv" | "csv-lines":
+            rows = read_csv(spark, source, schema, lines=lines)
         case "geojson" | "geojson-lines":
             properties = ", ".join(column for name, column in columns.items() if name != "geom")
-            lines = file_format != "geojson"
             rows = read_declared_layer(tables, source, properties, crs, lines=lines)
         case _:
             raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")

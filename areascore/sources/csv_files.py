@@ -35,13 +35,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, missing_words: Sequence[str] = ("",)
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    missing_words: Sequence[str] = ("",),
+    *,
+    lines: bool = False,
 ) -> DataFrame:
     """Load CSV files, failing on a wrong header or a malformed row.
 
     A field without any content is null, and so is a text that is exactly one of ``missing_words``.
+    ``lines`` says that no field holds a line break, so that many tasks can share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(
+        **_DIALECT, multiLine=not lines, enforceSchema=False, mode="FAILFAST"
+    )
     if "" not in missing_words:
         # Spark reads a quoted empty text as null, unless it is given another word for null.
         reader = reader.option("nullValue", uuid.uuid4().hex)

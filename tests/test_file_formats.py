@@ -8,6 +8,8 @@ import random
 import pytest
 
 from areascore.frames import small_frame
+from areascore.plans.exchange import import_table
+from areascore.session import overriding
 from areascore.sources import bundles, geojson, schemas
 from areascore.sources.commuting_codes import load_commuting_codes
 from areascore.sources.csv_files import read_csv, write_csv
@@ -40,6 +42,22 @@ def test_csv_keeps_any_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
 
 
+def test_one_csv_file_of_single_lines_is_imported_by_many_tasks(spark, tmp_path):
+    rows = [(f"{n:011}", f"a,{n}", n / 2) for n in range(500)]
+    source = tmp_path / "codes.csv"
+    source.write_text("geoid,ruca,ruca2010\n" + "".join(f'{a},"{b}",{c}\n' for a, b, c in rows))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        imported = import_table(spark, str(tmp_path), "ruca_codes", str(source), "csv-lines")
+    assert len(imported.inputFiles()) > 4
+    assert sorted(imported.collect()) == rows
+
+
+def test_a_line_break_in_a_file_of_single_lines_is_refused(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), "id string, note string", lines=True).collect()
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("ruca,geoid,ruca2010\n1,2,3\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
