@@ -9,11 +9,17 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Keywords that hold one schema, and those that hold a list of them.
+_NESTED = ("items", "additionalProperties", "not")
+_COMBINED = ("allOf", "anyOf", "oneOf")
 KEYWORDS = frozenset(
-    "type enum minimum maximum minLength maxLength pattern items minItems maxItems "
-    "properties required additionalProperties".split()
+    "type enum const minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength pattern "
+    "minItems maxItems uniqueItems minProperties maxProperties properties required $ref".split()
+).union(_NESTED, _COMBINED)
+ANNOTATIONS = frozenset(
+    "$schema $comment $defs definitions title description default examples format "
+    "deprecated readOnly writeOnly".split()
 )
-ANNOTATIONS = frozenset("$schema title description default examples format".split())
 # How the JSON text of each type begins.
 _OPENINGS = {
     "object": r"^\{",
@@ -24,7 +30,42 @@ _OPENINGS = {
     "number": r"^[-\d]",
 }
 
-Schema = Mapping[str, Any]
+Schema = Mapping[str, Any] | bool
+
+
+def _referred(root: Schema, reference: str) -> Schema:
+    document, *steps = reference.split("/")
+    if document != "#":
+        raise ValueError(f"cannot follow {reference} out of its schema")
+    target = root
+    for step in steps:
+        name = step.replace("~1", "/").replace("~0", "~")
+        if not isinstance(target, Mapping) or name not in target:
+            raise ValueError(f"{reference} is not defined")
+        target = target[name]
+    return target
+
+
+def _inlined(schema: Schema, root: Schema, followed: tuple[str, ...] = ()) -> Schema:
+    """The same schema with every $ref written out, as one more member of allOf."""
+    if isinstance(schema, bool):
+        return schema
+    if unknown := set(schema) - KEYWORDS - ANNOTATIONS:
+        raise ValueError(f"cannot check {sorted(unknown)}")
+    inlined = dict(schema)
+    for keyword, held in schema.items():
+        if keyword in _NESTED:
+            inlined[keyword] = _inlined(held, root, followed)
+        elif keyword in _COMBINED:
+            inlined[keyword] = [_inlined(part, root, followed) for part in held]
+        elif keyword == "properties":
+            inlined[keyword] = {name: _inlined(held[name], root, followed) for name in held}
+    if reference := inlined.pop("$ref", None):
+        if reference in followed:
+            raise ValueError(f"cannot check {reference}, which refers to itself")
+        target = _inlined(_referred(root, reference), root, (*followed, reference))
+        inlined["allOf"] = [target, *inlined.get("allOf", ())]
+    return inlined
 
 
 def _has_type(value: Column, name: str) -> Column:
@@ -38,54 +79,102 @@ def _as(value: Column, json_type: str, sql_type: str) -> Column:
     return F.when(_has_type(value, json_type), value.try_cast(sql_type))
 
 
-def _broken_rules(value: Column, schema: Schema) -> Iterator[tuple[Column, str]]:
-    if "type" in schema:
-        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        fitting = F.array(*(_has_type(value, name) for name in types))
-        yield ~F.array_contains(fitting, True), f"not of type {' or '.join(types)}"
-    if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in schema["enum"]]
-        yield ~F.to_json(value).isin(allowed), "not an allowed value"
-    text = _as(value, "string", "string")
-    if "pattern" in schema:
-        yield ~text.rlike(schema["pattern"]), "does not match the pattern"
+def _is_among(value: Column, allowed: list) -> Column:
+    texts = [F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in allowed]
+    return F.to_json(value).isin(texts)
+
+
+def _fitting(value: Column, schemas: list[Schema]) -> Column:
+    """How many of the schemas the value satisfies."""
+    fits = (F.array_size(_messages(value, schema, "")) == 0 for schema in schemas)
+    return sum((fit.cast("int") for fit in fits), F.lit(0))
+
+
+def _broken_bounds(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[Column, str]]:
+    number, fields = _as(value, "number", "double"), _as(value, "object", "map<string, variant>")
     measures = {
-        ("minimum", "maximum"): _as(value, "number", "double"),
-        ("minLength", "maxLength"): F.length(text),
+        ("minimum", "maximum"): number,
+        ("minLength", "maxLength"): F.length(_as(value, "string", "string")),
         ("minItems", "maxItems"): F.array_size(_as(value, "array", "array<variant>")),
+        ("minProperties", "maxProperties"): F.array_size(F.map_keys(fields)),
     }
     for (least, most), measure in measures.items():
         if least in schema:
             yield measure < schema[least], f"below {least} {schema[least]}"
         if most in schema:
             yield measure > schema[most], f"above {most} {schema[most]}"
+    if (bound := schema.get("exclusiveMinimum")) is not None:
+        yield number <= bound, f"not above {bound}"
+    if (bound := schema.get("exclusiveMaximum")) is not None:
+        yield number >= bound, f"not below {bound}"
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
-    """An array of messages such as "$.limit: above maximum 10"; empty for a valid or absent value.
+def _broken_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[Column, str]]:
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        fitting = F.array(*(_has_type(value, name) for name in types))
+        yield ~F.array_contains(fitting, True), f"not of type {' or '.join(types)}"
+    if "enum" in schema:
+        yield ~_is_among(value, schema["enum"]), "not an allowed value"
+    if "const" in schema:
+        yield ~_is_among(value, [schema["const"]]), "not the allowed value"
+    if "pattern" in schema:
+        yield ~_as(value, "string", "string").rlike(schema["pattern"]), "does not match the pattern"
+    yield from _broken_bounds(value, schema)
+    if schema.get("uniqueItems"):
+        texts = F.transform(_as(value, "array", "array<variant>"), lambda item: F.to_json(item))
+        yield F.array_size(F.array_distinct(texts)) < F.array_size(texts), "has repeated items"
+    if "anyOf" in schema:
+        yield _fitting(value, schema["anyOf"]) == 0, "fits no alternative"
+    if "oneOf" in schema:
+        yield _fitting(value, schema["oneOf"]) != 1, "does not fit exactly one alternative"
+    if "not" in schema:
+        yield _fitting(value, [schema["not"]]) == 1, "fits an excluded schema"
 
-    A schema with a keyword beyond KEYWORDS and ANNOTATIONS is refused rather than half checked.
-    """
-    others = schema.get("additionalProperties", True)
-    if (unknown := set(schema) - KEYWORDS - ANNOTATIONS) or not isinstance(others, bool):
-        raise ValueError(f"cannot check {sorted(unknown) or 'additionalProperties'} at {path}")
-    nothing = F.array().cast("array<string>")
-    found = [
-        F.when(broken, F.array(F.lit(f"{path}: {message}")))
-        for broken, message in _broken_rules(value, schema)
-    ]
+
+def _messages_of_parts(value: Column, schema: Mapping[str, Any], path: str) -> Iterator[Column]:
     fields, properties = _as(value, "object", "map<string, variant>"), schema.get("properties", {})
     for name in schema.get("required", ()):
-        absent = ~F.map_contains_key(fields, name)
-        found.append(F.when(absent, F.array(F.lit(f"{path}.{name}: missing"))))
-    found += [violations(fields[name], part, f"{path}.{name}") for name, part in properties.items()]
-    if not others:
-        extra = F.filter(F.map_keys(fields), lambda name: ~name.isin(list(properties)))
+        yield F.when(~F.map_contains_key(fields, name), F.array(F.lit(f"{path}.{name}: missing")))
+    for name, part in properties.items():
+        yield _messages(fields[name], part, f"{path}.{name}")
+    others = schema.get("additionalProperties", True)
+    extra = F.map_filter(fields, lambda name, _: ~name.isin(list(properties)))
+    if others is False:
         prefix, suffix = F.lit(f"{path}."), F.lit(": not allowed")
-        found.append(F.transform(extra, lambda name: F.concat(prefix, name, suffix)))
+        yield F.transform(F.map_keys(extra), lambda name: F.concat(prefix, name, suffix))
+    elif others is not True:
+        yield _messages_of_each(F.map_values(extra), others, f"{path}.*")
     if "items" in schema:
-        items = _as(value, "array", "array<variant>")
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.array_distinct(F.flatten(each)))
+        yield _messages_of_each(_as(value, "array", "array<variant>"), schema["items"], f"{path}[]")
+    for part in schema.get("allOf", ()):
+        yield _messages(value, part, path)
+
+
+def _messages_of_each(values: Column, schema: Schema, path: str) -> Column:
+    each = F.transform(values, lambda value: _messages(value, schema, path))
+    return F.array_distinct(F.flatten(each))
+
+
+def _messages(value: Column, schema: Schema, path: str) -> Column:
+    nothing = F.array().cast("array<string>")
+    if isinstance(schema, bool):
+        found = [] if schema else [F.array(F.lit(f"{path}: not allowed"))]
+    else:
+        found = [
+            F.when(broken, F.array(F.lit(f"{path}: {message}")))
+            for broken, message in _broken_rules(value, schema)
+        ]
+        found += _messages_of_parts(value, schema, path)
     together = F.concat(nothing, *(F.coalesce(part, nothing) for part in found))
     return F.when(value.isNull(), nothing).otherwise(together)
+
+
+def violations(value: Column, schema: Schema) -> Column:
+    """An array of messages such as "$.limit: above maximum 10"; empty for a valid or absent value.
+
+    A $ref may point to any named part of the same schema, as generated schemas do with $defs. A
+    schema is refused rather than half checked if it has a keyword beyond KEYWORDS and ANNOTATIONS
+    or a $ref that is recursive or leads elsewhere.
+    """
+    return _messages(value, _inlined(schema, schema), "$")

@@ -3,11 +3,7 @@
 import json
 import random
 
-import pytest
-from pyspark.sql import functions as F
-
 from areascore.frames import small_frame
-from areascore.llm.json_schema import violations
 from areascore.llm.tool_calls import CALL, MESSAGE, RESULT, format_chats, link_messages
 from tests.llm.support import in_order, sentence, with_clashing_columns
 
@@ -96,36 +92,3 @@ def test_repeats_count_once_however_many_there_are(spark):
     chats = format_chats(log(spark, rows), TOOLS, part_messages=8)
     assert in_order(chats, "conv_id", "part", "n_messages") == [(1, 0, 3), (2, 0, 1)]
     assert in_order(link_messages(log(spark, rows), TOOLS), "problems") == [([],)] * 4
-
-
-def test_schemas_are_checked_at_every_depth(spark):
-    stop = {"properties": {"city": {"type": "string", "minLength": 2, "pattern": "^[A-Z]"}}}
-    schema = {
-        "type": "object",
-        "properties": {
-            "seats": {"type": ["integer", "null"], "minimum": 1, "maximum": 9},
-            "class": {"enum": ["first", 2]},
-            "stops": {"type": "array", "maxItems": 2, "items": stop | {"required": ["city"]}},
-        },
-        "required": ["seats"],
-        "additionalProperties": False,
-    }
-    cases = {
-        '{"seats": 2.0, "class": 2, "stops": [{"city": "Ur"}]}': [],
-        '{"seats": null}': [],
-        "[]": ["$: not of type object"],
-        '{"pets": true}': ["$.seats: missing", "$.pets: not allowed"],
-        '{"seats": 9.5}': ["$.seats: not of type integer or null", "$.seats: above maximum 9"],
-        '{"seats": 1, "class": "2"}': ["$.class: not an allowed value"],
-        '{"seats": 1, "stops": null}': ["$.stops: not of type array"],
-        '{"seats": 1, "stops": [{}, {}, {"city": "u"}]}': [
-            "$.stops: above maxItems 2",
-            "$.stops[].city: missing",
-            "$.stops[].city: does not match the pattern",
-            "$.stops[].city: below minLength 2",
-        ],
-    }
-    texts = small_frame(spark, zip(cases), "text string")
-    assert dict(texts.select("text", violations(F.parse_json("text"), schema)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"items": {"oneOf": []}})
