@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from areascore.frames import stack
 from areascore.models.boosting import Boosted, BoostingSettings, boost
+from areascore.models.encoding import Encoding
 from areascore.models.forest import Forest, ForestLearner, ForestSettings
 from areascore.operators.features import FeatureSet
 from areascore.operators.isotonic import Curves
@@ -36,6 +37,9 @@ class Classifier(Protocol):
         """Store the model's own files; callers use ``save_classifier``."""
 
 
+Fit = Callable[[Mapping[str, float]], Classifier]
+
+
 @dataclass(frozen=True)
 class Calibrated:
     """A classifier whose probabilities go through isotonic curves.
@@ -91,8 +95,11 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 
 
 def prepare_learner(
-    learner: str, train: DataFrame, features: FeatureSet, validation: DataFrame | None = None
-) -> Callable[[Mapping[str, float]], Classifier]:
+    learner: str,
+    train: DataFrame,
+    features: FeatureSet | Encoding,
+    validation: DataFrame | None = None,
+) -> Fit:
     """A function that fits the learner with given settings.
 
     Only boosting looks at ``validation``, to stop early.
@@ -105,14 +112,27 @@ def prepare_learner(
     raise ValueError(f"unknown learner {learner!r}; choose one of {', '.join(LEARNERS)}")
 
 
+def prepare_folds(
+    learner: str, rows: DataFrame, features: FeatureSet, folds: Sequence[int]
+) -> list[Fit]:
+    """``prepare_learner`` with each ``fold`` held out in turn; one aggregation serves them all."""
+    held_out = [F.col("fold") == fold for fold in folds]
+    encodings = Encoding.fit_each(rows, features, [~held for held in held_out])
+    preparations = (
+        partial(prepare_learner, learner, rows.where(~held), encoding, rows.where(held))
+        for held, encoding in zip(held_out, encodings, strict=True)
+    )
+    return concurrently(rows.sparkSession, *preparations)
+
+
 def predict_out_of_fold(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """Predict each ``fold`` with a forest fitted on the others; null if there are no others."""
     folds = sorted(fold for (fold,) in rows.select("fold").distinct().collect())
     if len(folds) < 2:
         return rows.selectExpr("*", "NULL::array<double> AS probs", "NULL::int AS predicted")
-
-    def predict(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        return ForestLearner(rows.where(~held_out), features).fit().predict(rows.where(held_out))
-
-    return stack(concurrently(rows.sparkSession, *(partial(predict, fold) for fold in folds)))
+    fits = prepare_folds("forest", rows, features, folds)
+    forests = concurrently(rows.sparkSession, *(partial(fit, {}) for fit in fits))
+    return stack(
+        forest.predict(rows.where(F.col("fold") == fold))
+        for fold, forest in zip(folds, forests, strict=True)
+    )

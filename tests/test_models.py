@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from areascore.frames import small_frame
 from areascore.models import boosted_trees, boosting, search
@@ -16,6 +17,7 @@ from areascore.models.classifiers import (
     prepare_learner,
     save_classifier,
 )
+from areascore.models.encoding import Encoding
 from areascore.models.forest import ForestLearner, ForestSettings
 from areascore.operators import joins
 from areascore.operators.features import FeatureSet
@@ -66,6 +68,22 @@ def test_missing_numbers_and_unseen_categories_are_accepted(spark, model):
     assert [row.predicted for row in predicted] == [5, 3, 1]
 
 
+def test_encodings_fitted_together_know_only_their_own_rows(spark):
+    gaps = {"age": F.expr("if(propid % 7 = 0, NULL, age)"), "roof": F.expr("nullif(roof, 'nan')")}
+    rows = _homes(spark, 300, 4).withColumns(gaps)
+    subsets = [F.col("propid") % 3 != 0, F.col("propid") % 3 != 1, F.col("age") > 95]
+    for subset, encoding in zip(subsets, Encoding.fit_each(rows, FEATURES, subsets), strict=True):
+        own = rows.where(subset).toPandas()
+        assert encoding.class_counts == own.label.value_counts().to_dict()
+        assert encoding.typical == pytest.approx(own[["age", "noise", "label"]].mean().to_dict())
+        roofs = own.fillna({"roof": ""}).groupby("roof").label
+        tallies = encoding.categories.selectExpr("nvl(value, '')", "counts[5]", "label_sums[5]")
+        assert sorted(tallies.collect()) == [(roof, len(of), of.sum()) for roof, of in roofs]
+        assert encoding.category_count == roofs.ngroups
+    with pytest.raises(ValueError, match="no training rows"):
+        Encoding.fit_each(rows, FEATURES, [F.lit(True), F.col("propid") < 0])
+
+
 def test_a_reloaded_model_predicts_the_same(spark, model, tmp_path):
     save_classifier(spark, model, str(tmp_path))
     reloaded, rows = load_classifier(spark, str(tmp_path)), _homes(spark, 100, 3)
