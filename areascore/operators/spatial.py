@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from areascore.sources.storage import materialize
 EDGES_PER_CHAIN = 16
 # An edge through the point outweighs any number of crossings, which count 1 each.
 ON_BORDER = 1 << 32
+# So many digits of an id fit into a bigint together with their number.
+ID_DIGITS = 17
 
 # An edge is measured from its lower end, so the two shapes that share it never disagree.
 _CROSSING = f"""CASE
@@ -78,6 +81,20 @@ def _ray_index(layers: Mapping[int, DataFrame]) -> TileIndex:
     return TileIndex.build(reach)
 
 
+def _id_in(layer_no: int) -> str:
+    return f"if(layer_no = {layer_no}, area_id, NULL)"
+
+
+def _smallest_digits(text: str) -> str:
+    """``min`` of strings of digits, taken over integers in the same order.
+
+    Spark has to sort all rows to aggregate text, but aggregates integers in a hash table.
+    """
+    lengths = ID_DIGITS + 1
+    code = f"min(bigint(rpad({text}, {ID_DIGITS}, '0')) * {lengths} + length({text}))"
+    return f"left(lpad(string({code} DIV {lengths}), {ID_DIGITS}, '0'), int({code} % {lengths}))"
+
+
 @dataclass(frozen=True)
 class ShapeIndex:
     """Polygon layers, ready to be matched against points in ``lon`` and ``lat``.
@@ -136,7 +153,9 @@ class ShapeIndex:
         self, records: DataFrame, key: str, density: DataFrame | None = None
     ) -> DataFrame:
         """The key of each record that some shape covers, with the smallest such id per layer."""
-        return self._per_record(records, key, "min", density)
+        ids = map(_id_in, range(len(self.layers)))
+        smallest = [_smallest_digits(text) if self._digit_ids else f"min({text})" for text in ids]
+        return self._per_record(records, key, smallest, density)
 
     def attach_first(
         self, records: DataFrame, key: str, density: DataFrame | None = None
@@ -153,7 +172,8 @@ class ShapeIndex:
         self, records: DataFrame, key: str, density: DataFrame | None = None
     ) -> DataFrame:
         """Add, under each layer's id column, an array with the ids of all covering shapes."""
-        covering = self._per_record(records, key, "collect_list", density)
+        lists = [f"collect_list({_id_in(number)})" for number in range(len(self.layers))]
+        covering = self._per_record(records, key, lists, density)
         or_empty = {area: F.coalesce(area, F.array()) for area in covering.drop(key).columns}
         return joins.merge_join(records, covering, key, "left").withColumns(or_empty)
 
@@ -187,13 +207,20 @@ class ShapeIndex:
             found = joins.salted_join(stored, areas, "_areas", joins.hot_keys(stored, "_areas"))
         return found.select(*ids.drop(*columns).columns, *columns)
 
+    @cached_property
+    def _digit_ids(self) -> bool:
+        """Whether all ids are short strings of digits, as those of census and postal areas are."""
+        ids = stack(layer.select(layer[0].alias("id")) for layer in self.layers)
+        others = ids.where(~F.col("id").rlike(rf"\A[0-9]{{0,{ID_DIGITS}}}\z"))
+        return ids.dtypes == [("id", "string")] and others.count() == 0
+
     def _per_record(
-        self, records: DataFrame, key: str, aggregate: str, density: DataFrame | None
+        self, records: DataFrame, key: str, aggregates: Sequence[str], density: DataFrame | None
     ) -> DataFrame:
         found = self.matches(records.select(key, "lon", "lat"), borders=True, density=density)
         per_layer = (
-            F.expr(f"{aggregate}(if(layer_no = {number}, area_id, NULL)) AS {layer.columns[0]}")
-            for number, layer in enumerate(self.layers)
+            F.expr(aggregate).alias(layer.columns[0])
+            for aggregate, layer in zip(aggregates, self.layers, strict=True)
         )
         return found.groupBy(key).agg(*per_layer)
 

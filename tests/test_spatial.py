@@ -99,6 +99,18 @@ def test_layers_in_different_coordinate_systems_share_an_index(spark):
     assert [(row.area, row.zone) for row in located] == [("a", None), ("a", "b"), (None, "b")]
 
 
+@pytest.mark.parametrize("other_id", [None, "1a", "1\n", "1" * 18])
+def test_the_smallest_id_is_that_of_text_order_and_digits_need_no_sort(spark, capsys, other_id):
+    digits = ["", "0", "00", "007", "01", "1", "10", "100", "2", "9" * 16, "9" * 17]
+    ids = sorted(digits if other_id is None else [*digits, other_id])
+    nested = [(area, [[box(0, 0, n + 1, 1)]]) for n, area in enumerate(ids)]
+    points = small_frame(spark, [(n, n + 0.5, 0.5) for n in range(len(ids))], POINTS)
+    smallest = ShapeIndex.build(small_frame(spark, nested, LAYER)).smallest_ids(points, "id")
+    smallest.explain()
+    assert ("SortAggregate" in capsys.readouterr().out) == (other_id is not None)
+    assert sorted(smallest.collect()) == list(enumerate(ids))
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_slices(spark, large_layers):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, if(id % 3 = 1, NULL, id)) AS key")
     lookup = spark.range(0, 9000, 7).selectExpr("id AS key", "id * 2 AS value")
