@@ -12,13 +12,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.frames import computed_once
+from areascore.frames import computed_once, stack
 from areascore.llm.corpus import KEY, checkpoint, join_findings, keyed_texts, whole_text
-from areascore.operators.joins import hot_keys, salted_join
+from areascore.operators.joins import SLICE, hot_keys, lookup_join, salted_join
 
 # The Bloom filter of a benchmark's seeds has at most so many 64-bit words. It turns away over 95%
 # of the corpus up to 8 million seeds; beyond that more seeds reach the join, which is exact.
 FILTER_WORDS = 1 << 20
+# A seed found at more places of the benchmark is looked up by whole windows, not place by place.
+CROWDED_SEED = 256
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def _bitmap(flags: list[Column]) -> Column:
 def _confirmed_hits(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits that lie in an overlap, with a bitmap of its equal tokens: ``confirmed``."""
     places = range(len(seeds.surroundings))
-    equal = [F.col("doc_tokens")[place] == F.col("item_tokens")[place] for place in places]
+    equal = [F.get("doc_tokens", place) == F.get("item_tokens", place) for place in places]
     compared = computed_once(
         hits, equal=_bitmap(equal), present=_bitmap([pair.isNotNull() for pair in equal])
     )
@@ -114,6 +116,95 @@ def _confirmed_hits(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return confirmed.where("confirmed != 0")
 
 
+def _join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    return salted_join(rows, lookup, key, hot_keys(rows, key)).drop(SLICE)
+
+
+def _windows(rows: DataFrame, seeds: SpacedSeeds, position: str, tokens: str) -> DataFrame:
+    """Cut the surroundings of seeds into distinct windows. Those at a text's end hold nulls."""
+    shifts = list(range(len(seeds.surroundings) - seeds.window + 1))
+    shift = F.col("shift")
+    moved = {position: F.col(position) + shift, tokens: F.slice(tokens, shift + 1, seeds.window)}
+    return (
+        rows.withColumn("shift", F.explode(F.lit(shifts)))
+        .where(F.get(tokens, shift).isNotNull())
+        .withColumns(moved)
+        .drop("seed", "shift")
+        .distinct()
+    )
+
+
+def _with_window_keys(windows: DataFrame, tokens: str, masks: Column) -> DataFrame:
+    """One row with a ``key`` per distinct window and mask, which is a bitmap of ignored places."""
+    kept = F.filter(tokens, lambda _, place: F.getbit("ignored", place) == 0)
+    masked = windows.distinct().withColumn("ignored", F.explode(masks.cast("array<long>")))
+    return masked.withColumn("key", F.xxhash64("ignored", kept)).drop("ignored")
+
+
+def _crowd_hits(
+    doc_seeds: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds, every_item: bool
+) -> DataFrame:
+    """The ``_confirmed_hits`` of seeds that many items share, without trying item after item.
+
+    The windows around them are hashed under every way to place the substitutions, so only windows
+    that agree in enough tokens meet. An item shorter than the window ignores all places after it.
+    """
+    places = range(seeds.window)
+    changes = list(map(sum, combinations([1 << place for place in places], seeds.substitutions)))
+    endings = [-1 << size for size in places[min(map(len, seeds.masks)) :]]
+    size = F.size(F.array_compact("item_tokens"))
+    doc_windows = checkpoint(_windows(doc_seeds, seeds, "position", "doc_tokens"), "corpus-windows")
+    item_windows = _windows(item_seeds, seeds, "item_position", "item_tokens")
+    item_windows = item_windows.where(size == F.least("item_size", F.lit(seeds.window)))
+
+    doc_keys = _with_window_keys(
+        doc_windows.select("doc_tokens"), "doc_tokens", F.lit(changes + endings)
+    )
+    item_masks = F.when(F.col("item_size") == seeds.window, F.lit(changes))
+    item_keys = _with_window_keys(
+        item_windows.select("item_tokens", size.alias("item_size")),
+        "item_tokens",
+        item_masks.otherwise(F.expr("array(shiftleft(-1L, item_size))")),
+    )
+    if not every_item:
+        first = F.min(F.struct("item_tokens", "item_size")).alias("first")
+        item_keys = item_keys.groupBy("key").agg(first).select("key", "first.*")
+    pairs = _join(doc_keys, item_keys, "key").drop("key").distinct()
+    close = _confirmed_hits(pairs, seeds).select("doc_tokens", "item_tokens", "confirmed")
+    hits = _join(doc_windows, close, "doc_tokens")
+    if not every_item:
+        return hits
+    return _join(checkpoint(hits, "window-hits"), item_windows, "item_tokens")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, *, every_item: bool
+) -> DataFrame:
+    """The confirmed hits on ``every_item``, or else at least one per document that has any."""
+    items = benchmark.select("item_id", _tokens(whole_text()).alias("tokens")).distinct()
+    items = computed_once(items, item_hash=F.xxhash64("tokens"))
+    item_seeds = _with_seeds(items, seeds).select(
+        "seed",
+        "item_id",
+        "item_hash",
+        F.size("tokens").alias("item_size"),
+        F.col("position").alias("item_position"),
+        _surroundings(seeds).alias("item_tokens"),
+    )
+    item_seeds = checkpoint(item_seeds, "benchmark-seeds")
+    tokenised = keyed_texts(docs).select(*KEY, _tokens(F.col("text")).alias("tokens"))
+    doc_seeds = _screen(_with_seeds(tokenised, seeds), item_seeds).select(
+        "seed", *KEY, "position", _surroundings(seeds).alias("doc_tokens")
+    )
+    doc_seeds = checkpoint(doc_seeds, "corpus-seeds")
+    crowded = item_seeds.groupBy("seed").count().where(F.col("count") > CROWDED_SEED).select("seed")
+    if not (n_crowded := crowded.count()):
+        return _confirmed_hits(_join(doc_seeds, item_seeds, "seed"), seeds)
+    sparse = _join(doc_seeds, item_seeds.join(crowded, "seed", "left_anti"), "seed")
+    crowds = (lookup_join(rows, crowded, "seed", n_crowded) for rows in (doc_seeds, item_seeds))
+    return stack([_confirmed_hits(sparse, seeds), _crowd_hits(*crowds, seeds, every_item)])
+
+
 def _merged(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Unite the bitmaps of each document and item, in blocks of 64 tokens of the item.
 
@@ -151,30 +242,14 @@ def find_overlaps(
 
     The corpus is read once, whatever the size of the benchmark. Only seeds that pass a Bloom filter
     are shuffled, each with the few tokens around it, and the join is salted for frequent seeds.
+    A phrase that many items share, such as an instruction, is not compared with each of them.
 
     Repeated rows of either table count once. Null ids are reported as null. Texts of any length are
     searched whole, other columns are ignored, and a null or empty text or an empty table has no
     overlaps. All overlapping items are reported, so there are no ties to break.
     """
-    items = benchmark.select("item_id", _tokens(whole_text()).alias("tokens")).distinct()
-    items = computed_once(items, item_hash=F.xxhash64("tokens"))
-    item_seeds = _with_seeds(items, seeds).select(
-        "seed",
-        "item_id",
-        "item_hash",
-        F.size("tokens").alias("item_size"),
-        F.col("position").alias("item_position"),
-        _surroundings(seeds).alias("item_tokens"),
-    )
-    item_seeds = checkpoint(item_seeds, "benchmark-seeds")
-    tokenised = keyed_texts(docs).select(*KEY, _tokens(F.col("text")).alias("tokens"))
-    doc_seeds = _screen(_with_seeds(tokenised, seeds), item_seeds).select(
-        "seed", *KEY, "position", _surroundings(seeds).alias("doc_tokens")
-    )
-    doc_seeds = checkpoint(doc_seeds, "corpus-seeds")
-    hits = salted_join(doc_seeds, item_seeds, "seed", hot_keys(doc_seeds, "seed"))
     return (
-        _merged(_confirmed_hits(hits, seeds), seeds)
+        _merged(_search(docs, benchmark, seeds, every_item=True), seeds)
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_size"))
         .drop("item_hash", "item_size")
     )
@@ -201,6 +276,9 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows of ``docs``, with or without an id, in which ``find_overlaps`` finds nothing."""
-    overlapping = find_overlaps(docs, benchmark, seeds).select(*KEY).distinct()
+    """The rows of ``docs``, with or without an id, in which ``find_overlaps`` finds nothing.
+
+    One item is proof enough, so the work per document does not grow with the items it overlaps.
+    """
+    overlapping = _search(docs, benchmark, seeds, every_item=False).select(*KEY).distinct()
     return join_findings(docs, overlapping, "left_anti")

@@ -28,13 +28,15 @@ def brute_force(doc, item):
                 yield from equal
 
 
-@pytest.mark.parametrize("filter_words", [1 << 20, 1])
+@pytest.mark.parametrize(("filter_words", "crowd"), [(1 << 20, 256), (1, 256), (1, 1), (1, 0)])
 def test_overlaps_are_those_of_a_comparison_of_all_windows(
-    spark, monkeypatch, large_layers, filter_words
+    spark, monkeypatch, large_layers, filter_words, crowd
 ):
     monkeypatch.setattr(decontamination, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowd)
     draw = random.Random(2)
     items = [prose(seed, size) for seed, size in enumerate([13, 40, 25, 12, 7, 6])]
+    items += [items[1][:9] + prose(7, 9), prose(8, 5) + items[1][20:], items[2][3:14]]
     texts = [
         ["other" if place in changed else word for place, word in enumerate(items[0])]
         for changed in [*combinations(range(13), 2), (0, 1, 2), (3, 7, 12)]
@@ -66,6 +68,27 @@ def test_coverage_is_exact_wherever_an_excerpt_lies_in_a_long_item(spark):
     ]
 
 
+@pytest.mark.parametrize("shared_words", [10, 11, 20])
+def test_a_phrase_of_many_items_and_documents_is_not_compared_pair_by_pair(
+    spark, monkeypatch, shared_words
+):
+    compared, confirm = [], decontamination._confirmed_hits
+
+    def counting(hits, seeds):
+        compared.append(hits.count())
+        return confirm(hits, seeds)
+
+    def text(name):
+        return " ".join([*prose(1, shared_words), *(f"{name}word{k}" for k in range(5))])
+
+    monkeypatch.setattr(decontamination, "_confirmed_hits", counting)
+    items = benchmark(spark, [(n, text(f"item{n}")) for n in range(500)])
+    rows = [*((n, text(f"doc{n}")) for n in range(500)), (500, sentence(2)), (501, text("item7"))]
+    kept = drop_contaminated(documents(spark, rows), items)
+    assert in_order(kept, "doc_id") == [(n,) for n in range(0 if shared_words < 11 else 500, 501)]
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_odd_rows_are_judged_by_their_text(spark, either_plan):
     item = sentence(1)
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, "")])
