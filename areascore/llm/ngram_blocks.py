@@ -37,13 +37,13 @@ class WordIds:
     """A frequent word's id is its rank, which compresses well; any other word's is its hash.
 
     A word is one root of the trie, but a word with over ``root_tokens`` occurrences is several,
-    among which the word before it chooses. So no word is too frequent for a shard.
+    among which the word after it chooses. So no word is too frequent for a shard.
     """
 
     def __init__(
         self, context: SparkContext, hashes: np.ndarray, counts: np.ndarray, root_tokens: int
     ):
-        self._frequent_words = len(hashes)
+        self._frequent_words, self._root_tokens = len(hashes), root_tokens
         self._ranks = context.broadcast(pd.Index(hashes))
         self._counts = context.broadcast(np.append(counts, 0))
         self._first_roots = context.broadcast(offsets_of(counts // root_tokens + 1))
@@ -55,21 +55,29 @@ class WordIds:
         """How often each word occurs if it is a frequent one, and otherwise 0."""
         return self._counts.value.take(ids, mode="clip")
 
+    def is_split(self, ids: np.ndarray) -> np.ndarray:
+        return self.frequent_count(ids) >= self._root_tokens
+
     def word_of_root(self, roots: np.ndarray) -> np.ndarray:
         firsts = self._first_roots.value
         return np.where(roots < firsts[-1], np.searchsorted(firsts, roots, "right") - 1, roots)
 
+    def roots(self, words: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """The root of each word that holds the given follower."""
+        roots, firsts = words.copy(), self._first_roots.value
+        frequent = np.flatnonzero(self.is_frequent(words))
+        first, end = firsts[words[frequent]], firsts[words[frequent] + 1]
+        draws = (mix(followers[frequent].view(np.uint64)) >> 1).view(np.int64)
+        roots[frequent] = first + draws % (end - first)
+        return roots
+
     def trigrams(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each of the ``word_hashes``: the root before it, the word before that, and itself."""
-        ranks, firsts = self._ranks.value.get_indexer(hashes), self._first_roots.value
+        ranks = self._ranks.value.get_indexer(hashes)
         followers = np.where(ranks < 0, hashes, ranks)
-        roots = np.roll(followers, 1)
-        earlier = np.where(roots == BOUNDARY, BOUNDARY, np.roll(followers, 2))
-        frequent = np.flatnonzero(self.is_frequent(roots))
-        first, end = firsts[roots[frequent]], firsts[roots[frequent] + 1]
-        draws = (mix(earlier[frequent].view(np.uint64)) >> 1).view(np.int64)
-        roots[frequent] = first + draws % (end - first)
-        return roots, earlier, followers
+        words = np.roll(followers, 1)
+        earlier = np.where(words == BOUNDARY, BOUNDARY, np.roll(followers, 2))
+        return self.roots(words, followers), earlier, followers
 
 
 def counted(
@@ -88,7 +96,7 @@ def counted(
 
 def positions_by_key(keys: np.ndarray) -> Iterator[np.ndarray]:
     """The positions, in order, of each distinct key."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     cuts = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
     return (order[start:end] for start, end in pairwise(cuts))
 

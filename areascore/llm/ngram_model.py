@@ -1,7 +1,8 @@
 """A Kneser-Ney trigram model of any size, kept as shards of an Elias-Fano trie.
 
 No word or n-gram is pruned, and no machine holds more than a shard at a time: to fit and to score,
-trigrams travel to the shard of their middle word.
+trigrams travel to the shard of their middle word. A very frequent word is split over shards by its
+followers, and its tallies are added up over all of them, so the model is the same for any sharding.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascore.frames import shuffle_partitions
+from areascore.frames import shuffle_partitions, stack
 from areascore.llm.corpus import checkpoint, keyed_texts, store, whole_text
 from areascore.llm.ngram_blocks import (
     BOUNDARY,
@@ -30,7 +31,15 @@ from areascore.llm.ngram_blocks import (
     unpack,
     word_hashes,
 )
-from areascore.llm.ngram_trie import Trie, build_trie, write_trie
+from areascore.llm.ngram_tallies import (
+    WORD_TALLY,
+    ContextTallies,
+    ShardTallies,
+    WordTallies,
+    continuation_tallies,
+    summed_contexts,
+)
+from areascore.llm.ngram_trie import Trie, back_off_weights, build_trie, read_file, write_file
 from areascore.llm.tokens import mix, offsets_of, small_batches
 from areascore.session import ship_with_tasks
 from areascore.sources import storage
@@ -48,6 +57,11 @@ _NO_ID = -(1 << 63)
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 # Scores travel as whole numbers of these units, which compress and add up alike in any order.
 _BASE_UNIT, _SCORE_UNIT = -(2.0**-32), -(2.0**-12)
+_BLOCKS = "shard long, block binary"
+_DRAFTS = (
+    f"shard long, contexts array<struct<{_BLOCKS}>>, "
+    "words array<struct<word long, followers long, total long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -81,7 +95,8 @@ def _blocks(rows: np.ndarray, keys: np.ndarray, **addresses: np.ndarray) -> pa.R
     parts = list(positions_by_key(keys))
     firsts = [part[0] for part in parts]
     columns = {name: values[firsts] for name, values in addresses.items()}
-    return pa.record_batch({**columns, "block": [pack(rows.take(part, axis=1)) for part in parts]})
+    blocks = pa.array([pack(rows.take(part, axis=1)) for part in parts], pa.binary())
+    return pa.record_batch({**columns, "block": blocks})
 
 
 def _route_counts(
@@ -93,6 +108,11 @@ def _route_counts(
         yield _blocks(trigrams, shards, shard=shards)
 
 
+def _to_shards(blocks: DataFrame, summary: Summary) -> DataFrame:
+    tasks = min(shuffle_partitions(blocks), summary.shards)
+    return blocks.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
+
+
 def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """The unpacked blocks of a partition that is sorted by shard."""
     rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["block"], strict=True))
@@ -118,21 +138,85 @@ def _shard_uri(folder: str, shard: int) -> str:
     return f"{folder}/shards/{shard}.trie"
 
 
+def _draft_shards(
+    batches: Iterable[pa.RecordBatch], summary: Summary, ids: WordIds, scratch: str
+) -> Iterator[pa.RecordBatch]:
+    """Set each shard's counted trigrams aside, and report its share of the split words' tallies.
+
+    A context's shares are addressed to the shard that holds its two words as a bigram.
+    """
+    for shard, parts in _by_shard(batches):
+        trigrams = np.empty((4, 0), np.int64)
+        for portion in _joined(parts, 2 * summary.shard_tokens):
+            trigrams = counted(*np.hstack([trigrams, portion]))
+        write_file(pack(trigrams), f"{scratch}/{shard}")
+        words = ids.word_of_root(trigrams[0] * summary.shards + shard)
+        split = ids.is_split(words)
+        words, earlier, followers, counts = words[split], *trigrams[1:, split]
+        shares, _ = summed_contexts(np.stack([words, earlier, np.ones_like(counts), counts]))
+        homes = ids.roots(shares[1], shares[0]) % summary.shards
+        shares = np.vstack([shares, np.full_like(homes, shard)])
+        lists = {
+            "contexts": _blocks(shares, homes, shard=homes).to_struct_array(),
+            "words": pa.StructArray.from_arrays(continuation_tallies(words, followers), WORD_TALLY),
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
+        yield pa.record_batch({"shard": [shard], **row})
+
+
+def _total_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the sum of each context's shares to the shards that have one, and to its bigram's."""
+    for shard, parts in _by_shard(batches):
+        shares = np.hstack(list(parts))
+        totals, context = summed_contexts(shares[:-1])
+        bigrams = np.flatnonzero(totals[0] != BOUNDARY)
+        targets = np.append(shares[-1], np.full(len(bigrams), shard))
+        yield _blocks(totals[:, np.append(context, bigrams)], targets, shard=targets)
+
+
 def _build_shards(
-    batches: Iterable[pa.RecordBatch], summary: Summary, ids: WordIds, folder: str
+    batches: Iterable[pa.RecordBatch],
+    summary: Summary,
+    ids: WordIds,
+    split_words: WordTallies,
+    scratch: str,
+    folder: str,
 ) -> Iterator[pa.RecordBatch]:
     def unigram(words: np.ndarray) -> np.ndarray:
         return (np.maximum(ids.frequent_count(words), 1) + 1) / summary.unigram_total
 
     for shard, parts in _by_shard(batches):
-        portions = _joined(parts, 2 * summary.shard_tokens)
-        trigrams = next(portions)
-        for portion in portions:
-            trigrams = counted(*np.hstack([trigrams, portion]))
-        write_trie(build_trie(trigrams, unigram, summary.discount), _shard_uri(folder, shard))
+        contexts = ContextTallies(np.hstack(list(parts)))
+        tallies = ShardTallies(shard, summary.shards, ids, split_words, contexts)
+        trigrams = unpack(read_file(f"{scratch}/{shard}"))
+        trie = build_trie(trigrams, unigram, tallies, summary.discount)
+        write_file(trie.view(np.uint8), _shard_uri(folder, shard))
         yield pa.record_batch({"shard": [shard], "tokens": [trigrams[3].sum()]})
 
 
+def _store_shards(
+    texts: DataFrame, summary: Summary, ids: WordIds, folder: str
+) -> tuple[DataFrame, WordTallies]:
+    """Count the trigrams by shard, add up what several shards share, then write the tries."""
+    spark = texts.sparkSession
+    with storage.scratch_scope(spark):
+        scratch = storage.qualified(spark, storage.scratch_folder(spark, "trigrams"))
+        model = {"summary": summary, "ids": ids, "scratch": scratch}
+        routed = texts.mapInArrow(partial(_route_counts, summary=summary, ids=ids), _BLOCKS)
+        drafts = _to_shards(routed, summary).mapInArrow(partial(_draft_shards, **model), _DRAFTS)
+        drafts = checkpoint(drafts, "shard-drafts")
+        sums = (F.sum(name).alias(name) for name in WORD_TALLY[1:])
+        words = drafts.select(F.inline("words")).groupBy("word").agg(*sums)
+        split_words = WordTallies(store(words, f"{folder}/split_words"))
+        shares = _to_shards(drafts.select(F.inline("contexts")), summary)
+        # An empty block calls up the shards that need nothing from the others.
+        nothing = F.lit(pack(np.empty((4, 0), np.int64))).alias("block")
+        blocks = [drafts.select("shard", nothing), shares.mapInArrow(_total_contexts, _BLOCKS)]
+        build = partial(_build_shards, **model, split_words=split_words, folder=folder)
+        built = _to_shards(stack(blocks), summary).mapInArrow(build, "shard long, tokens long")
+        return store(built, f"{folder}/shard_sizes"), split_words
+
+
 def _route_lookups(
     batches: Iterable[pa.RecordBatch], ids: WordIds, loads: Broadcast, tasks: int
 ) -> Iterator[pa.RecordBatch]:
@@ -156,20 +240,41 @@ def _summed(answers: np.ndarray) -> np.ndarray:
 
 
 def _answers(
-    trie: Trie | None, shard: int, lookups: np.ndarray, summary: Summary, ids: WordIds
+    trie: Trie | None,
+    shard: int,
+    lookups: np.ndarray,
+    summary: Summary,
+    ids: WordIds,
+    split_words: WordTallies,
 ) -> np.ndarray:
     """The rows doc_id, word and _SUMS. A word other than 0 is a rare one, scored as if never seen.
 
     Counted by their middle words, the trigrams of a text cover each of its tokens once, so the
     shards also supply the unigram figures.
+
+    A root of a split word lacks the contexts that none of its own followers came after. So the
+    back-off weight of such a word's context is counted a token earlier, where that context is the
+    bigram, and the root answers without it. The sum over a text is the same.
     """
     roots, earlier, followers, doc_ids = lookups
     if trie:
-        scores, seen, counts = trie.look_up(roots, earlier, followers)
+        scores, seen, counts, weights, next_weights = trie.look_up(roots, earlier, followers)
     else:
-        scores, seen, counts = 0.0, np.zeros(len(roots), bool), 0
+        scores, seen, counts, weights, next_weights = 0.0, np.zeros(len(roots), bool), 0, 0.0, 0.0
     root, distinct = pd.factorize(roots * summary.shards + shard)
-    counts = np.maximum(counts, ids.frequent_count(ids.word_of_root(distinct))[root])
+    words = ids.word_of_root(distinct)
+    tallies, word_counts = split_words.of(words), ids.frequent_count(words)
+    root_weights = np.log10(back_off_weights(*tallies, summary.discount))
+    # No token comes before the start of a text. That context has all the followers of BOUNDARY.
+    starts = np.where(ids.is_split(words) & (words == BOUNDARY), word_counts, 0)
+    start_weights = np.log10(back_off_weights(tallies[0], starts, summary.discount))
+    scores = (
+        scores
+        + np.where(counts == 0, root_weights[root], 0)
+        + np.where(ids.is_split(words)[root], start_weights[root] - weights, 0)
+        + np.where(ids.is_split(followers) & (followers != BOUNDARY), next_weights, 0)
+    )
+    counts = np.maximum(counts, word_counts[root])
     unigrams = np.log10((ids.frequent_count(followers) + 1) / summary.unigram_total)
     rows = [
         doc_ids,
@@ -186,6 +291,7 @@ def _answer_lookups(
     batches: Iterable[pa.RecordBatch],
     summary: Summary,
     ids: WordIds,
+    split_words: WordTallies,
     loads: Broadcast,
     folder: str,
     tasks: int,
@@ -196,7 +302,7 @@ def _answer_lookups(
         for shard, parts in _by_shard(batches):
             trie = Trie(_shard_uri(folder, shard)) if loads.value[shard] else None
             for lookups in _joined(parts, LOOKUPS_AT_ONCE):
-                yield _answers(trie, shard, lookups, summary, ids)
+                yield _answers(trie, shard, lookups, summary, ids, split_words)
 
     for sums in map(_summed, _joined(answers(), ANSWERS_AT_ONCE)):
         targets = (mix(sums[0].view(np.uint64)) % tasks).view(np.int64)
@@ -246,6 +352,7 @@ class NgramModel:
     vocabulary: DataFrame
     shard_sizes: DataFrame
     ids: WordIds
+    split_words: WordTallies
 
     @classmethod
     def fit(
@@ -258,9 +365,8 @@ class NgramModel:
         """Learn from the text of every row, repeated ones included, and store the model.
 
         Trigrams are interpolated with bigrams of continuation counts, and those with add-one
-        unigrams. Two things keep shards independent. A word that is several roots has bigram
-        counts for each. And in a known bigram, a word beyond BROADCAST_WORDS gets the unigram
-        share of a word seen once, which errs low, by about the rounding of the one-byte codes.
+        unigrams. In a known bigram, a word beyond BROADCAST_WORDS gets the unigram share of a word
+        seen once, which errs low, by about the rounding of the one-byte codes.
 
         Building a shard takes some 200 bytes of memory per token. Without any rows the model
         gives every token probability 1.
@@ -272,18 +378,9 @@ class NgramModel:
         vocabulary = store(counts.agg(F.sum("count").alias("count")), f"{folder}/vocabulary")
         summary = _summarise(vocabulary, shard_tokens, discount)
         ids = _word_ids(vocabulary, summary)
-        route = partial(_route_counts, summary=summary, ids=ids)
-        build = partial(_build_shards, summary=summary, ids=ids, folder=folder)
-        tasks = min(shuffle_partitions(docs), summary.shards)
-        built = (
-            texts.mapInArrow(route, "shard long, block binary")
-            .repartitionById(tasks, F.col("shard").cast("int"))
-            .sortWithinPartitions("shard")
-            .mapInArrow(build, "shard long, tokens long")
-        )
-        shard_sizes = store(built, f"{folder}/shard_sizes")
+        shard_sizes, split_words = _store_shards(texts, summary, ids, folder)
         storage.write_json(spark, f"{folder}/summary.json", asdict(summary))
-        return cls(folder, summary, vocabulary, shard_sizes, ids)
+        return cls(folder, summary, vocabulary, shard_sizes, ids, split_words)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
@@ -291,7 +388,9 @@ class NgramModel:
         summary = Summary(**storage.read_json(spark, f"{folder}/summary.json"))
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         shard_sizes = spark.read.parquet(f"{folder}/shard_sizes")
-        return cls(folder, summary, vocabulary, shard_sizes, _word_ids(vocabulary, summary))
+        split_words = WordTallies(spark.read.parquet(f"{folder}/split_words"))
+        ids = _word_ids(vocabulary, summary)
+        return cls(folder, summary, vocabulary, shard_sizes, ids, split_words)
 
     def _loads(self) -> Broadcast:
         """The training tokens of each shard."""
@@ -310,6 +409,7 @@ class NgramModel:
         tasks, loads = shuffle_partitions(docs), self._loads()
         route = partial(_route_lookups, ids=self.ids, loads=loads, tasks=tasks)
         model = {"summary": self.summary, "ids": self.ids, "loads": loads, "folder": self.folder}
+        answer = partial(_answer_lookups, **model, split_words=self.split_words, tasks=tasks)
         figures = "n_tokens long, n_known long, base_score double, score double"
         parts = (
             keyed_texts(docs)
@@ -317,7 +417,7 @@ class NgramModel:
             .mapInArrow(route, "task long, shard long, block binary")
             .repartitionById(tasks, F.col("task").cast("int"))
             .sortWithinPartitions("shard")
-            .mapInArrow(partial(_answer_lookups, **model, tasks=tasks), "task long, block binary")
+            .mapInArrow(answer, "task long, block binary")
             .repartitionById(tasks, F.col("task").cast("int"))
             .mapInArrow(_gather_answers, f"doc_id long, word long, {figures}")
         )

@@ -3,19 +3,22 @@
 The roots of the trie are the words just before the predicted one. That puts everything that
 Kneser-Ney smoothing needs for a prediction under one root::
 
-    root ── followers (bigram probability)
+    root ── followers (bigram probability, back-off weight of the next prediction)
          └─ earlier words (back-off weight) ── followers (trigram probability)
 
 On the last level a word is coded relative to its context, as its rank among the root's followers.
+A root may hold only a share of its word's followers; ``Tallies`` then speak for all of them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 
 from areascore.llm.elias_fano import EliasFano, encode_sorted
@@ -101,17 +104,38 @@ class _Level:
         return nodes, ranks
 
 
+class Tallies(Protocol):
+    """Two rows: each context's distinct followers in all shards, and the sum of their counts.
+
+    They are 0 for a context whose followers lie under a single root.
+    """
+
+    def of_roots(self, roots: np.ndarray) -> np.ndarray: ...
+
+    def of_contexts(self, roots: np.ndarray, earlier: np.ndarray) -> np.ndarray: ...
+
+    def of_bigrams(self, roots: np.ndarray, followers: np.ndarray) -> np.ndarray: ...
+
+
+def back_off_weights(followers: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
+    """The weight that each context gives the lower order; 1 if nothing follows it."""
+    return np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1.0)
+
+
 def _interpolate(
-    contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float
+    contexts: np.ndarray, counts: np.ndarray, whole: np.ndarray, lower: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, and the weight that each context gives the lower order."""
-    totals = np.bincount(contexts, counts)
-    weights = discount * np.bincount(contexts) / totals
+    followers, totals = np.where(whole, whole, [np.bincount(contexts, n) for n in (None, counts)])
+    weights = back_off_weights(followers, totals, discount)
     return (counts - discount) / totals[contexts] + weights[contexts] * lower, weights
 
 
 def build_trie(
-    trigrams: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray], discount: float
+    trigrams: np.ndarray,
+    unigram: Callable[[np.ndarray], np.ndarray],
+    tallies: Tallies,
+    discount: float,
 ) -> np.ndarray:
     """The words of a trie file, from the four rows root, earlier word, follower and count.
 
@@ -126,16 +150,20 @@ def build_trie(
     del root, word, earlier, follower
     context, bigram, trigram = ranked_pairs(context, bigram)
 
+    whole = tallies.of_roots(roots)
     bigram_probabilities, root_weights = _interpolate(
-        bigram_roots, np.bincount(bigram), unigram(vocabulary)[followers], discount
+        bigram_roots, np.bincount(bigram), whole, unigram(vocabulary)[followers], discount
     )
+    whole = tallies.of_contexts(roots[contexts[0]], vocabulary[contexts[1]])
     trigram_probabilities, context_weights = _interpolate(
-        context, np.bincount(trigram, trigrams[3]), bigram_probabilities[bigram], discount
+        context, np.bincount(trigram, trigrams[3]), whole, bigram_probabilities[bigram], discount
     )
+    whole = tallies.of_bigrams(roots[bigram_roots], vocabulary[followers])
     follower_ranks = np.arange(len(followers)) - offsets_of(np.bincount(bigram_roots))[bigram_roots]
     sections = [
         *map(encode_sorted, (vocabulary, roots, root_counts)),
         _quantise(root_weights),
+        _quantise(back_off_weights(*whole, discount)),
         *_encode_level(bigram_roots, followers, bigram_probabilities),
         *_encode_level(*contexts, context_weights),
         *_encode_level(context, follower_ranks[bigram], trigram_probabilities),
@@ -151,44 +179,51 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def write_trie(words: np.ndarray, uri: str) -> None:
+def write_file(content: np.ndarray | bytes, uri: str) -> None:
     """The file is renamed into place, so a task that is lost or run twice does no harm."""
     files, path = _file_system(uri)
     folder, _, name = path.rpartition("/")
     files.create_dir(folder)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as stream:
-        stream.write(words.view(np.uint8))
+        stream.write(content)
     files.move(draft, path)
 
 
+def read_file(uri: str) -> pa.Buffer:
+    files, path = _file_system(uri)
+    with files.open_input_file(path) as stream:
+        return stream.read_buffer()
+
+
 class Trie:
     """A trie file, opened for queries."""
 
     def __init__(self, uri: str):
-        files, path = _file_system(uri)
-        with files.open_input_file(path) as stream:
-            words = np.frombuffer(stream.read_buffer(), np.uint64)
+        words = np.frombuffer(read_file(uri), np.uint64)
         start = int(words[0]) + 1
         sections = iter(np.split(words[start:], np.cumsum(words[1:start], dtype=np.int64)))
         self._vocabulary = pd.Index(EliasFano(next(sections)).decode())
         self._roots = pd.Index(EliasFano(next(sections)).decode())
         self._root_counts = np.diff(EliasFano(next(sections)).decode())
-        self._root_weights = _Quantised(next(sections))
+        self._root_weights, self._next_weights = (_Quantised(next(sections)) for _ in range(2))
         self._bigrams, self._contexts, self._trigrams = (_Level(sections) for _ in range(3))
 
     def look_up(
         self, roots: np.ndarray, earlier: np.ndarray, followers: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, ...]:
         """Each follower's log10 probability, whether its bigram is known, and its root's count.
 
         Where the bigram is unknown, the follower's own log10 probability must still be added.
+        Two log10 back-off weights come last: that of the context, and that of the bigram as the
+        next context. Each is 0 if this shard does not have it.
         """
         root = self._roots.get_indexer(roots)
         bigram, rank = self._bigrams.child(root, self._vocabulary.get_indexer(followers))
         context, _ = self._contexts.child(root, self._vocabulary.get_indexer(earlier))
         trigram, _ = self._trigrams.child(context, rank)
         lower = np.where(bigram < 0, self._root_weights.at(root), self._bigrams.values.at(bigram))
-        backed_off = self._contexts.values.at(context) + lower
-        scores = np.where(trigram < 0, backed_off, self._trigrams.values.at(trigram))
-        return scores, bigram >= 0, np.where(root < 0, 0, self._root_counts[root])
+        weights = self._contexts.values.at(context)
+        scores = np.where(trigram < 0, weights + lower, self._trigrams.values.at(trigram))
+        counts = np.where(root < 0, 0, self._root_counts[root])
+        return scores, bigram >= 0, counts, weights, self._next_weights.at(bigram)

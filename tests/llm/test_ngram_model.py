@@ -71,6 +71,21 @@ def test_scores_are_kneser_ney_up_to_quantisation(spark, monkeypatch, broadcast_
         assert row.score == pytest.approx(exact, abs=0.01 * math.sqrt(row.n_tokens), rel=1e-3)
 
 
+def assert_plain_scores(spark, model, train, texts):
+    plain, scores = PlainModel(train), model.score(documents(spark, enumerate(texts))).collect()
+    for row, text in zip(sorted(scores), texts, strict=True):
+        exact = sum(plain.log10(w, v, (u, v)) for u, v, w in trigrams(text))
+        assert row.score == pytest.approx(exact, abs=0.01 * math.sqrt(row.n_tokens))
+
+
+@pytest.mark.parametrize("shard_tokens", [8, 60, 400])
+def test_split_words_score_as_in_the_plain_model(spark, tmp_path, shard_tokens):
+    NgramModel.fit(documents(spark, enumerate(TRAIN)), str(tmp_path), shard_tokens=shard_tokens)
+    backwards = [" ".join(reversed(text.split())) for text in HELD_OUT]
+    model = NgramModel.load(spark, str(tmp_path))
+    assert_plain_scores(spark, model, TRAIN, [*HELD_OUT, *backwards, *TRAIN])
+
+
 def test_many_shards_and_split_roots_still_give_a_distribution(spark, tmp_path):
     words = ["a", "b", "c"]
     train = [chained_text(seed, seed % 3, words) for seed in range(600)]
