@@ -60,7 +60,7 @@ _BASE_UNIT, _SCORE_UNIT = -(2.0**-32), -(2.0**-12)
 _BLOCKS = "shard long, block binary"
 _DRAFTS = (
     f"shard long, contexts array<struct<{_BLOCKS}>>, "
-    "words array<struct<word long, followers long, total long>>"
+    "words array<struct<word long, followers long, total long>>, rare array<long>"
 )
 
 
@@ -143,7 +143,8 @@ def _draft_shards(
 ) -> Iterator[pa.RecordBatch]:
     """Set each shard's counted trigrams aside, and report its share of the split words' tallies.
 
-    A context's shares are addressed to the shard that holds its two words as a bigram.
+    A context's shares are addressed to the shard that holds its two words as a bigram. The
+    followers whose counts are not broadcast are listed as ``rare``.
     """
     for shard, parts in _by_shard(batches):
         trigrams = np.empty((4, 0), np.int64)
@@ -159,6 +160,7 @@ def _draft_shards(
         lists = {
             "contexts": _blocks(shares, homes, shard=homes).to_struct_array(),
             "words": pa.StructArray.from_arrays(continuation_tallies(words, followers), WORD_TALLY),
+            "rare": pa.array(pd.unique(trigrams[2, ~ids.is_frequent(trigrams[2])])),
         }
         row = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
         yield pa.record_batch({"shard": [shard], **row})
@@ -174,6 +176,22 @@ def _total_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _blocks(totals[:, np.append(context, bigrams)], targets, shard=targets)
 
 
+def _route_rare_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shards, *rows = (batch[name].to_numpy() for name in ("shard", "word", "count"))
+        yield _blocks(np.stack(rows), shards, shard=shards)
+
+
+def _of_height(parts: list[np.ndarray], height: int) -> np.ndarray:
+    return np.hstack([np.empty((height, 0), np.int64), *(p for p in parts if len(p) == height)])
+
+
+def _unigrams(words: np.ndarray, rare: np.ndarray, summary: Summary, ids: WordIds) -> np.ndarray:
+    """The probabilities of words. ``rare`` has the rows word and count of those not broadcast."""
+    rare_counts = np.append(rare[1], 0)[pd.Index(rare[0]).get_indexer(words)]
+    return (ids.frequent_count(words) + rare_counts + 1) / summary.unigram_total
+
+
 def _build_shards(
     batches: Iterable[pa.RecordBatch],
     summary: Summary,
@@ -182,11 +200,11 @@ def _build_shards(
     scratch: str,
     folder: str,
 ) -> Iterator[pa.RecordBatch]:
-    def unigram(words: np.ndarray) -> np.ndarray:
-        return (np.maximum(ids.frequent_count(words), 1) + 1) / summary.unigram_total
-
-    for shard, parts in _by_shard(batches):
-        contexts = ContextTallies(np.hstack(list(parts)))
+    """Blocks of two rows bring a shard the counts of rare words, those of four its contexts."""
+    for shard, blocks in _by_shard(batches):
+        parts = list(blocks)
+        unigram = partial(_unigrams, rare=_of_height(parts, 2), summary=summary, ids=ids)
+        contexts = ContextTallies(_of_height(parts, 4))
         tallies = ShardTallies(shard, summary.shards, ids, split_words, contexts)
         trigrams = unpack(read_file(f"{scratch}/{shard}"))
         trie = build_trie(trigrams, unigram, tallies, summary.discount)
@@ -195,7 +213,7 @@ def _build_shards(
 
 
 def _store_shards(
-    texts: DataFrame, summary: Summary, ids: WordIds, folder: str
+    texts: DataFrame, vocabulary: DataFrame, summary: Summary, ids: WordIds, folder: str
 ) -> tuple[DataFrame, WordTallies]:
     """Count the trigrams by shard, add up what several shards share, then write the tries."""
     spark = texts.sparkSession
@@ -209,9 +227,15 @@ def _store_shards(
         words = drafts.select(F.inline("words")).groupBy("word").agg(*sums)
         split_words = WordTallies(store(words, f"{folder}/split_words"))
         shares = _to_shards(drafts.select(F.inline("contexts")), summary)
+        rare = drafts.select("shard", F.explode("rare").alias("word"))
+        rare = rare.join(vocabulary.hint("merge"), "word").sortWithinPartitions("shard")
         # An empty block calls up the shards that need nothing from the others.
         nothing = F.lit(pack(np.empty((4, 0), np.int64))).alias("block")
-        blocks = [drafts.select("shard", nothing), shares.mapInArrow(_total_contexts, _BLOCKS)]
+        blocks = [
+            drafts.select("shard", nothing),
+            shares.mapInArrow(_total_contexts, _BLOCKS),
+            rare.mapInArrow(_route_rare_counts, _BLOCKS),
+        ]
         build = partial(_build_shards, **model, split_words=split_words, folder=folder)
         built = _to_shards(stack(blocks), summary).mapInArrow(build, "shard long, tokens long")
         return store(built, f"{folder}/shard_sizes"), split_words
@@ -365,8 +389,7 @@ class NgramModel:
         """Learn from the text of every row, repeated ones included, and store the model.
 
         Trigrams are interpolated with bigrams of continuation counts, and those with add-one
-        unigrams. In a known bigram, a word beyond BROADCAST_WORDS gets the unigram share of a word
-        seen once, which errs low, by about the rounding of the one-byte codes.
+        unigrams. Scores are exact up to the rounding of the one-byte codes.
 
         Building a shard takes some 200 bytes of memory per token. Without any rows the model
         gives every token probability 1.
@@ -378,7 +401,7 @@ class NgramModel:
         vocabulary = store(counts.agg(F.sum("count").alias("count")), f"{folder}/vocabulary")
         summary = _summarise(vocabulary, shard_tokens, discount)
         ids = _word_ids(vocabulary, summary)
-        shard_sizes, split_words = _store_shards(texts, summary, ids, folder)
+        shard_sizes, split_words = _store_shards(texts, vocabulary, summary, ids, folder)
         storage.write_json(spark, f"{folder}/summary.json", asdict(summary))
         return cls(folder, summary, vocabulary, shard_sizes, ids, split_words)
 

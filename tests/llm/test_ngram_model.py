@@ -86,6 +86,15 @@ def test_split_words_score_as_in_the_plain_model(spark, tmp_path, shard_tokens):
     assert_plain_scores(spark, model, TRAIN, [*HELD_OUT, *backwards, *TRAIN])
 
 
+@pytest.mark.parametrize("broadcast_words, shard_tokens", [(0, 1 << 20), (20, 60)])
+def test_words_beyond_the_broadcast_keep_their_counts(
+    spark, monkeypatch, broadcast_words, shard_tokens
+):
+    monkeypatch.setattr(ngram_model, "BROADCAST_WORDS", broadcast_words)
+    model = NgramModel.fit(documents(spark, enumerate(TRAIN)), shard_tokens=shard_tokens)
+    assert_plain_scores(spark, model, TRAIN, [*HELD_OUT, *TRAIN])
+
+
 def test_many_shards_and_split_roots_still_give_a_distribution(spark, tmp_path):
     words = ["a", "b", "c"]
     train = [chained_text(seed, seed % 3, words) for seed in range(600)]
