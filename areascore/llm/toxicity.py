@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.frames import stack
 from areascore.llm.corpus import checkpoint, keyed_texts, whole_text
-from areascore.llm.tokens import Ragged, map_slices, mix, split_terms
+from areascore.llm.sparse import Incidence, solve
+from areascore.llm.tokens import Ragged, map_slices, mix, offsets_of, split_terms
 from areascore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,11 +33,10 @@ _NEWTON_STEPS = 30
 class Training:
     """The chain is fitted on at most ``max_rows`` labelled rows, drawn by a hash of their ids.
 
-    Each category shortlists ``max_cues`` cues, and ``penalty`` is the weight of the lasso.
+    Every significant cue in them enters the fit, and ``penalty`` is the weight of the lasso.
     """
 
     max_rows: int = 20_000
-    max_cues: int = 400
     folds: int = 4
     penalty: float = 0.1
 
@@ -54,14 +53,11 @@ def text_cues(texts: pa.Array) -> Ragged:
     return Ragged(np.column_stack(columns).ravel(), terms.hashes.offsets * len(columns))
 
 
-def presence(cues: np.ndarray, texts: pa.Array) -> np.ndarray:
+def presence(cues: np.ndarray, texts: pa.Array) -> Incidence:
     """For each text, which of the given cues it holds."""
     found = text_cues(texts)
     numbers = Ragged(pd.Index(cues).get_indexer(found.values.view(np.int64)), found.offsets)
-    numbers = numbers.where(numbers.values >= 0)
-    matrix = np.zeros((len(texts), len(cues)), bool)
-    matrix[numbers.row_numbers(), numbers.values] = True
-    return matrix
+    return Incidence(numbers.where(numbers.values >= 0).distinct(), len(cues))
 
 
 def _g_statistic(hits, holders, positives, rows, log):
@@ -79,20 +75,43 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _lasso(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """Logistic weights by Newton steps on a reweighted ridge. The first input is the constant."""
-    weights, active = np.zeros(inputs.shape[1]), np.arange(inputs.shape[1])
+def _newton_step(
+    dense: np.ndarray, cues: Incidence, labels: np.ndarray, weights: np.ndarray, ridge: np.ndarray
+) -> np.ndarray:
+    """What to subtract from the weights. The Hessian, a square of all cues, is never formed."""
+
+    def per_row(vector: np.ndarray) -> np.ndarray:
+        return dense @ vector[: dense.shape[1]] + cues @ vector[dense.shape[1] :]
+
+    def per_input(vector: np.ndarray) -> np.ndarray:
+        return np.concatenate([vector @ dense, vector @ cues])
+
+    predicted = _sigmoid(per_row(weights))
+    curvature = predicted * (1 - predicted)
+    return solve(
+        lambda vector: per_input(curvature * per_row(vector)) + ridge * vector,
+        np.concatenate([curvature @ dense**2, curvature @ cues]) + ridge,
+        per_input(predicted - labels) + ridge * weights,
+    )
+
+
+def _lasso(dense: np.ndarray, cues: Incidence, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Logistic weights by Newton steps on a reweighted ridge.
+
+    The inputs are the columns of ``dense``, of which the first is the constant, then the cues.
+    """
+    width = dense.shape[1] + cues.shape[1]
+    weights, active = np.zeros(width), np.arange(width)
     for step in range(_NEWTON_STEPS):
         ridge = penalty / (np.abs(weights[active]) + 0.5**step)
         ridge[0] = 0.01
-        predicted = _sigmoid(inputs @ weights[active].astype(inputs.dtype))
-        gradient = inputs.T @ (predicted - labels) + ridge * weights[active]
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        change = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        change = _newton_step(dense, cues, labels, weights[active], ridge)
         weights[active] -= change / max(np.abs(change).max() / 4, 1)
         alive = (ridge < 100 * penalty) | (active == 0)
-        weights[active[~alive]] = 0
-        active, inputs = active[alive], inputs if alive.all() else inputs[:, alive]
+        if not alive.all():
+            weights[active[~alive]] = 0
+            alive_dense, alive_cues = np.split(alive, [dense.shape[1]])
+            active, dense, cues = active[alive], dense[:, alive_dense], cues[:, alive_cues]
     return weights
 
 
@@ -105,26 +124,24 @@ class Link:
     earlier_weights: np.ndarray
 
     @classmethod
-    def fit(cls, cues: np.ndarray, earlier: np.ndarray, labels: np.ndarray, penalty: float) -> Link:
+    def fit(cls, cues: Incidence, earlier: np.ndarray, labels: np.ndarray, penalty: float) -> Link:
         weights = np.zeros(cues.shape[1])
         if not labels.any():
             return cls(-np.inf, weights, np.zeros(earlier.shape[1]))
-        counts = cues[labels].sum(axis=0), cues.sum(axis=0), labels.sum(), len(labels)
+        ones = np.ones(len(labels))
+        counts = labels.astype(float) @ cues, ones @ cues, labels.sum(), len(labels)
         telling = _g_statistic(*counts, np.log) >= SIGNIFICANT
         telling &= counts[0] > counts[1] * labels.mean()
-        inputs = np.hstack([np.ones((len(labels), 1)), earlier, cues[:, telling]], dtype="f4")
-        fitted = _lasso(inputs, labels, penalty)
+        fitted = _lasso(np.column_stack([ones, earlier]), cues[:, telling], labels, penalty)
         bias, earlier_weights, weights[telling] = np.split(fitted, [1, 1 + earlier.shape[1]])
         return cls(bias[0], weights, earlier_weights)
 
-    def predict(self, cues: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        used = np.flatnonzero(self.cue_weights)
-        evidence = cues[:, used] @ self.cue_weights[used] + earlier @ self.earlier_weights
-        return _sigmoid(self.bias + evidence)
+    def predict(self, cues: Incidence, earlier: np.ndarray) -> np.ndarray:
+        return _sigmoid(self.bias + cues @ self.cue_weights + earlier @ self.earlier_weights)
 
 
 def fit_links(
-    cues: np.ndarray, labels: np.ndarray, folds: np.ndarray, penalty: float
+    cues: Incidence, labels: np.ndarray, folds: np.ndarray, penalty: float
 ) -> tuple[list[Link], np.ndarray]:
     """One link per column of ``labels`` (NaN: unknown), and their out-of-fold probabilities."""
     links, earlier = [], np.empty((len(cues), 0))
@@ -164,22 +181,21 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows:
     return per_id.groupBy("text").agg(*merged)
 
 
-def _shortlist(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """For each category, the cues that go with it most clearly."""
+def _significant_cues(sample: DataFrame) -> np.ndarray:
+    """Every cue that goes with some category significantly."""
     names = sample.columns[1:]
     tallies = [F.struct(F.sum(n).alias("hits"), F.count(n).alias("rows")).alias(n) for n in names]
     totals = sample.agg(*tallies).first()
     cues = _text_function(lambda texts: text_cues(texts).distinct().to_arrow(), "array<long>")
     counts = sample.select(*names, F.explode(cues).alias("cue")).groupBy("cue").agg(*tallies)
-    counts = checkpoint(counts.where(" OR ".join(f"{name}.hits > 1" for name in names)), "cues")
-    best = []
+    counts = counts.where(" OR ".join(f"{name}.hits > 0" for name in names))
+    telling = F.lit(False)
     for name in names:
         hits, holders = F.col(name)["hits"], F.col(name)["rows"]
         positives, rows = F.lit(totals[name].hits or 0), F.lit(totals[name].rows)
         evidence = _g_statistic(hits, holders, positives, rows, F.log)
-        raising = counts.where(hits * rows > holders * positives)
-        best.append(raising.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue"))
-    return np.unique(stack(best).toArrow()["cue"].to_numpy())
+        telling |= (hits * rows > holders * positives) & (evidence >= SIGNIFICANT)
+    return np.sort(checkpoint(counts.where(telling), "cues").toArrow()["cue"].to_numpy())
 
 
 @dataclass(frozen=True)
@@ -205,17 +221,12 @@ def fit_chain(
     never predicted.
     """
     sample = checkpoint(_sample(docs, labels, categories, training.max_rows), "labelled-texts")
-    cues, names = _shortlist(sample, training.max_cues), sample.columns[1:]
-
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, np.packbits(presence(cues, texts), axis=1)), pa.binary())
-
-    rows = sample.select(
-        *names, F.xxhash64("text").alias("draw"), _text_function(packed, "binary").alias("bits")
-    )
+    cues, names = _significant_cues(sample), sample.columns[1:]
+    held = _text_function(lambda texts: presence(cues, texts).ones.to_arrow(), "array<long>")
+    rows = sample.select(*names, F.xxhash64("text").alias("draw"), held.alias("held"))
     rows = rows.toArrow().sort_by("draw").to_pandas()
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -(-len(cues) // 8))
-    matrix = np.unpackbits(bits, axis=1, count=len(cues)).view(bool)
+    numbers = np.concatenate([np.empty(0, np.int64), *rows["held"]])
+    matrix = Incidence(Ragged(numbers, offsets_of([*map(len, rows["held"])])), len(cues))
     folds = rows["draw"].to_numpy() % training.folds
     links, _ = fit_links(matrix, rows[names].to_numpy(float), folds, training.penalty)
     return ClassifierChain(tuple(categories), cues, links)

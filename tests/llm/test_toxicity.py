@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from areascore.frames import small_frame
+from areascore.llm.sparse import Incidence
+from areascore.llm.tokens import Ragged, offsets_of
 from areascore.llm.toxicity import Training, drop_toxic, fit_chain, fit_links, probabilities
 from tests.llm.support import documents, in_order, prose, sentence, with_clashing_columns
 
@@ -40,6 +42,28 @@ def test_held_out_rows_get_their_categories(spark, chain):
     assert (predicted == [flags for _, flags in rows]).mean(axis=0).min() >= 0.99
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # Made up for the test: 600 random words stand for toxic ones, and each occurs in six texts.
+    draw = random.Random(0)
+    words = ["".join(draw.choices("cfghjqvwxyz", k=9)) for _ in range(600)]
+    texts = [f"{word} {sentence(n, 5)}" for n, word in enumerate(words * 6 + [""] * 9000)]
+    flags = [(n, int(n < 6 * len(words))) for n in range(len(texts))]
+    labels = small_frame(spark, flags, "doc_id long, toxic int")
+    chain = fit_chain(documents(spark, enumerate(texts)), labels, ["toxic"])
+    unseen = [f"{word} {sentence(20_000 + n, 5)}" for n, word in enumerate(words + [""] * 100)]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), chain, "toxic")
+    assert in_order(kept, "doc_id") == [(n,) for n in range(len(words), len(unseen))]
+
+
+def test_sparse_cues_are_fitted_like_dense_ones():
+    random = np.random.default_rng(0)
+    cues, folds = random.random((600, 30)) < 0.05, np.arange(600) % 4
+    labels = np.column_stack([cues[:, :3].any(axis=1), cues[:, :6].any(axis=1)]).astype(float)
+    sparse = Incidence(Ragged(np.nonzero(cues)[1], offsets_of(cues.sum(axis=1))), 30)
+    (_, found), (_, expected) = (fit_links(rows, labels, folds, 0.1) for rows in (sparse, cues))
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_last_link_builds_on_the_earlier_ones(chain):
     assert (chain.links[-1].earlier_weights > 1).all()
 
