@@ -191,3 +191,24 @@ def test_search_bounds_can_be_replaced():
     assert space["max_depth"].value_at(1) == 9 and space["leaf_penalty"].value_at(0.5) == 1.4142
     with pytest.raises(ValueError, match="cannot search"):
         search.search_space("forest", {"learning_rate": [0.1, 0.2]})
+
+
+def test_a_large_block_is_scanned_once_for_all_growing_trees(monkeypatch):
+    random, size = np.random.default_rng(8), boosting.SHARED_SCAN_ROWS
+    bins = random.integers(0, 8, (3, size), np.uint8)
+    slopes = random.normal(size=(6, size)) + 1j * random.random((6, size))
+    levels = [np.array([[0], [3], [0]]), np.array([[1, 2], [5, boosting.MOST_BINS], [0, 2]])]
+    trees = [boosting._Tree(levels[:depth], np.zeros((depth + 1, 6))) for depth in range(3)]
+    leaves = [np.zeros(size, int), 1 + (bins[0] > 3), np.where(bins[0] > 3, 5, 3 + (bins[1] > 5))]
+    expected = np.zeros((6, 3, 8, 6), complex)
+    for nodes in leaves:
+        for feature, column in enumerate(bins):
+            np.add.at(expected, (nodes, feature, column), slopes.T)
+
+    scans, add_up = [], boosting._Histograms._add_up
+    monkeypatch.setattr(boosting._Histograms, "_add_up", lambda *a: scans.append(1) or add_up(*a))
+    batches = boosting._Histograms.within_budget(3, 8).sums_of_trees(trees, bins, slopes)
+    found = np.vstack([batch.to_pandas() for batch in batches])
+    filled = np.flatnonzero(expected.any(axis=3))
+    assert len(scans) == 1 and list(found[:, 0]) == list(filled)
+    np.testing.assert_allclose(found[:, 1:7] + 1j * found[:, 7:], expected.reshape(-1, 6)[filled])
