@@ -7,6 +7,7 @@ import re
 import pytest
 
 from areascore.frames import small_frame
+from areascore.functions.projections import SYSTEMS
 from areascore.operators import scoring
 from areascore.reports import (
     areas,
@@ -89,3 +90,9 @@ def test_scores_are_cut_down_to_a_small_delivery_before_any_shuffle(plan_of):
 
 def test_all_six_classes_are_calibrated_in_one_call(plan_of):
     assert plan_of(calibration.calibrated_probabilities).count("interpolate(") == 1
+
+
+def test_a_datum_shift_computes_its_repeated_terms_once(spark, capsys):
+    points = spark.range(10).selectExpr("rand(1) AS lon", "rand(2) AS lat")
+    SYSTEMS["EPSG:4267"].with_xy(points).explain("codegen")
+    assert capsys.readouterr().out.count("Math.hypot(") == 1
