@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -20,10 +21,11 @@ from areascore.models.classifiers import (
 from areascore.models.encoding import Encoding
 from areascore.models.forest import ForestLearner, ForestSettings
 from areascore.operators import joins
-from areascore.operators.features import FeatureSet
+from areascore.operators.features import FeatureSet, feature_columns
 from areascore.plans import completion, completion_sql, experiments, experiments_sql
 from areascore.session import overriding
 from areascore.sources.schemas import SchemaError
+from areascore.sources.storage import write_table
 from tests.support import assert_same_rows, mean_recall, run_sql
 
 FEATURES = FeatureSet(["roof"], ["age", "noise"])
@@ -212,3 +214,16 @@ def test_a_large_block_is_scanned_once_for_all_growing_trees(monkeypatch):
     filled = np.flatnonzero(expected.any(axis=3))
     assert len(scans) == 1 and list(found[:, 0]) == list(filled)
     np.testing.assert_allclose(found[:, 1:7] + 1j * found[:, 7:], expected.reshape(-1, 6)[filled])
+
+
+def test_a_forest_predicts_wide_rows_in_methods_that_java_compiles(spark, tmp_path, capsys):
+    features = FeatureSet([f"text{n}" for n in range(6)], [f"number{n}" for n in range(15)])
+    texts = (f"string(id % 3) AS {name}" for name in features.categorical)
+    numbers = (f"double(id) AS {name}" for name in features.numeric)
+    homes = spark.range(40).selectExpr("id AS propid", "int(id % 2) AS label", *texts, *numbers)
+    homes = write_table(homes, str(tmp_path / "homes"))
+    forest = ForestLearner(homes, features).fit(ForestSettings(num_trees=1, max_depth=1))
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        forest.predict(homes.select("propid", *feature_columns(features))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
