@@ -122,3 +122,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_slices(spark, large_layer
     plain = rows.join(lookup, "key", "left")
     assert set(joined.drop(joins.SLICE).collect()) == set(plain.collect())
     assert joined.count() == 9000
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_more_points_take_more_tasks_not_larger_ones(spark, request, monkeypatch, shuffled):
+    if shuffled:
+        request.getfixturevalue("large_layers")
+    monkeypatch.setattr("areascore.operators.spatial.POINTS_PER_TASK", 100, raising=False)
+    index = ShapeIndex.build(small_frame(spark, [("a", [[box(0, 0, 1, 1)]])], LAYER))
+    points = small_frame(spark, [(n, 0.5, 0.5) for n in range(3000)], POINTS).dropDuplicates(["id"])
+    for found in (index.matches(points, borders=True), index.attach_all(points, "id")):
+        tasks = found.withColumn("task", F.spark_partition_id()).toPandas()
+        assert sorted(tasks.id) == list(range(3000))
+        assert tasks.task.value_counts().max() < 400
