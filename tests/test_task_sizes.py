@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from areascore.operators import joins, spatial
+from areascore.plans import preparation, preparation_sql
 from areascore.reports import quality, quality_sql
 from areascore.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
@@ -53,3 +55,14 @@ def test_crowds_of_copies_are_dropped_before_the_shuffle(spark, tmp_path, capsys
     assert _largest_task(properties) < TASK_ROWS
     found = properties.collect()
     assert len(found) == 1001 and dict(found) == {propid: str(propid) for propid in ids}
+
+
+def _largest_file(folder) -> int:
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_figures_of_large_layers_are_looked_up_in_small_tasks(spark, tmp_path, large_layers):
+    folder = sample_dir("sf0.001")
+    enriched = preparation.enrich_properties(spark, folder, str(tmp_path))
+    assert _largest_file(tmp_path / "enriched") < 4 * TASK_ROWS
+    assert_same_rows(enriched, run_sql(folder, preparation_sql.ENRICH_PROPERTIES))
