@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from areascore.frames import small_frame
@@ -19,7 +20,7 @@ from areascore.models.classifiers import (
     save_classifier,
 )
 from areascore.models.encoding import Encoding
-from areascore.models.forest import ForestLearner, ForestSettings
+from areascore.models.forest import ForestLearner, ForestSettings, _vector
 from areascore.operators import joins
 from areascore.operators.features import FeatureSet, feature_columns
 from areascore.plans import completion, completion_sql, experiments, experiments_sql
@@ -227,3 +228,17 @@ def test_a_forest_predicts_wide_rows_in_methods_that_java_compiles(spark, tmp_pa
         forest.predict(homes.select("propid", *feature_columns(features))).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("depth", [0, 8])
+def test_a_forest_predicts_in_one_batched_call_exactly_as_spark_ml_does(spark, capsys, depth):
+    learner = ForestLearner(_homes(spark, 1500, 9, wrong_share=0.4), FEATURES)
+    forest = learner.fit(ForestSettings(num_trees=12, max_depth=depth))
+    odd = [(-1, 0, None, None, None), (-2, 0, "thatch", 1e30, -1.0)]
+    rows = _homes(spark, 500, 10).union(small_frame(spark, odd, ROWS))
+    predicted = forest.predict(rows)
+    predicted.explain()
+    assert capsys.readouterr().out.count("votes(") == 1
+    vectors = forest.encoding.with_means(rows).select("propid", _vector(forest.encoding))
+    expected = forest.model.transform(vectors).select("propid", vector_to_array("_probability"))
+    assert dict(predicted.select("propid", "probs").collect()) == dict(expected.collect())
