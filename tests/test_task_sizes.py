@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from areascore.operators import joins, spatial
 from areascore.plans import preparation, preparation_sql
 from areascore.reports import quality, quality_sql
+from areascore.sources import storage
 from areascore.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
 
@@ -66,3 +67,12 @@ def test_figures_of_large_layers_are_looked_up_in_small_tasks(spark, tmp_path, l
     enriched = preparation.enrich_properties(spark, folder, str(tmp_path))
     assert _largest_file(tmp_path / "enriched") < 4 * TASK_ROWS
     assert_same_rows(enriched, run_sql(folder, preparation_sql.ENRICH_PROPERTIES))
+
+
+def test_a_few_partitions_are_written_without_sorting_a_tasks_rows(spark, tmp_path):
+    spark.sql(f"""CREATE TABLE by_model (id bigint, model bigint) USING parquet
+        PARTITIONED BY (model) LOCATION '{tmp_path}'""")
+    explain = "EXPLAIN INSERT INTO by_model SELECT id, id % 2 FROM range(10)"
+    with storage.few_partitions(spark):
+        assert "Sort [" not in spark.sql(explain).first().plan
+    assert "Sort [" in spark.sql(explain).first().plan
