@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areascore.frames import small_frame
 from areascore.functions.projections import declare_system
 from areascore.operators import joins
-from areascore.operators.spatial import ShapeIndex
+from areascore.operators.spatial import ShapeIndex, chains
 from areascore.sources.schemas import GEOMETRY
 from tests.support import box, ring, star
 
@@ -135,3 +135,10 @@ def test_more_points_take_more_tasks_not_larger_ones(spark, request, monkeypatch
         tasks = found.withColumn("task", F.spark_partition_id()).toPandas()
         assert sorted(tasks.id) == list(range(3000))
         assert tasks.task.value_counts().max() < 400
+
+
+def test_a_shape_is_measured_once_and_not_for_each_of_its_chains(spark, capsys):
+    cut = chains(small_frame(spark, [("a", [[star(5, 0, [1.0] * 160)]])], LAYER))
+    cut.explain()
+    assert capsys.readouterr().out.count("Generate inline(") == 2
+    assert cut.select("_extent", "_ring_west").collect() == [(2.0, 4.0)] * 10
