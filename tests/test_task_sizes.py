@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from areascore.operators import joins, spatial
 from areascore.plans import preparation, preparation_sql
+from areascore.plans.run import Settings
 from areascore.reports import quality, quality_sql
 from areascore.sources import storage
 from areascore.sources.tables import Tables
@@ -76,3 +77,10 @@ def test_a_few_partitions_are_written_without_sorting_a_tasks_rows(spark, tmp_pa
     with storage.few_partitions(spark):
         assert "Sort [" not in spark.sql(explain).first().plan
     assert "Sort [" in spark.sql(explain).first().plan
+
+
+def test_stored_steps_are_joined_in_small_tasks(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    wide = preparation.assemble_wide_table(spark, folder, str(tmp_path), Settings(store_steps=True))
+    assert _largest_file(tmp_path / preparation.WIDE) < 2 * TASK_ROWS
+    assert_same_rows(wide, run_sql(folder, preparation_sql.ASSEMBLE_WIDE_TABLE))
