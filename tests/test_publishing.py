@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from areascore import datasets
 from areascore.frames import small_frame
+from areascore.plans import completion, completion_sql, preparation
 from areascore.plans.disclosure import disclosure_audit
 from areascore.plans.publishing import score_completed_tables
 from areascore.sources.schemas import SchemaError
-from tests.support import box, write_tables
+from tests.support import assert_same_rows, box, run_sql, sample_dir, write_tables
 
 METRES_PER_DEGREE = 111_319.49
 LAYERS = {
@@ -61,3 +63,28 @@ def test_homes_are_exposed_alone_among_equals_or_by_subtraction(spark, tmp_path)
         ("acs_tracts", "west", 3, "Fair", 3, "difference"),
         ("hex_cells", "cell", 5, "Average", 1, "alone"),
     ]
+
+
+def test_every_distinct_rating_of_a_home_counts_once_and_no_homes_give_no_scores(spark, tmp_path):
+    rated = [(1, None, None), (2, None, "Poor"), (2, None, "Good"), (2, None, "Good"), (3, "", "")]
+    columns = "propid long, condition_cat string, condition_complete string"
+    table = small_frame(spark, rated, columns).selectExpr("*", "1D AS lon", "0.5D AS lat")
+    table.write.parquet(f"{tmp_path}/odd")
+    table.limit(0).write.parquet(f"{tmp_path}/empty")
+    folder = write_tables(tmp_path / "in", **LAYERS)
+    scores = score_completed_tables(spark, folder, completed=f"{tmp_path}/odd")
+    west = scores.where("area_id = 'west'").select("n", "n_poor", "n_good", "n_missing", "score")
+    assert west.collect() == [(4, 1, 1, 3, 2.333)]
+    assert score_completed_tables(spark, folder, completed=f"{tmp_path}/empty").count() == 0
+
+
+def test_the_saved_model_uses_a_stored_wide_table_only_while_it_is_current(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    preparation.assemble_wide_table(spark, odd_dir, str(tmp_path))
+    built, build = [], datasets.wide_table
+    monkeypatch.setattr(datasets, "wide_table", lambda of: built.append(of.folder) or build(of))
+    for folder in (odd_dir, sample_dir("sf0.001")):
+        completed = completion.complete_with_saved_model(spark, folder, str(tmp_path))
+        assert_same_rows(completed, run_sql(folder, completion_sql.COMPLETE_WITH_SAVED_MODEL))
+    assert built == [sample_dir("sf0.001")]
